@@ -32,11 +32,10 @@ _OFFERS = """
 # What a span asks, and of which cells. Its reach is the middles from `low` to `high`.
 _QUESTIONS = """
     stack(3,
-        'peer', high, middle, level, sequence(slot + 1, shiftright(high, level)),
-        'low', -low, 2 * length, level + 1, array(shiftright(low, level + 1)),
-        'high', high, 2 * length, level + 1,
-            sequence(shiftright(low, level + 1) + 1, shiftright(high, level + 1))
-    ) AS (question, x, y_limit, level, slots)
+        'peer', high, middle, level, slot + 1, shiftright(high, level),
+        'low', -low, 2 * length, up, shiftright(low, up), shiftright(low, up),
+        'high', high, 2 * length, up, shiftright(low, up) + 1, shiftright(high, up)
+    ) AS (question, x, y_limit, level, first_slot, last_slot)
 """
 
 
@@ -60,10 +59,9 @@ def overlap_groups(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _links_between(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     offers = cells.select(*keys, "level", "slot", F.expr(_OFFERS))
     questions = (
-        cells.selectExpr("*", "middle - length AS low", "middle + length AS high")
+        cells.selectExpr("*", "middle - length AS low", "middle + length AS high", "level + 1 AS up")
         .select(*keys, "node", F.expr(_QUESTIONS))
-        .withColumn("slot", F.explode("slots"))
-        .drop("slots")
+        .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
     )
     up_to_x = Window.partitionBy(*keys, "level", "slot", "question").orderBy("x")
     return (

@@ -22,3 +22,5 @@ FROM staged r
 LEFT JOIN written_times s ON s.text = r.start_date
 LEFT JOIN written_times e ON e.text = r.end_date
 LEFT JOIN written_numbers n ON n.text = r.value
+-- Keeps later filters on both times from turning the joins above into a product.
+OFFSET 0

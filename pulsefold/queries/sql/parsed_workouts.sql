@@ -28,3 +28,5 @@ LEFT JOIN written_times e ON e.text = w.end_date
 LEFT JOIN written_numbers t ON t.text = w.duration
 LEFT JOIN written_numbers d ON d.text = distance_entry.sum
 LEFT JOIN written_numbers a ON a.text = split_part(elevation_entry.value, ' ', 1)
+-- Keeps later filters on both times from turning the joins above into a product.
+OFFSET 0

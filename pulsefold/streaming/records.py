@@ -123,7 +123,8 @@ class LatestReadings(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No batch id: the upsert can be repeated, and Spark needs every batch read to save state.
-        self.table.upsert(batch, ["subject_id", "type"])
+        # Repartitioning drops the aggregation's sort order, with which Spark cannot cache a batch.
+        self.table.upsert(batch.repartition("subject_id"), ["subject_id", "type"])
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -16,7 +16,7 @@ Result = DataFrame | pa.Table
 
 def run_sql(statement: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a data folder, with some of its tables replaced."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in INPUT_TABLES:
             if name in replaced:
                 connection.register(name, replaced[name])
