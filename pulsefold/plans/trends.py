@@ -27,7 +27,9 @@ def followed_days(daily: DataFrame) -> DataFrame:
 
 def weekly_summary(daily: DataFrame) -> DataFrame:
     """The daily table by week, with the change in training against the calendar week before."""
-    weeks = daily.groupBy("subject_id", "WeekEndingDate").agg(
+    # One shuffle by subject serves both the aggregation and the window.
+    by_subject = daily.repartition("subject_id")
+    weeks = by_subject.groupBy("subject_id", "WeekEndingDate").agg(
         F.expr("count(*) AS days"),
         F.expr("count(TotalSleepHours) AS sleep_nights"),
         F.expr("avg(TotalSleepHours) AS mean_sleep_hours"),

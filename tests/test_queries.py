@@ -20,3 +20,9 @@ def test_batch_query_matches_its_statement(spark, data_dir, name):
 @pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
 def test_replayed_stream_matches_its_statement(spark, sample_dir, name):
     assert_same(QUERIES[name](spark, sample_dir), expected(name, sample_dir))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_accepts_empty_tables(spark, empty_dir, name):
+    one_row_per_term = name == "training_effect_on_sleep"
+    assert len(QUERIES[name](spark, empty_dir).collect()) == (4 if one_row_per_term else 0)
