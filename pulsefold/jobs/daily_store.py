@@ -36,7 +36,7 @@ class DailyStore:
 
     def merge(self, raw_records: DataFrame, raw_workouts: DataFrame, batch_id: int) -> None:
         """Add a batch of rows of any dates. A batch id that was merged before changes nothing."""
-        if not self.days.awaits(batch_id):
+        if not self.days.begin(batch_id):
             return
         amounts = record_sums(normalize_records(raw_records, self.settings)).unionByName(
             workout_sums(normalize_workouts(raw_workouts)), allowMissingColumns=True

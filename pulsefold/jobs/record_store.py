@@ -12,10 +12,10 @@ from pulsefold.settings import DEFAULTS, Settings
 
 
 class RecordStore:
-    """The timed records at `path`, partitioned by `month_start`, the month of their `end_date`."""
+    """The table `records` in `folder`: timed records, partitioned by the month of `end_date`."""
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        self.spark, self.path, self.settings = spark, path, settings
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        self.spark, self.path, self.settings = spark, f"{folder}/records", settings
 
     def load(self, raw_records: DataFrame) -> None:
         """Replace the whole store.

@@ -79,10 +79,14 @@ class SubjectTables:
         )
         self._load(files, newer, run)
 
+    def read(self, key: str) -> DataFrame:
+        """An output table as it is stored."""
+        return self.tables[key].read()
+
     def read_with_source(self, key: str) -> DataFrame:
         """An output table with each row's `source_path` and `loaded_in_run`."""
-        origin = self.sources.read().selectExpr("subject_id", "path AS source_path", "loaded_in_run")
-        return self.tables[key].read().join(origin, "subject_id")
+        origin = self.sources.read().withColumnRenamed("path", "source_path").drop("modified_at")
+        return self.read(key).join(origin, "subject_id")
 
     def _load(self, files: DataFrame, picks: DataFrame, run: int) -> None:
         picks = materialize(picks.select("path", F.lit(run).cast("int").alias("loaded_in_run")))
@@ -95,7 +99,8 @@ class SubjectTables:
         if not self._incoming.holds_finished_write() or self._incoming.has("_loaded"):
             return
         extracted = self.spark.read.parquet(self._incoming.path)
-        replaced = extracted.where("verdict.status = 'ok'").select(*self.sources.schema.names)
+        verdicts = materialize(extracted.where("verdict IS NOT NULL").drop("record", "workout"))
+        replaced = verdicts.where("verdict.status = 'ok'").select(*self.sources.schema.names)
         partitions = self.sources.partitioning.of(replaced)
 
         def replace_subjects(table: PartitionedTable, rows: DataFrame) -> None:
@@ -105,7 +110,7 @@ class SubjectTables:
             )
 
         writes = [
-            partial(self.quarantine.upsert, damaged(extracted), _FILE.names),
+            partial(self.quarantine.upsert, damaged(verdicts), _FILE.names),
             partial(replace_subjects, self.sources, replaced),
         ]
         for key, rows in output_tables(extracted, self.settings).items():

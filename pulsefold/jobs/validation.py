@@ -22,21 +22,24 @@ class Validated:
     quarantined: DataFrame
 
 
-def validate_records(raw_records: DataFrame, path: str, strict: bool = False) -> Validated:
-    """Write raw records to `<path>/outcome=accepted` or, with reasons, `outcome=quarantined`.
+def validate_records(raw_records: DataFrame, folder: str, strict: bool = False) -> Validated:
+    """Write the table `checked_records` in `folder`.
+
+    Its partition `outcome=accepted` has the sound rows, and `outcome=quarantined` has the faulty
+    ones with their reasons.
 
     Raises:
         SchemaMismatch: The input lacks a declared column or has it with another type.
         FaultyRows: `strict` is set and a row is faulty. Nothing has been written then.
     """
     check_schema(raw_records, struct_of(SUBJECT, RECORD_TEXT))
-    return _split(flag_records(raw_records), path, strict)
+    return _split(flag_records(raw_records), f"{folder}/checked_records", strict)
 
 
-def validate_workouts(raw_workouts: DataFrame, path: str, strict: bool = False) -> Validated:
-    """Like `validate_records`, for raw workouts."""
+def validate_workouts(raw_workouts: DataFrame, folder: str, strict: bool = False) -> Validated:
+    """Like `validate_records`, for raw workouts and the table `checked_workouts`."""
     check_schema(raw_workouts, struct_of(SUBJECT, WORKOUT_TEXT))
-    return _split(flag_workouts(raw_workouts), path, strict)
+    return _split(flag_workouts(raw_workouts), f"{folder}/checked_workouts", strict)
 
 
 def _split(flagged: DataFrame, path: str, strict: bool) -> Validated:

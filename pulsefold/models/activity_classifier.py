@@ -12,6 +12,7 @@ from pulsefold.functions.entries import workout_metadata, workout_statistic
 from pulsefold.functions.numbers import parse_number
 from pulsefold.functions.text import split_quantity
 from pulsefold.functions.times import DAY, HOUR, MINUTE
+from pulsefold.operators.columns import computed_once
 from pulsefold.plans.normalize import timed
 from pulsefold.plans.workouts import ENDED_AT, STARTED_AT
 from pulsefold.settings import DEFAULTS
@@ -19,8 +20,21 @@ from pulsefold.storage import materialize
 
 CLASSES = ("Other", *vocabulary.TRACKED_ACTIVITIES)
 
+_FEATURES = (
+    "minutes",
+    "duration",
+    "start_hour",
+    "try_divide(kilometers, minutes)",
+    "try_divide(calories, minutes)",
+    "try_divide(elevation_ascended, minutes)",
+    "effort",
+    "indoor",
+    "cycled",
+    "swum",
+)
 # All features are positive when present, so a tree can split this stand-in off on its own.
 _MISSING = -1.0
+_LARGEST = 1e12
 _KILOMETERS_PER_MILE = 1.609344
 _KILOJOULES_PER_CALORIE = 4.184
 
@@ -35,15 +49,15 @@ def classify_workout_activity(
     activity, classes = F.col("workout_activity_type"), F.lit(list(CLASSES))
     label = F.when(activity != "", F.greatest(F.array_position(classes, activity) - 1, F.lit(0)))
     workouts = materialize(
-        timed(parsed_workouts)
-        .withColumns({"label": label.cast("int"), **_entries()})
+        _with_measurements(timed(parsed_workouts))
+        .withColumn("label", label.cast("int"))
         .select(
             "subject_id",
             "start_instant",
             "end_instant",
             "label",
             (F.col("label").isNotNull() & (F.col("end_date") < train_before)).alias("is_training"),
-            array_to_vector(F.transform(F.array(*_features()), _finite)).alias("features"),
+            array_to_vector(F.array(*map(_finite, _FEATURES))).alias("features"),
         )
     )
 
@@ -64,39 +78,33 @@ def classify_workout_activity(
     )
 
 
-def _entries() -> dict[str, Column]:
-    statistics, metadata = F.col("statistics"), F.col("metadata")
-    return {
-        "energy": workout_statistic(statistics, vocabulary.ENERGY_STATISTIC),
-        "cycled": workout_statistic(statistics, vocabulary.CYCLING_STATISTIC),
-        "swum": workout_statistic(statistics, vocabulary.SWIMMING_STATISTIC),
-        "effort": workout_metadata(metadata, vocabulary.EFFORT_KEY),
-        "indoor": workout_metadata(metadata, vocabulary.INDOOR_KEY),
-    }
-
+def _with_measurements(parsed_workouts: DataFrame) -> DataFrame:
+    statistics = F.col("statistics")
 
-def _features() -> list[Column]:
-    def amount(entry: str) -> Column:
-        return parse_number(split_quantity(F.col(f"{entry}.value"))[0])
+    def amount(key: str) -> Column:
+        return parse_number(split_quantity(workout_metadata(F.col("metadata"), key)["value"])[0])
 
     def scale(entry: str, unit: str, factor: float) -> Column:
         return F.when(F.col(f"{entry}.unit") == unit, factor).otherwise(1.0)
 
-    minutes = F.expr("end_instant - start_instant") / MINUTE
-    kilometers = F.col("distance_walking_running") * scale("raw_distance", "mi", _KILOMETERS_PER_MILE)
-    calories = parse_number(F.col("energy.sum")) / scale("energy", "kJ", _KILOJOULES_PER_CALORIE)
-    return [
-        minutes,
-        F.col("duration"),
-        F.pmod("start_clock", DAY) / HOUR,
-        F.try_divide(kilometers, minutes),
-        F.try_divide(calories, minutes),
-        F.try_divide("elevation_ascended", minutes),
-        amount("effort"),
-        amount("indoor"),
-        *(F.expr(f"double({entry} IS NOT NULL)") for entry in ("raw_distance", "cycled", "swum")),
-    ]
-
-
-def _finite(feature: Column) -> Column:
-    return F.when(F.abs(feature) < float("inf"), feature).otherwise(_MISSING)
+    distance, energy = F.col("distance_walking_running"), parse_number(F.col("energy.sum"))
+    measurements = {
+        "minutes": F.expr("end_instant - start_instant") / MINUTE,
+        "start_hour": F.pmod("start_clock", DAY) / HOUR,
+        "kilometers": distance * scale("raw_distance", "mi", _KILOMETERS_PER_MILE),
+        "calories": energy / scale("energy", "kJ", _KILOJOULES_PER_CALORIE),
+        "effort": amount(vocabulary.EFFORT_KEY),
+        "indoor": amount(vocabulary.INDOOR_KEY),
+        "cycled": F.array_contains("statistics.type", vocabulary.CYCLING_STATISTIC),
+        "swum": F.array_contains("statistics.type", vocabulary.SWIMMING_STATISTIC),
+    }
+    # In one projection, all this parsing would be too long a method for the JIT compiler.
+    typed = computed_once(
+        parsed_workouts, "duration", "distance_walking_running", "elevation_ascended"
+    ).withColumn("energy", workout_statistic(statistics, vocabulary.ENERGY_STATISTIC))
+    return computed_once(typed.withColumns(measurements), *measurements)
+
+
+def _finite(feature: str) -> Column:
+    # greatest() skips a null, which so becomes the stand-in.
+    return F.expr(f"least(greatest(double({feature}), {_MISSING}), {_LARGEST})")

@@ -59,13 +59,24 @@ def number_stretches(values: Sequence[int], min_length: int, max_cost_ratio: Fra
         total = sums[stop] - sums[start]
         return squares[stop] - squares[start] - Fraction(total * total, stop - start)
 
+    def best_cut(start: int, stop: int) -> int | None:
+        # The cheapest cut has the greatest left² / left length + right² / right length. Comparing
+        # cross products of integers is as exact as fractions, and many times faster.
+        best, best_gain, best_scale = None, -1, 1
+        for cut in range(start + min_length, stop - min_length + 1):
+            left, right = sums[cut] - sums[start], sums[stop] - sums[cut]
+            gain = left * left * (stop - cut) + right * right * (cut - start)
+            scale = (cut - start) * (stop - cut)
+            if gain * best_scale > best_gain * scale:
+                best, best_gain, best_scale = cut, gain, scale
+        return best
+
     numbers, pending = [], [(0, len(values))]
     while pending:
         start, stop = pending.pop()
-        places = range(start + min_length, stop - min_length + 1)
-        best = min(((cost(start, cut) + cost(cut, stop), cut) for cut in places), default=None)
-        if best and best[0] < max_cost_ratio * cost(start, stop):
-            pending += [(best[1], stop), (start, best[1])]
+        cut = best_cut(start, stop)
+        if cut and cost(start, cut) + cost(cut, stop) < max_cost_ratio * cost(start, stop):
+            pending += [(cut, stop), (start, cut)]
         else:
             numbers += [numbers[-1] + 1 if numbers else 1] * (stop - start)
     return numbers

@@ -42,7 +42,8 @@ def predict_next_night_sleep(
     predictors = {
         "before_weekend": F.expr("int(Weekday IN ('Friday', 'Saturday'))"),
         "training": _clamp(F.col("TotalWorkoutMinutes"), 0, _MAX_TRAINING_MINUTES),
-        "last_surprise": _surprise(F.coalesce("TotalSleepHours", "habit")),
+        # The noisier the recordings, the more the fit will lean back towards everyone's median.
+        "pull_to_prior": _surprise(F.lit(prior)),
     }
     described = examples.withColumn("habit", habit).withColumns(predictors)
 

@@ -37,6 +37,16 @@ def fill_zero(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.fillna(0, list(columns))
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but later filters read the costly `columns` instead of computing them again.
+
+    Spark copies a projection's expressions into every filter that it pushes below them, but it
+    pushes no filter below the generator that yields its columns. Other filters still get through.
+    """
+    names = ", ".join(f"`{name}`" for name in columns)
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
 def ensure_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the declared columns that are absent: numbers as 0, all others as null."""
     present = set(rows.columns)

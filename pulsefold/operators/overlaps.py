@@ -59,7 +59,8 @@ def overlap_groups(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _links_between(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     offers = cells.select(*keys, "level", "slot", F.expr(_OFFERS))
     questions = (
-        cells.selectExpr("*", "middle - length AS low", "middle + length AS high", "level + 1 AS up")
+        cells.selectExpr("*", "middle - length AS low", "middle + length AS high")
+        .withColumn("up", F.expr("level + 1"))
         .select(*keys, "node", F.expr(_QUESTIONS))
         .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
     )

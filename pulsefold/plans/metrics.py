@@ -7,17 +7,17 @@ from pulsefold.functions.numbers import parse_number
 from pulsefold.functions.sums import exact_sum
 from pulsefold.functions.text import relabel, split_quantity
 from pulsefold.functions.times import DAY, HOUR, week_ending
-from pulsefold.operators.columns import select_category
+from pulsefold.operators.columns import computed_once, select_category
 from pulsefold.operators.quantiles import FIVE_NUMBERS, large_group_quantiles
 from pulsefold.plans.day_sums import DAY_KEY
-from pulsefold.plans.normalize import timed
+from pulsefold.plans.normalize import lasting, timed
 from pulsefold.vocabulary import ACTIVE_ENERGY, BASAL_ENERGY, RUNNING
 
 
 def readings(records: DataFrame, *types: str) -> DataFrame:
     """The timed records that have a value and one of `types`, or any type if none is given."""
-    valued = timed(records).where("type IS NOT NULL AND value IS NOT NULL")
-    return select_category(valued, "type", *types) if types else valued
+    typed = select_category(records, "type", *types) if types else records.where("type IS NOT NULL")
+    return computed_once(timed(typed), "value").where("value IS NOT NULL")
 
 
 def daily_metric_totals(records: DataFrame) -> DataFrame:
@@ -97,7 +97,9 @@ def latest_readings(parsed_records: DataFrame) -> DataFrame:
     Readings that end at the same instant are decided by the greatest value, then the least unit.
     """
     latest = """
-        min(struct(-end_instant AS age, -value AS negated, unit IS NULL AS unitless, unit)) AS latest
+        min(struct(
+            -end_instant AS age, -value AS negated, unit IS NULL AS unitless, unit
+        )) AS latest
     """
     return (
         readings(parsed_records)
@@ -172,8 +174,7 @@ def hourly_active_energy(parsed_records: DataFrame) -> DataFrame:
     share = F.coalesce(F.try_divide(overlap, "elapsed_seconds"), F.lit(1.0))
     keys = ["subject_id", "hour_start", "unit"]
     return (
-        readings(parsed_records, ACTIVE_ENERGY)
-        .where(F.col("elapsed_seconds").between(0, DAY))
+        lasting(readings(parsed_records, ACTIVE_ENERGY), 0, DAY)
         .withColumn("hour", F.explode(hours))
         .withColumn("hour_start", F.timestamp_seconds(hour_start))
         .groupBy(*keys, "source_name")

@@ -24,6 +24,7 @@ from pulsefold.functions.times import (
     offset_seconds,
     wall_clock,
 )
+from pulsefold.operators.columns import computed_once
 from pulsefold.schemas import RECORDS, WORKOUTS
 from pulsefold.settings import DEFAULTS, Settings
 
@@ -91,16 +92,21 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.where(IS_TIMED)
 
 
+def lasting(parsed_records: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The parsed records that last from `shortest` to `longest` seconds, both inclusive."""
+    spans = computed_once(parsed_records, "start_instant", "end_instant", "elapsed_seconds")
+    return spans.where(F.col("elapsed_seconds").between(shortest, longest))
+
+
 def as_received(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select `columns` of parsed records or workouts, with the text that they had in the input."""
     return parsed.selectExpr(*(f"`{_ORIGINALS.get(name, name)}` AS `{name}`" for name in columns))
 
 
 def _with_clocks(raw: DataFrame) -> DataFrame:
-    # Spark copies a projection's expressions into every filter that it pushes below them, but
-    # pushes none below a generator. Yielding the clocks from one parses each time only once.
-    end, both = _clock_columns()
-    return raw.select("*", end).select("*", both).drop("parsed_end")
+    start, end = _clock_columns()
+    clocked = raw.withColumn("end_clock", end).withColumn("start_clock", start)
+    return computed_once(clocked, "start_clock", "end_clock")
 
 
 # Each Column operation is a call into the JVM, so these large expressions are built only once.
@@ -108,10 +114,10 @@ def _with_clocks(raw: DataFrame) -> DataFrame:
 
 @cache
 def _clock_columns() -> tuple[Column, Column]:
-    start_text, end_text, end = F.col("start_date"), F.col("end_date"), F.col("parsed_end")
-    start = F.when(start_text == end_text, end).otherwise(clock_seconds(start_text))
-    both = F.inline(F.array(F.struct(start.alias("start_clock"), end.alias("end_clock"))))
-    return clock_seconds(end_text).alias("parsed_end"), both
+    start, end = F.col("start_date"), F.col("end_date")
+    # Most measurements are taken at one moment, and need only one time parsed.
+    start_clock = F.when(start == end, F.col("end_clock")).otherwise(clock_seconds(start))
+    return start_clock, clock_seconds(end)
 
 
 def _time_columns(side: str) -> dict[str, Column]:

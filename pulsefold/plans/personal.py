@@ -69,7 +69,8 @@ def personal_boxplots(
         "subject_id",
         """
         stack(3,
-            'sleep', if(WeekEndingDate > weeks_after, string(WeekEndingDate), NULL), TotalSleepHours,
+            'sleep', if(WeekEndingDate > weeks_after, string(WeekEndingDate), NULL),
+                TotalSleepHours,
             'regimen', 'A', if(regimen = 'A', double(StrengthTrainingMinutes), NULL),
             'regimen', 'B', if(regimen = 'B', double(StrengthTrainingMinutes), NULL)
         ) AS (report, label, value)

@@ -10,7 +10,7 @@ from pulsefold.operators.columns import date_cutoff
 from pulsefold.operators.quantiles import five_number_summary
 from pulsefold.operators.spans import merge_spans
 from pulsefold.plans.day_sums import DAY_KEY
-from pulsefold.plans.normalize import timed
+from pulsefold.plans.normalize import lasting, timed
 from pulsefold.plans.personal import with_cohort
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.vocabulary import AWAKE, CORE, DEEP, IN_BED, REM, UNSPECIFIED
@@ -28,14 +28,11 @@ _STAGE_HOURS = {
 }
 
 
-def sleep_segments(records: DataFrame, *stages: str) -> DataFrame:
+def sleep_segments(parsed_records: DataFrame, *stages: str) -> DataFrame:
     """The sleep records of `stages` that last from a second to under a day, with their `stage`."""
     raw_value = F.col("raw_value")
-    return (
-        records.where(is_sleep(raw_value, stages))
-        .where(F.col("elapsed_seconds").between(1, DAY - 1))
-        .withColumn("stage", sleep_stage(raw_value))
-    )
+    asleep = parsed_records.where(is_sleep(raw_value, stages))
+    return lasting(asleep.withColumn("stage", sleep_stage(raw_value)), 1, DAY - 1)
 
 
 def daily_sleep_stages(records: DataFrame) -> DataFrame:
@@ -96,8 +93,9 @@ def sleep_without_overlap(parsed_records: DataFrame) -> DataFrame:
         .orderBy("start_instant")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    covered_until = F.max("end_instant").over(earlier)
     return (
-        starts.withColumn("new_from", F.greatest("start_instant", F.max("end_instant").over(earlier)))
+        starts.withColumn("new_from", F.greatest("start_instant", covered_until))
         .groupBy(*DAY_KEY)
         .agg(
             F.expr("sum(seconds) AS summed_seconds"),
@@ -117,7 +115,7 @@ def sleep_stage_transitions(parsed_records: DataFrame, max_pause: int = 5 * MINU
     device = ["subject_id", "source_name"]
     starts = (
         sleep_segments(parsed_records, CORE, DEEP, REM, AWAKE)
-        .groupBy(*device, "start_instant")
+        .groupBy("start_instant", *device)
         .agg(
             F.expr("min(struct(end_instant, stage)) AS first"),
             F.expr("max(struct(end_instant, stage)) AS last"),

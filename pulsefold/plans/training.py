@@ -100,7 +100,9 @@ def running_personal_bests(daily: DataFrame) -> DataFrame:
     )
 
 
-def fitness_and_fatigue(daily: DataFrame, fitness_days: int = 42, fatigue_days: int = 7) -> DataFrame:
+def fitness_and_fatigue(
+    daily: DataFrame, fitness_days: int = 42, fatigue_days: int = 7
+) -> DataFrame:
     """Two exponential averages of daily training minutes, in which a missing day is a rest day.
 
     Each calendar day moves an average of n days by 1/n towards that day's load. Written out, that

@@ -19,7 +19,8 @@ def validate_archives(
 ) -> DataFrame:
     """Whether a refresh could read each dropped file. Damaged ones go to `quarantine`."""
     folder = output_dir or fresh_folder(spark, "validate-archives")
-    checked = store(exports.validate_archives(Inputs(spark, data_dir).archives), f"{folder}/checked")
+    files = Inputs(spark, data_dir).archives
+    checked = store(exports.validate_archives(files), f"{folder}/checked")
     damaged = checked.where("status NOT IN ('ok', 'ignored')")
     store(damaged.drop("record_count", "workout_count"), f"{folder}/quarantine")
     return checked.drop("modified_at", "detail")

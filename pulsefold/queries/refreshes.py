@@ -51,8 +51,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = N
     made in the current catalog, with its files in the shared folder.
     """
     if namespace is None:
-        namespace = f"health_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{at}}", at=fresh_folder(spark, "warehouse"))
+        namespace, folder = f"health_{uuid.uuid4().hex}", fresh_folder(spark, "warehouse")
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=folder)
     refresh = Refresh(spark, _config(data_dir, catalog_targets(namespace)))
     refresh.run()
     return refresh.control_totals()
@@ -98,7 +98,7 @@ def backfill_record_month(
 ) -> DataFrame:
     """Store records by month, rebuild only the month of `first_load_at`, and list the store."""
     raw_records = Inputs(spark, data_dir).raw_records
-    store = RecordStore(spark, f"{output_dir or fresh_folder(spark, 'months')}/records")
+    store = RecordStore(spark, output_dir or fresh_folder(spark, "months"))
     store.load(raw_records.where(F.col("received_at") < first_load_at))
     store.backfill(raw_records, first_load_at.date())
     return store.inventory()

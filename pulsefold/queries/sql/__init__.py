@@ -32,4 +32,5 @@ def expand(select: str) -> str:
                 texts[name] = source
 
     include_sources(select)
-    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in texts.items()) + "\n" + select
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in texts.items())
+    return f"WITH {definitions}\n{select}"

@@ -103,8 +103,8 @@ def duration_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of nightly sleep per subject and week, over the whole daily table."""
-    nights = Inputs(spark, data_dir).daily_without_workouts
-    return quantiles.five_number_summary(nights, ["subject_id", "WeekEndingDate"], "TotalSleepHours")
+    days = Inputs(spark, data_dir).daily_without_workouts
+    return quantiles.five_number_summary(days, ["subject_id", "WeekEndingDate"], "TotalSleepHours")
 
 
 def regimen_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def ordered_daily_export(
     """Write the daily table to `daily_csv`, ordered by subject and date, and list its lines."""
     path = f"{output_dir or fresh_folder(spark, 'export')}/daily_csv"
     order = ["subject_id", "EndDate"]
-    write_ordered_csv(Inputs(spark, data_dir).daily, path, order)
+    write_ordered_csv(Inputs(spark, data_dir).daily, path, order, mode="overwrite")
     day_number = F.row_number().over(Window.partitionBy("subject_id").orderBy("line_number"))
     return read_ordered_csv(spark, path, HEALTH_RECORD, order).select(
         # CSV reads empty text back as null, and a subject id is never null.

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from pulsefold.operators.columns import conform_to_schema
 from pulsefold.schemas import INT, LONG, struct_of
 from pulsefold.sinks.partitioned import Partitioning
-from pulsefold.storage import Folder
+from pulsefold.storage import read_or_empty
 
 
 class BatchLog:
@@ -30,6 +30,4 @@ class BatchLog:
     def read(self, where: str = "true") -> DataFrame:
         """The stored rows; conditions on `batch` or the partition's name skip other folders."""
         schema = struct_of(self.schema, batch=LONG, **{self.partitioning.name: INT})
-        paths = [self.path] if Folder(self.spark, self.path).has() else []
-        stored = self.spark.read.schema(schema).parquet(*paths)
-        return stored.where(where).select(*self.schema.names)
+        return read_or_empty(self.spark, self.path, schema).where(where).select(*self.schema.names)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsefold.operators.ranks import rank_values
+
 # RFC 4180 quoting, and text kept exactly as it is.
 _DIALECT = {
     "header": True,
@@ -16,9 +18,11 @@ _DIALECT = {
 }
 
 
-def write_ordered_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+def write_ordered_csv(
+    rows: DataFrame, path: str, order: Sequence[str], mode: str = "errorifexists"
+) -> None:
     """Write one file with a header line per range of `order`; the ranges are sorted in parallel."""
-    rows.orderBy(*order).write.options(**_DIALECT).csv(path, mode="overwrite")
+    rows.orderBy(*order).write.options(**_DIALECT).csv(path, mode=mode)
 
 
 def read_ordered_csv(
@@ -26,16 +30,15 @@ def read_ordered_csv(
 ) -> DataFrame:
     """Read such files back, and number their data lines from 1 in `line_number`.
 
-    Each file is numbered on its own and moved up by the lengths of the files before it, so only
-    the list of files is ever sorted as a whole.
+    Each file is numbered on its own and moved up by the lengths of the files before it, so no
+    task sorts more than one file's worth of lines.
     """
     lines = (
         spark.read.options(**_DIALECT, mode="FAILFAST")
         .csv(path, schema=schema)
         .withColumn("file", F.col("_metadata.file_name"))
     )
-    lines_before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
-    offsets = lines.groupBy("file").count().select("file", lines_before.alias("lines_before"))
+    offsets = rank_values(lines, [], "file").selectExpr("file", "below AS lines_before")
     place_in_file = F.row_number().over(Window.partitionBy("file").orderBy(*order))
     return lines.join(offsets, "file").select(
         *schema.names, (F.col("lines_before") + place_in_file).alias("line_number")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pulsefold.operators.columns import conform_to_schema
 from pulsefold.schemas import INT, struct_of
-from pulsefold.storage import Folder, cached
+from pulsefold.storage import Folder, cached, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -73,25 +73,22 @@ class PartitionedTable:
         self.spark, self.path, self.partitioning = spark, path, partitioning
         self.schema = schema.toNullable()
         self._stored_schema = struct_of(self.schema, **{partitioning.name: INT})
-        self._folder = Folder(spark, path)
         self._journal = Folder(spark, f"{path}/_journal")
         self._staged = Folder(spark, f"{path}/_journal/staged")
 
     def read(self, where: str = "true") -> DataFrame:
         """The table's rows; a condition on the partition's name skips the other folders."""
-        paths = [self.path] if self._folder.has() else []
-        stored = self.spark.read.schema(self._stored_schema).parquet(*paths)
+        stored = read_or_empty(self.spark, self.path, self._stored_schema)
         return stored.where(where).drop(self.partitioning.name)
 
-    def awaits(self, batch_id: int) -> bool:
-        """Finish a swap that was interrupted, and tell whether the batch is still to be applied."""
-        self.recover()
-        return not self._journal.has(f"batch-{batch_id}")
+    def begin(self, batch_id: int | None) -> bool:
+        """Finish a swap that was interrupted, and tell whether the batch is still to be applied.
 
-    def recover(self) -> None:
-        """Finish a swap that was interrupted. A writer does this before it reads the table."""
+        A writer calls this before it reads the table. A change without an id is always applied.
+        """
         if self._staged.has("_plan") and not self._staged.has("_published"):
             self._publish()
+        return batch_id is None or not self._journal.has(f"batch-{batch_id}")
 
     def rewrite(
         self,
@@ -100,7 +97,7 @@ class PartitionedTable:
         batch_id: int | None = None,
     ) -> None:
         """Replace the rows of `partitions` with what `revise` makes of them."""
-        if not self.awaits(batch_id) or not partitions:
+        if not self.begin(batch_id) or not partitions:
             return
         revised = revise(self.read(self.partitioning.among(partitions)))
         filled = Observation()
@@ -120,7 +117,7 @@ class PartitionedTable:
         batch_id: int | None = None,
     ) -> None:
         """Rewrite the partitions that `changes` fall into as `combine(stored, changes)`."""
-        if self.awaits(batch_id):
+        if self.begin(batch_id):
             with cached(changes):
                 touched = self.partitioning.of(changes)
                 self.rewrite(touched, lambda stored: combine(stored, changes), batch_id)

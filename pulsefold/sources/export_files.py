@@ -13,8 +13,8 @@ import re
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
 from itertools import islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
@@ -25,6 +25,7 @@ import pyarrow.fs
 
 _CHUNK_BYTES = 1 << 16
 _ROWS_PER_BATCH = 10_000
+_MARKUP = re.compile('[&<>"\t\r\n]')
 
 # How zipfile, its decompressors and the XML parser report bytes that they cannot make sense of.
 _DAMAGE = (
@@ -81,6 +82,18 @@ class Export:
             return Verdict(failure, f"{type(error).__name__}: {error}")
         return Verdict("ok")
 
+    def read(self) -> tuple[Verdict, Iterable[ElementTree.Element]]:
+        """The verdict and all `elements`, or none at all if there is damage anywhere.
+
+        A small document is parsed once and held. A large one is checked first and then streamed.
+        """
+        with suppress(*_DAMAGE, OSError):
+            held = list(islice(self.elements(), _ROWS_PER_BATCH))
+            if len(held) < _ROWS_PER_BATCH:
+                return Verdict("ok"), held
+        verdict = self.check()
+        return verdict, self.elements() if verdict.status == "ok" else ()
+
     def elements(self) -> Iterator[ElementTree.Element]:
         """The direct children of the root, in order. Only a chunk's worth is held at a time."""
         builder = ElementTree.TreeBuilder()
@@ -133,37 +146,30 @@ def verdict_rows(export: Export) -> Iterator[tuple]:
 
 def counted_verdict_rows(export: Export) -> Iterator[tuple]:
     """One row `(verdict,)`, with the numbers of records and workouts of a readable file."""
-    verdict = export.check()
-    if verdict.status == "ok":
-        verdict = _counted(Counter(element.tag for element in export.elements()))
-    yield (verdict,)
+    verdict, elements = export.read()
+    yield (_counted(verdict, Counter(element.tag for element in elements)),)
 
 
 def health_rows(export: Export) -> Iterator[tuple]:
-    """Rows `(verdict, record, workout)` that each have one of the three. Damage gives no data."""
-    verdict = export.check()
-    if verdict.status == "ok":
-        tags = Counter()
-        for element in export.elements():
-            tags[element.tag] += 1
-            if element.tag == "Record":
-                yield None, _attributes(element, _RECORD), None
-            elif element.tag == "Workout":
-                statistics = _children(element, "WorkoutStatistics", _STATISTIC)
-                metadata = _children(element, "MetadataEntry", _METADATA)
-                yield None, None, (*_attributes(element, _WORKOUT), statistics, metadata)
-        verdict = _counted(tags)
-    yield verdict, None, None
+    """Rows `(verdict, record, workout)` that each have one of the three."""
+    verdict, elements = export.read()
+    tags = Counter()
+    for element in elements:
+        tags[element.tag] += 1
+        if element.tag == "Record":
+            yield None, _attributes(element, _RECORD), None
+        elif element.tag == "Workout":
+            statistics = _children(element, "WorkoutStatistics", _STATISTIC)
+            metadata = _children(element, "MetadataEntry", _METADATA)
+            yield None, None, (*_attributes(element, _WORKOUT), statistics, metadata)
+    yield _counted(verdict, tags), None, None
 
 
 def element_rows(export: Export) -> Iterator[tuple]:
-    """Rows `(verdict, element)` that each have one of the two. Damage gives no elements."""
-    verdict = export.check()
-    if verdict.status == "ok":
-        for number, element in enumerate(export.elements(), start=1):
-            element.tail = None
-            xml = ElementTree.tostring(element, encoding="unicode")
-            yield None, (number, element.tag, len(element.attrib), len(element), xml)
+    """Rows `(verdict, element)` that each have one of the two."""
+    verdict, elements = export.read()
+    for number, element in enumerate(elements, start=1):
+        yield None, (number, element.tag, len(element.attrib), len(element), _xml(element))
     yield verdict, None
 
 
@@ -188,8 +194,37 @@ def read_batches(
             yield pa.RecordBatch.from_arrays(columns, described.schema.names + row_schema.names)
 
 
-def _counted(tags: Counter) -> Verdict:
-    return Verdict("ok", record_count=tags["Record"], workout_count=tags["Workout"])
+def _xml(element: ElementTree.Element) -> str:
+    # Several times faster than ElementTree.tostring, and no depth of nesting overflows the stack.
+    pieces, pending = [], [element]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, str):
+            pieces.append(item)
+            continue
+        attributes = "".join([f' {name}="{_escaped(value)}"' for name, value in item.items()])
+        if not len(item) and not item.text:
+            pieces.append(f"<{item.tag}{attributes}/>")
+            continue
+        pieces.append(f"<{item.tag}{attributes}>{_content(item.text)}")
+        pending.append(f"</{item.tag}>")
+        for child in reversed(item):
+            pending += [_content(child.tail), child]
+    return "".join(pieces)
+
+
+def _content(text: str | None) -> str:
+    return _escaped(text) if text and text.strip(" \t\r\n") else ""
+
+
+def _escaped(text: str) -> str:
+    return _MARKUP.sub(lambda match: f"&#{ord(match[0])};", text)
+
+
+def _counted(verdict: Verdict, tags: Counter) -> Verdict:
+    if verdict.status != "ok":
+        return verdict
+    return verdict._replace(record_count=tags["Record"], workout_count=tags["Workout"])
 
 
 def _attributes(element: ElementTree.Element, names: tuple[str, ...]) -> tuple:

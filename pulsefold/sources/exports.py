@@ -147,8 +147,10 @@ def _unpack(
     **parts: StructType,
 ) -> DataFrame:
     # Parsing costs far more than the compressed bytes suggest, so Spark must not pack the files
-    # into few tasks: keep one task per input split, and at least one per core.
+    # into few tasks: keep one task per input split, and at least one per core. The join with the
+    # picks reuses this partitioning, so the bytes are shuffled only once.
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    files = files.repartition(tasks, "path")
     if picks is not None:
         extras = [name for name in picks.columns if name not in files.columns]
         files = files.join(picks.select("path", *extras), "path")
@@ -161,4 +163,4 @@ def _unpack(
         member=member,
     )
     schema = struct_of(files.drop("content").schema, row_schema)
-    return files.repartition(tasks, "path").mapInArrow(read, schema)
+    return files.mapInArrow(read, schema)

@@ -46,7 +46,7 @@ class SleepSessions(StreamJob):
         return session_spans(parse_records(raw_records, self.settings))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.sessions.awaits(batch_id):
+        if not self.sessions.begin(batch_id):
             return
         rules = _SUBJECT, SESSION_GAP, SESSION_COUNTERS
         with cached(condense_spans(batch, *rules)) as spans:
@@ -101,7 +101,7 @@ class WorkoutHeartRate(StreamJob):
         return interleave(raw_records, raw_workouts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.matches.awaits(batch_id):
+        if not self.matches.begin(batch_id):
             return
         records = parse_records(scan_records(batch), self.settings)
         self.tiles.append(heart_rate_tiles(records), batch_id)

@@ -84,7 +84,7 @@ def workout(
 
 def export_xml(records: Iterable[dict] = (), workouts: Iterable[dict] = ()) -> str:
     def element(tag: str, attributes: dict, children: Iterable[str] = ()) -> str:
-        pairs = [f"{name}={quoteattr(text)}" for name, text in attributes.items() if text is not None]
+        pairs = [f"{k}={quoteattr(text)}" for k, text in attributes.items() if text is not None]
         return f"<{tag} {' '.join(pairs)}>{''.join(children)}</{tag}>\n"
 
     def renamed(row: dict, names: dict) -> dict:
@@ -92,8 +92,8 @@ def export_xml(records: Iterable[dict] = (), workouts: Iterable[dict] = ()) -> s
 
     body = [element("Record", renamed(row, RECORD_ATTRIBUTES)) for row in records]
     for row in workouts:
-        children = [element("MetadataEntry", entry) for entry in row["metadata"] or () if entry]
-        children += [element("WorkoutStatistics", entry) for entry in row["statistics"] or () if entry]
+        lists = {"MetadataEntry": row["metadata"], "WorkoutStatistics": row["statistics"]}
+        children = [element(tag, entry) for tag in lists for entry in lists[tag] or () if entry]
         body.append(element("Workout", renamed(row, WORKOUT_ATTRIBUTES), children))
     return element("HealthData", {}, body)
 

@@ -128,7 +128,9 @@ class _Maker:
 
     def unstaged_nights(self) -> list[dict]:
         ends = ["2025-02-01 01:00:01", "2025-02-02 01:00:07", "2025-02-03 08:30:00"]
-        return [sleep("AsleepUnspecified", f"{end[:10]} 01:00", end, subject_id="Z") for end in ends]
+        return [
+            sleep("AsleepUnspecified", f"{end[:10]} 01:00", end, subject_id="Z") for end in ends
+        ]
 
     def workout(self) -> dict:
         statistics = [

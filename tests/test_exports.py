@@ -65,7 +65,8 @@ def test_elements_survive_a_round_trip_through_text(spark, data_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("scan", "name"), [(queries.scan_records, "raw_records"), (queries.scan_workouts, "raw_workouts")]
+    ("scan", "name"),
+    [(queries.scan_records, "raw_records"), (queries.scan_workouts, "raw_workouts")],
 )
 def test_scans_read_only_the_newest_export(spark, data_dir, tmp_path, scan, name):
     newest = plain_exports.newest(plain_exports.all_files(data_dir))
@@ -110,8 +111,8 @@ def test_only_direct_children_count_and_text_is_kept_exactly(spark):
         <MetadataEntry key="k"/><MetadataEntry key="k" value="2"/>
       </Workout>
     </Anything>"""
-    files = frame(spark, "export_archives", [dropped("ann", "export.zip", "2025-01-01", zipped(xml))])
-    extracted = exports.extract_exports(files)
+    archive = dropped("ann", "export.zip", "2025-01-01", zipped(xml))
+    extracted = exports.extract_exports(frame(spark, "export_archives", [archive]))
     assert rows(exports.scan_records(extracted)) == [
         ("ann", "a", " Acme <3\nZoë ", None, "", None, None, None)
     ]

@@ -35,8 +35,8 @@ def tuples(table: pd.DataFrame, *columns):
 
 def nights_after(data_dir) -> pd.DataFrame:
     daily = expected("daily_summary", data_dir).to_pandas()
-    days = set(tuples(daily, "subject_id", "EndDate"))
-    followed = [(s, day + timedelta(1)) in days for s, day in tuples(daily, "subject_id", "EndDate")]
+    days = dict.fromkeys(tuples(daily, "subject_id", "EndDate"))
+    followed = [(subject, day + timedelta(1)) in days for subject, day in days]
     return daily[followed].dropna(subset="TotalSleepHoursNextNight")
 
 
@@ -70,8 +70,8 @@ def test_regimens_are_the_stretches_of_each_subject(spark, data_dir):
     for subject, own in days.groupby("subject_id"):
         dates = own.EndDate.tolist()
         for number, part in enumerate(split_plainly(own.StrengthTrainingMinutes.tolist()), start=1):
-            wanted.append((subject, number, dates[0], dates[len(part) - 1], len(part), np.mean(part)))
-            dates = dates[len(part) :]
+            covered, dates = dates[: len(part)], dates[len(part) :]
+            wanted.append((subject, number, covered[0], covered[-1], len(part), np.mean(part)))
     assert_rows(models.regimen_change_points(spark, data_dir), wanted)
 
 
@@ -251,11 +251,12 @@ def test_estimated_stages_come_close_on_nights_whose_stages_were_hidden(spark, s
     records = parse_records(Inputs(spark, sample_dir).raw_records)
     hidden = F.expr("day(end_date) % 4 = 0")
     unspecified = F.regexp_replace("raw_value", "Asleep(Core|Deep|REM)$", "AsleepUnspecified")
-    masked = records.withColumn("raw_value", F.when(hidden, unspecified).otherwise(F.col("raw_value")))
+    masked = records.withColumn("raw_value", F.coalesce(F.when(hidden, unspecified), "raw_value"))
 
     def hours(segments, length):
-        seconds = segments.where(hidden).select("subject_id", "end_date", "stage", length).toPandas()
-        return seconds.pivot_table(length, ["subject_id", "end_date"], "stage", "sum") / 3600
+        night = ["subject_id", "end_date"]
+        seconds = segments.where(hidden).select(*night, "stage", length).toPandas()
+        return seconds.pivot_table(length, night, "stage", "sum") / 3600
 
     truth = hours(sleep_segments(records, *sleep_staging.STAGES), "elapsed_seconds").dropna()
     estimate = hours(sleep_staging.stage_unspecified_sleep(masked), "seconds").loc[truth.index]

@@ -52,7 +52,8 @@ def components(nodes, edges):
 
 def test_five_numbers_interpolate_and_keep_empty_groups(spark):
     values = [("a", value) for value in (30.0, 45.0, 50.0, 62.0, None)] + [("b", None)]
-    summary = five_number_summary(spark.createDataFrame(values, "key string, x double"), ["key"], "x")
+    given = spark.createDataFrame(values, "key string, x double")
+    summary = five_number_summary(given, ["key"], "x")
     assert_rows(summary, [("a", 30, 41.25, 47.5, 53, 62), ("b", *[None] * 5)])
 
 

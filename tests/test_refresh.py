@@ -104,9 +104,9 @@ def test_second_run_replaces_changed_subjects_with_readable_exports(spark, data_
     early = [f for f in plain_exports.all_files(data_dir) if f.modified_at < utc("2025-01-01")]
     first = plain_exports.readable(plain_exports.newest(early))
     final = plain_exports.newest(first + loadable(data_dir))
-    tables = SubjectTables(spark, str(tmp_path)).tables
-    plain_exports.assert_tables_hold(lambda key: tables[key].read(), final, data_dir)
-    assert_same(result.drop("source_path", "loaded_in_run"), tables["health_record"].read())
+    tables = SubjectTables(spark, str(tmp_path))
+    plain_exports.assert_tables_hold(tables.read, final, data_dir)
+    assert_same(result.drop("source_path", "loaded_in_run"), tables.read("health_record"))
     assert set(rows(result, "subject_id", "source_path", "loaded_in_run")) <= {
         (file.subject_id, file.path, 1 if file in first else 2) for file in final
     }
@@ -124,7 +124,7 @@ def test_unchanged_subjects_are_neither_opened_nor_rewritten(spark, tmp_path):
     listing = frame(spark, "export_archives", [unopened, bob, emptied])
     store.refresh(listing, run=2)
 
-    assert rows(store.tables["vo2max"].read(), "subject_id", "value") == [("ann", 40)]
+    assert rows(store.read("vo2max"), "subject_id", "value") == [("ann", 40)]
     assert rows(store.sources.read(), "subject_id", "loaded_in_run") == [("ann", 1), ("bob", 2)]
     assert store.quarantine.read().isEmpty()
     assert len(first_files & data_files(tmp_path / "vo2max")) == 1

@@ -38,7 +38,8 @@ def table(spark, tmp_path):
 
 def readings(spark, *values):
     entries = [(value, "spare", MAY, "ann") for value in values]
-    return spark.createDataFrame(entries, "value int, note string, end_date date, subject_id string")
+    schema = "value int, note string, end_date date, subject_id string"
+    return spark.createDataFrame(entries, schema)
 
 
 @pytest.mark.parametrize(

@@ -35,10 +35,9 @@ def test_merged_table_equals_a_rebuild_and_names_its_changes(spark, data_dir):
     def at_six_decimals(row):
         return [round(value, 6) if isinstance(value, float) else value for value in row]
 
+    new_year = utc("2025-01-01")
     early = {
-        name: table(
-            name, [row for row in read_rows(data_dir, name) if row["received_at"] < utc("2025-01-01")]
-        )
+        name: table(name, [r for r in read_rows(data_dir, name) if r["received_at"] < new_year])
         for name in ("raw_records", "raw_workouts")
     }
     first_load = {row[:2]: row for row in rows(expected("daily_summary", data_dir, **early))}
@@ -92,7 +91,7 @@ def test_a_backfill_replaces_one_month_by_its_shifted_dates(spark, tmp_path):
         record("HeartRate", 4, "2024-12-31 23:59"),
         sleep("Awake", "2024-12-31 20:00", "2024-12-31 20:02"),
     ]
-    store = RecordStore(spark, str(tmp_path / "records"))
+    store = RecordStore(spark, str(tmp_path))
     store.load(frame(spark, "raw_records", first))
     november = data_files(tmp_path / "records" / "month_start=2024-11-01")
 
@@ -126,15 +125,17 @@ def test_validation_checks_columns_and_types(spark, tmp_path, name, validate):
 
 
 def test_an_xml_folder_gives_the_rows_that_were_written_into_it(spark, tmp_path):
-    records = [sleep("Awake", "2024-12-30 21:00", "2024-12-30 21:05"), record("VO2Max", "?", "")] * 2
+    records = [sleep("Awake", "2024-12-30 21:00", "2024-12-30 21:05")] * 2
+    records.append(record("VO2Max", "?", ""))
     workouts = [workout("Running", 9.5, "2024-12-30 08:00", "2024-12-30 08:10", [1.25], "70 cm")]
     xml = export_xml(records, workouts)
     for subject, text in [("ann", xml), ("cut", xml[:-9])]:
         (tmp_path / "in" / f"subject_id={subject}").mkdir(parents=True)
         (tmp_path / "in" / f"subject_id={subject}" / "export.xml").write_text(text)
 
-    targets = folder_targets(str(tmp_path), ["records", "workouts"])
-    stored = ingest.ingest_xml_folder(spark, str(tmp_path / "in"), targets, run_folder=str(tmp_path))
+    out = str(tmp_path)
+    targets = folder_targets(out, ["records", "workouts"])
+    stored = ingest.ingest_xml_folder(spark, str(tmp_path / "in"), targets, run_folder=out)
 
     assert_same(stored.records, normalize_records(frame(spark, "raw_records", records)))
     assert_same(stored.workouts, normalize_workouts(frame(spark, "raw_workouts", workouts)))

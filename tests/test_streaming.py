@@ -85,7 +85,7 @@ def test_each_subject_ends_at_their_newest_readable_export(spark, hostile_dir, t
 
     files = plain_exports.all_files(hostile_dir)
     winners = plain_exports.newest(plain_exports.readable(files))
-    plain_exports.assert_tables_hold(lambda key: job.tables.tables[key].read(), winners, hostile_dir)
+    plain_exports.assert_tables_hold(job.tables.read, winners, hostile_dir)
     assert rows(job.tables.sources.read(), "path") == sorted((file.path,) for file in winners)
     assert_rows(
         job.tables.quarantine.read().select("path", "status"),
@@ -104,4 +104,5 @@ def test_a_late_segment_joins_sessions_that_end_in_different_months(spark, tmp_p
     assert job.read().count() == 2
 
     deliver(job, tmp_path, 1, raw_records=[segment("2025-01-01 00:20", "2025-01-01 01:00")])
-    assert_rows(job.read(), [("ann", utc("2024-12-31 22:00"), utc("2025-01-01 02:00"), 3, 0, 10800)])
+    joined = ("ann", utc("2024-12-31 22:00"), utc("2025-01-01 02:00"), 3, 0, 10800)
+    assert_rows(job.read(), [joined])
