@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.jobs.config import RefreshConfig
+from pulsefold.jobs.extraction import stage_newest_exports, staged_earlier
 from pulsefold.jobs.output_tables import output_tables
 from pulsefold.schemas import OUTPUT_TABLES
 from pulsefold.sinks.targets import overwrite_table
-from pulsefold.sources.exports import damaged, extract_exports, latest_exports
-from pulsefold.storage import Folder, fresh_folder, store
+from pulsefold.storage import Folder, fresh_folder
 
 logger = logging.getLogger(__name__)
 
@@ -101,25 +101,10 @@ class Refresh:
 
     @cached_property
     def _extracted(self) -> DataFrame:
-        if Folder(self.spark, self.run_folder).holds_finished_write("quarantine"):
-            return self.spark.read.parquet(f"{self.run_folder}/unpacked")
+        if (staged := staged_earlier(self.spark, self.run_folder)) is not None:
+            return staged
         return stage_newest_exports(self.config.source.files(self.spark), self.run_folder)
 
     @cached_property
     def _tables(self) -> dict[str, DataFrame]:
         return output_tables(self._extracted, self.config.settings)
-
-
-def stage_newest_exports(files: DataFrame, folder: str) -> DataFrame:
-    """`stage_unpacked` for the records and workouts in each subject's newest export."""
-    return stage_unpacked(extract_exports(files, latest_exports(files)), folder)
-
-
-def stage_unpacked(unpacked: DataFrame, folder: str) -> DataFrame:
-    """Store unpacked rows, so that no archive is parsed twice, and quarantine the damaged files.
-
-    The two tables are `unpacked` and `quarantine` in `folder`, written in that order.
-    """
-    stored = store(unpacked, f"{folder}/unpacked")
-    store(damaged(stored), f"{folder}/quarantine")
-    return stored

@@ -20,6 +20,7 @@ from pulsefold.storage import materialize
 
 CLASSES = ("Other", *vocabulary.TRACKED_ACTIVITIES)
 
+_LABEL_ATTRIBUTE = {"type": "nominal", "vals": CLASSES}
 _FEATURES = (
     "minutes",
     "duration",
@@ -55,7 +56,8 @@ def classify_workout_activity(
             "subject_id",
             "start_instant",
             "end_instant",
-            "label",
+            # Declared, so that the model has all classes even if the training rows lack some.
+            F.col("label").alias("label", metadata={"ml_attr": _LABEL_ATTRIBUTE}),
             (F.col("label").isNotNull() & (F.col("end_date") < train_before)).alias("is_training"),
             array_to_vector(F.array(*map(_finite, _FEATURES))).alias("features"),
         )

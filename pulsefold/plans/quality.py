@@ -1,6 +1,7 @@
 """What is wrong with the incoming data, and what that does to the daily table."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pulsefold.plans.daily import date_spine
 from pulsefold.plans.day_sums import DAY_KEY
 from pulsefold.plans.normalize import IS_TIMED, as_received, parse_records, parse_workouts, timed
 from pulsefold.settings import DEFAULTS, Settings
+from pulsefold.sources.exports import is_export
 from pulsefold.vocabulary import TRACKED_ACTIVITIES
 
 # Raw records that agree in these columns are copies of one measurement.
@@ -124,6 +126,32 @@ def ingest_statistics(parsed_records: DataFrame, late_after: int = 2 * DAY) -> D
     )
 
 
+def subject_freshness(
+    raw_records: DataFrame, raw_workouts: DataFrame, files: DataFrame, subjects: DataFrame
+) -> DataFrame:
+    """When each subject last delivered records, workouts and an export.
+
+    Registered subjects who never delivered are listed too, and so are unregistered senders.
+    """
+    sightings = [
+        subjects.selectExpr("subject_id", "true AS registered"),
+        raw_records.selectExpr("subject_id", "received_at AS record_at"),
+        raw_workouts.selectExpr("subject_id", "received_at AS workout_at"),
+        files.where(is_export(F.col("path"))).selectExpr("subject_id", "modified_at AS export_at"),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
+        .groupBy("subject_id")
+        .agg(
+            F.expr("count(registered) > 0 AS registered"),
+            F.expr("max(record_at) AS last_record_at"),
+            F.expr("max(workout_at) AS last_workout_at"),
+            F.expr("max(export_at) AS last_export_at"),
+            F.expr("greatest(max(record_at), max(workout_at), max(export_at)) AS last_seen_at"),
+        )
+    )
+
+
 def coverage_gaps(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The stretches of days that are missing between two rows of a subject's daily table."""
     by_date = Window.partitionBy("subject_id").orderBy("end_date")

@@ -140,6 +140,30 @@ def sleep_stage_transitions(parsed_records: DataFrame, max_pause: int = 5 * MINU
     return transitions.withColumn("share", F.col("transitions") / leaving)
 
 
+def sleep_regularity(parsed_records: DataFrame) -> DataFrame:
+    """When each subject sleeps, how much that varies, and how much later it is at weekends.
+
+    A night's midpoint is the mean wall-clock time of its sleep, in minutes after midnight.
+    """
+    middle = F.expr("(start_clock + end_clock) / 2") - F.unix_date("end_date").cast("long") * DAY
+    weighted = F.sum(middle * F.col("elapsed_seconds")) / F.sum("elapsed_seconds")
+    return (
+        sleep_segments(parsed_records, CORE, DEEP, REM, UNSPECIFIED)
+        .groupBy(*DAY_KEY)
+        .agg((weighted / MINUTE).alias("midpoint"))
+        .withColumn("weekend", F.expr("weekday(end_date) >= 5"))
+        .groupBy("subject_id")
+        .agg(
+            F.expr("count(*) AS nights"),
+            F.expr("avg(midpoint) AS mean_midpoint_minutes"),
+            F.expr("stddev_samp(midpoint) AS stddev_midpoint_minutes"),
+            F.expr(
+                "avg(midpoint) FILTER (WHERE weekend) - avg(midpoint) FILTER (WHERE NOT weekend)"
+            ).alias("weekend_delay_minutes"),
+        )
+    )
+
+
 def sleep_outlier_nights(daily: DataFrame, whisker: float = 1.5) -> DataFrame:
     """The nights more than `whisker` interquartile ranges outside a subject's own quartiles."""
     quartiles = F.percentile("TotalSleepHours", [0.25, 0.75]).over(Window.partitionBy("subject_id"))

@@ -7,6 +7,7 @@ from pulsefold.functions.entries import effective_entries
 from pulsefold.functions.numbers import parse_number
 from pulsefold.functions.sums import exact_sum
 from pulsefold.functions.text import split_quantity
+from pulsefold.operators.columns import computed_once, select_category
 from pulsefold.operators.overlaps import overlap_groups
 from pulsefold.operators.quantiles import large_group_quantiles
 from pulsefold.operators.range_totals import tile_readings, totals_within
@@ -15,7 +16,7 @@ from pulsefold.plans.day_sums import ACTIVITY_MINUTES, DAY_KEY, workout_sums
 from pulsefold.plans.metrics import readings
 from pulsefold.plans.normalize import timed
 from pulsefold.plans.reports import label_activities
-from pulsefold.vocabulary import HEART_RATE, TRACKED_ACTIVITIES
+from pulsefold.vocabulary import HEART_RATE, RUNNING, TRACKED_ACTIVITIES
 
 WORKOUT_IDENTITY = ("subject_id", "workout_activity_type", "start_instant", "end_instant")
 STARTED_AT = "timestamp_seconds(start_instant) AS started_at"
@@ -67,6 +68,46 @@ def workout_metadata_quantities(parsed_workouts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_running_pace(parsed_workouts: DataFrame, unit_factors: DataFrame) -> DataFrame:
+    """Kilometers and minutes per kilometer by subject and month, with units really converted.
+
+    A run counts if it has both a positive distance and a positive duration in known units.
+    """
+
+    def factors(base_unit: str, unit_column: str, name: str) -> DataFrame:
+        convertible = unit_factors.where(F.col("base_unit") == base_unit)
+        return convertible.selectExpr(f"unit AS {unit_column}", f"factor AS {name}")
+
+    keys = ["subject_id", "month_start"]
+    runs = select_category(timed(parsed_workouts), "workout_activity_type", RUNNING).withColumns(
+        {
+            "month_start": F.trunc("end_date", "month"),
+            "time": parse_number(F.col("raw_duration")),
+            "distance_unit": F.col("raw_distance.unit"),
+            "distance": parse_number(F.col("raw_distance.sum")),
+        }
+    )
+    return (
+        computed_once(runs, "time", "distance")
+        .where("time > 0 AND distance > 0")
+        .groupBy(*keys, "duration_unit", "distance_unit")
+        .agg(
+            F.expr("count(*) AS runs"),
+            F.expr("sum(time) AS time"),
+            F.expr("sum(distance) AS distance"),
+        )
+        .join(factors("min", "duration_unit", "to_minutes"), "duration_unit")
+        .join(factors("m", "distance_unit", "to_meters"), "distance_unit")
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(runs) AS runs"),
+            F.expr("sum(distance * to_meters) / 1000 AS kilometers"),
+            F.expr("sum(time * to_minutes) AS minutes"),
+        )
+        .withColumn("minutes_per_kilometer", F.try_divide("minutes", "kilometers"))
+    )
+
+
 def activity_rollup(workouts: DataFrame) -> DataFrame:
     """Workouts, people, minutes and median length by month and activity, with all subtotals."""
     named = label_activities(timed(workouts).where("workout_activity_type IS NOT NULL"))

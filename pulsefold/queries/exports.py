@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsefold.jobs.refresh import stage_newest_exports, stage_unpacked
+from pulsefold.jobs.extraction import stage_newest_exports, stage_unpacked
 from pulsefold.plans import snapshots
 from pulsefold.queries.inputs import Inputs
 from pulsefold.sources import exports

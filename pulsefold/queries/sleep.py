@@ -26,6 +26,11 @@ def sleep_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.sleep_stage_transitions(Inputs(spark, data_dir).records)
 
 
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each subject sleeps, how regularly, and how much later at weekends."""
+    return sleep.sleep_regularity(Inputs(spark, data_dir).records)
+
+
 def sleep_outlier_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nights outside the whiskers of a subject's own sleep box plot."""
     return sleep.sleep_outlier_nights(Inputs(spark, data_dir).daily_without_workouts)

@@ -21,6 +21,12 @@ def workout_metadata_quantities(spark: SparkSession, data_dir: str) -> DataFrame
     return workouts.workout_metadata_quantities(Inputs(spark, data_dir).workouts)
 
 
+def monthly_running_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's kilometers and pace per month, whatever units their device uses."""
+    data = Inputs(spark, data_dir)
+    return workouts.monthly_running_pace(data.workouts, data.unit_factors)
+
+
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workouts, people and minutes by month and activity, with subtotals."""
     return workouts.activity_rollup(Inputs(spark, data_dir).workouts)

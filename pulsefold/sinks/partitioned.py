@@ -10,13 +10,13 @@ write to it.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsefold.operators.columns import conform_to_schema
 from pulsefold.schemas import INT, struct_of
-from pulsefold.storage import Folder, cached, read_or_empty
+from pulsefold.storage import Folder, cached, read_or_empty, store
 
 
 @dataclass(frozen=True)
@@ -100,13 +100,11 @@ class PartitionedTable:
         if not self.begin(batch_id) or not partitions:
             return
         revised = revise(self.read(self.partitioning.among(partitions)))
-        filled = Observation()
-        (
-            self.partitioning.arrange(conform_to_schema(revised, self.schema))
-            .observe(filled, F.collect_set(self.partitioning.name).alias("partitions"))
-            .write.parquet(self._staged.path, mode="overwrite")
-        )
-        emptied = sorted(set(partitions) - set(filled.get["partitions"]))
+        arranged = self.partitioning.arrange(conform_to_schema(revised, self.schema))
+        filled = set(self.partitioning.of(store(arranged, self._staged.path)))
+        if strays := filled - set(partitions):
+            raise ValueError(f"Rows would replace the unread partitions {sorted(strays)}")
+        emptied = sorted(set(partitions) - filled)
         self._staged.write_note("_plan", {"batch_id": batch_id, "emptied": emptied})
         self._publish()
 

@@ -41,7 +41,8 @@ def assert_same(actual: Result, wanted: Result) -> None:
     """Assert equal column names and types, and equal rows in any order."""
     actual, wanted = _table(actual), _table(wanted)
     assert _columns(actual) == _columns(wanted)
-    assert_rows(actual, rows(wanted))
+    if not _identical(actual, wanted):
+        assert_rows(actual, rows(wanted))
 
 
 def assert_rows(actual: Result, wanted: Iterable[tuple]) -> None:
@@ -66,6 +67,14 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
+def _identical(actual: pa.Table, wanted: pa.Table) -> bool:
+    """A shortcut for the common case of flat tables that agree to the last bit."""
+    if any(pa.types.is_nested(kind) for kind in actual.schema.types):
+        return False
+    order = [(name, "ascending") for name in actual.column_names]
+    return actual.cast(wanted.schema).sort_by(order).equals(wanted.sort_by(order))
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

@@ -194,6 +194,16 @@ def test_classifier_labels_every_workout_that_it_did_not_learn_from(spark, data_
     assert set(result["predicted_class"].to_pylist()) <= set(CLASSES)
 
 
+@pytest.mark.parametrize(("activity", "label"), [("Walking", "Other"), ("Running", "Running")])
+def test_classifier_learns_from_a_single_workout(spark, activity, label):
+    workouts = [
+        workout(activity, 9, "2024-12-01 08:00", "2024-12-01 08:09", ["1e308"]),
+        workout("", None, "2024-12-02 08:00", "2024-12-02 08:00"),
+    ]
+    labels = classify_workout_activity(parse_workouts(frame(spark, "raw_workouts", workouts)))
+    assert rows(labels, "actual_class", "predicted_class") == [(None, label)]
+
+
 def test_classifier_is_accurate_on_later_workouts(spark, sample_dir):
     labelled = models.classify_workout_activity(spark, sample_dir).toPandas().dropna()
     assert (labelled.actual_class == labelled.predicted_class).mean() >= 0.85

@@ -1,4 +1,6 @@
-"""Every query that has an SQL statement returns what the statement says."""
+"""Every query returns what its SQL statement says, and none fails on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,19 +12,34 @@ QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & set(sql.names()))
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
-def test_batch_query_matches_its_statement(spark, data_dir, name):
-    wanted = expected(name, data_dir)
-    assert wanted.num_rows > 0
-    assert_same(QUERIES[name](spark, data_dir), wanted)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results that this module's selected tests need. Small jobs run faster side by side."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    folders = {case["tables"]: request.getfixturevalue(f"{case['tables']}_dir") for case in cases}
+    runs = [(case["name"], folders[case["tables"]]) for case in cases]
+    pool = ThreadPoolExecutor(5)
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
-def test_replayed_stream_matches_its_statement(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), expected(name, sample_dir))
+
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(request, results, name, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    wanted = expected(name, data_dir)
+    assert wanted.num_rows > 0
+    assert_same(results[name, data_dir].result(), wanted)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    one_row_per_term = name == "training_effect_on_sleep"
-    assert len(QUERIES[name](spark, empty_dir).collect()) == (4 if one_row_per_term else 0)
+def test_query_gives_no_rows(request, results, name, tables):
+    result = results[name, request.getfixturevalue(f"{tables}_dir")].result()
+    has_a_row_per_term = name == "training_effect_on_sleep"
+    assert result.num_rows == (4 if has_a_row_per_term else 0)

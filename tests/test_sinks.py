@@ -116,6 +116,13 @@ def test_a_partition_can_become_empty(table, counts):
     assert_rows(table.read(), [(JULY, 3)])
 
 
+def test_rows_cannot_replace_a_partition_that_was_not_read(table, counts):
+    table.upsert(counts((MAY, 1), (JUNE, 2)), ["day"])
+    with pytest.raises(ValueError, match="202406"):
+        table.rewrite([202405], lambda _: counts((JUNE, 9)))
+    assert_rows(table.read(), [(MAY, 1), (JUNE, 2)])
+
+
 def test_a_repeated_batch_replaces_its_part_of_a_log(spark, counts, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), COUNTS, by_month("day"))
     assert log.read().isEmpty()
