@@ -1,5 +1,6 @@
 """The incremental refresh: replace only the subjects who have a new export."""
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from pulsefold.jobs.output_tables import output_tables
 from pulsefold.schemas import INSTANT, INT, OUTPUT_TABLES, STRING, struct_of
 from pulsefold.settings import DEFAULTS, Settings
+from pulsefold.sinks.journal import Journal
 from pulsefold.sinks.partitioned import PartitionedTable, by_subject
 from pulsefold.sources.exports import (
     check_exports,
@@ -19,7 +21,7 @@ from pulsefold.sources.exports import (
     latest_exports,
     readable,
 )
-from pulsefold.storage import Folder, materialize
+from pulsefold.storage import materialize
 
 _FILE = struct_of(path=STRING, subject_id=STRING, modified_at=INSTANT)
 
@@ -52,7 +54,7 @@ class SubjectTables:
         self.tables = {key: table(key, schema) for key, schema in OUTPUT_TABLES.items()}
         self.sources = table("sources", struct_of(_FILE, loaded_in_run=INT))
         self.quarantine = table("quarantine", struct_of(_FILE, status=STRING, detail=STRING))
-        self._incoming = Folder(spark, f"{folder}/incoming")
+        self._journal = Journal(spark, f"{folder}/_journal")
 
     def refresh(self, files: DataFrame, run: int) -> None:
         """Given a listing of all files, reload the subjects whose newest export is new.
@@ -91,14 +93,15 @@ class SubjectTables:
     def _load(self, files: DataFrame, picks: DataFrame, run: int) -> None:
         picks = materialize(picks.select("path", F.lit(run).cast("int").alias("loaded_in_run")))
         if not picks.isEmpty():
-            extract_exports(files, picks).write.parquet(self._incoming.path, mode="overwrite")
+            self._journal.stage(extract_exports(files, picks))
+            self._journal.seal()
             self._finish_load()
 
     def _finish_load(self) -> None:
-        """Bring the extracted rows in `incoming` into all tables. Doing so twice is harmless."""
-        if not self._incoming.holds_finished_write() or self._incoming.has("_loaded"):
+        """Bring the pending extracted rows into all tables. Doing so twice is harmless."""
+        if not (load := self._journal.pending()):
             return
-        extracted = self.spark.read.parquet(self._incoming.path)
+        extracted = self._journal.rows()
         verdicts = materialize(extracted.where("verdict IS NOT NULL").drop("record", "workout"))
         replaced = verdicts.where("verdict.status = 'ok'").select(*self.sources.schema.names)
         partitions = self.sources.partitioning.of(replaced)
@@ -115,8 +118,14 @@ class SubjectTables:
         ]
         for key, rows in output_tables(extracted, self.settings).items():
             writes.append(partial(replace_subjects, self.tables[key], rows))
-        with ThreadPoolExecutor(len(writes)) as pool:
-            in_this_job_group = inheritable_thread_target(self.spark)
-            for write in [pool.submit(in_this_job_group(write)) for write in writes]:
-                write.result()
-        self._incoming.write_note("_loaded")
+        _run_side_by_side(self.spark, writes)
+        self._journal.finish(load)
+
+
+def _run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions at once, and raise the first failure after all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        # Each thread needs its own copy of the caller's job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()

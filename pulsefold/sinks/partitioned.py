@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from pulsefold.operators.columns import conform_to_schema
 from pulsefold.schemas import INT, struct_of
-from pulsefold.storage import Folder, cached, read_or_empty, store
+from pulsefold.sinks.journal import Journal
+from pulsefold.storage import Folder, cached, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,7 @@ class PartitionedTable:
         self.spark, self.path, self.partitioning = spark, path, partitioning
         self.schema = schema.toNullable()
         self._stored_schema = struct_of(self.schema, **{partitioning.name: INT})
-        self._journal = Folder(spark, f"{path}/_journal")
-        self._staged = Folder(spark, f"{path}/_journal/staged")
+        self._journal = Journal(spark, f"{path}/_journal")
 
     def read(self, where: str = "true") -> DataFrame:
         """The table's rows; a condition on the partition's name skips the other folders."""
@@ -86,9 +86,8 @@ class PartitionedTable:
 
         A writer calls this before it reads the table. A change without an id is always applied.
         """
-        if self._staged.has("_plan") and not self._staged.has("_published"):
-            self._publish()
-        return batch_id is None or not self._journal.has(f"batch-{batch_id}")
+        self._publish()
+        return batch_id is None or not self._journal.has_finished(f"batch-{batch_id}")
 
     def rewrite(
         self,
@@ -101,11 +100,11 @@ class PartitionedTable:
             return
         revised = revise(self.read(self.partitioning.among(partitions)))
         arranged = self.partitioning.arrange(conform_to_schema(revised, self.schema))
-        filled = set(self.partitioning.of(store(arranged, self._staged.path)))
+        filled = set(self.partitioning.of(self._journal.stage(arranged)))
         if strays := filled - set(partitions):
             raise ValueError(f"Rows would replace the unread partitions {sorted(strays)}")
-        emptied = sorted(set(partitions) - filled)
-        self._staged.write_note("_plan", {"batch_id": batch_id, "emptied": emptied})
+        name = None if batch_id is None else f"batch-{batch_id}"
+        self._journal.seal(name, emptied=sorted(set(partitions) - filled))
         self._publish()
 
     def merge(
@@ -141,16 +140,13 @@ class PartitionedTable:
         self.merge(amounts, add, batch_id)
 
     def _publish(self) -> None:
-        plan, name = self._staged.read_note("_plan"), self.partitioning.name
-        staged = self.spark.read.schema(self._stored_schema).parquet(self._staged.path)
+        if not (change := self._journal.pending()):
+            return
+        staged, name = self._journal.rows(self._stored_schema), self.partitioning.name
         writer = staged.write.partitionBy(name).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
         # A dynamic overwrite leaves a partition alone if no row goes there.
-        for partition in plan["emptied"]:
+        for partition in change["emptied"]:
             nothing = staged.drop(name).where("false")
             nothing.write.parquet(f"{self.path}/{name}={partition}", mode="overwrite")
-
-        applied = f"batch-{plan['batch_id']}"
-        if plan["batch_id"] is not None and not self._journal.has(applied):
-            self._journal.write_note(applied)
-        self._staged.write_note("_published")
+        self._journal.finish(change)

@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.fs
 
 _CHUNK_BYTES = 1 << 16
+_REQUEST_BYTES = 1 << 22
 _ROWS_PER_BATCH = 10_000
 _MARKUP = re.compile('[&<>"\t\r\n]')
 
@@ -46,6 +47,8 @@ _WORKOUT = ("workoutActivityType", "duration", "durationUnit", "startDate", "end
 _STATISTIC = ("type", "sum", "unit")
 _METADATA = ("key", "value")
 
+_connections: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+
 
 class Verdict(NamedTuple):
     """Whether a file can be read: `ok`, `bad_zip`, `missing_member` or `bad_xml`."""
@@ -116,7 +119,8 @@ class Export:
         with ExitStack() as stack:
             if self.content is None:
                 files, location = locate(self.path)
-                file = stack.enter_context(files.open_input_file(location))
+                remote = files.open_input_file(location)
+                file = stack.enter_context(io.BufferedReader(remote, _REQUEST_BYTES))
             else:
                 file = io.BytesIO(self.content)
             yield stack.enter_context(zipfile.ZipFile(file)) if self.member else file
@@ -134,8 +138,10 @@ def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if not remote:
         return pyarrow.fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
     scheme, authority, location = remote.groups()
-    scheme = "s3" if scheme == "s3a" else scheme
-    files, base = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if root not in _connections:
+        _connections[root] = pyarrow.fs.FileSystem.from_uri(root)
+    files, base = _connections[root]
     return files, base.rstrip("/") + location
 
 

@@ -168,6 +168,15 @@ def test_a_large_export_is_streamed_in_little_memory():
     assert peak < len(xml) / 10
 
 
+@pytest.mark.parametrize("size", [9_999, 10_000, 25_000])
+def test_damage_at_the_very_end_leaves_no_rows_whatever_the_size(spark, size):
+    xml = export_xml([record("HeartRate", 61, "2024-12-30 08:00")] * size)
+    files = [dropped("whole", "export.zip", "2025-01-01", zipped(xml))]
+    files += [dropped("cut", "export.zip", "2025-01-01", zipped(xml[:-3]))]
+    records = exports.scan_records(exports.extract_exports(frame(spark, "export_archives", files)))
+    assert rows(records.groupBy("subject_id").count()) == [("whole", size)]
+
+
 def test_a_drop_folder_is_listed_and_read_from_storage(spark, tmp_path):
     def drop(path, content, time):
         (tmp_path / path).parent.mkdir(exist_ok=True)

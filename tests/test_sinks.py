@@ -8,6 +8,7 @@ import pytest
 from pulsefold.operators.columns import SchemaMismatch
 from pulsefold.schemas import DATE, LONG, VO2MAX_SERIES, struct_of
 from pulsefold.sinks.batch_log import BatchLog
+from pulsefold.sinks.journal import Journal
 from pulsefold.sinks.ordered_csv import read_ordered_csv, write_ordered_csv
 from pulsefold.sinks.partitioned import PartitionedTable, by_month, by_subject
 from pulsefold.sinks.targets import (
@@ -94,13 +95,13 @@ def test_a_batch_is_added_once_and_only_to_its_partitions(table, counts, tmp_pat
 
 
 def test_a_swap_that_lost_a_partition_is_repeated(table, counts, monkeypatch):
-    def die_in_the_swap():
+    def die_in_the_swap(*_):
         counts().write.parquet(f"{table.path}/month=202406", mode="overwrite")
         raise ConnectionError
 
     table.accumulate(counts((MAY, 1), (JUNE, 2)), ["day"], batch_id=1)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "_publish", die_in_the_swap)
+        patch.setattr(Journal, "finish", die_in_the_swap)
         table.accumulate(counts((JUNE, 10)), ["day"], batch_id=2)
 
     table.accumulate(counts((JUNE, 100)), ["day"], batch_id=3)
