@@ -13,7 +13,6 @@ from pulsefold.plans.normalize import normalize_records, normalize_workouts
 from pulsefold.schemas import HEALTH_RECORD, LONG, struct_of
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.sinks.partitioned import PartitionedTable, by_month
-from pulsefold.storage import cached
 
 _ROW_KEY = ["subject_id", "EndDate"]
 _STORED_DAYS = struct_of(HEALTH_RECORD, inserted_in_batch=LONG, changed_in_batch=LONG)
@@ -38,14 +37,14 @@ class DailyStore:
         """Add a batch of rows of any dates. A batch id that was merged before changes nothing."""
         if not self.days.begin(batch_id):
             return
-        amounts = record_sums(normalize_records(raw_records, self.settings)).unionByName(
+        received = record_sums(normalize_records(raw_records, self.settings)).unionByName(
             workout_sums(normalize_workouts(raw_workouts)), allowMissingColumns=True
         )
-        with cached(amounts):
-            if months := self.sums.partitioning.of(amounts):
-                self.sums.rewrite(months, lambda sums: add_up(sums.unionByName(amounts)), batch_id)
-                revised = self._revised_days(amounts, first_month=months[0])
-                self.days.merge(revised, partial(_upsert_days, batch_id=batch_id), batch_id)
+        amounts = self.sums.hold(received, "amounts")
+        if months := self.sums.partitioning.of(amounts):
+            self.sums.rewrite(months, lambda sums: add_up(sums.unionByName(amounts)), batch_id)
+            revised = self._revised_days(amounts, first_month=months[0])
+            self.days.merge(revised, partial(_upsert_days, batch_id=batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """The daily table."""

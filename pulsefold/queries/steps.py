@@ -38,7 +38,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those of these days that are recent enough for the daily table."""
+    """The days with records that are recent enough for the daily table."""
     return columns.date_cutoff(date_spine(spark, data_dir), "end_date", DEFAULTS.min_date)
 
 
@@ -114,12 +114,12 @@ def regimen_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each subject's strength minutes over all of these days."""
+    """The spread of each subject's strength minutes over all their strength-training days."""
     return reports.cohort_summary(regimen_days(spark, data_dir), "StrengthTrainingMinutes")
 
 
 def union_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That spread under each regimen that the subject trained in, one below the other."""
+    """The spread of strength minutes under each regimen that a subject trained in, stacked."""
     days = materialize(regimen_days(spark, data_dir))
     first, second = (
         reports.cohort_summary(days.where(F.col("Regimen") == name), "StrengthTrainingMinutes")

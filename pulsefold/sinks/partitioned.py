@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pulsefold.operators.columns import conform_to_schema
 from pulsefold.schemas import INT, struct_of
 from pulsefold.sinks.journal import Journal
-from pulsefold.storage import Folder, cached, read_or_empty
+from pulsefold.storage import Folder, read_or_empty, store
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,10 @@ class PartitionedTable:
         self._publish()
         return batch_id is None or not self._journal.has_finished(f"batch-{batch_id}")
 
+    def hold(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute rows that a batch needs repeatedly once, in place of the last batch's."""
+        return store(rows, f"{self.path}/_work/{name}")
+
     def rewrite(
         self,
         partitions: Sequence[int],
@@ -115,9 +119,8 @@ class PartitionedTable:
     ) -> None:
         """Rewrite the partitions that `changes` fall into as `combine(stored, changes)`."""
         if self.begin(batch_id):
-            with cached(changes):
-                touched = self.partitioning.of(changes)
-                self.rewrite(touched, lambda stored: combine(stored, changes), batch_id)
+            held = self.hold(changes, "changes")
+            self.rewrite(self.partitioning.of(held), lambda stored: combine(stored, held), batch_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace the rows that share their non-null `keys` with a change, and add the rest.

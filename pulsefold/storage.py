@@ -3,8 +3,6 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +49,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.range(1).to(schema).limit(0)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class Folder:
     """A folder on any file system that the session can reach, with JSON notes in it."""
 

@@ -19,7 +19,6 @@ from pulsefold.schemas import DOUBLE, INT, LONG, STRING, SUBJECT, struct_of
 from pulsefold.sinks.batch_log import BatchLog
 from pulsefold.sinks.partitioned import PartitionedTable, by_utc_month
 from pulsefold.sources.exports import scan_records, scan_workouts
-from pulsefold.storage import cached
 from pulsefold.streaming.job import StreamJob, interleave
 
 _SUBJECT = ["subject_id"]
@@ -49,12 +48,12 @@ class SleepSessions(StreamJob):
         if not self.sessions.begin(batch_id):
             return
         rules = _SUBJECT, SESSION_GAP, SESSION_COUNTERS
-        with cached(condense_spans(batch, *rules)) as spans:
-            self.sessions.rewrite(
-                self._months_to_rewrite(spans),
-                lambda sessions: merge_spans(sessions.unionByName(spans), *rules),
-                batch_id,
-            )
+        spans = self.sessions.hold(condense_spans(batch, *rules), "spans")
+        self.sessions.rewrite(
+            self._months_to_rewrite(spans),
+            lambda sessions: merge_spans(sessions.unionByName(spans), *rules),
+            batch_id,
+        )
 
     def read(self) -> DataFrame:
         return session_report(self.sessions.read())
@@ -107,16 +106,16 @@ class WorkoutHeartRate(StreamJob):
         self.tiles.append(heart_rate_tiles(records), batch_id)
         new_tiles = self.tiles.read(f"batch = {batch_id}")
 
-        with cached(workout_spans(parse_workouts(scan_workouts(batch)))) as spans:
-            starts = spans.selectExpr("least(start_instant, end_instant) AS tile_start")
-            months = self.tiles.partitioning.of(starts.union(new_tiles.select("tile_start")))
-            if not months:
-                return
-            recent = f"month >= {months[0]}"
-            known = self.matches.read(recent).select(*WORKOUT_IDENTITY)
-            of_new = totals_within(spans.subtract(known), self.tiles.read(recent), _SUBJECT)
-            of_known = totals_within(known, new_tiles, _SUBJECT).where("readings > 0")
-            self.matches.merge(of_new.unionByName(of_known), _add_totals, batch_id)
+        spans = self.matches.hold(workout_spans(parse_workouts(scan_workouts(batch))), "spans")
+        starts = spans.selectExpr("least(start_instant, end_instant) AS tile_start")
+        months = self.tiles.partitioning.of(starts.union(new_tiles.select("tile_start")))
+        if not months:
+            return
+        recent = f"month >= {months[0]}"
+        known = self.matches.read(recent).select(*WORKOUT_IDENTITY)
+        of_new = totals_within(spans.subtract(known), self.tiles.read(recent), _SUBJECT)
+        of_known = totals_within(known, new_tiles, _SUBJECT).where("readings > 0")
+        self.matches.merge(of_new.unionByName(of_known), _add_totals, batch_id)
 
     def read(self) -> DataFrame:
         return heart_rate_report(self.matches.read().where("readings > 0"))

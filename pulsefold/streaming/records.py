@@ -30,7 +30,6 @@ from pulsefold.schemas import (
 )
 from pulsefold.sinks.batch_log import BatchLog
 from pulsefold.sinks.partitioned import PartitionedTable, by_month, by_subject, by_utc_month
-from pulsefold.storage import cached
 from pulsefold.streaming.job import StreamJob
 from pulsefold.vocabulary import ACTIVE_ENERGY, BASAL_ENERGY
 
@@ -87,10 +86,10 @@ class DeduplicatedCalories(StreamJob):
         return as_received(energy.withColumn("day", F.col("end_date")), self.seen.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            months = self.seen.partitioning.among(self.seen.partitioning.of(batch))
-            earlier = self.seen.read(f"batch < {batch_id} AND {months}")
-            self.seen.append(batch.subtract(earlier), batch_id)
+        energy = self.sums.hold(batch, "energy")
+        months = self.seen.partitioning.among(self.seen.partitioning.of(energy))
+        earlier = self.seen.read(f"batch < {batch_id} AND {months}")
+        self.seen.append(energy.subtract(earlier), batch_id)
         first_copies = normalize_records(self.seen.read(f"batch = {batch_id}"), self.settings)
         self.sums.accumulate(record_sums(first_copies), DAY_KEY, batch_id)
 
@@ -123,8 +122,7 @@ class LatestReadings(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No batch id: the upsert can be repeated, and Spark needs every batch read to save state.
-        # Repartitioning drops the aggregation's sort order, with which Spark cannot cache a batch.
-        self.table.upsert(batch.repartition("subject_id"), ["subject_id", "type"])
+        self.table.upsert(batch, ["subject_id", "type"])
 
     def read(self) -> DataFrame:
         return self.table.read()
