@@ -1,18 +1,36 @@
-"""The command line: `python -m pulsefold refresh | query | list`."""
+"""The command line: `python -m pulsefold refresh | update | stream | query | list`."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from pulsefold.jobs.config import InvalidConfig, RefreshConfig
+from pulsefold.jobs.config import RefreshConfig, settings_from_mapping
 from pulsefold.jobs.refresh import Refresh
+from pulsefold.jobs.subject_refresh import SubjectTables
 from pulsefold.queries.catalog import all_queries
+from pulsefold.settings import DEFAULTS
+from pulsefold.sources.drop_folder import list_drop_folder
+from pulsefold.sources.tables import read_arrivals
+from pulsefold.streaming import intervals, outputs, records
+
+_STREAM_JOBS = {
+    "archive_refresh": outputs.ArchiveRefresh,
+    "daily_summary": outputs.DailySummary,
+    "workouts_grouped": outputs.WorkoutsGrouped,
+    "sleep_boxplots": outputs.SleepBoxplots,
+    "normalize_records": records.NormalizeRecords,
+    "deduplicated_calories": records.DeduplicatedCalories,
+    "latest_readings": records.LatestReadings,
+    "ingest_statistics": records.IngestStatistics,
+    "sleep_sessions": intervals.SleepSessions,
+    "workout_heart_rate": intervals.WorkoutHeartRate,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,10 +46,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     refresh = commands.add_parser("refresh", help="rebuild the five output tables from exports")
-    refresh.add_argument("config", type=_read_config, help="a JSON configuration file")
+    refresh.add_argument("config", type=_json_file(RefreshConfig.from_mapping), help="a JSON file")
     refresh.add_argument("--run-folder", help="the run's own folder; give it again to resume")
     refresh.set_defaults(command=_refresh)
 
+    update = commands.add_parser("update", help="reload only the subjects with a newer export")
+    update.add_argument("drop_folder", help="the folder with a subfolder per subject")
+    update.add_argument("--run", type=int, required=True, help="a number to mark this run's rows")
+    update.set_defaults(command=_update)
+
+    stream = commands.add_parser("stream", help="keep tables current from arriving files")
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("landing", help="the folder with a subfolder per input table")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 hour'")
+    stream.set_defaults(command=_stream)
+
+    for command in (update, stream):
+        command.add_argument("folder", help="the folder in which the tables are kept")
+        command.add_argument(
+            "--settings", type=_json_file(settings_from_mapping), default=DEFAULTS, metavar="JSON"
+        )
+
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir", help="the folder with the input tables")
@@ -42,11 +77,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read_config(path: str) -> RefreshConfig:
-    try:
-        return RefreshConfig.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
-    except (OSError, json.JSONDecodeError, InvalidConfig) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+def _json_file(build: Callable[[dict], object]) -> Callable[[str], object]:
+    def read(path: str) -> object:
+        try:
+            return build(json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return read
 
 
 def _session() -> SparkSession:
@@ -58,6 +96,19 @@ def _refresh(options: argparse.Namespace) -> None:
     print(json.dumps(asdict(report)))
 
 
+def _update(options: argparse.Namespace) -> None:
+    spark = _session()
+    files = list_drop_folder(spark, options.drop_folder)
+    SubjectTables(spark, options.folder, options.settings).refresh(files, options.run)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    spark = _session()
+    job = _STREAM_JOBS[options.job](spark, options.folder, options.settings)
+    streams = [read_arrivals(spark, f"{options.landing}/{name}", name) for name in job.inputs]
+    job.start(*streams, every=options.every).awaitTermination()
+
+
 def _query(options: argparse.Namespace) -> None:
     result = all_queries()[options.name](_session(), options.data_dir)
     if options.output:

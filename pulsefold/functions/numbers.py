@@ -1,5 +1,7 @@
 """Reading and rounding numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,17 +22,19 @@ def parse_number(text: Column) -> Column:
     return F.when(may_overflow & (F.abs(number) == float("inf")), None).otherwise(number)
 
 
-def is_unreadable_value(text: Column) -> Column:
+def is_unreadable_value(text: Column, other_tokens: Sequence[str] = OTHER_TOKENS) -> Column:
     """Whether a record's value is present, yet neither a number nor a known category."""
-    return text.isNotNull() & ~text.isin(*SLEEP_TOKENS, *OTHER_TOKENS) & parse_number(text).isNull()
+    return text.isNotNull() & ~text.isin(*SLEEP_TOKENS, *other_tokens) & parse_number(text).isNull()
 
 
-def decode_value(text: Column, strict: bool = False) -> Column:
+def decode_value(
+    text: Column, strict: bool = False, other_tokens: Sequence[str] = OTHER_TOKENS
+) -> Column:
     """A record's value as a number. Categories are null; so is other text, unless `strict`."""
     if not strict:
         return parse_number(text)
     complaint = F.raise_error(F.concat(F.lit("Unreadable record value: "), text))
-    return F.when(is_unreadable_value(text), complaint).otherwise(parse_number(text))
+    return F.when(is_unreadable_value(text, other_tokens), complaint).otherwise(parse_number(text))
 
 
 def round_half_even(number: Column, digits: int = 0) -> Column:

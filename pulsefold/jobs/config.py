@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsefold.schemas import EXPORT_ARCHIVES, OUTPUT_TABLES
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.sinks.targets import CatalogTarget, ConnectorTarget, FileTarget, Target
-from pulsefold.sources.exports import list_drop_folder
+from pulsefold.sources.drop_folder import list_drop_folder
 
 _TARGET_KINDS = {"path": FileTarget, "connector": ConnectorTarget, "table": CatalogTarget}
+_FROM_JSON = {date: date.fromisoformat, tuple[str, ...]: tuple}
 
 
 class InvalidConfig(ValueError):
@@ -60,7 +61,7 @@ class RefreshConfig:
             return cls(
                 ExportSource(**config.get("source", {})),
                 {key: _target(entry) for key, entry in config.get("targets", {}).items()},
-                _settings(config.get("settings", {})),
+                settings_from_mapping(config.get("settings", {})),
             )
         except (TypeError, ValueError) as error:
             raise InvalidConfig(str(error)) from error
@@ -73,7 +74,11 @@ def _target(entry: Mapping[str, Any]) -> Target:
     raise InvalidConfig(f"A target needs one of: {', '.join(_TARGET_KINDS)}")
 
 
-def _settings(entries: Mapping[str, Any]) -> Settings:
-    dates = {field.name for field in fields(Settings) if field.type is date}
-    parsed = {name: date.fromisoformat(entries[name]) for name in dates & entries.keys()}
+def settings_from_mapping(entries: Mapping[str, Any]) -> Settings:
+    """Build settings from parsed JSON, in which dates are written like 2024-12-31."""
+    parsed = {
+        field.name: _FROM_JSON[field.type](entries[field.name])
+        for field in fields(Settings)
+        if field.name in entries and field.type in _FROM_JSON
+    }
     return Settings(**{**entries, **parsed})

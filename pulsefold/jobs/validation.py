@@ -1,5 +1,6 @@
 """Splitting raw rows into those that are safe to use and a quarantine."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsefold.operators.columns import check_schema
 from pulsefold.plans.quality import flag_records, flag_workouts
 from pulsefold.schemas import RECORD_TEXT, SUBJECT, WORKOUT_TEXT, struct_of
+from pulsefold.vocabulary import OTHER_TOKENS
 
 
 class FaultyRows(ValueError):
@@ -22,7 +24,12 @@ class Validated:
     quarantined: DataFrame
 
 
-def validate_records(raw_records: DataFrame, folder: str, strict: bool = False) -> Validated:
+def validate_records(
+    raw_records: DataFrame,
+    folder: str,
+    strict: bool = False,
+    other_tokens: Sequence[str] = OTHER_TOKENS,
+) -> Validated:
     """Write the table `checked_records` in `folder`.
 
     Its partition `outcome=accepted` has the sound rows, and `outcome=quarantined` has the faulty
@@ -33,7 +40,7 @@ def validate_records(raw_records: DataFrame, folder: str, strict: bool = False)
         FaultyRows: `strict` is set and a row is faulty. Nothing has been written then.
     """
     check_schema(raw_records, struct_of(SUBJECT, RECORD_TEXT))
-    return _split(flag_records(raw_records), f"{folder}/checked_records", strict)
+    return _split(flag_records(raw_records, other_tokens), f"{folder}/checked_records", strict)
 
 
 def validate_workouts(raw_workouts: DataFrame, folder: str, strict: bool = False) -> Validated:

@@ -85,25 +85,32 @@ def estimated_sleep_totals(segments: DataFrame) -> DataFrame:
 
 def _pieces_by_cycle(parsed_records: DataFrame) -> DataFrame:
     """Distinct sleep segments, cut where their device's night passes into its next `cycle`."""
-    night = Window.partitionBy(*DAY_KEY)
-    recording = Window.partitionBy(*DAY_KEY, "source_name")
+    segments = (
+        sleep_segments(parsed_records, *STAGES, UNSPECIFIED)
+        .withColumn("recording", F.struct(*DAY_KEY, "source_name"))
+        .select("recording", "stage", "start_instant", "end_instant")
+        .distinct()
+    )
+    night = Window.partitionBy(*(f"recording.{name}" for name in DAY_KEY))
+    recordings = (
+        segments.groupBy("recording")
+        .agg(
+            F.expr("min(start_instant) AS bedtime"),
+            F.ceil(F.expr("max(end_instant) - min(start_instant)") / CYCLES).alias("cycle_length"),
+            F.count_if(F.col("stage") != UNSPECIFIED).alias("staged_segments"),
+        )
+        .withColumn("unstaged_night", F.sum("staged_segments").over(night) == 0)
+    )
     cycles = f"""
         explode(sequence(
             (start_instant - bedtime) DIV cycle_length, (end_instant - 1 - bedtime) DIV cycle_length
         )) AS cycle
     """
     return (
-        sleep_segments(parsed_records, *STAGES, UNSPECIFIED)
-        .select(*DAY_KEY, "source_name", "stage", "start_instant", "end_instant")
-        .distinct()
-        .withColumn("unstaged_night", F.bool_and(F.col("stage") == UNSPECIFIED).over(night))
-        .withColumn("bedtime", F.min("start_instant").over(recording))
-        .withColumn("night_length", F.max("end_instant").over(recording) - F.col("bedtime"))
-        .withColumn("cycle_length", F.ceil(F.col("night_length") / CYCLES))
+        segments.join(recordings, "recording")
         .selectExpr("*", cycles)
         .selectExpr(
-            *DAY_KEY,
-            "source_name",
+            "recording.*",
             "stage",
             "unstaged_night",
             "cycle",

@@ -144,7 +144,7 @@ def _record_columns(settings: Settings) -> dict[str, Column]:
         "raw_unit": F.col("unit"),
         "raw_value": value,
         "type": strip_type_prefix(kind, len(vocabulary.RECORD_TYPE_PREFIX)),
-        "value": decode_value(value, settings.strict),
+        "value": decode_value(value, settings.strict, settings.other_tokens),
         "elapsed_seconds": times["end_instant"] - times["start_instant"],
         **times,
     }

@@ -1,6 +1,6 @@
 """What is wrong with the incoming data, and what that does to the daily table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,13 +16,13 @@ from pulsefold.plans.day_sums import DAY_KEY
 from pulsefold.plans.normalize import IS_TIMED, as_received, parse_records, parse_workouts, timed
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.sources.exports import is_export
-from pulsefold.vocabulary import TRACKED_ACTIVITIES
+from pulsefold.vocabulary import OTHER_TOKENS, TRACKED_ACTIVITIES
 
 # Raw records that agree in these columns are copies of one measurement.
 RECORD_IDENTITY = ("subject_id", "type", "unit", "value", "start_date", "end_date")
 
 
-def flag_records(raw_records: DataFrame) -> DataFrame:
+def flag_records(raw_records: DataFrame, other_tokens: Sequence[str] = OTHER_TOKENS) -> DataFrame:
     """Add `reasons`: each record's faults, joined by commas, or null if it has none."""
     raw_value = F.col("raw_value")
     faults = {
@@ -30,7 +30,7 @@ def flag_records(raw_records: DataFrame) -> DataFrame:
         "bad_time": ~F.expr(IS_TIMED),
         "ends_before_start": F.expr("elapsed_seconds < 0"),
         "sleep_too_long": is_sleep(raw_value) & (F.col("elapsed_seconds") >= DAY),
-        "bad_value": is_unreadable_value(raw_value),
+        "bad_value": is_unreadable_value(raw_value, other_tokens),
     }
     return _flag(parse_records(raw_records), raw_records.columns, faults)
 

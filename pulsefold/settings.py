@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
+from pulsefold.vocabulary import OTHER_TOKENS
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -19,6 +21,8 @@ class Settings:
             table is defined with their sum; "mean" gives a true average.
         strict: Fail on a record value that is neither a number nor a known category, instead of
             reading it as null.
+        other_tokens: The known categories besides the sleep stages. Extend them when devices
+            start to send new ones.
     """
 
     sleep_shift_hours: int = 4
@@ -27,6 +31,7 @@ class Settings:
     regimen_cutoff: date = date(2024, 12, 31)
     resting_heart_rate: Literal["sum", "mean"] = "sum"
     strict: bool = False
+    other_tokens: tuple[str, ...] = OTHER_TOKENS
 
     def __post_init__(self) -> None:
         if self.resting_heart_rate not in ("sum", "mean"):

@@ -7,6 +7,7 @@ batch twice or losing a partition. Any Parquet reader can read the table. One jo
 write to it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pulsefold.schemas import INT, struct_of
 from pulsefold.sinks.journal import Journal
 from pulsefold.storage import Folder, read_or_empty, store
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -110,6 +113,7 @@ class PartitionedTable:
         name = None if batch_id is None else f"batch-{batch_id}"
         self._journal.seal(name, emptied=sorted(set(partitions) - filled))
         self._publish()
+        logger.info("Rewrote %d partitions of %s", len(partitions), self.path)
 
     def merge(
         self,

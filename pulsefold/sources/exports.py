@@ -1,15 +1,15 @@
 """Choosing, checking and unpacking export files.
 
 Files are rows of `path`, `subject_id`, `modified_at` and `content`. They come from a table that
-holds their bytes, or from `list_drop_folder`, where `content` is null and each task streams its
-files from storage.
+holds their bytes, or from a drop folder, where `content` is null and each task streams its files
+from storage.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,23 +27,6 @@ _ELEMENT = struct_of(
 )
 
 
-def list_drop_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """List the files in `<folder>/subject_id=<id>/` without reading any of them."""
-    listing = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    written_id = F.regexp_extract("path", r"/subject_id=([^/]*)/[^/]*\z", 1)
-    # Folder names escape special characters with a percent sign; a plus sign is literal.
-    unescaped_id = F.try_url_decode(F.regexp_replace(written_id, r"\+", "%2B"))
-    return listing.where(F.col("path").rlike(r"/subject_id=[^/]*/[^/]*\z")).select(
-        "path",
-        F.coalesce(unescaped_id, written_id).alias("subject_id"),
-        F.col("modificationTime").alias("modified_at"),
-        F.lit(None).cast("binary").alias("content"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
 def is_export(path: Column) -> Column:
     """Whether a file is named like an export archive; case matters."""
     name = F.substring_index(path, "/", -1)

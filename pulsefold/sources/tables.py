@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.schemas import INPUT_TABLES
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -19,7 +22,7 @@ def read_arrivals(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the rows of input table `name` that land in `folder` as Parquet files."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

@@ -1,6 +1,7 @@
 """Building input rows and export archives. All people and measurements are made up for tests."""
 
 import io
+import os
 import zipfile
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -114,6 +115,15 @@ def dropped(subject: str, name: str, modified_at: str, content: bytes) -> dict:
     }
 
 
+def drop_files(folder: Path, *files: dict) -> None:
+    """Put `dropped` files into a drop folder, with their times."""
+    for file in files:
+        path = folder / file["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+        os.utime(path, (file["modified_at"].timestamp(),) * 2)
+
+
 def table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
 

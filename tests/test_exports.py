@@ -1,6 +1,5 @@
 """Reading export archives. The archives built here are made up, and damaged on purpose."""
 
-import os
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -10,9 +9,10 @@ import pytest
 
 from pulsefold.queries import exports as queries
 from pulsefold.sources import exports
+from pulsefold.sources.drop_folder import list_drop_folder
 from pulsefold.sources.export_files import Export
 from tests import plain_exports
-from tests.builders import MEMBER, dropped, export_xml, frame, record, zipped
+from tests.builders import MEMBER, drop_files, dropped, export_xml, frame, record, zipped
 from tests.compare import assert_rows, assert_same, rows
 
 ONE_RECORD = export_xml([record("HeartRate", 61, "2024-12-30 08:00")])
@@ -178,20 +178,18 @@ def test_damage_at_the_very_end_leaves_no_rows_whatever_the_size(spark, size):
 
 
 def test_a_drop_folder_is_listed_and_read_from_storage(spark, tmp_path):
-    def drop(path, content, time):
-        (tmp_path / path).parent.mkdir(exist_ok=True)
-        (tmp_path / path).write_bytes(content)
-        os.utime(tmp_path / path, (time, time))
-
-    drop("subject_id=007/export 9.zip", b"older", 1000)
-    drop("subject_id=007/export [1].zip", b"tied", 2000)
-    drop("subject_id=007/export [2] 100% é#.zip", zipped(ONE_RECORD), 2000)
-    drop("subject_id=007/notes.zip", b"stray", 3000)
-    drop("subject_id=a%2Fb+c/export.zip", zipped(ONE_RECORD), 1000)
-    drop("subject_id=cut/export.zip", zipped(ONE_RECORD)[:50], 1000)
-    drop("export.zip", b"ownerless", 1000)
-
-    files = exports.list_drop_folder(spark, str(tmp_path))
+    drop_files(
+        tmp_path,
+        dropped("007", "export 9.zip", "2025-01-01", b"older"),
+        dropped("007", "export [1].zip", "2025-01-02", b"tied"),
+        dropped("007", "export [2] 100% é#.zip", "2025-01-02", zipped(ONE_RECORD)),
+        dropped("007", "notes.zip", "2025-01-03", b"stray"),
+        dropped("a%2Fb+c", "export.zip", "2025-01-01", zipped(ONE_RECORD)),
+        dropped("cut", "export.zip", "2025-01-01", zipped(ONE_RECORD)[:50]),
+    )
+    (tmp_path / "export.zip").write_bytes(b"ownerless")
+
+    files = list_drop_folder(spark, str(tmp_path))
     extracted = exports.extract_exports(files, exports.latest_exports(files))
 
     assert rows(exports.scan_records(extracted), "subject_id", "value") == [

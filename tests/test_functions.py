@@ -126,13 +126,14 @@ def test_sleep_counts_true_seconds_without_whole_days(spark, start, end, elapsed
 
 
 def test_an_unknown_value_is_null_unless_strict(spark):
-    def normalized(value, strict):
+    def normalized(value, **settings):
         raw = frame(spark, "raw_records", [record("HeartRate", value, "2024-12-30 08:00")])
-        return normalize_records(raw, Settings(strict=strict)).select("value", "raw_value").first()
+        return normalize_records(raw, Settings(**settings)).select("value", "raw_value").first()
 
     assert normalized("abc", strict=False) == (None, "abc")
     assert normalized("HKCategoryValueNotApplicable", strict=True).value is None
     assert normalized(None, strict=True).value is None
+    assert normalized("abc", strict=True, other_tokens=("abc",)).value is None
     with pytest.raises(SparkRuntimeException, match="Unreadable record value: abc"):
         normalized("abc", strict=True)
 

@@ -1,13 +1,15 @@
-"""The full and the incremental refresh of the five output tables."""
+"""The full and the incremental refresh of the five output tables.
+
+The archives built here are made up for the tests, and some are damaged on purpose.
+"""
 
-import json
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
-from pulsefold import cli
+from pulsefold import Settings
 from pulsefold.jobs.config import ExportSource, InvalidConfig, RefreshConfig
 from pulsefold.jobs.refresh import Refresh
 from pulsefold.jobs.subject_refresh import SubjectTables
@@ -160,7 +162,7 @@ def valid_config():
 
 
 def test_a_configuration_names_any_kind_of_target():
-    entries = valid_config() | {"settings": {"min_date": "2023-05-01", "sleep_shift_hours": 5}}
+    entries = valid_config() | {"settings": {"min_date": "2023-05-01", "other_tokens": ["Mild"]}}
     entries["targets"]["vo2max"] = {"table": "health.vo2max"}
     entries["targets"]["sleep_boxplots"] = {"connector": "jdbc", "options": {"dbtable": "sleep"}}
 
@@ -169,7 +171,7 @@ def test_a_configuration_names_any_kind_of_target():
     assert config.targets["health_record"] == FileTarget("/tables/health_record")
     assert config.targets["vo2max"] == CatalogTarget("health.vo2max")
     assert config.targets["sleep_boxplots"] == ConnectorTarget("jdbc", {"dbtable": "sleep"})
-    assert (config.settings.min_date, config.settings.sleep_shift_hours) == (date(2023, 5, 1), 5)
+    assert config.settings == Settings(min_date=date(2023, 5, 1), other_tokens=("Mild",))
 
 
 @pytest.mark.parametrize(
@@ -188,27 +190,3 @@ def test_a_configuration_names_any_kind_of_target():
 def test_a_faulty_configuration_is_rejected(change, complaint):
     with pytest.raises(InvalidConfig, match=complaint):
         RefreshConfig.from_mapping(valid_config() | change)
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_refreshes_a_drop_folder(tmp_path, capsys):
-    export = vo2max_export("ann", "export.zip", "2025-01-01", 40, 41)
-    (tmp_path / "drop" / "subject_id=ann").mkdir(parents=True)
-    (tmp_path / "drop" / export["path"]).write_bytes(export["content"])
-    entries = {
-        "source": {"drop_folder": str(tmp_path / "drop")},
-        "targets": {key: {"path": str(tmp_path / key), "format": "json"} for key in OUTPUT_TABLES},
-    }
-    (tmp_path / "config.json").write_text(json.dumps(entries))
-
-    cli.main(["refresh", str(tmp_path / "config.json")])
-
-    report = json.loads(capsys.readouterr().out)
-    assert (report["records_extracted"], report["rows_loaded"]["vo2max"]) == (2, 2)
-
-
-def test_the_command_line_lists_and_runs_queries(spark, hostile_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert "vo2max_trend" in capsys.readouterr().out
-    cli.main(["query", "vo2max_trend", hostile_dir, "--output", str(tmp_path / "trend")])
-    assert_same(spark.read.parquet(str(tmp_path / "trend")), expected("vo2max_trend", hostile_dir))

@@ -129,6 +129,7 @@ def test_an_xml_folder_gives_the_rows_that_were_written_into_it(spark, tmp_path)
     records.append(record("VO2Max", "?", ""))
     workouts = [workout("Running", 9.5, "2024-12-30 08:00", "2024-12-30 08:10", [1.25], "70 cm")]
     xml = export_xml(records, workouts)
+    # Made-up exports; the second is cut off on purpose.
     for subject, text in [("ann", xml), ("cut", xml[:-9])]:
         (tmp_path / "in" / f"subject_id={subject}").mkdir(parents=True)
         (tmp_path / "in" / f"subject_id={subject}" / "export.xml").write_text(text)

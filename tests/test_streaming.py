@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulsefold.sources.drop_folder import watch_drop_folder
 from pulsefold.sources.tables import read_arrivals
 from pulsefold.streaming.intervals import SleepSessions, WorkoutHeartRate
 from pulsefold.streaming.outputs import ArchiveRefresh, DailySummary, SleepBoxplots, WorkoutsGrouped
@@ -16,7 +17,17 @@ from pulsefold.streaming.records import (
     NormalizeRecords,
 )
 from tests import plain_exports
-from tests.builders import read_rows, sleep, table, utc
+from tests.builders import (
+    drop_files,
+    dropped,
+    export_xml,
+    read_rows,
+    record,
+    sleep,
+    table,
+    utc,
+    zipped,
+)
 from tests.compare import assert_rows, assert_same, expected, rows
 
 
@@ -93,6 +104,15 @@ def test_each_subject_ends_at_their_newest_readable_export(spark, hostile_dir, t
     )
 
 
+def test_a_watched_drop_folder_also_delivers_files_with_old_times(spark, tmp_path):
+    job = ArchiveRefresh(spark, str(tmp_path / "tables"))
+    export = zipped(export_xml([record("VO2Max", 40, "2024-12-30 08:00")]))
+    for subject, modified_at in [("ann", "2025-01-01"), ("bob", "2020-01-01")]:
+        drop_files(tmp_path / "drop", dropped(subject, "export (1).zip", modified_at, export))
+        job.start(watch_drop_folder(spark, str(tmp_path / "drop"))).awaitTermination()
+    assert rows(job.read(), "subject_id") == [("ann",), ("bob",)]
+
+
 def test_a_late_segment_joins_sessions_that_end_in_different_months(spark, tmp_path):
     def segment(start, end):
         return sleep("AsleepCore", f"{start}:00 +0000", f"{end}:00 +0000")
