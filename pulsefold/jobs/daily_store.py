@@ -23,7 +23,7 @@ class DailyStore:
 
     `day_sums` holds the unrounded sums of everything received, also for days that have only
     workouts so far. `health_record` is the daily table derived from them, and says for each row
-    which batch inserted it and which changed it last.
+    which batch inserted it and which changed it last. All batches need the same settings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):

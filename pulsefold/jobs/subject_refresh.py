@@ -91,11 +91,15 @@ class SubjectTables:
         return self.read(key).join(origin, "subject_id")
 
     def _load(self, files: DataFrame, picks: DataFrame, run: int) -> None:
-        picks = materialize(picks.select("path", F.lit(run).cast("int").alias("loaded_in_run")))
-        if not picks.isEmpty():
-            self._journal.stage(extract_exports(files, picks))
-            self._journal.seal()
-            self._finish_load()
+        picks = materialize(picks.selectExpr("path", "modified_at", f"{run:d} AS loaded_in_run"))
+        oldest = picks.selectExpr("unix_micros(min(modified_at))").first()[0]
+        if oldest is None:
+            return
+        # This filter reaches the scan, which then skips the bytes of older archives.
+        recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        self._journal.stage(extract_exports(recent, picks))
+        self._journal.seal()
+        self._finish_load()
 
     def _finish_load(self) -> None:
         """Bring the pending extracted rows into all tables. Doing so twice is harmless."""

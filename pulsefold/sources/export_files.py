@@ -1,8 +1,7 @@
 """What a task does with one export: unzip it and stream its XML, a chunk at a time.
 
 This is the only Python between an export and the output tables. Spark's own XML reader cannot
-open a ZIP, and would also return records that are nested inside other elements. The module
-imports nothing from this package, so it can travel to the executors with the job.
+open a ZIP, and would also return records that are nested inside other elements.
 """
 
 from __future__ import annotations
@@ -14,17 +13,17 @@ import zipfile
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import contextmanager, suppress
 from itertools import islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
-import pyarrow.fs
+
+from pulsefold.sources.stored_files import StoredFile
 
 _CHUNK_BYTES = 1 << 16
-_REQUEST_BYTES = 1 << 22
 _ROWS_PER_BATCH = 10_000
 _MARKUP = re.compile('[&<>"\t\r\n]')
 
@@ -36,6 +35,7 @@ _DAMAGE = (
     expat.ExpatError,
     EOFError,
     LookupError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
@@ -47,8 +47,6 @@ _WORKOUT = ("workoutActivityType", "duration", "durationUnit", "startDate", "end
 _STATISTIC = ("type", "sum", "unit")
 _METADATA = ("key", "value")
 
-_connections: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
-
 
 class Verdict(NamedTuple):
     """Whether a file can be read: `ok`, `bad_zip`, `missing_member` or `bad_xml`."""
@@ -78,10 +76,7 @@ class Export:
                 failure = "bad_xml"
                 for _ in self._feed(source, expat.ParserCreate()):
                     pass
-        except (*_DAMAGE, OSError) as error:
-            if isinstance(error, OSError) and self.content is None:
-                # The storage failed, not the file, so Spark should try the task again.
-                raise
+        except _DAMAGE as error:
             return Verdict(failure, f"{type(error).__name__}: {error}")
         return Verdict("ok")
 
@@ -90,7 +85,7 @@ class Export:
 
         A small document is parsed once and held. A large one is checked first and then streamed.
         """
-        with suppress(*_DAMAGE, OSError):
+        with suppress(*_DAMAGE):
             held = list(islice(self.elements(), _ROWS_PER_BATCH))
             if len(held) < _ROWS_PER_BATCH:
                 return Verdict("ok"), held
@@ -116,14 +111,8 @@ class Export:
 
     @contextmanager
     def _open(self) -> Iterator[zipfile.ZipFile | IO[bytes]]:
-        with ExitStack() as stack:
-            if self.content is None:
-                files, location = locate(self.path)
-                remote = files.open_input_file(location)
-                file = stack.enter_context(io.BufferedReader(remote, _REQUEST_BYTES))
-            else:
-                file = io.BytesIO(self.content)
-            yield stack.enter_context(zipfile.ZipFile(file)) if self.member else file
+        with StoredFile(self.path) if self.content is None else io.BytesIO(self.content) as file:
+            yield zipfile.ZipFile(file) if self.member else file
 
     def _feed(self, source: zipfile.ZipFile | IO[bytes], parser: expat.XMLParserType) -> Iterator:
         document = source.open(self.member) if self.member else source
@@ -132,19 +121,6 @@ class Export:
         parser.Parse(b"", True)
 
 
-def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and location of a path as Spark writes it, which is not URL-encoded."""
-    remote = re.fullmatch(r"(?!file:)(\w+)://([^/]*)(/.*)", path, re.DOTALL)
-    if not remote:
-        return pyarrow.fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    scheme, authority, location = remote.groups()
-    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-    if root not in _connections:
-        _connections[root] = pyarrow.fs.FileSystem.from_uri(root)
-    files, base = _connections[root]
-    return files, base.rstrip("/") + location
-
-
 def verdict_rows(export: Export) -> Iterator[tuple]:
     """One row `(verdict,)`, without counts."""
     yield (export.check(),)
@@ -201,7 +177,7 @@ def read_batches(
 
 
 def _xml(element: ElementTree.Element) -> str:
-    # Several times faster than ElementTree.tostring, and no depth of nesting overflows the stack.
+    # Twice as fast as ElementTree.tostring, and no depth of nesting overflows the stack.
     pieces, pending = [], [element]
     while pending:
         item = pending.pop()

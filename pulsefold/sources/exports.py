@@ -15,11 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsefold.schemas import INT, LONG, RECORD_TEXT, STRING, WORKOUT_TEXT, struct_of
-from pulsefold.sources import export_files
+from pulsefold.sources import export_files, stored_files
 from pulsefold.vocabulary import EXPORT_MEMBER, EXPORT_PREFIX, EXPORT_SUFFIX
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(export_files)
+cloudpickle.register_pickle_by_value(stored_files)
+
+_SPLITS_PER_CORE = 4
 
 _VERDICT = struct_of(status=STRING, detail=STRING, record_count=LONG, workout_count=LONG)
 _ELEMENT = struct_of(
@@ -129,11 +132,12 @@ def _unpack(
     member: str | None = EXPORT_MEMBER,
     **parts: StructType,
 ) -> DataFrame:
-    # Parsing costs far more than the compressed bytes suggest, so Spark must not pack the files
-    # into few tasks: keep one task per input split, and at least one per core. The join with the
-    # picks reuses this partitioning, so the bytes are shuffled only once.
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    files = files.repartition(tasks, "path")
+    # Parsing costs far more than the compressed bytes suggest, so every core should get files.
+    # A scan with many splits is read in place. A join with the picks reuses the partitioning by
+    # path, so the bytes are never shuffled twice.
+    splits, cores = files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism
+    if picks is not None or splits < _SPLITS_PER_CORE * cores:
+        files = files.repartition(max(splits, cores), "path")
     if picks is not None:
         extras = [name for name in picks.columns if name not in files.columns]
         files = files.join(picks.select("path", *extras), "path")

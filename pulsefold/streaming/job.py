@@ -15,7 +15,8 @@ class StreamJob(ABC):
     """A stream into tables that lie, with the stream's checkpoint, in `folder`.
 
     Starting a job again on the same folder resumes it. Spark then repeats the batch that was in
-    progress under the same id, which `apply` must absorb without losing or doubling a row.
+    progress under the same id, which `apply` must absorb without losing or doubling a row. The
+    checkpoint, the tables and the settings belong together: to change one, use a new folder.
     """
 
     inputs: ClassVar[tuple[str, ...]]

@@ -1,8 +1,10 @@
 """Reading export archives. The archives built here are made up, and damaged on purpose."""
 
+import io
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import groupby
+from types import SimpleNamespace
 from xml.etree import ElementTree
 
 import pytest
@@ -10,7 +12,8 @@ import pytest
 from pulsefold.queries import exports as queries
 from pulsefold.sources import exports
 from pulsefold.sources.drop_folder import list_drop_folder
-from pulsefold.sources.export_files import Export
+from pulsefold.sources.export_files import Export, element_rows
+from pulsefold.sources.stored_files import StorageError
 from tests import plain_exports
 from tests.builders import MEMBER, drop_files, dropped, export_xml, frame, record, zipped
 from tests.compare import assert_rows, assert_same, rows
@@ -99,6 +102,15 @@ def test_history_has_a_row_for_each_stay_of_a_record(spark, data_dir):
     assert_rows(queries.record_history(spark, data_dir), wanted)
 
 
+def test_element_text_keeps_markup_characters_and_any_depth():
+    deep = "<n>" * 5000 + "</n>" * 5000
+    xml = f"<r><a b='&quot;&amp;&#9;'>x &lt; y<c/>]]&gt;</a>ignored{deep}</r>"
+    (_, first), (_, second), _ = element_rows(Export("export.zip", zipped(xml), MEMBER))
+    parsed = ElementTree.fromstring(first[-1])
+    assert (parsed.get("b"), parsed.text, parsed[0].tail) == ('"&\t', "x < y", "]]>")
+    assert len(list(ElementTree.fromstring(second[-1]).iter())) == 5000
+
+
 def test_only_direct_children_count_and_text_is_kept_exactly(spark):
     xml = """<?xml version="1.0" encoding="UTF-8"?>
     <!DOCTYPE Anything [<!-- one <Record> per sample --> <!ENTITY maker "Acme">]>
@@ -139,20 +151,37 @@ def test_damage_is_named(content, status):
     assert Export("export.zip", content, MEMBER).check().status == status
 
 
-def test_no_corrupted_byte_can_fail_a_task():
-    intact = zipped(ONE_RECORD)
+@pytest.mark.parametrize("stored", [False, True])
+def test_no_corrupted_byte_can_fail_a_task(tmp_path, stored):
+    intact, path = zipped(ONE_RECORD), tmp_path / "export.zip"
     for position in range(len(intact)):
         for mask in (0x01, 0x04, 0x06, 0x80, 0xFF):
             corrupted = bytearray(intact)
             corrupted[position] ^= mask
-            export = Export("export.zip", bytes(corrupted), MEMBER)
+            path.write_bytes(corrupted)
+            export = Export(str(path), None if stored else bytes(corrupted), MEMBER)
             if export.check().status == "ok":
                 assert [element.get("value") for element in export.elements()] == ["61"]
 
 
-def test_a_storage_failure_is_not_mistaken_for_damage(tmp_path):
-    with pytest.raises(FileNotFoundError):
-        Export(str(tmp_path / "export.zip"), None, MEMBER).check()
+def test_a_storage_failure_is_not_mistaken_for_damage(tmp_path, monkeypatch):
+    class Unreachable(io.BytesIO):
+        def size(self):
+            return len(self.getvalue())
+
+        def readinto(self, *_):
+            raise TimeoutError
+
+        read = readinto
+
+    for path in (str(tmp_path / "export.zip"), "unknown://bucket/export.zip"):
+        with pytest.raises(StorageError, match="Cannot open"):
+            Export(path, None, MEMBER).read()
+
+    storage = SimpleNamespace(open_input_file=lambda _: Unreachable(zipped(ONE_RECORD)))
+    monkeypatch.setattr("pulsefold.sources.stored_files.locate", lambda path: (storage, path))
+    with pytest.raises(StorageError, match="Cannot read"):
+        Export("export.zip", None, MEMBER).read()
 
 
 def test_a_large_export_is_streamed_in_little_memory():

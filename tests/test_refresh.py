@@ -115,7 +115,8 @@ def test_second_run_replaces_changed_subjects_with_readable_exports(spark, data_
 
 
 def test_unchanged_subjects_are_neither_opened_nor_rewritten(spark, tmp_path):
-    ann, bob = (vo2max_export(name, "export.zip", "2025-01-01", 40) for name in ("ann", "bob"))
+    ann = vo2max_export("ann", "export.zip", "2025-01-03", 40)
+    bob = vo2max_export("bob", "export.zip", "2025-01-01", 40)
     store = SubjectTables(spark, str(tmp_path), buckets=64)
     store.refresh(frame(spark, "export_archives", [ann, bob]), run=1)
     first_files = data_files(tmp_path / "vo2max")
