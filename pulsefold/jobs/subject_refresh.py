@@ -1,14 +1,12 @@
 """The incremental refresh: replace only the subjects who have a new export."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsefold.concurrency import run_side_by_side
 from pulsefold.jobs.output_tables import output_tables
 from pulsefold.schemas import INSTANT, INT, OUTPUT_TABLES, STRING, struct_of
 from pulsefold.settings import DEFAULTS, Settings
@@ -122,14 +120,5 @@ class SubjectTables:
         ]
         for key, rows in output_tables(extracted, self.settings).items():
             writes.append(partial(replace_subjects, self.tables[key], rows))
-        _run_side_by_side(self.spark, writes)
+        run_side_by_side(self.spark, writes)
         self._journal.finish(load)
-
-
-def _run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
-    """Run independent Spark actions at once, and raise the first failure after all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        # Each thread needs its own copy of the caller's job properties.
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()

@@ -19,9 +19,9 @@ class BatchLog:
         self.schema = schema.toNullable()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
+        """Store the rows of a batch. They span few partitions, so they are not shuffled first."""
         (
-            self.partitioning.arrange(conform_to_schema(rows, self.schema))
+            self.partitioning.label(conform_to_schema(rows, self.schema))
             .write.partitionBy(self.partitioning.name)
             .option("partitionOverwriteMode", "static")
             .parquet(f"{self.path}/batch={batch_id}", mode="overwrite")

@@ -41,9 +41,9 @@ class Partitioning:
         """A condition that selects only `partitions`."""
         return f"{self.name} IN ({', '.join(map(str, partitions))})" if partitions else "false"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column, and regroup the rows so that they make files of a good size."""
-        return rows.withColumn(self.name, F.expr(self.expression)).hint("rebalance", self.name)
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        return rows.withColumn(self.name, F.expr(self.expression))
 
 
 def by_month(day: str) -> Partitioning:
@@ -106,8 +106,10 @@ class PartitionedTable:
         if not self.begin(batch_id) or not partitions:
             return
         revised = revise(self.read(self.partitioning.among(partitions)))
-        arranged = self.partitioning.arrange(conform_to_schema(revised, self.schema))
-        filled = set(self.partitioning.of(self._journal.stage(arranged)))
+        labelled = self.partitioning.label(conform_to_schema(revised, self.schema))
+        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
+        staged = self._journal.stage(labelled.hint("rebalance", self.partitioning.name))
+        filled = set(self.partitioning.of(staged))
         if strays := filled - set(partitions):
             raise ValueError(f"Rows would replace the unread partitions {sorted(strays)}")
         name = None if batch_id is None else f"batch-{batch_id}"

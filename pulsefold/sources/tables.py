@@ -21,8 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_arrivals(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of input table `name` that land in `folder` as Parquet files."""
+    """A stream of the rows of input table `name` that land below `folder` as Parquet files."""
     reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ANY_FILE_AGE)
+    reader = reader.option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

@@ -65,16 +65,24 @@ class Folder:
         """Whether Spark has committed a write to the subfolder `name`."""
         return self.has(f"{name}/_SUCCESS")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free, under which it appears all at once."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
     def write_note(self, name: str, content: Any = None) -> None:
         """Add a note. It appears whole or not at all, and is never changed afterwards."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft))
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"Could not write {self.path}/{name}")
+        self.move(draft, name)
 
     def read_note(self, name: str) -> Any:
         """The content of an existing note."""

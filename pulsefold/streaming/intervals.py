@@ -113,7 +113,8 @@ class WorkoutHeartRate(StreamJob):
             return
         recent = f"month >= {months[0]}"
         known = self.matches.read(recent).select(*WORKOUT_IDENTITY)
-        of_new = totals_within(spans.subtract(known), self.tiles.read(recent), _SUBJECT)
+        their_tiles = self.tiles.read(recent).join(spans, _SUBJECT, "left_semi")
+        of_new = totals_within(spans.subtract(known), their_tiles, _SUBJECT)
         of_known = totals_within(known, new_tiles, _SUBJECT).where("readings > 0")
         self.matches.merge(of_new.unionByName(of_known), _add_totals, batch_id)
 

@@ -65,7 +65,7 @@ class DeduplicatedCalories(StreamJob):
     """Keep daily calorie sums in which a record counts once, however far apart its copies arrive.
 
     Every distinct energy record is remembered in `seen`. Copies have the same day, so a batch is
-    compared only with the months that it touches.
+    compared only with the days that it touches.
     """
 
     inputs = ("raw_records",)
@@ -89,7 +89,8 @@ class DeduplicatedCalories(StreamJob):
         energy = self.sums.hold(batch, "energy")
         months = self.seen.partitioning.among(self.seen.partitioning.of(energy))
         earlier = self.seen.read(f"batch < {batch_id} AND {months}")
-        self.seen.append(energy.subtract(earlier), batch_id)
+        same_days = earlier.join(energy, ["subject_id", "day"], "left_semi").select(energy.columns)
+        self.seen.append(energy.subtract(same_days), batch_id)
         first_copies = normalize_records(self.seen.read(f"batch = {batch_id}"), self.settings)
         self.sums.accumulate(record_sums(first_copies), DAY_KEY, batch_id)
 

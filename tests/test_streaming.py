@@ -16,6 +16,7 @@ from pulsefold.streaming.records import (
     LatestReadings,
     NormalizeRecords,
 )
+from pulsefold.streaming.replay import replay
 from tests import plain_exports
 from tests.builders import (
     drop_files,
@@ -113,6 +114,14 @@ def test_a_watched_drop_folder_also_delivers_files_with_old_times(spark, tmp_pat
     assert rows(job.read(), "subject_id") == [("ann",), ("bob",)]
 
 
+def test_a_replay_runs_in_several_batches_and_only_once(spark, hostile_dir, tmp_path):
+    job = NormalizeRecords(spark, str(tmp_path))
+    replay(job, hostile_dir, deliveries=2)
+    assert rows(spark.read.parquet(job.records.path).select("batch").distinct()) == [(0,), (1,)]
+    with pytest.raises(FileExistsError):
+        replay(job, hostile_dir)
+
+
 def test_a_late_segment_joins_sessions_that_end_in_different_months(spark, tmp_path):
     def segment(start, end):
         return sleep("AsleepCore", f"{start}:00 +0000", f"{end}:00 +0000")
