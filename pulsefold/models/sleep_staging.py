@@ -1,15 +1,15 @@
 """Estimating stages for nights that a device recorded only as unspecified sleep.
 
 A night runs through about five cycles of core, deep and REM sleep, with most deep sleep early and
-most REM late. So each night is cut into five equal parts, and staged nights teach each stage's
-share of each part. A subject's own staged nights gradually outweigh everyone else's.
+most REM late. So each night is cut into five equal parts, and the recordings that have all three
+stages teach each stage's share of each part.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import seconds_to_hours
-from pulsefold.functions.times import HOUR
+from pulsefold.functions.times import DAY, HOUR
 from pulsefold.plans.daily import SLEEP_COLUMNS, row_totals
 from pulsefold.plans.day_sums import DAY_KEY
 from pulsefold.plans.sleep import sleep_segments
@@ -21,28 +21,28 @@ STAGES = (CORE, DEEP, REM)
 
 # Typical adult shares of the stages. They count only until there are staged nights to learn from.
 _TYPICAL_SHARES = (0.57, 0.18, 0.25)
-# How much observed sleep in a cycle it takes to weigh as much as the broader estimate.
+# How much observed sleep in a cycle it takes to weigh as much as those.
 _PRIOR_SECONDS = 10 * HOUR
+# Sleep that starts between these hours is cut up on its own, so that it cannot stretch the night.
+_NAP_HOURS = (12, 19)
 
 
 def stage_unspecified_sleep(parsed_records: DataFrame) -> DataFrame:
     """Divide the sleep of nights without any staged segment into core, deep and REM segments.
 
-    The estimated segments tile each distinct unspecified segment exactly, in whole seconds. Their
-    lengths are meaningful; their exact boundaries are not.
+    The estimated segments tile each distinct unspecified segment exactly, in whole seconds. They
+    show the course of a typical night, and cannot show how one particular night differed.
     """
     pieces = materialize(_pieces_by_cycle(parsed_records))
-    own = pieces.groupBy("subject_id", "cycle").agg(
-        *(F.expr(f"sum(if(stage = '{s}', stop - start, 0)) AS own_{s}") for s in STAGES)
-    )
     # One row per cycle, whatever the size of the data, so this side can be broadcast.
-    everyone = own.groupBy("cycle").agg(*(F.expr(f"sum(own_{s}) AS all_{s}") for s in STAGES))
-
-    shares = _TYPICAL_SHARES
-    for source in ("all", "own"):
-        seconds = [F.col(f"{source}_{stage}") for stage in STAGES]
-        total = sum(seconds) + _PRIOR_SECONDS
-        shares = [(seen + share * _PRIOR_SECONDS) / total for seen, share in zip(seconds, shares)]
+    learned = pieces.groupBy("cycle").agg(
+        *(F.expr(f"sum(if(complete AND stage = '{s}', stop - start, 0)) AS {s}") for s in STAGES)
+    )
+    total = sum(map(F.col, STAGES)) + _PRIOR_SECONDS
+    shares = [
+        (F.col(stage) + typical * _PRIOR_SECONDS) / total
+        for stage, typical in zip(STAGES, _TYPICAL_SHARES)
+    ]
 
     start, length = F.col("start"), F.expr("stop - start")
     boundaries = {
@@ -58,8 +58,7 @@ def stage_unspecified_sleep(parsed_records: DataFrame) -> DataFrame:
     """
     return (
         pieces.where("unstaged_night")
-        .join(own, ["subject_id", "cycle"])
-        .join(F.broadcast(everyone), "cycle")
+        .join(F.broadcast(learned), "cycle")
         .withColumns(boundaries)
         .selectExpr(*DAY_KEY, "source_name", staged)
         .where("stop > start")
@@ -85,9 +84,11 @@ def estimated_sleep_totals(segments: DataFrame) -> DataFrame:
 
 def _pieces_by_cycle(parsed_records: DataFrame) -> DataFrame:
     """Distinct sleep segments, cut where their device's night passes into its next `cycle`."""
+    start_hour = F.pmod("start_clock", DAY) / HOUR
+    is_nap = start_hour.between(*_NAP_HOURS).alias("is_nap")
     segments = (
         sleep_segments(parsed_records, *STAGES, UNSPECIFIED)
-        .withColumn("recording", F.struct(*DAY_KEY, "source_name"))
+        .withColumn("recording", F.struct(*DAY_KEY, "source_name", is_nap))
         .select("recording", "stage", "start_instant", "end_instant")
         .distinct()
     )
@@ -97,9 +98,10 @@ def _pieces_by_cycle(parsed_records: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(start_instant) AS bedtime"),
             F.ceil(F.expr("max(end_instant) - min(start_instant)") / CYCLES).alias("cycle_length"),
-            F.count_if(F.col("stage") != UNSPECIFIED).alias("staged_segments"),
+            *(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES),
         )
-        .withColumn("unstaged_night", F.sum("staged_segments").over(night) == 0)
+        .withColumn("complete", F.least(*STAGES) > 0)
+        .withColumn("unstaged_night", F.max(F.greatest(*STAGES)).over(night) == 0)
     )
     cycles = f"""
         explode(sequence(
@@ -112,6 +114,7 @@ def _pieces_by_cycle(parsed_records: DataFrame) -> DataFrame:
         .selectExpr(
             "recording.*",
             "stage",
+            "complete",
             "unstaged_night",
             "cycle",
             "greatest(start_instant, bedtime + cycle * cycle_length) AS start",
