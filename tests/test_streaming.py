@@ -27,6 +27,7 @@ from tests.builders import (
     sleep,
     table,
     utc,
+    workout,
     zipped,
 )
 from tests.compare import assert_rows, assert_same, expected, rows
@@ -122,6 +123,23 @@ def test_a_replay_runs_in_several_batches_and_only_once(spark, hostile_dir, tmp_
         replay(job, hostile_dir)
 
 
+def test_a_running_job_takes_files_batch_by_batch(spark, tmp_path):
+    run = workout("Running", 30, "2024-12-30 08:00", "2024-12-30 08:30")
+    (tmp_path / "landing").mkdir()
+    for number in range(2):
+        pq.write_table(table("raw_workouts", [run]), tmp_path / "landing" / f"{number}.parquet")
+    job = WorkoutsGrouped(spark, str(tmp_path / "tables"))
+    stream = read_arrivals(spark, str(tmp_path / "landing"), "raw_workouts", max_files_per_batch=1)
+
+    running = job.start(stream, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.isActive and running.lastProgress.batchId >= 1
+    finally:
+        running.stop()
+    assert rows(job.read(), "duration") == [(60,)]
+
+
 def test_a_late_segment_joins_sessions_that_end_in_different_months(spark, tmp_path):
     def segment(start, end):
         return sleep("AsleepCore", f"{start}:00 +0000", f"{end}:00 +0000")
