@@ -4,9 +4,9 @@ Nothing else in the library depends on this package. Every operator takes DataFr
 its docstring what nulls, empty texts, repeated rows and extra columns give.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks get this package's code along with their closures, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import pulsefold
+
+# Tasks get the library's code along with their closures, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(pulsefold)

@@ -2,17 +2,24 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.llm.decontamination import find_contamination
+from pulsefold.llm.html_extraction import default_block_tree, extract_main_text
+from pulsefold.llm.jaccard_join import JaccardJoin
 from pulsefold.llm.mixing import cycled_weights, plan_mix
+from pulsefold.llm.pseudo_likelihood import MaskedLanguageModel
+from pulsefold.llm.substring_dedup import remove_repeated_spans
 from pulsefold.llm.token_store import TextEncoder, TokenStore
 from pulsefold.llm.top_k_search import quantize, top_inner_products
+from pulsefold.llm.toxicity import ToxicityClassifier
 from pulsefold.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge_urls, url_host
 from pulsefold.sources.tables import table_path
 from pulsefold.storage import fresh_folder
 
+TOXICITY_THRESHOLD = 0.7
+
 URL_RULES = (
     Rule(ALLOW, "com"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -41,6 +48,29 @@ def balanced_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    extracted = extract_main_text(read(spark, data_dir, "pages"), default_block_tree())
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
+    """A classifier trained on the folder's labels, except those held out for judging it."""
+    labels = read(spark, data_dir, "labels").where(~_is_held_out())
+    return ToxicityClassifier.fit(read(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, and whether its label was held out of training."""
+    scored = toxicity_classifier(spark, data_dir).score(read(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(string(doc_id)) % 3 <=> 1")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page, by rule or else by how much its URL looks like spam.
 
@@ -54,6 +84,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all 200-byte strings that occur twice are removed."""
+    return remove_repeated_spans(read(spark, data_dir, "documents"), length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def masked_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document's words are from both sides, by a model of the corpus."""
+    docs = read(spark, data_dir, "documents")
+    scored = MaskedLanguageModel.fit(docs).score(docs)
+    return scored.select("doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least id that every document reaches over 75% similarity of five-word shingles."""
+    components = JaccardJoin(width=5, percent=75).components(read(spark, data_dir, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and whose."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")

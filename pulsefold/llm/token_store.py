@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,11 +21,9 @@ from tokenizers import Tokenizer
 from pulsefold.llm.addressable_codes import DEFAULT_WIDTHS, TokenFile, check_widths, encode_file
 from pulsefold.llm.sharing import share
 from pulsefold.llm.texts import batch_rows, chunked, text_bytes
-from pulsefold.llm.words import AS_WRITTEN, WordCache, offsets_of, split_words
+from pulsefold.llm.words import AS_WRITTEN, WordCache, offsets_of, packed, split_words
 from pulsefold.sources import stored_files
 
-cloudpickle.register_pickle_by_value(stored_files)
-
 _MANIFEST = "name string, part int, start_in_part long, n_tokens long"
 
 # Positions and files meet on stretches of this many tokens, which makes the lookup an equi-join.
@@ -185,9 +183,7 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             tokens = TokenFile(file)
             (doc_ids, ends), ids = tokens.documents(), tokens.all_ids()
         offsets = np.concatenate([[0], ends])
-        buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(ends), buffers).cast(pa.binary())
         yield pa.record_batch(
-            [doc_ids, start + offsets[:-1], np.diff(offsets), packed],
+            [doc_ids, start + offsets[:-1], np.diff(offsets), packed(ids, offsets)],
             ["doc_id", "start", "n_tokens", "ids"],
         )

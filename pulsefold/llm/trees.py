@@ -1,6 +1,6 @@
 """Small decision trees, fitted on a bounded table and applied to arrays or as Spark columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,13 @@ class Tree:
         values[~is_low] = self.high.predict(features[~is_low])
         return values
 
+    def map_values(self, function: Callable[[float], float]) -> "Tree":
+        """The same tests with `function` of each value."""
+        if self.feature is None:
+            return Tree(function(self.value))
+        low, high = self.low.map_values(function), self.high.map_values(function)
+        return Tree(function(self.value), self.feature, self.threshold, low, high)
+
     def column(self, features: Sequence[Column]) -> Column:
         """The leaf value as a nested CASE expression."""
         if self.feature is None:
