@@ -43,7 +43,7 @@ class JaccardJoin:
         group_tokens: About how many tokens a group may hold.
         bucket_tokens: About how many entries of the matrix one task holds.
         max_groups: A token that more groups hold is common.
-        hot_sets: A token that about so many sets hold is kept out of the matrix's shuffle.
+        hot_sets: A token that about so many sets hold is declared common beforehand.
         max_hot_tokens: How many such tokens are broadcast at most.
     """
 

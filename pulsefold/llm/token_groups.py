@@ -23,6 +23,8 @@ OPENED = "set long, root long, n_links long"
 
 SAMPLE_ONE_IN = 1024
 _MARKS = 8
+# Stands in for a hot token, and always counts as common.
+_PLACEHOLDER = 0
 _ENTRY_TEXT_BYTES = 8 << 20
 _COLUMNS_AT_ONCE = 4096
 
@@ -41,11 +43,11 @@ def profile(width: int, texts: list[bytes]) -> list[list]:
 def matrix_entries(
     width: int, buckets: int, hot_tokens: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal the tokens of `(set, group, text)` rows to their buckets, leaving out the hot ones."""
+    """Deal the tokens of `(set, group, text)` rows to their buckets."""
     rows = batch_rows(batches, "set", "group", "text")
     for chunk in chunked(rows, _ENTRY_TEXT_BYTES, lambda row: len(row[2])):
         set_ids, groups, texts = zip(*chunk)
-        sets = [_without(tokens, hot_tokens) for tokens in shingle_sets(texts, width)]
+        sets = [_defuse(tokens, hot_tokens) for tokens in shingle_sets(texts, width)]
         tokens = np.concatenate(sets)
         owners = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))
         bucket = ((tokens >> 32) * buckets >> 32).view(np.int64)
@@ -68,10 +70,13 @@ def matrix_entries(
         yield pa.record_batch(columns)
 
 
-def _without(tokens: np.ndarray, excluded: np.ndarray) -> np.ndarray:
-    if not len(excluded):
+def _defuse(tokens: np.ndarray, hot_tokens: np.ndarray) -> np.ndarray:
+    """Turn a set's hot tokens into as many placeholders, in a bucket of the set's own choosing."""
+    if not len(hot_tokens):
         return tokens
-    return tokens[excluded.take(np.searchsorted(excluded, tokens), mode="clip") != tokens]
+    is_hot = hot_tokens.take(np.searchsorted(hot_tokens, tokens), mode="clip") == tokens
+    placeholder = tokens.sum() >> 32 << 32 | _PLACEHOLDER
+    return np.concatenate([tokens[~is_hot], np.full(is_hot.sum(), placeholder)])
 
 
 def bucket_overlaps(max_groups: int, entries: pa.Table) -> pa.Table:
@@ -94,7 +99,7 @@ def bucket_overlaps(max_groups: int, entries: pa.Table) -> pa.Table:
 
     keys = np.sort(unpacked("tokens", np.int32).astype(np.int64) << 32 | holders)
     new_token = run_starts(keys >> 32)
-    keys = keys[~(new_token & np.append(new_token[1:], True))]
+    keys = keys[~(new_token & np.append(new_token[1:], True)) | (keys >> 32 == _PLACEHOLDER)]
     tokens, holders = keys >> 32, keys & 0xFFFFFFFF
 
     # A cell of the matrix is a token together with a group that holds it.
@@ -103,6 +108,7 @@ def bucket_overlaps(max_groups: int, entries: pa.Table) -> pa.Table:
     column = np.cumsum(run_starts(tokens)) - 1
     cells_in_column = np.bincount(column[cells])
     first_cell, n_cells = offsets_of(cells_in_column)[column], cells_in_column[column]
+    n_cells[tokens == _PLACEHOLDER] = max_groups + 1
 
     pairs, open_entries = [keys[:0]], np.flatnonzero(n_cells <= max_groups)
     first_of_group = np.searchsorted(groups, groups)
