@@ -9,6 +9,8 @@ passage with the most evidence gives the document's score.
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from pulsefold.llm.sharing import share
 from pulsefold.llm.shingles import shingle_sets
 from pulsefold.llm.texts import chunked, per_text, text_bytes
-from pulsefold.llm.trees import Tree, grow_tree
 from pulsefold.llm.words import ALPHANUMERIC, WordCache, split_words
 from pulsefold.storage import materialize
 
@@ -35,6 +36,14 @@ _MIN_RATIO, _MIN_SIGNIFICANCE = 10, 9
 _MILLI = 1000
 
 
+class _Tier(NamedTuple):
+    """The evidence of windows that the toxic dictionary makes this short, and this much shorter."""
+
+    most_bytes: float
+    least_saving: float
+    evidence: float
+
+
 class ToxicityClassifier:
     """Two dictionaries, the thresholds on a window's compressed lengths, and a calibration."""
 
@@ -54,7 +63,7 @@ class ToxicityClassifier:
         words = list(ordinary | toxic)
         lengths = self.compressed_lengths(words)
         counts = np.array([[ordinary[word] for word in words], [toxic[word] for word in words]])
-        self._thresholds = _calibrate_windows(lengths, *counts)
+        self._tiers = _calibrate_tiers(lengths, *counts)
         self._cache.lookup(words, lambda _: self._evidence(lengths))
         passages = [self.passage_evidence(chunk) for chunk in chunked(texts)]
         self._intercept, self._slope = _fit_logistic(np.concatenate([[], *passages]), labels)
@@ -128,7 +137,9 @@ class ToxicityClassifier:
         return np.column_stack([toxic, ordinary - toxic])
 
     def _evidence(self, lengths: np.ndarray) -> list[int]:
-        return np.rint(_MILLI * self._thresholds.predict(lengths)).astype(int).tolist()
+        size, saving = lengths.T
+        meets = [(size <= tier.most_bytes) & (saving >= tier.least_saving) for tier in self._tiers]
+        return np.select(meets, [round(_MILLI * tier.evidence) for tier in self._tiers]).tolist()
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -170,12 +181,14 @@ def _overrepresented(toxic: Counter, ordinary: Counter) -> set[bytes]:
     if not toxic or not ordinary:
         return set()
     hits, misses = np.array(list(toxic.values())), np.array([ordinary[key] for key in toxic])
-    expected = toxic.total() / (toxic.total() + ordinary.total())
-    seen = hits / (hits + misses)
-    significance = hits * np.log(seen / expected)
-    significance += misses * np.log(np.maximum(1 - seen, 1e-9) / (1 - expected))
-    likelier = hits * (1 - expected) >= _MIN_RATIO * misses * expected
-    return {key for key, tells in zip(toxic, likelier & (significance >= _MIN_SIGNIFICANCE)) if tells}
+    return set(compress(toxic, _significance(hits, misses, toxic.total() / ordinary.total())))
+
+
+def _significance(hits: np.ndarray, misses: np.ndarray, usual_odds: float) -> np.ndarray:
+    """The log-likelihood ratio of counts against the usual odds, or 0 where they are not telling."""
+    seen, usual = (hits + 1e-9) / (hits + misses + 2e-9), usual_odds / (1 + usual_odds)
+    ratio = hits * np.log(seen / usual) + misses * np.log((1 - seen + 1e-12) / (1 - usual))
+    return ratio * ((hits >= _MIN_RATIO * usual_odds * misses) & (ratio >= _MIN_SIGNIFICANCE))
 
 
 def _train_dictionary(words: list[bytes]) -> bytes:
@@ -200,24 +213,33 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _calibrate_windows(lengths: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> Tree:
-    """Thresholds on the lengths, with the log-likelihood ratio of the windows between them.
+def _calibrate_tiers(lengths: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> list[_Tier]:
+    """Peel off the most telling windows by the tightest thresholds, for as long as any tell.
 
-    All ranges that are not telling share one ratio. Their own would only reflect which languages
-    or topics the toxic examples happen to have, and would add up over a long text.
+    All other windows share the last tier. Finer ones would only reflect which languages or topics
+    the toxic examples happen to have, and would add up over a long text.
     """
     if not ordinary.any() or not toxic.any():
-        return Tree(0.0)
-    _, firsts, cell = np.unique(lengths @ [1 << 32, 1], return_index=True, return_inverse=True)
-    hits, totals = np.bincount(cell, toxic), np.bincount(cell, toxic + ordinary)
-    expected = hits.sum() / totals.sum()
-    # The ridge draws ranges with few windows towards the expected share.
-    excess = grow_tree(lengths[firsts], hits - expected * totals, totals, depth=4, ridge=1.0)
-    ratios = excess.map_values(lambda value: _logit(expected + value) - _logit(expected))
-    least = np.log(_MIN_RATIO)
-    plain = ratios.predict(lengths[firsts]) < least
-    pooled = _logit((hits[plain].sum() + expected) / (totals[plain].sum() + 1)) - _logit(expected)
-    return ratios.map_values(lambda ratio: ratio if ratio >= least else pooled)
+        return [_Tier(np.inf, -np.inf, 0.0)]
+    usual_odds, tiers = toxic.sum() / ordinary.sum(), []
+    (sizes, row), (losses, column) = (np.unique(v, return_inverse=True) for v in (lengths * [1, -1]).T)
+    left = np.zeros((2, len(sizes), len(losses)))
+    np.add.at(left, (slice(None), row, column), [toxic, ordinary])
+
+    def log_ratio(hits: float, misses: float) -> float:
+        return float(np.log((hits + usual_odds) / (misses + 1) / usual_odds))
+
+    while True:
+        within = left.cumsum(axis=1).cumsum(axis=2)
+        significance = _significance(*within, usual_odds)
+        # The bar is higher than for one word, since a single document can fill a tier.
+        if significance.max() < 2 * _MIN_SIGNIFICANCE:
+            return [*tiers, _Tier(np.inf, -np.inf, log_ratio(*within[:, -1, -1]))]
+        # A longer limit must earn its place, or it would take in all that is merely unusual.
+        i = (significance.max(axis=1) > significance.max() - _MIN_SIGNIFICANCE).argmax()
+        j = significance[i].argmax()
+        tiers.append(_Tier(sizes[i], -losses[j], log_ratio(*within[:, i, j])))
+        left[:, : i + 1, : j + 1] = 0
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -233,7 +255,3 @@ def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, floa
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-def _logit(share: float) -> float:
-    return float(np.log(share / (1 - share)))
