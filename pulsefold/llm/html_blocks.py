@@ -2,7 +2,7 @@
 
 The core features are those of Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using
 Shallow Text Features" (2010): the words and link density of a block and of its two neighbours. A
-long advert and a one-word paragraph defeat these alone, so a few more say what the markup claims.
+long advert and a one-word paragraph defeat these alone, so three more say what the markup claims.
 """
 
 import re
@@ -19,9 +19,7 @@ FEATURES = (
     "next_link_density",
     "heading",
     "is_prose",
-    "in_furniture",
-    "in_marked_article",
-    "in_densest_part",
+    "placement",
 )
 
 _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
@@ -92,15 +90,21 @@ def describe_blocks(html: str) -> tuple[list[str], list[tuple]]:
     cutter.feed(re.sub(r"<!\[(?!CDATA\[)", "<! [", html))
     cutter.close()
     blocks = cutter.blocks
+    shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
+    markup = (
+        (_HEADINGS.get(block.element.tag, 0), block.element.tag in _PROSE, placement)
+        for block, placement in zip(blocks, _placements(blocks))
+    )
+    parts = zip(shallow[1:], shallow, shallow[2:], markup)
+    return [block.text for block in blocks], [sum(own, ()) for own in parts]
+
+
+def _placements(blocks: list[_Block]) -> list[int]:
+    """How surely each block lies in the article's part of the page, from -3 to 2; 0 is unknown."""
     in_furniture = _in_furniture(blocks)
     candidates = [number for number, is_furniture in enumerate(in_furniture) if not is_furniture]
-    shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    tags = [block.element.tag for block in blocks]
-    places = zip(in_furniture, _in_marked_article(blocks, candidates), _in_densest(blocks, candidates))
-    return [block.text for block in blocks], [
-        (*own, *before, *after, _HEADINGS.get(tag, 0), tag in _PROSE, *place)
-        for before, own, after, tag, place in zip(shallow, shallow[1:], shallow[2:], tags, places)
-    ]
+    places = _by_marked_article(blocks, candidates) or _by_densest_part(blocks, candidates)
+    return [-3 if is_furniture else place for is_furniture, place in zip(in_furniture, places)]
 
 
 def _in_furniture(blocks: list[_Block]) -> list[bool]:
@@ -119,22 +123,28 @@ def _in_furniture(blocks: list[_Block]) -> list[bool]:
     return [element is not None and not wraps_page(element) for element in furniture]
 
 
-def _in_marked_article(blocks: list[_Block], candidates: list[int]) -> list[int]:
-    """1 inside and -1 outside of what the page most clearly marks as its article, or else 0."""
+def _by_marked_article(blocks: list[_Block], candidates: list[int]) -> list[int] | None:
+    """2 inside and -2 outside of what the page most clearly marks as its article, if anything."""
     unlinked = (blocks[number] for number in candidates if blocks[number].link_density < 0.5)
-    clearest = max((block.element.article_level for block in unlinked), default=0)
-    return [clearest and (1 if b.element.article_level >= clearest else -1) for b in blocks]
+    if clearest := max((block.element.article_level for block in unlinked), default=0):
+        return [2 if block.element.article_level >= clearest else -2 for block in blocks]
+    return None
+
 
+def _by_densest_part(blocks: list[_Block], candidates: list[int]) -> list[int]:
+    """1 inside and -1 outside of the container with most text, or 0 if that is the whole page.
 
-def _in_densest(blocks: list[_Block], candidates: list[int]) -> list[int]:
-    """1 inside and -1 outside of the container of the title and most text; 0 if that is the page."""
+    A container with the title wins unless it has less than a tenth of the best one's words.
+    """
     weights = Counter()
     for number in candidates:
         container = blocks[number].element.container
         weights[container] += blocks[number].own_words
+        # Paragraphs that are each wrapped on their own still point to their common parent.
         weights[container.container] += 0.6 * blocks[number].own_words
-    titles = [n for n in candidates if blocks[n].element.tag == "h1" and blocks[n].own_words]
-    titled = [blocks[number].element.container for number in titles]
+    titles = (blocks[number].element for number in candidates if blocks[number].element.tag == "h1")
+    enough = max(weights.values(), default=0) / 10
+    titled = [title.container for title in titles if weights[title.container] > enough]
     titled = [container for container in titled if container.end_block - container.first_block > 1]
     densest = max(titled or weights, key=weights.get, default=None)
     if densest is None or densest.end_block - densest.first_block == len(blocks):

@@ -64,4 +64,4 @@ def _grow(rows: list[tuple]) -> Tree:
     table = np.array(rows, float).reshape(-1, len(FEATURES) + 1)
     if not len(table):
         return Tree(0.0)
-    return grow_tree(table[:, :-1], table[:, -1], np.ones(len(table)), depth=9, min_leaf=5)
+    return grow_tree(table[:, :-1], table[:, -1], np.ones(len(table)), depth=8, min_leaf=10)

@@ -28,6 +28,8 @@ class _Layout:
     def __init__(self, style: str, draw: random.Random):
         self._style = style
         self._draw = draw
+        self._is_marked = style in ("semantic", "named")
+        self._clutter = draw.uniform(0.1, 1)
 
     def page(self) -> str:
         above = self._some(self._notice(), self._header(), self._menu(), self._advert())
@@ -60,14 +62,13 @@ class _Layout:
         return f"<table><tr>{self._several(lambda: self._text('td', _CONTENT, 1, 6))}</tr></table>"
 
     def _inset(self) -> str:
-        is_marked = self._style in ("semantic", "named")
-        return self._advert() if is_marked and self._draw.random() < 0.6 else self._links(9)
+        return self._advert() if self._is_marked and self._draw.random() < 0.6 else self._links(9)
 
     def _notice(self) -> str:
         return self._region("dialog", "cookie-notice", self._blurb(40))
 
     def _header(self) -> str:
-        name = self._text(self._draw.choice(("h1", "div")), _OTHER, 1, 3, linked=1)
+        name = self._text(self._draw.choice(("h1", "div")), _OTHER, 1, 3, self._draw.choice((0, 1)))
         return self._region("header", "masthead", name + self._some(self._blurb(9)))
 
     def _menu(self) -> str:
@@ -102,6 +103,9 @@ class _Layout:
 
     def _blurb(self, most_words: int) -> str:
         tag = "div" if self._style == "flat" else self._draw.choice(("p", "div"))
+        if self._is_marked:
+            # So that length alone never outweighs the markup.
+            most_words *= 10
         return self._text(tag, _OTHER, 1, most_words, self._draw.choice((0, 0, 0.2, 1)))
 
     def _region(self, tag: str, name: str, inner: str) -> str:
@@ -119,5 +123,5 @@ class _Layout:
     def _several(self, part) -> str:
         return "".join(part() for _ in range(self._draw.randint(2, 5)))
 
-    def _some(self, *parts: str, chance: float = 0.7) -> str:
-        return "".join(part for part in parts if self._draw.random() < chance)
+    def _some(self, *parts: str, chance: float | None = None) -> str:
+        return "".join(part for part in parts if self._draw.random() < (chance or self._clutter))
