@@ -154,7 +154,9 @@ def _fly_blocks(units: DataFrame, seed: int, blocks: int) -> DataFrame:
             chances = land(chances, sizes, random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
-    return units.groupBy("stratum", "block").applyInArrow(fly_block, units.schema.toNullable())
+    # Without this, Spark would reuse the partitioning by source, and one task would get all its blocks.
+    spread = units.repartition("stratum", "block")
+    return spread.groupBy("stratum", "block").applyInArrow(fly_block, units.schema.toNullable())
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
