@@ -7,6 +7,7 @@ never adds edges, and shortens a chain by about half with each pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.operators.skew import join_summary
 from pulsefold.storage import materialize
 
 
@@ -37,7 +38,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _with_least(edges: DataFrame) -> DataFrame:
     # Not a window: a join lets Spark split the edges of a node with very many neighbours.
     least = edges.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS least"))
-    return edges.join(least, "node")
+    return join_summary(edges, least, "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
