@@ -1,4 +1,4 @@
-"""The command line: `python -m pulsefold refresh | update | stream | query | list`."""
+"""The command line. `python -m pulsefold --help` lists the commands."""
 
 import argparse
 import inspect
@@ -11,9 +11,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from pulsefold.jobs.config import RefreshConfig, settings_from_mapping
-from pulsefold.jobs.refresh import Refresh
+from pulsefold.jobs.erasure import SubjectStore, expired_subjects
+from pulsefold.jobs.record_store import RecordStore
+from pulsefold.jobs.refresh import NothingToLoad, Refresh
 from pulsefold.jobs.subject_refresh import SubjectTables
 from pulsefold.queries.catalog import all_queries
+from pulsefold.queries.inputs import Inputs
 from pulsefold.settings import DEFAULTS
 from pulsefold.sources.drop_folder import list_drop_folder
 from pulsefold.sources.tables import read_arrivals
@@ -48,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="rebuild the five output tables from exports")
     refresh.add_argument("config", type=_json_file(RefreshConfig.from_mapping), help="a JSON file")
     refresh.add_argument("--run-folder", help="the run's own folder; give it again to resume")
+    refresh.add_argument("--allow-empty", action="store_true", help="load even without any export")
     refresh.set_defaults(command=_refresh)
 
     update = commands.add_parser("update", help="reload only the subjects with a newer export")
@@ -61,7 +65,20 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 hour'")
     stream.set_defaults(command=_stream)
 
-    for command in (update, stream):
+    compact = commands.add_parser("compact", help="rewrite a record store as few ordered files")
+    compact.add_argument("folder", help="the folder of the record store")
+    compact.add_argument("--file-mb", type=int, default=128, help="the size that files should have")
+    compact.set_defaults(command=_compact)
+
+    erase = commands.add_parser("erase", help="remove people from every table of a subject store")
+    whom = erase.add_mutually_exclusive_group(required=True)
+    whom.add_argument("--subjects", help="a Parquet table with the column subject_id")
+    whom.add_argument("--silent-in", metavar="DATA_DIR", help="whoever stopped syncing rows there")
+    erase.add_argument("--retention-days", type=int, default=180, help="how long one may be silent")
+    erase.add_argument("--run-folder", required=True, help="for the audit; give it again to resume")
+    erase.set_defaults(command=_erase)
+
+    for command in (update, stream, erase):
         command.add_argument("folder", help="the folder in which the tables are kept")
         command.add_argument(
             "--settings", type=_json_file(settings_from_mapping), default=DEFAULTS, metavar="JSON"
@@ -92,7 +109,10 @@ def _session() -> SparkSession:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    report = Refresh(_session(), options.config, options.run_folder).run()
+    try:
+        report = Refresh(_session(), options.config, options.run_folder).run(options.allow_empty)
+    except NothingToLoad as error:
+        raise SystemExit(f"{error}. Pass --allow-empty if that is meant.") from error
     print(json.dumps(asdict(report)))
 
 
@@ -109,6 +129,24 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(*streams, every=options.every).awaitTermination()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    months = RecordStore(_session(), options.folder).compact(options.file_mb << 20)
+    print(json.dumps({"months_rewritten": months}))
+
+
+def _erase(options: argparse.Namespace) -> None:
+    spark = _session()
+    if options.subjects:
+        subjects = spark.read.parquet(options.subjects)
+    else:
+        data = Inputs(spark, options.silent_in)
+        subjects = expired_subjects(data.raw_records, data.raw_workouts, options.retention_days)
+    audit = SubjectStore(spark, options.folder, options.settings).erase(
+        subjects, options.run_folder
+    )
+    audit.where("erased").groupBy("table_name").sum("rows_before", "rows_after").show()
+
+
 def _query(options: argparse.Namespace) -> None:
     result = all_queries()[options.name](_session(), options.data_dir)
     if options.output:

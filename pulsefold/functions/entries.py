@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _last_entry(entries: Column, field: str, name: str) -> Column:
+def last_entry(entries: Column, field: str, name: str) -> Column:
+    """The last entry that has `name` in `field`, or null."""
     # Unlike filter() with a lambda, these functions stay inside generated code.
     from_end = F.array_position(F.reverse(entries[field]), name).cast("int")
     return F.get(entries, F.size(entries) - from_end)
@@ -12,12 +13,12 @@ def _last_entry(entries: Column, field: str, name: str) -> Column:
 
 def workout_statistic(statistics: Column, statistic_type: str) -> Column:
     """The last `(type, sum, unit)` entry of a type, or null."""
-    return _last_entry(statistics, "type", statistic_type)
+    return last_entry(statistics, "type", statistic_type)
 
 
 def workout_metadata(metadata: Column, key: str) -> Column:
     """The last `(key, value)` entry with a key, or null."""
-    return _last_entry(metadata, "key", key)
+    return last_entry(metadata, "key", key)
 
 
 def effective_entries(entries: Column, field: str) -> Column:

@@ -1,50 +1,73 @@
-"""Sums of decimal values that do not depend on the order of the rows.
+"""Sums that do not depend on the order of the rows, and that no value can make fail.
 
 Adding 0.1, 0.2 and 2.2 as doubles gives 2.5 or 2.5000000000000004 depending on the order, and
-these round to different whole numbers. So each value is split into whole units and billionths.
-Both are whole numbers, which doubles add without error up to 2**53. This matches a `DECIMAL` sum
-with nine decimals at a fraction of its cost per row, and cannot overflow. The rare value with
-more decimals keeps them, at ordinary double precision.
+these round to different whole numbers. So each value is taken as the decimal that it prints as,
+and cut into whole units, billionths and the 18th decimal place. These are whole numbers, which
+doubles add without error up to 2**53. The result is that of a `DECIMAL(38, 18)` sum at a fraction
+of its cost per row. Larger values and still smaller places, which that type would reject or drop,
+are kept at double precision.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-_BILLION = 1e9
-_EXACT_IN_BILLIONTHS = 2**53 / _BILLION
+# Holds the sum of any number of bigints.
+WIDE_INTEGER = DecimalType(38, 0)
 
+_PARTS = ("whole", "billionths", "rest")
 
-def _split(value: Column) -> tuple[Column, Column]:
+
+def _split(value: Column) -> tuple[Column, Column, Column]:
     whole = F.rint(value)
-    billionths = (value - whole) * _BILLION
-    has_nine_decimals = F.rint(value * _BILLION) / _BILLION == value
-    return whole, F.when(has_nine_decimals, F.rint(billionths)).otherwise(billionths)
+    billionths = F.rint((value - whole) * 1e9)
+    written = value.try_cast("decimal(34, 18)")
+    beyond = (written - _decimal(whole) - _decimal(billionths, 9)).try_cast("decimal(18, 18)")
+    rest = (beyond * F.expr(f"{10**18}BD")).cast("double") + (value - written.cast("double")) * 1e18
+    # Nearly all values provably have no rest, which spares them the decimal arithmetic.
+    is_short = (F.abs(value) < 1e6) & ((whole * 1e9 + billionths) / 1e9 == value)
+    return whole, billionths, F.when(~is_short & (whole != value), rest)
+
 
+def _combine(whole: Column, billionths: Column, rest: Column) -> Column:
+    rest = F.coalesce(rest, F.lit(0.0))
+    exact = _decimal(whole) + _decimal(billionths, 9) + _decimal(F.rint(rest), 18)
+    nearest = exact.cast("double") + (rest - F.rint(rest)) / 1e18
+    # A total beyond the decimal's range is too large for a double to show its fraction.
+    return F.coalesce(nearest, whole + billionths / 1e9 + rest / 1e18)
 
-def _combine(whole: Column, billionths: Column) -> Column:
-    # A single division gives the double nearest to the decimal total.
-    nearest = (whole * _BILLION + billionths) / _BILLION
-    return F.when(F.abs(whole) < _EXACT_IN_BILLIONTHS, nearest).otherwise(
-        whole + billionths / _BILLION
-    )
+
+def _decimal(units: Column, place: int = 0) -> Column:
+    """A whole number of units of the given decimal place, or null if it is too large."""
+    return (units.try_cast("decimal(19, 0)") * F.expr(f"1E-{place}BD")).try_cast("decimal(36, 18)")
 
 
 def exact_sum(value: Column) -> Column:
     """Aggregate: the exact sum of the non-null values, or null if there is none."""
-    whole, billionths = _split(value)
-    return _combine(F.sum(whole), F.sum(billionths))
+    return _combine(*map(F.sum, _split(value)))
 
 
 def part_names(*names: str) -> list[str]:
     """The columns in which `partial_sums` keeps each of `names`."""
-    return [f"{name}_{part}" for name in names for part in ("whole", "billionths")]
+    return [f"{name}_{part}" for name in names for part in _PARTS]
 
 
-def partial_sums(name: str, value: Column) -> list[Column]:
-    """Aggregates: an exact sum as two columns that plain `sum` can add up further."""
-    return [F.sum(part).alias(column) for part, column in zip(_split(value), part_names(name))]
+def partial_sums(name: str, value: Column, where: Column) -> list[Column]:
+    """Aggregates: an exact sum of some rows, as three columns that plain `sum` can add further."""
+    parts = (F.sum(F.when(where, part)) for part in _split(value))
+    return [part.alias(column) for part, column in zip(parts, part_names(name))]
 
 
 def total_of(name: str) -> Column:
-    """The number that the two columns of `partial_sums` stand for."""
+    """The number that the columns of `partial_sums` stand for."""
     return _combine(*map(F.col, part_names(name)))
+
+
+def wide_sum(value: Column) -> Column:
+    """Aggregate: the sum of bigints in a type that cannot overflow."""
+    return F.sum(value.cast(WIDE_INTEGER))
+
+
+def narrowed(wide: Column) -> Column:
+    """A `wide_sum` as a bigint: 0 if it had no value, and null if it does not fit."""
+    return F.coalesce(wide, F.lit(0)).try_cast("long")

@@ -15,7 +15,8 @@ DAY = 86400
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_LAYOUT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-][01]\d[0-5]\d\z"
+# Offsets are real up to 18 hours either way, which is Spark's own bound for a time zone.
+_LAYOUT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-](?:0\d[0-5]\d|1[0-7][0-5]\d|1800)\z"
 
 
 def _field(text: Column, position: int, length: int, kind: str) -> Column:

@@ -1,9 +1,9 @@
 """What a refresh reads, where it writes and with which settings."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, is_dataclass
 from datetime import date
-from typing import Any
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,6 @@ from pulsefold.sinks.targets import CatalogTarget, ConnectorTarget, FileTarget,
 from pulsefold.sources.drop_folder import list_drop_folder
 
 _TARGET_KINDS = {"path": FileTarget, "connector": ConnectorTarget, "table": CatalogTarget}
-_FROM_JSON = {date: date.fromisoformat, tuple[str, ...]: tuple}
 
 
 class InvalidConfig(ValueError):
@@ -58,12 +57,14 @@ class RefreshConfig:
     def from_mapping(cls, config: Mapping[str, Any]) -> "RefreshConfig":
         """Build a configuration from parsed JSON, laid out as the README shows."""
         try:
+            if unknown := config.keys() - {"source", "targets", "settings"}:
+                raise InvalidConfig(f"The configuration has unknown sections: {sorted(unknown)}")
             return cls(
                 ExportSource(**config.get("source", {})),
                 {key: _target(entry) for key, entry in config.get("targets", {}).items()},
                 settings_from_mapping(config.get("settings", {})),
             )
-        except (TypeError, ValueError) as error:
+        except (AttributeError, TypeError, ValueError) as error:
             raise InvalidConfig(str(error)) from error
 
 
@@ -75,10 +76,24 @@ def _target(entry: Mapping[str, Any]) -> Target:
 
 
 def settings_from_mapping(entries: Mapping[str, Any]) -> Settings:
-    """Build settings from parsed JSON, in which dates are written like 2024-12-31."""
-    parsed = {
-        field.name: _FROM_JSON[field.type](entries[field.name])
-        for field in fields(Settings)
-        if field.name in entries and field.type in _FROM_JSON
-    }
-    return Settings(**{**entries, **parsed})
+    """Build settings from parsed JSON, in which dates are written like 2024-12-31.
+
+    Raises:
+        InvalidConfig: A setting is unknown or has the wrong type, or column names clash.
+    """
+    kinds = {field.name: field.type for field in fields(Settings)}
+    try:
+        return Settings(
+            **{name: _from_json(value, kinds.get(name)) for name, value in entries.items()}
+        )
+    except (AttributeError, TypeError, ValueError) as error:
+        raise InvalidConfig(str(error)) from error
+
+
+def _from_json(value: Any, kind: type | None) -> Any:
+    """The value in its declared type. What does not fit is left for `Settings` to reject."""
+    if kind is date and isinstance(value, str):
+        return date.fromisoformat(value)
+    if get_origin(kind) is tuple and isinstance(value, list):
+        return tuple(_from_json(item, get_args(kind)[0]) for item in value)
+    return kind(**value) if is_dataclass(kind) and isinstance(value, dict) else value

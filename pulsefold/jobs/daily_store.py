@@ -4,51 +4,65 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType
 
 from pulsefold.operators.columns import date_cutoff
 from pulsefold.plans.daily import complete_days, record_metrics, workout_metrics
-from pulsefold.plans.day_sums import DAY_KEY, DAY_SUMS, add_up, record_sums, workout_sums
+from pulsefold.plans.day_sums import DAY_KEY, add_up, day_sums_schema, record_sums, workout_sums
 from pulsefold.plans.normalize import normalize_records, normalize_workouts
-from pulsefold.schemas import HEALTH_RECORD, LONG, struct_of
+from pulsefold.schemas import DATE, LONG, SUBJECT, health_record_schema, struct_of
 from pulsefold.settings import DEFAULTS, Settings
-from pulsefold.sinks.partitioned import PartitionedTable, by_month
+from pulsefold.sinks.partitioned import PartitionedTable, by_month_and_subject, by_subject
 
 _ROW_KEY = ["subject_id", "EndDate"]
-_STORED_DAYS = struct_of(HEALTH_RECORD, inserted_in_batch=LONG, changed_in_batch=LONG)
+# A subject's month, named by its first day.
+_MONTH = ("subject_id", "trunc(end_date, 'month') AS end_date")
 
 
 class DailyStore:
-    """Two tables in `folder`, both partitioned by month.
+    """Three tables in `folder`. A batch reads and rewrites only the partitions around its rows.
 
     `day_sums` holds the unrounded sums of everything received, also for days that have only
     workouts so far. `health_record` is the daily table derived from them, and says for each row
-    which batch inserted it and which changed it last. All batches need the same settings.
+    which batch inserted it and which changed it last. Both are partitioned by month and subject
+    bucket. The small index `months` lists the months in which each subject has rows, so that a
+    day's neighbours are found however far away they are. All batches need the same settings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        self.settings = settings
-        self.sums = PartitionedTable(spark, f"{folder}/day_sums", DAY_SUMS, by_month("end_date"))
+        self.settings, self._schema = settings, health_record_schema(settings)
+        subjects = by_subject(spark, folder, settings.buckets_per_month)
+        self.sums = PartitionedTable(
+            spark,
+            f"{folder}/day_sums",
+            day_sums_schema(settings),
+            by_month_and_subject("end_date", subjects),
+        )
         self.days = PartitionedTable(
-            spark, f"{folder}/health_record", _STORED_DAYS, by_month("EndDate")
+            spark,
+            f"{folder}/health_record",
+            struct_of(self._schema, inserted_in_batch=LONG, changed_in_batch=LONG),
+            by_month_and_subject("EndDate", subjects),
+        )
+        self.months = PartitionedTable(
+            spark, f"{folder}/months", struct_of(SUBJECT, end_date=DATE), subjects
         )
 
     def merge(self, raw_records: DataFrame, raw_workouts: DataFrame, batch_id: int) -> None:
         """Add a batch of rows of any dates. A batch id that was merged before changes nothing."""
         if not self.days.begin(batch_id):
             return
-        received = record_sums(normalize_records(raw_records, self.settings)).unionByName(
-            workout_sums(normalize_workouts(raw_workouts)), allowMissingColumns=True
-        )
-        amounts = self.sums.hold(received, "amounts")
-        if months := self.sums.partitioning.of(amounts):
-            self.sums.rewrite(months, lambda sums: add_up(sums.unionByName(amounts)), batch_id)
-            revised = self._revised_days(amounts, first_month=months[0])
+        records = record_sums(normalize_records(raw_records, self.settings), self.settings)
+        workouts = workout_sums(normalize_workouts(raw_workouts, self.settings), self.settings)
+        amounts = self.sums.hold(records.unionByName(workouts, allowMissingColumns=True), "amounts")
+        if touched := self.sums.partitioning.of(amounts):
+            self.sums.rewrite(touched, lambda sums: add_up(sums.unionByName(amounts)), batch_id)
+            revised = self._revised_days(amounts, self._months_around(amounts))
             self.days.merge(revised, partial(_upsert_days, batch_id=batch_id), batch_id)
 
     def read(self) -> DataFrame:
         """The daily table."""
-        return self.days.read().selectExpr(*HEALTH_RECORD.names)
+        return self.days.read().select(*self._schema.names)
 
     def read_with_changes(self, batch_id: int) -> DataFrame:
         """The daily table, with what the latest batch did to each row as `change_type`."""
@@ -57,39 +71,45 @@ class DailyStore:
             .when(F.col("changed_in_batch") == batch_id, "updated")
             .otherwise("unchanged")
         )
-        return self.days.read().select(*HEALTH_RECORD.names, change.alias("change_type"))
+        return self.days.read().select(*self._schema.names, change.alias("change_type"))
 
-    def _revised_days(self, amounts: DataFrame, first_month: int) -> DataFrame:
+    def _months_around(self, amounts: DataFrame) -> DataFrame:
+        """Index the batch's months, and return them with the subject's month before and after."""
+        self.months.begin(None)
+        buckets = self.months.partitioning.among(self.months.partitioning.of(amounts))
+        new = self._observed(amounts).selectExpr(*_MONTH).subtract(self.months.read(buckets))
+        self.months.merge(new, DataFrame.unionByName)
+
+        touched = amounts.selectExpr(*_MONTH, "true AS touched").distinct()
+        neighbours = Window.partitionBy("subject_id").orderBy("end_date").rowsBetween(-1, 1)
+        months = self.months.read(buckets).join(touched, list(DAY_KEY), "left")
+        return months.withColumn("near", F.max("touched").over(neighbours)).where("near")
+
+    def _revised_days(self, amounts: DataFrame, months: DataFrame) -> DataFrame:
         """The daily rows of the touched days, and those whose next night is a touched day."""
-        last_before = (
-            self._observed_days(f"month < {first_month}")
-            .groupBy("subject_id")
-            .agg(F.expr("max_by(struct(*), end_date) AS last"))
-            .select("last.*")
-        )
+        partitioning, settings = self.sums.partitioning, self.settings
         touched = amounts.selectExpr(*DAY_KEY, "true AS touched").distinct()
         next_touched = F.lead("touched").over(Window.partitionBy("subject_id").orderBy("end_date"))
         sums = (
-            self._observed_days(f"month >= {first_month}")
-            .unionByName(last_before)
+            self._observed(self.sums.read(partitioning.among(partitioning.of(months))))
             .join(touched, "subject_id", "left_semi")
             .join(touched, list(DAY_KEY), "left")
             .withColumn("revised", F.coalesce("touched", next_touched))
         )
-        days = complete_days(workout_metrics(record_metrics(sums, self.settings)), "revised")
-        return days.where("revised").drop("revised")
+        metrics = workout_metrics(record_metrics(sums, settings), settings)
+        return complete_days(metrics, settings, "revised").where("revised").drop("revised")
 
-    def _observed_days(self, where: str) -> DataFrame:
-        with_records = self.sums.read(where).where("records > 0")
-        return date_cutoff(with_records, "end_date", self.settings.min_date)
+    def _observed(self, sums: DataFrame) -> DataFrame:
+        return date_cutoff(sums.where("records > 0"), "end_date", self.settings.min_date)
 
 
 def _upsert_days(stored: DataFrame, revised: DataFrame, batch_id: int) -> DataFrame:
-    row = f"struct({', '.join(HEALTH_RECORD.names)})"
+    row = f"struct({', '.join(f'`{name}`' for name in revised.columns)})"
     same = " AND ".join(
-        f"round(old.{field.name}, 6) <=> round(new.{field.name}, 6)"
-        for field in HEALTH_RECORD
-        if isinstance(field.dataType, NumericType)
+        f"round(old.`{field.name}`, 6) <=> round(new.`{field.name}`, 6)"
+        if isinstance(field.dataType, DoubleType)
+        else f"old.`{field.name}` <=> new.`{field.name}`"
+        for field in revised.schema
     )
     return (
         stored.selectExpr(*_ROW_KEY, f"{row} AS old", "inserted_in_batch", "changed_in_batch")

@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsefold.sources.exports import damaged, extract_exports, latest_exports
+from pulsefold.sources.exports import Keep, damaged, extract_exports, intact, latest_exports
 from pulsefold.storage import Folder, store
 
 
-def stage_unpacked(unpacked: DataFrame, folder: str) -> DataFrame:
-    """Write the rows to `<folder>/unpacked` and the damaged files to `<folder>/quarantine`."""
-    stored = store(unpacked, f"{folder}/unpacked")
-    store(damaged(stored), f"{folder}/quarantine")
-    return stored
+def staging_in(folder: str) -> Keep:
+    """Keeps unpacked rows in `<folder>/unpacked` and the damaged files in `<folder>/quarantine`."""
+
+    def keep(unpacked: DataFrame) -> DataFrame:
+        stored = store(unpacked, f"{folder}/unpacked")
+        damaged(stored).write.parquet(f"{folder}/quarantine", mode="overwrite")
+        return stored
+
+    return keep
 
 
 def stage_newest_exports(files: DataFrame, folder: str) -> DataFrame:
-    """`stage_unpacked` for the records and workouts in each subject's newest export."""
-    return stage_unpacked(extract_exports(files, latest_exports(files)), folder)
+    """The records and workouts in each subject's newest export, kept in `folder`."""
+    return extract_exports(files, latest_exports(files), staging_in(folder))
 
 
 def staged_earlier(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The rows of a `stage_unpacked` that ran to its end in `folder`, if there was one."""
+    """The rows of a `stage_newest_exports` that ran to its end in `folder`, if there was one."""
     if Folder(spark, folder).holds_finished_write("quarantine"):
-        return spark.read.parquet(f"{folder}/unpacked")
+        return intact(spark.read.parquet(f"{folder}/unpacked"))
     return None

@@ -1,27 +1,35 @@
-"""The five output tables of a set of extracted exports."""
+"""The five output tables of a set of records and workouts."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from pulsefold.plans import reports
 from pulsefold.plans.daily import daily_summary
-from pulsefold.plans.normalize import normalize_records, normalize_workouts
+from pulsefold.plans.normalize import parse_records, parse_workouts
 from pulsefold.settings import Settings
 from pulsefold.sources.exports import scan_records, scan_workouts
 from pulsefold.storage import materialize
 
 
-def output_tables(extracted: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """Plan all five tables from stored rows of `extract_exports`.
+def typed_rows(extracted: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The typed records and workouts among the rows of `extract_exports`."""
+    records, workouts = scan_records(extracted), scan_workouts(extracted)
+    return parse_records(records, settings), parse_workouts(workouts, settings)
+
 
-    The daily table feeds three of them, so it is computed right away, and only once.
-    """
-    records = normalize_records(scan_records(extracted), settings)
-    workouts = normalize_workouts(scan_workouts(extracted))
-    daily = materialize(daily_summary(records, workouts, settings))
+def output_tables(
+    records: DataFrame,
+    workouts: DataFrame,
+    settings: Settings,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> dict[str, DataFrame]:
+    """Plan all five tables. The daily one feeds three, so `keep` stores it right away."""
+    daily = keep(daily_summary(records, workouts, settings))
     return {
         "health_record": daily,
         "workouts_grouped": reports.workouts_grouped(workouts),
-        "vo2max": reports.vo2max_series(records),
+        "vo2max": reports.vo2max_series(records, settings),
         "sleep_boxplots": reports.sleep_boxplots(daily, settings),
         "regimen_boxplots": reports.regimen_boxplots(daily, settings),
     }

@@ -1,43 +1,92 @@
-"""Normalized records stored by month, so that one month can be rebuilt on its own."""
+"""Normalized records stored by month, so that one month can be rebuilt or compacted on its own."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.concurrency import run_side_by_side
 from pulsefold.functions.sums import exact_sum
-from pulsefold.plans.normalize import normalize_records, timed
+from pulsefold.plans.normalize import normalize_records, shift_margin, timed
 from pulsefold.schemas import DATE, RECORDS, struct_of
 from pulsefold.settings import DEFAULTS, Settings
+from pulsefold.sinks.journal import Journal
+from pulsefold.sinks.replacement import replace_partitions
+from pulsefold.storage import Folder
+
+_STORED = struct_of(RECORDS, month_start=DATE)
+_FILE_ORDER = ("subject_id", "end_datetime")
+# A month as its folder names it, with Spark's name for the partition of nulls.
+_MONTH = "coalesce(string(month_start), '__HIVE_DEFAULT_PARTITION__')"
+
+
+class RowsLost(RuntimeError):
+    """A copy of some months does not have as many rows as they do."""
 
 
 class RecordStore:
-    """The table `records` in `folder`: timed records, partitioned by the month of `end_date`."""
+    """The table `records` in `folder`, partitioned by the month of `end_date`.
+
+    A write that fails leaves every month as it was. One job at a time may write.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.spark, self.path, self.settings = spark, f"{folder}/records", settings
+        self._folder = Folder(spark, self.path)
+        self._journal = Journal(spark, f"{self.path}/_journal")
 
     def load(self, raw_records: DataFrame) -> None:
-        """Replace the whole store.
+        """Replace the whole store with the timed records.
 
         Records arrive roughly in time order, so each task sees few months and no shuffle is needed.
         """
-        writer = self._by_month(raw_records).write.partitionBy("month_start")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        self._finish_compaction()
+        replace_partitions(
+            timed(self._by_month(raw_records)), self.path, "month_start", self._months()
+        )
+
+    def append(self, raw_records: DataFrame) -> None:
+        """Add records in new files. Those without a readable end form a month of their own."""
+        self._finish_compaction()
+        self._by_month(raw_records).write.partitionBy("month_start").parquet(
+            self.path, mode="append"
+        )
 
     def backfill(self, raw_records: DataFrame, month: date) -> None:
-        """Replace the month around `month` with its rows among `raw_records`, and no other."""
-        first = month.replace(day=1)
+        """Replace only the month around `month`, with its timed rows among `raw_records`."""
+        self._finish_compaction()
+        first, margin = month.replace(day=1), shift_margin(self.settings)
         # Written times sort like dates, so this rough filter lets the scan skip most row groups.
-        margin = timedelta(days=abs(self.settings.sleep_shift_hours) // 24 + 1)
         bounds = str(first - margin), str(first + timedelta(days=31) + margin)
         nearby = raw_records.where(F.col("end_date").between(*bounds))
-        rows = self._by_month(nearby).where(F.col("month_start") == first).drop("month_start")
-        rows.write.parquet(f"{self.path}/month_start={first}", mode="overwrite")
+        rows = timed(self._by_month(nearby)).where(F.col("month_start") == first)
+        replace_partitions(rows, self.path, "month_start", [str(first)])
+
+    def compact(self, file_bytes: int = 128 << 20) -> list[str]:
+        """Rewrite fragmented months as files of about `file_bytes`, ordered by subject and end.
+
+        The months are first copied and counted. A run that dies after that is finished from the
+        copy by the next writer. Returns the months that were rewritten.
+        """
+        self._finish_compaction()
+        rewritten = set()
+        # Many tiny files can shrink so much that a month needs a second pass.
+        while plan := self._fragmented_months(file_bytes):
+            old = self.read().where(F.expr(_MONTH).isin(*plan))
+            _check_counts(self._journal.stage(old), old)
+            self._journal.seal(files=plan)
+            self._finish_compaction()
+            rewritten |= plan.keys()
+        return sorted(rewritten)
 
     def read(self) -> DataFrame:
         """The stored records with their `month_start`."""
-        return self.spark.read.schema(struct_of(RECORDS, month_start=DATE)).parquet(self.path)
+        stored = self._stored()
+        if not (change := self._journal.pending()):
+            return stored
+        untouched = stored.where(~F.expr(_MONTH).isin(*change["files"]))
+        return untouched.unionByName(self._journal.rows(_STORED))
 
     def inventory(self) -> DataFrame:
         """Rows, subjects and the sum of the values per month and type."""
@@ -51,6 +100,67 @@ class RecordStore:
             )
         )
 
+    def file_inventory(self) -> DataFrame:
+        """Rows, subjects, values, files and bytes per month."""
+        rows = self._stored().select("*", "_metadata.file_name", "_metadata.file_size")
+        contents = rows.groupBy(F.struct("month_start").alias("month")).agg(
+            F.expr("count(*) AS record_count"),
+            F.expr("count(DISTINCT subject_id) AS subjects"),
+            F.expr("count(value) AS value_count"),
+        )
+        files = rows.selectExpr("struct(month_start) AS month", "file_name", "file_size").distinct()
+        sizes = files.groupBy("month").agg(
+            F.expr("count(*) AS files"), F.expr("sum(file_size) AS size_bytes")
+        )
+        return contents.join(sizes, "month").selectExpr("month.*", "* EXCEPT (month)")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_STORED).parquet(self.path)
+
     def _by_month(self, raw_records: DataFrame) -> DataFrame:
-        records = timed(normalize_records(raw_records, self.settings))
+        records = normalize_records(raw_records, self.settings)
         return records.withColumn("month_start", F.trunc("end_date", "month"))
+
+    def _months(self) -> list[str]:
+        return [name.removeprefix("month_start=") for name in self._folder.entries()]
+
+    def _fragmented_months(self, file_bytes: int) -> dict[str, int]:
+        """The months with unordered or too many files, and how many each should have."""
+        plan = {}
+        for month in self._months():
+            files, note = self._folder.entries(
+                f"month_start={month}"
+            ), f"month_start={month}/_ordered"
+            size = sum(files.values())
+            is_ordered = self._folder.has(note) and self._folder.read_note(note) == sorted(files)
+            if not is_ordered or len(files) > 1 + 2 * size / file_bytes:
+                plan[month] = max(1, round(size / file_bytes))
+        return plan
+
+    def _finish_compaction(self) -> None:
+        if not (change := self._journal.pending()):
+            return
+        copy = self._journal.rows(_STORED)
+
+        def rewrite(month: str, files: int) -> None:
+            name, rows = f"month_start={month}", copy.where(F.expr(_MONTH) == month)
+            ordered = rows.repartitionByRange(
+                files, *_FILE_ORDER
+            ).sortWithinPartitions(*_FILE_ORDER)
+            ordered.drop("month_start").write.parquet(f"{self.path}/{name}", mode="overwrite")
+            self._folder.write_note(f"{name}/_ordered", sorted(self._folder.entries(name)))
+
+        run_side_by_side(
+            self.spark, [partial(rewrite, *entry) for entry in change["files"].items()]
+        )
+        _check_counts(self._stored().where(F.expr(_MONTH).isin(*change["files"])), copy)
+        self._journal.finish(change)
+        self._journal.stage(self._stored().limit(0))
+
+
+def _check_counts(copy: DataFrame, original: DataFrame) -> None:
+    copied, wanted = (
+        dict(rows.groupBy("month_start").count().collect()) for rows in (copy, original)
+    )
+    if copied != wanted:
+        raise RowsLost(f"Rows per month should be {wanted}, but are {copied}")

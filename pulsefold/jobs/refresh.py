@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pulsefold.jobs.config import RefreshConfig
 from pulsefold.jobs.extraction import stage_newest_exports, staged_earlier
-from pulsefold.jobs.output_tables import output_tables
-from pulsefold.schemas import OUTPUT_TABLES
+from pulsefold.jobs.output_tables import output_tables, typed_rows
+from pulsefold.schemas import OUTPUT_TABLES, output_schemas
 from pulsefold.sinks.targets import overwrite_table
 from pulsefold.storage import Folder, fresh_folder
 
@@ -26,6 +26,10 @@ _CONTROL_COLUMNS = {
 }
 
 
+class NothingToLoad(RuntimeError):
+    """A refresh found no export, which usually means a wrong path or layout."""
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     """What a refresh extracted and loaded."""
@@ -51,16 +55,23 @@ class Refresh:
         self.run_folder = run_folder or fresh_folder(spark, "refresh")
         self._loads = Folder(spark, f"{self.run_folder}/loads")
 
-    def run(self) -> RefreshReport:
-        """Load every table that is still pending, and report on the whole run."""
-        for key in self.pending():
-            self.load(key)
-        counts = self._extracted.selectExpr(
-            "count_if(verdict.status = 'ok')",
+    def run(self, allow_empty: bool = True) -> RefreshReport:
+        """Load every table that is still pending, and report on the whole run.
+
+        Raises:
+            NothingToLoad: No export is readable and `allow_empty` is off. No table was touched.
+        """
+        counts = self._extracted.where("verdict.status IS NOT NULL").selectExpr(
+            "count_if(verdict.status = 'ok') AS readable",
             "count_if(verdict.status != 'ok')",
             "coalesce(sum(verdict.record_count), 0)",
             "coalesce(sum(verdict.workout_count), 0)",
-        ).first()
+        )
+        counts = counts.first()
+        if not counts.readable and not allow_empty:
+            raise NothingToLoad("The source has no readable export, so all tables would be emptied")
+        for key in self.pending():
+            self.load(key)
         loaded = {key: self._loads.read_note(key)["rows"] for key in OUTPUT_TABLES}
         report = RefreshReport(*counts, rows_loaded=loaded)
         logger.info("Finished the refresh in %s: %s", self.run_folder, report)
@@ -72,21 +83,25 @@ class Refresh:
 
     def load(self, key: str) -> None:
         """Replace one pending table and note that it is finished."""
-        rows = overwrite_table(self._tables[key], key, self.config.targets).count()
+        stored = overwrite_table(self._tables[key], key, self.config.targets, self.config.settings)
+        rows = stored.count()
         self._loads.write_note(key, {"rows": rows})
         logger.info("Loaded %d rows into %s", rows, key)
 
     def read(self, key: str) -> DataFrame:
         """An output table as it is stored."""
-        return self.config.targets[key].read(self.spark, OUTPUT_TABLES[key])
+        return self.config.targets[key].read(self.spark, output_schemas(self.config.settings)[key])
 
     def control_totals(self) -> DataFrame:
         """Per stored table and subject: rows, date range and a sum, for reconciling two loads."""
+        columns = dict(_CONTROL_COLUMNS)
+        if "TotalCaloriesBurned" not in self.config.settings.totals:
+            columns["health_record"] = ("EndDate", "TotalSleepHours")
         figures = [
             self.read(key).selectExpr(
                 f"'{key}' AS table_name", "subject_id", f"{day} AS day", f"{figure} AS figure"
             )
-            for key, (day, figure) in _CONTROL_COLUMNS.items()
+            for key, (day, figure) in columns.items()
         ]
         return (
             reduce(DataFrame.unionByName, figures)
@@ -107,4 +122,5 @@ class Refresh:
 
     @cached_property
     def _tables(self) -> dict[str, DataFrame]:
-        return output_tables(self._extracted, self.config.settings)
+        settings = self.config.settings
+        return output_tables(*typed_rows(self._extracted, settings), settings)

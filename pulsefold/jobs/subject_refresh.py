@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsefold.concurrency import run_side_by_side
-from pulsefold.jobs.output_tables import output_tables
-from pulsefold.schemas import INSTANT, INT, OUTPUT_TABLES, STRING, struct_of
+from pulsefold.jobs.output_tables import output_tables, typed_rows
+from pulsefold.schemas import INSTANT, INT, STRING, output_schemas, struct_of
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.sinks.journal import Journal
 from pulsefold.sinks.partitioned import PartitionedTable, by_subject
-from pulsefold.sources.exports import (
-    check_exports,
-    damaged,
-    extract_exports,
-    latest_exports,
-    readable,
-)
-from pulsefold.storage import materialize
+from pulsefold.sources.exports import damaged, extract_exports, is_export, latest_exports
 
 _FILE = struct_of(path=STRING, subject_id=STRING, modified_at=INSTANT)
 
@@ -32,24 +25,17 @@ class SubjectTables:
     archives that it needs and rewrites only the partitions of their subjects. A run that died is
     finished by the next one, so the five tables always end up agreeing on each subject's archive.
 
-    `buckets` is the number of partitions. It is fixed when the tables are created, by default at
-    one per core; more buckets make a run with few changed subjects cheaper.
+    The number of partitions is `settings.subject_buckets` at the time the tables are created.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULTS,
-        buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.spark, self.settings = spark, settings
-        partitioning = by_subject(spark, folder, buckets)
+        partitioning = by_subject(spark, folder, settings.subject_buckets)
 
         def table(name: str, schema: StructType) -> PartitionedTable:
             return PartitionedTable(spark, f"{folder}/{name}", schema, partitioning)
 
-        self.tables = {key: table(key, schema) for key, schema in OUTPUT_TABLES.items()}
+        self.tables = {key: table(key, schema) for key, schema in output_schemas(settings).items()}
         self.sources = table("sources", struct_of(_FILE, loaded_in_run=INT))
         self.quarantine = table("quarantine", struct_of(_FILE, status=STRING, detail=STRING))
         self._journal = Journal(spark, f"{folder}/_journal")
@@ -61,7 +47,16 @@ class SubjectTables:
         """
         self._finish_load()
         seen = self.sources.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        self._load(files, latest_exports(files).join(seen, _FILE.names, "left_anti"), run)
+        picks = latest_exports(files).join(seen, _FILE.names, "left_anti")
+        oldest = picks.selectExpr("unix_micros(min(modified_at))").first()[0]
+        if oldest is None:
+            return
+        # This filter reaches the scan, which then skips the bytes of older archives.
+        recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        picks = self.sources.hold(picks.select("path"), "picks")
+        extract_exports(recent, picks, keep=self._journal.stage)
+        self._journal.seal(run=run, only_newer=False)
+        self._finish_load()
 
     def receive(self, files: DataFrame, run: int) -> None:
         """Given newly arrived files, in any order, load each subject's newest readable one.
@@ -69,15 +64,9 @@ class SubjectTables:
         A subject who was already loaded from a newer file keeps their rows.
         """
         self._finish_load()
-        verdicts = materialize(check_exports(files))
-        self.quarantine.upsert(damaged(verdicts), _FILE.names)
-        loaded = self.sources.read().selectExpr("subject_id", "struct(modified_at, path) AS loaded")
-        newer = (
-            latest_exports(readable(verdicts))
-            .join(loaded, "subject_id", "left")
-            .where("loaded IS NULL OR struct(modified_at, path) > loaded")
-        )
-        self._load(files, newer, run)
+        extract_exports(files.where(is_export(F.col("path"))), keep=self._journal.stage)
+        self._journal.seal(run=run, only_newer=True)
+        self._finish_load()
 
     def read(self, key: str) -> DataFrame:
         """An output table as it is stored."""
@@ -88,25 +77,29 @@ class SubjectTables:
         origin = self.sources.read().withColumnRenamed("path", "source_path").drop("modified_at")
         return self.read(key).join(origin, "subject_id")
 
-    def _load(self, files: DataFrame, picks: DataFrame, run: int) -> None:
-        picks = materialize(picks.selectExpr("path", "modified_at", f"{run:d} AS loaded_in_run"))
-        oldest = picks.selectExpr("unix_micros(min(modified_at))").first()[0]
-        if oldest is None:
-            return
-        # This filter reaches the scan, which then skips the bytes of older archives.
-        recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-        self._journal.stage(extract_exports(recent, picks))
-        self._journal.seal()
-        self._finish_load()
+    def _winners(self, verdicts: DataFrame, run: int, only_newer: bool) -> DataFrame:
+        """Each subject's newest readable file, as a row of `sources`."""
+        newest = latest_exports(verdicts.where("verdict.status = 'ok'"))
+        if only_newer:
+            buckets = self.sources.partitioning
+            loaded = self.sources.read(buckets.among(buckets.of(newest)))
+            loaded = loaded.selectExpr("subject_id", "struct(modified_at, path) AS loaded")
+            # The loaded file itself wins again, since its load may have died between the tables.
+            is_current = "loaded IS NULL OR struct(modified_at, path) >= loaded"
+            newest = newest.join(loaded, "subject_id", "left").where(is_current)
+        return newest.select(*_FILE.names, F.lit(run).alias("loaded_in_run"))
 
     def _finish_load(self) -> None:
         """Bring the pending extracted rows into all tables. Doing so twice is harmless."""
         if not (load := self._journal.pending()):
             return
         extracted = self._journal.rows()
-        verdicts = materialize(extracted.where("verdict IS NOT NULL").drop("record", "workout"))
-        replaced = verdicts.where("verdict.status = 'ok'").select(*self.sources.schema.names)
+        verdicts = extracted.where("verdict.status IS NOT NULL")
+        winners = self._winners(verdicts, load["run"], load["only_newer"])
+        replaced = self.sources.hold(winners, "winners")
         partitions = self.sources.partitioning.of(replaced)
+        typed = typed_rows(extracted.join(replaced, "path", "left_semi"), self.settings)
+        hold_daily = partial(self.tables["health_record"].hold, name="daily")
 
         def replace_subjects(table: PartitionedTable, rows: DataFrame) -> None:
             table.rewrite(
@@ -118,7 +111,7 @@ class SubjectTables:
             partial(self.quarantine.upsert, damaged(verdicts), _FILE.names),
             partial(replace_subjects, self.sources, replaced),
         ]
-        for key, rows in output_tables(extracted, self.settings).items():
+        for key, rows in output_tables(*typed, self.settings, hold_daily).items():
             writes.append(partial(replace_subjects, self.tables[key], rows))
         run_side_by_side(self.spark, writes)
         self._journal.finish(load)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.operators.moments import moments
-from pulsefold.plans.day_sums import ACTIVITY_MINUTES
 from pulsefold.plans.metrics import readings
 from pulsefold.plans.trends import followed_days
+from pulsefold.settings import DEFAULTS
 from pulsefold.storage import materialize
 from pulsefold.vocabulary import RESTING_HEART_RATE, VO2MAX
 
@@ -26,7 +26,7 @@ def training_effect_on_sleep(daily: DataFrame) -> DataFrame:
 
     The slopes are shared and each subject has their own intercept. They are null if not unique.
     """
-    terms = list(ACTIVITY_MINUTES)
+    terms = [activity.minutes for activity in DEFAULTS.activities]
     fit = moments(followed_days(daily), [*terms, "TotalSleepHoursNextNight"], ["subject_id"])
     slopes = fit.slopes()
     values = [None] * len(terms) if slopes is None else slopes.tolist()

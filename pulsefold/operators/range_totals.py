@@ -1,9 +1,9 @@
 """Totals of the readings inside time spans, without pairing each reading with each span.
 
-Readings are first totalled per second, per five minutes and per day. Any span is a handful of
-whole days, flanked by whole five-minute tiles, flanked by single seconds. So a span meets at most
-about 600 tiles of each of the two small sizes, however dense the readings are and however many
-spans cover the same time.
+Readings are totalled in tiles of a second and of an hour. Any span is a run of whole hours, flanked
+by single seconds. Tiles lie in *blocks*, seconds by the hour and hours by the week, and a span
+finds its tiles by an equi-join on the block. So it meets the seconds of at most two hours, however
+dense the readings are, and no key's readings gather in one task.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.functions.times import DAY, MINUTE
+from pulsefold.functions.times import DAY, HOUR
+from pulsefold.operators.bloom import might_match
 
-# Tile widths in seconds. Each divides the next.
-_WIDTHS = (1, 5 * MINUTE, DAY)
-_NEXT_WIDTH = dict(zip(_WIDTHS, _WIDTHS[1:]))
+_BLOCK_WIDTH = f"if(width = 1, {HOUR}, {7 * DAY})"
 
 
 def combined_totals() -> list[Column]:
@@ -28,18 +27,31 @@ def combined_totals() -> list[Column]:
     ]
 
 
-def tile_readings(readings: DataFrame, keys: Sequence[str], instant: str, value: str) -> DataFrame:
-    """Total the readings of each key per tile, for every tile width."""
-    at = F.col(instant)
-    return (
-        readings.select(*keys, instant, value, F.explode(F.lit(list(_WIDTHS))).alias("width"))
-        .groupBy(*keys, "width", (at - F.pmod(at, "width")).alias("tile_start"))
-        .agg(
-            F.count(value).alias("readings"),
-            F.sum(value).alias("total"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
-        )
+def tile_readings(
+    readings: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    value: str,
+    spans: DataFrame | None = None,
+) -> DataFrame:
+    """Total the readings of each key per tile, for both tile widths.
+
+    If the `spans` are known, the readings that none of them needs are dropped. The others are
+    shuffled once, by block, which serves both this aggregation and `totals_within`.
+    """
+    tiled = readings.selectExpr(*keys, instant, value, f"explode(array(1, {HOUR})) AS width")
+    tiled = tiled.withColumn("tile_start", F.expr(_floor(f"`{instant}`", "width")))
+    tile = [*keys, "width"]
+    if spans is not None:
+        tile.append("block")
+        own = _with_block(tiled).withColumn("parts", _sixtieths("tile_start", "tile_start"))
+        needed = _probes(spans).withColumn("parts", _sixtieths("start_instant", "end_instant"))
+        tiled = might_match(own, needed, tile, "parts").repartition(*tile)
+    return tiled.groupBy(*tile, "tile_start").agg(
+        F.count(value).alias("readings"),
+        F.sum(value).alias("total"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
     )
 
 
@@ -47,45 +59,61 @@ def totals_within(spans: DataFrame, tiles: DataFrame, keys: Sequence[str]) -> Da
     """Give each span the totals from its `start_instant` to its `end_instant`, both inclusive.
 
     Args:
-        spans: Distinct rows.
+        spans: Equal rows count as one.
         tiles: One or several results of `tile_readings`.
         keys: Columns on which a span and its readings agree.
 
     Returns:
         The columns of `spans` with `readings`, `total`, `least` and `greatest`.
     """
-    first, stop = F.col("start_instant"), F.col("end_instant") + 1
-
-    def covers(start: Column, width: Column) -> Column:
-        return (first <= start) & (start + width <= stop)
-
-    # A block is the tile of the next width around a tile. Small tiles are needed only in the two
-    # blocks that hold a span's ends; the widest tiles all share block 0.
-    def block_of(instant: Column, width: int) -> Column:
-        if width not in _NEXT_WIDTH:
-            return F.lit(0).cast("long")
-        return instant - F.pmod(instant, _NEXT_WIDTH[width])
-
-    def lookup(instant: Column, width: int) -> Column:
-        block = block_of(instant, width)
-        needed = stop - first >= width
-        if width in _NEXT_WIDTH:
-            needed &= ~covers(block, F.lit(_NEXT_WIDTH[width]))
-        return F.when(needed, F.struct(F.lit(width).alias("width"), block.alias("block")))
-
-    lookups = F.array(*(lookup(end, width) for width in _WIDTHS for end in (first, stop - 1)))
-    probes = spans.select("*", F.inline_outer(F.array_distinct(F.array_compact(lookups))))
-
-    tile_start, tile_width = F.col("tile_start"), F.col("tile.width")
-    block = F.coalesce(*(F.when(F.col("width") == w, block_of(tile_start, w)) for w in _WIDTHS))
-    same_block = [F.expr(f"span.`{name}` = tile.`{name}`") for name in (*keys, "width", "block")]
+    block = [*keys, "width", "block"]
+    same_block = [f"span.`{name}` = tile.`{name}`" for name in block]
+    matches = F.expr(" AND ".join([*same_block, _covers("tile_start", "tile.width")]))
+    tiles = tiles if "block" in tiles.columns else _with_block(tiles)
     return (
-        probes.alias("span")
-        .join(
-            tiles.withColumn("block", block).alias("tile"),
-            [*same_block, covers(tile_start, tile_width)],
-            "left",
-        )
+        _probes(spans)
+        .repartition(*block)
+        .distinct()
+        .alias("span")
+        .join(tiles.alias("tile"), matches, "left")
         .groupBy(*(f"span.`{name}`" for name in spans.columns))
         .agg(*combined_totals())
     )
+
+
+def _probes(spans: DataFrame) -> DataFrame:
+    """Each span once for every `width` and `block` that it needs, or once with nulls."""
+
+    def blocks(needed: str, width: int, first: str, last: str) -> str:
+        lookup = f"({width} AS width, {first} AS first_block, {last} AS last_block)"
+        return f"if({needed}, {lookup}, NULL)"
+
+    ends = ("start_instant", "end_instant")
+    has_whole_hour = _covers(_floor(f"start_instant + {HOUR - 1}", HOUR), HOUR)
+    lookups = [blocks(has_whole_hour, HOUR, *(_floor(end, 7 * DAY) for end in ends))]
+    for hour in (_floor(end, HOUR) for end in ends):
+        lookups.append(blocks(f"NOT {_covers(hour, HOUR)}", 1, hour, hour))
+    needed = f"inline_outer(array_distinct(array_compact(array({', '.join(lookups)}))))"
+    each_block = f"explode_outer(sequence(first_block, last_block, {_BLOCK_WIDTH})) AS block"
+    return spans.selectExpr("*", needed).selectExpr("*", each_block)
+
+
+def _with_block(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumn("block", F.expr(_floor("tile_start", _BLOCK_WIDTH)))
+
+
+def _sixtieths(first: str, last: str) -> Column:
+    """A bit for each sixtieth of the block that the time from `first` to `last` touches."""
+    low, high = (
+        f"int(least(greatest(({instant} - block) * 60 DIV {_BLOCK_WIDTH}, 0), 59))"
+        for instant in (first, last)
+    )
+    return F.expr(f"(shiftleft(2L, {high}) - 1) & -shiftleft(1L, {low})")
+
+
+def _floor(instant: str, width: int | str) -> str:
+    return f"{instant} - pmod({instant}, {width})"
+
+
+def _covers(start: str, width: int | str) -> str:
+    return f"(start_instant <= {start} AND {start} + {width} - 1 <= end_instant)"

@@ -1,4 +1,4 @@
-"""The daily table: sleep, resting heart rate, calories and training per subject and day.
+"""The daily table: sleep, measurements and training per subject and day.
 
 The plan is two aggregations, one join on the day and one window per subject.
 """
@@ -10,28 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import round_half_even, seconds_to_hours
-from pulsefold.functions.sums import total_of
+from pulsefold.functions.sums import narrowed, total_of
 from pulsefold.functions.times import week_ending, weekday_name
-from pulsefold.operators.columns import date_cutoff, ensure_columns, fill_zero
-from pulsefold.plans.day_sums import ACTIVITY_MINUTES, DAY_KEY, record_sums, workout_sums
-from pulsefold.plans.normalize import timed
-from pulsefold.schemas import HEALTH_RECORD, struct_of
-from pulsefold.settings import DEFAULTS, Settings
-
-SLEEP_COLUMNS = ("CoreSleepHours", "DeepSleepHours", "REMSleepHours", "TotalSleepHours")
-WORKOUT_COLUMNS = (*ACTIVITY_MINUTES, "RunningMiles", "RunningMetersAscended")
-TOTALS = {
-    "TotalSleepHours": SLEEP_COLUMNS[:3],
-    "TotalCaloriesBurned": ("ActiveCaloriesBurned", "BasalCaloriesBurned"),
-    "TotalWorkoutMinutes": tuple(ACTIVITY_MINUTES),
-}
-FLAGS = {
-    "StrengthTrained": "StrengthTrainingMinutes",
-    "Ran": "RunningMinutes",
-    "HIITTrained": "HIITMinutes",
-    "CoreTrained": "CoreTrainingMinutes",
-    "Exercised": "TotalWorkoutMinutes",
-}
+from pulsefold.operators.columns import ensure_columns, fill_zero
+from pulsefold.plans.day_sums import DAY_KEY, STAGE_SECONDS, record_sums, workout_sums
+from pulsefold.plans.normalize import from_day, timed
+from pulsefold.schemas import health_record_schema, struct_of
+from pulsefold.settings import DEFAULTS, RUNNING_COLUMNS, SLEEP_COLUMNS, Settings
+from pulsefold.vocabulary import RESTING_HEART_RATE
 
 
 def daily_summary(
@@ -40,17 +26,21 @@ def daily_summary(
     """One row per subject and day with any timed record, from `settings.min_date` on.
 
     A day that has only workouts gets no row. Record columns are null without data, and workout
-    columns are 0, as they are throughout if no `workouts` are given.
+    columns are 0, as they are throughout if no `workouts` are given. Minutes that add up beyond
+    the range of a bigint are null, and so are their flags.
     """
-    days = date_cutoff(record_sums(records), "end_date", settings.min_date)
-    training = None if workouts is None else workout_metrics(workout_sums(workouts))
-    return complete_days(attach_workout_metrics(record_metrics(days, settings), training))
+    days = record_metrics(record_sums(from_day(records, settings), settings), settings)
+    training = None
+    if workouts is not None:
+        training = workout_metrics(workout_sums(from_day(workouts, settings), settings), settings)
+    return complete_days(attach_workout_metrics(days, training, settings), settings)
 
 
-def complete_days(days: DataFrame, *carried: str) -> DataFrame:
+def complete_days(days: DataFrame, settings: Settings, *carried: str) -> DataFrame:
     """The daily table and any `carried` columns, from days with record and workout metrics."""
-    complete = activity_flags(next_night_sleep(row_totals(days)))
-    return complete.withColumns(_calendar_columns()).selectExpr(*HEALTH_RECORD.names, *carried)
+    complete = activity_flags(next_night_sleep(row_totals(days, settings=settings)), settings)
+    declared = [f"`{name}`" for name in health_record_schema(settings).names]
+    return complete.withColumns(_calendar_columns()).selectExpr(*declared, *carried)
 
 
 def date_spine(records: DataFrame) -> DataFrame:
@@ -59,13 +49,13 @@ def date_spine(records: DataFrame) -> DataFrame:
 
 
 def record_metrics(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add hours per sleep stage, resting heart rate and whole calories to `record_sums`."""
-    return sums.withColumns(_record_metric_columns(settings.resting_heart_rate))
+    """Add hours per sleep stage and the configured metrics to `record_sums`."""
+    return sums.withColumns(_record_metric_columns(settings))
 
 
-def workout_metrics(sums: DataFrame) -> DataFrame:
-    """Add running distance and ascent to `workout_sums`, and turn missing sums into 0."""
-    return fill_zero(sums.withColumns(_running_columns()), WORKOUT_COLUMNS)
+def workout_metrics(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn `workout_sums` into minutes, running distance and ascent, with 0 for missing sums."""
+    return fill_zero(sums.withColumns(_workout_metric_columns(settings)), RUNNING_COLUMNS)
 
 
 def attach_record_metrics(spine: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -73,16 +63,31 @@ def attach_record_metrics(spine: DataFrame, metrics: DataFrame) -> DataFrame:
     return spine.join(metrics, list(DAY_KEY), "left")
 
 
-def attach_workout_metrics(days: DataFrame, metrics: DataFrame | None) -> DataFrame:
+def attach_workout_metrics(
+    days: DataFrame, metrics: DataFrame | None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add `workout_metrics` to days; a day without workouts gets zeros."""
+    names = settings.workout_columns
     if metrics is None:
-        return ensure_columns(days, struct_of([HEALTH_RECORD[name] for name in WORKOUT_COLUMNS]))
-    return fill_zero(days.join(metrics, list(DAY_KEY), "left"), WORKOUT_COLUMNS)
+        return ensure_columns(days, struct_of([health_record_schema(settings)[n] for n in names]))
+    # Only a missing day becomes 0. A null among the metrics is a sum too large to state.
+    joined = days.join(metrics.withColumn("has_workouts", F.lit(True)), list(DAY_KEY), "left")
+    zeros = {name: F.expr(f"if(has_workouts, `{name}`, 0)") for name in names}
+    return joined.withColumns(zeros).drop("has_workouts")
+
+
+def row_totals(
+    days: DataFrame, totals: Sequence[str] | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add the named totals, by default all. A total is null if one of its parts is."""
 
+    def total(name: str) -> str:
+        parts = [f"`{part}`" for part in settings.totals[name]]
+        if name == "TotalWorkoutMinutes":
+            return f"try_cast({' + '.join(['0BD', *parts])} AS bigint) AS {name}"
+        return f"{' + '.join(parts)} AS {name}"
 
-def row_totals(days: DataFrame, totals: Sequence[str] = tuple(TOTALS)) -> DataFrame:
-    """Add total sleep, calories and workout minutes. A total is null if one of its parts is."""
-    return days.selectExpr("*", *(f"{' + '.join(TOTALS[name])} AS {name}" for name in totals))
+    return days.selectExpr("*", *map(total, totals or settings.totals))
 
 
 def next_night_sleep(days: DataFrame) -> DataFrame:
@@ -92,9 +97,9 @@ def next_night_sleep(days: DataFrame) -> DataFrame:
     return days.selectExpr("*", *copies)
 
 
-def activity_flags(days: DataFrame) -> DataFrame:
+def activity_flags(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add a 0/1 flag for each tracked activity and one for any of them."""
-    flags = [f"if({minutes} > 0, 1L, 0L) AS {name}" for name, minutes in FLAGS.items()]
+    flags = [f"bigint(`{minutes}` > 0) AS `{name}`" for name, minutes in settings.flags.items()]
     return days.selectExpr("*", *flags)
 
 
@@ -104,23 +109,23 @@ def order_by_date(daily: DataFrame) -> DataFrame:
 
 
 @cache
-def _record_metric_columns(resting_heart_rate: str) -> dict[str, Column]:
-    resting = total_of("resting")
-    if resting_heart_rate == "mean":
-        resting = F.try_divide(resting, "resting_readings")
-    return {
-        "CoreSleepHours": seconds_to_hours(F.col("core_seconds")),
-        "DeepSleepHours": seconds_to_hours(F.col("deep_seconds")),
-        "REMSleepHours": seconds_to_hours(F.col("rem_seconds")),
-        "AvgRestingHeartRateBPM": resting,
-        "ActiveCaloriesBurned": round_half_even(total_of("active")),
-        "BasalCaloriesBurned": round_half_even(total_of("basal")),
+def _record_metric_columns(settings: Settings) -> dict[str, Column]:
+    columns = {
+        hours: seconds_to_hours(F.col(seconds))
+        for hours, seconds in zip(SLEEP_COLUMNS, STAGE_SECONDS)
     }
+    for metric in settings.metrics:
+        value = total_of(metric.column)
+        if metric.type == RESTING_HEART_RATE and settings.resting_heart_rate == "mean":
+            value = F.try_divide(value, "resting_readings")
+        columns[metric.column] = round_half_even(value) if metric.whole else value
+    return columns
 
 
 @cache
-def _running_columns() -> dict[str, Column]:
-    return {"RunningMiles": total_of("miles"), "RunningMetersAscended": total_of("ascent")}
+def _workout_metric_columns(settings: Settings) -> dict[str, Column]:
+    minutes = {entry.minutes: narrowed(F.col(entry.minutes)) for entry in settings.activities}
+    return minutes | {name: total_of(name) for name in RUNNING_COLUMNS}
 
 
 @cache

@@ -9,11 +9,13 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsefold import vocabulary
-from pulsefold.functions.sums import part_names, partial_sums
+from pulsefold.functions.sums import WIDE_INTEGER, part_names, partial_sums, wide_sum
 from pulsefold.plans.normalize import timed
 from pulsefold.schemas import DATE, DOUBLE, LONG, SUBJECT, struct_of
+from pulsefold.settings import DEFAULTS, RUNNING_COLUMNS, Settings
 
 DAY_KEY = ("subject_id", "end_date")
 
@@ -22,50 +24,45 @@ STAGE_SECONDS = {
     "deep_seconds": vocabulary.DEEP,
     "rem_seconds": vocabulary.REM,
 }
-MEASUREMENTS = {
-    "resting": vocabulary.RESTING_HEART_RATE,
-    "active": vocabulary.ACTIVE_ENERGY,
-    "basal": vocabulary.BASAL_ENERGY,
-}
-ACTIVITY_MINUTES = {
-    "StrengthTrainingMinutes": vocabulary.STRENGTH,
-    "RunningMinutes": vocabulary.RUNNING,
-    "HIITMinutes": vocabulary.HIIT,
-    "CoreTrainingMinutes": vocabulary.CORE_TRAINING,
-}
 
-RECORD_SUMS = struct_of(
-    SUBJECT,
-    end_date=DATE,
-    records=LONG,
-    **dict.fromkeys([*STAGE_SECONDS, *part_names(*MEASUREMENTS)], DOUBLE),
-    resting_readings=LONG,
-)
-DAY_SUMS = struct_of(
-    RECORD_SUMS,
-    **dict.fromkeys(ACTIVITY_MINUTES, LONG),
-    **dict.fromkeys(part_names("miles", "ascent"), DOUBLE),
-)
-
-
-def record_sums(records: DataFrame, keys: Sequence[str] = DAY_KEY) -> DataFrame:
+
+def record_sums_schema(settings: Settings) -> StructType:
+    """The columns of `record_sums`."""
+    sums = [*STAGE_SECONDS, *part_names(*(metric.column for metric in settings.metrics))]
+    return struct_of(
+        SUBJECT, end_date=DATE, records=LONG, **dict.fromkeys(sums, DOUBLE), resting_readings=LONG
+    )
+
+
+def day_sums_schema(settings: Settings) -> StructType:
+    """The columns of `record_sums` and `workout_sums` together."""
+    return struct_of(
+        record_sums_schema(settings),
+        **{activity.minutes: WIDE_INTEGER for activity in settings.activities},
+        **dict.fromkeys(part_names(*RUNNING_COLUMNS), DOUBLE),
+    )
+
+
+def record_sums(
+    records: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = DAY_KEY
+) -> DataFrame:
     """One row per day with a timed record of any type. A sum is null if it has no record."""
-    return timed(records).groupBy(*keys).agg(*_record_aggregates())
+    return timed(records).groupBy(*keys).agg(*_record_aggregates(settings))
 
 
-def workout_sums(workouts: DataFrame, *extras: Column) -> DataFrame:
+def workout_sums(workouts: DataFrame, settings: Settings = DEFAULTS, *extras: Column) -> DataFrame:
     """One row per day with a timed workout of any activity, with any `extras` aggregated too."""
-    return timed(workouts).groupBy(*DAY_KEY).agg(*_workout_aggregates(), *extras)
+    return timed(workouts).groupBy(*DAY_KEY).agg(*_workout_aggregates(settings), *extras)
 
 
 def add_up(sums: DataFrame) -> DataFrame:
     """Merge the rows that belong to the same subject and day."""
-    totals = [F.expr(f"sum({name}) AS {name}") for name in sums.columns if name not in DAY_KEY]
+    totals = [F.sum(name).alias(name) for name in sums.columns if name not in DAY_KEY]
     return sums.groupBy(*DAY_KEY).agg(*totals)
 
 
 @cache
-def _record_aggregates() -> list[Column]:
+def _record_aggregates(settings: Settings) -> list[Column]:
     kind, raw_value, value = F.col("type"), F.col("raw_value"), F.col("value")
     aggregates = [F.expr("count(*) AS records")]
     for name, stage in STAGE_SECONDS.items():
@@ -73,22 +70,20 @@ def _record_aggregates() -> list[Column]:
         aggregates.append(F.sum(seconds).alias(name))
     # A record without a value still makes its day's sum 0 instead of null.
     value_or_zero = F.coalesce(value, F.lit(0.0))
-    for name, record_type in MEASUREMENTS.items():
-        aggregates += partial_sums(name, F.when(kind == record_type, value_or_zero))
+    for metric in settings.metrics:
+        aggregates += partial_sums(metric.column, value_or_zero, kind == metric.type)
     resting = F.when(kind == vocabulary.RESTING_HEART_RATE, value)
     return [*aggregates, F.count(resting).alias("resting_readings")]
 
 
 @cache
-def _workout_aggregates() -> list[Column]:
-    def of_activity(activity: str, column: str) -> Column:
-        return F.when(F.col("workout_activity_type") == activity, F.col(column))
-
+def _workout_aggregates(settings: Settings) -> list[Column]:
+    kind, (miles, ascent) = F.col("workout_activity_type"), RUNNING_COLUMNS
     return [
         *(
-            F.sum(of_activity(activity, "duration")).alias(name)
-            for name, activity in ACTIVITY_MINUTES.items()
+            wide_sum(F.when(kind == activity.type, F.col("duration"))).alias(activity.minutes)
+            for activity in settings.activities
         ),
-        *partial_sums("miles", of_activity(vocabulary.RUNNING, "distance_walking_running")),
-        *partial_sums("ascent", of_activity(vocabulary.RUNNING, "elevation_ascended")),
+        *partial_sums(miles, F.col("distance_walking_running"), kind == vocabulary.RUNNING),
+        *partial_sums(ascent, F.col("elevation_ascended"), kind == vocabulary.RUNNING),
     ]

@@ -7,16 +7,16 @@ from pulsefold.functions.numbers import parse_number
 from pulsefold.functions.sums import exact_sum
 from pulsefold.functions.text import relabel, split_quantity
 from pulsefold.functions.times import DAY, HOUR, week_ending
-from pulsefold.operators.columns import computed_once, select_category
+from pulsefold.operators.columns import computed_once
 from pulsefold.operators.quantiles import FIVE_NUMBERS, large_group_quantiles
 from pulsefold.plans.day_sums import DAY_KEY
-from pulsefold.plans.normalize import lasting, timed
+from pulsefold.plans.normalize import lasting, of_type, timed
 from pulsefold.vocabulary import ACTIVE_ENERGY, BASAL_ENERGY, RUNNING
 
 
 def readings(records: DataFrame, *types: str) -> DataFrame:
     """The timed records that have a value and one of `types`, or any type if none is given."""
-    typed = select_category(records, "type", *types) if types else records.where("type IS NOT NULL")
+    typed = of_type(records, *types) if types else records.where("type IS NOT NULL")
     return computed_once(timed(typed), "value").where("value IS NOT NULL")
 
 

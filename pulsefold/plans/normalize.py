@@ -1,7 +1,9 @@
 """From text rows to typed records and workouts. Every row is kept and nothing is shuffled."""
 
 from collections.abc import Sequence
-from functools import cache
+from datetime import timedelta
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pulsefold.functions.times import (
     offset_seconds,
     wall_clock,
 )
-from pulsefold.operators.columns import computed_once
+from pulsefold.operators.columns import computed_once, date_cutoff, select_category
 from pulsefold.schemas import RECORDS, WORKOUTS
 from pulsefold.settings import DEFAULTS, Settings
 
@@ -52,13 +54,13 @@ def normalize_records(raw_records: DataFrame, settings: Settings = DEFAULTS) ->
     return parse_records(raw_records, settings).selectExpr(*RECORDS.names)
 
 
-def normalize_workouts(raw_workouts: DataFrame) -> DataFrame:
+def normalize_workouts(raw_workouts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed, flat workouts table.
 
     Duration is rounded to whole minutes, and distance and ascent to one decimal. Units are kept
     for inspection but never drive a conversion. Unreadable numbers and times become null.
     """
-    return parse_workouts(raw_workouts).selectExpr(*WORKOUTS.names)
+    return parse_workouts(raw_workouts, settings).selectExpr(*WORKOUTS.names)
 
 
 def parse_records(raw_records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,14 +73,14 @@ def parse_records(raw_records: DataFrame, settings: Settings = DEFAULTS) -> Data
     return sleep_as_duration(_with_clocks(raw_records).withColumns(_record_columns(settings)))
 
 
-def parse_workouts(raw_workouts: DataFrame) -> DataFrame:
+def parse_workouts(raw_workouts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The columns of `normalize_workouts`, and everything that it leaves behind.
 
     That is the clocks and instants as in `parse_records`, the original text in `raw_activity`,
     `raw_duration`, `raw_start` and `raw_end`, the entries `raw_distance` and `raw_elevation` that
     count, and all other input columns.
     """
-    entries, typed = _workout_columns()
+    entries, typed = _workout_columns(settings)
     return _with_clocks(raw_workouts).withColumns(entries).withColumns(typed)
 
 
@@ -92,6 +94,31 @@ def timed(rows: DataFrame) -> DataFrame:
     return rows.where(IS_TIMED)
 
 
+def of_type(records: DataFrame, *types: str) -> DataFrame:
+    """The records of the given types.
+
+    A scan cannot apply a filter on a computed column. So parsed records are also held to a looser
+    one on their original text, which lets it skip data.
+    """
+    if "raw_type" in records.columns:
+        records = records.where(reduce(or_, map(F.col("raw_type").endswith, types)))
+    return select_category(records, "type", *types)
+
+
+def from_day(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The records or workouts dated `settings.min_date` or later, filtered as by `of_type`."""
+    margin = shift_margin(settings)
+    if "raw_end" in rows.columns and settings.min_date.toordinal() > margin.days:
+        # Written times sort like dates.
+        rows = rows.where(F.col("raw_end") >= str(settings.min_date - margin))
+    return date_cutoff(rows, "end_date", settings.min_date)
+
+
+def shift_margin(settings: Settings) -> timedelta:
+    """How far the day that a record counts for can lie from the day that is written in it."""
+    return timedelta(days=abs(settings.sleep_shift_hours) // 24 + 1)
+
+
 def lasting(parsed_records: DataFrame, shortest: int, longest: int) -> DataFrame:
     """The parsed records that last from `shortest` to `longest` seconds, both inclusive."""
     spans = computed_once(parsed_records, "start_instant", "end_instant", "elapsed_seconds")
@@ -161,13 +188,13 @@ def _sleep_columns() -> dict[str, Column]:
 
 
 @cache
-def _workout_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+def _workout_columns(settings: Settings) -> tuple[dict[str, Column], dict[str, Column]]:
     activity, duration = F.col("workout_activity_type"), F.col("duration")
     entries = {
         "raw_activity": activity,
         "raw_duration": duration,
-        "raw_distance": workout_statistic(F.col("statistics"), vocabulary.DISTANCE_STATISTIC),
-        "raw_elevation": workout_metadata(F.col("metadata"), vocabulary.ELEVATION_KEY),
+        "raw_distance": workout_statistic(F.col("statistics"), settings.distance_statistic),
+        "raw_elevation": workout_metadata(F.col("metadata"), settings.elevation_key),
     }
     ascent, ascent_unit = split_quantity(F.col("raw_elevation.value"))
     typed = {

@@ -48,7 +48,7 @@ def personal_daily_summary(
     unshifted = parse_records(raw_records, replace(defaults, sleep_shift_hours=0)).withColumn(
         "sleep_hour", F.when(is_sleep(F.col("raw_value")), F.floor(F.col("end_clock") / HOUR))
     )
-    hourly = record_sums(unshifted, [*DAY_KEY, "sleep_hour"])
+    hourly = record_sums(unshifted, defaults, [*DAY_KEY, "sleep_hour"])
 
     night = local_date(F.expr("sleep_hour + sleep_shift_hours") * HOUR)
     dated = with_own_settings(hourly, subjects, defaults, "sleep_shift_hours", "min_date")
@@ -57,7 +57,8 @@ def personal_daily_summary(
     sums = add_up(kept.drop("sleep_hour", "sleep_shift_hours", "min_date"))
 
     days = record_metrics(sums, replace(defaults, resting_heart_rate="mean"))
-    return complete_days(attach_workout_metrics(days, workout_metrics(workout_sums(workouts))))
+    training = workout_metrics(workout_sums(workouts, defaults), defaults)
+    return complete_days(attach_workout_metrics(days, training, defaults), defaults)
 
 
 def personal_boxplots(

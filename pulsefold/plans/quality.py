@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import is_unreadable_value, parse_number
 from pulsefold.functions.sleep import is_sleep
+from pulsefold.functions.sums import narrowed, wide_sum
 from pulsefold.functions.text import split_quantity
 from pulsefold.functions.times import DAY, MINUTE, local_date
 from pulsefold.operators.columns import date_cutoff
@@ -16,7 +17,7 @@ from pulsefold.plans.day_sums import DAY_KEY
 from pulsefold.plans.normalize import IS_TIMED, as_received, parse_records, parse_workouts, timed
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.sources.exports import is_export
-from pulsefold.vocabulary import OTHER_TOKENS, TRACKED_ACTIVITIES
+from pulsefold.vocabulary import OTHER_TOKENS
 
 # Raw records that agree in these columns are copies of one measurement.
 RECORD_IDENTITY = ("subject_id", "type", "unit", "value", "start_date", "end_date")
@@ -207,11 +208,13 @@ def reconcile_workout_minutes(
     exclusion = (
         F.when(~F.expr(IS_TIMED), "untimed")
         .when(F.col("end_date") < settings.min_date, "early")
-        .when(F.col("workout_activity_type").isin(*TRACKED_ACTIVITIES), None)
+        .when(
+            F.col("workout_activity_type").isin([entry.type for entry in settings.activities]), None
+        )
         .otherwise("untracked")
     )
     minutes = workouts.groupBy(*DAY_KEY, exclusion.alias("exclusion")).agg(
-        F.expr("coalesce(sum(duration), 0) AS minutes")
+        wide_sum(F.col("duration")).alias("minutes")
     )
     fates = ("untimed", "early", "untracked", "no_record", "summary")
     return (
@@ -219,7 +222,10 @@ def reconcile_workout_minutes(
         .withColumn("fate", F.expr("coalesce(exclusion, if(observed, 'summary', 'no_record'))"))
         .groupBy("subject_id")
         .agg(
-            F.expr("sum(minutes) AS logged_minutes"),
-            *(F.expr(f"sum(if(fate = '{fate}', minutes, 0)) AS {fate}_minutes") for fate in fates),
+            narrowed(F.sum("minutes")).alias("logged_minutes"),
+            *(
+                narrowed(F.expr(f"sum(if(fate = '{fate}', minutes, 0))")).alias(f"{fate}_minutes")
+                for fate in fates
+            ),
         )
     )

@@ -1,31 +1,38 @@
 """The four report tables that a refresh loads beside the daily table."""
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.functions.sums import narrowed, wide_sum
 from pulsefold.functions.text import relabel
-from pulsefold.operators.columns import date_cutoff, select_category
+from pulsefold.operators.columns import date_cutoff
 from pulsefold.operators.quantiles import five_number_summary
 from pulsefold.plans.day_sums import DAY_KEY
-from pulsefold.plans.normalize import timed
+from pulsefold.plans.normalize import of_type, timed
 from pulsefold.schemas import REGIMEN_BOXPLOTS
 from pulsefold.settings import DEFAULTS, Settings
-from pulsefold.vocabulary import ACTIVITY_LABELS, VO2MAX
+from pulsefold.vocabulary import ACTIVITY_LABELS, STRENGTH
 
 ACTIVITY_DAY_KEY = (*DAY_KEY, "workout_activity_type")
 REGIMENS = ("A", "B")
 
 
 def duration_by_activity(workouts: DataFrame) -> DataFrame:
-    """Minutes per subject, day and activity, for every activity and date."""
+    """Minutes per subject, day and activity, for every activity and date; null beyond a bigint."""
+    return duration_sums(workouts).withColumn("duration", narrowed(F.col("duration")))
+
+
+def duration_sums(workouts: DataFrame) -> DataFrame:
+    """The same minutes as wide sums, which can be added to."""
     return (
         timed(workouts)
         .where("workout_activity_type IS NOT NULL")
         .groupBy(*ACTIVITY_DAY_KEY)
-        .agg(F.expr("coalesce(sum(duration), 0) AS duration"))
+        .agg(wide_sum(F.col("duration")).alias("duration"))
     )
 
 
@@ -40,9 +47,14 @@ def workouts_grouped(workouts: DataFrame) -> DataFrame:
     return label_activities(duration_by_activity(workouts))
 
 
-def vo2max_series(records: DataFrame) -> DataFrame:
-    """Every timed VO2 max reading with its day, repeats and unreadable values included."""
-    return select_category(timed(records), "type", VO2MAX).select(*DAY_KEY, "value")
+def vo2max_series(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every timed reading of the series type with its day, repeats and unreadable ones included."""
+    return of_type(timed(records), settings.series_type).select(*DAY_KEY, "value")
+
+
+def reported_weeks(settings: Settings = DEFAULTS) -> Settings:
+    """The same settings, but without the days that no week of the sleep box plots can hold."""
+    return replace(settings, min_date=max(settings.min_date, settings.weeks_after - timedelta(5)))
 
 
 def sleep_boxplots(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,6 +65,8 @@ def sleep_boxplots(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def regimen_boxplots(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The spread of daily strength minutes under each regimen: two rows for every subject."""
+    tracked = [F.col(entry.minutes) for entry in settings.activities if entry.type == STRENGTH]
+    daily = daily.withColumn("StrengthTrainingMinutes", tracked[0] if tracked else F.lit(0))
     minutes = strength_minutes_by_regimen(daily, settings.regimen_cutoff)
     summary = five_number_summary(minutes, ["subject_id", "Regimen"], "minutes")
     return summary.selectExpr(*REGIMEN_BOXPLOTS.names)

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.operators.runs import consecutive_runs
-from pulsefold.sources.exports import extract_exports, readable_exports
+from pulsefold.sources.exports import extract_exports, is_export, readable
 
 
-def number_snapshots(files: DataFrame) -> DataFrame:
-    """The readable exports, each with its number `snapshot` from 1, the subject's count of
+def number_snapshots(extracted: DataFrame) -> DataFrame:
+    """The readable files, each with its number `snapshot` from 1, the subject's count of
     `snapshots`, and the time at which the next one `superseded` it.
     """
     subject = Window.partitionBy("subject_id")
     by_age = subject.orderBy("modified_at", "path")
-    return readable_exports(files).withColumns(
+    return readable(extracted).withColumns(
         {
             "snapshot": F.row_number().over(by_age),
             "superseded": F.lead("modified_at").over(by_age),
@@ -26,11 +26,35 @@ def number_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
+def extract_newest_snapshots(files: DataFrame, count: int) -> DataFrame:
+    """`extract_exports` of at least the last `count` snapshots of each subject who has as many.
+
+    The newest exports are opened first. Only where some are damaged does the search go further
+    back, twice as far each time.
+    """
+    subject = Window.partitionBy("subject_id")
+    age = F.row_number().over(subject.orderBy(F.desc("modified_at"), F.desc("path")))
+    listing = files.where(is_export(F.col("path"))).select(
+        "subject_id", "path", age.alias("age"), F.count("*").over(subject).alias("exports")
+    )
+    listing = listing.where(F.col("exports") >= count)
+    extracted = extract_exports(files, listing.where(F.col("age") <= count).select("path"))
+    opened = count
+    while True:
+        served = readable(extracted).groupBy("subject_id").count().where(F.col("count") >= count)
+        older = listing.where(F.col("age").between(opened + 1, 2 * opened))
+        picks = older.join(served, "subject_id", "left_anti").select("path")
+        if picks.isEmpty():
+            return extracted
+        extracted, opened = extracted.unionByName(extract_exports(files, picks)), 2 * opened
+
+
 def export_snapshot_diff(files: DataFrame) -> DataFrame:
     """The records whose number of copies differs between each subject's last two snapshots."""
-    last_two = number_snapshots(files).where("snapshots >= 2 AND snapshot >= snapshots - 1")
+    extracted = extract_newest_snapshots(files, 2)
+    last_two = number_snapshots(extracted).where("snapshots >= 2 AND snapshot >= snapshots - 1")
     return (
-        extract_exports(files, last_two.selectExpr("path", "snapshot = snapshots AS is_newer"))
+        extracted.join(last_two.selectExpr("path", "snapshot = snapshots AS is_newer"), "path")
         .where("record IS NOT NULL")
         .groupBy("subject_id", "record")
         .agg(
@@ -49,9 +73,10 @@ def export_snapshot_diff(files: DataFrame) -> DataFrame:
 
 def record_history(files: DataFrame) -> DataFrame:
     """One row per record and run of consecutive snapshots that hold it, with its validity."""
-    picks = number_snapshots(files).select("path", "snapshot", "superseded")
+    extracted = extract_exports(files.where(is_export(F.col("path"))))
+    numbers = number_snapshots(extracted).select("path", "snapshot", "superseded")
     sightings = (
-        extract_exports(files, picks)
+        extracted.join(numbers, "path")
         .where("record IS NOT NULL")
         .select("subject_id", "record", "snapshot", "modified_at", "superseded")
         .distinct()

@@ -37,7 +37,7 @@ def rolling_training_load(daily: DataFrame) -> DataFrame:
     """Training minutes of the last 7 and 28 calendar days, their ratio, and the week's sleep."""
     by_day = Window.partitionBy("subject_id").orderBy("day")
     week, four_weeks = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-27, 0)
-    minutes = F.sum("TotalWorkoutMinutes")
+    minutes = F.try_sum("TotalWorkoutMinutes")
     return (
         daily.withColumn("day", F.unix_date("EndDate"))
         .withColumns(
@@ -54,7 +54,7 @@ def rolling_training_load(daily: DataFrame) -> DataFrame:
             "minutes_7d",
             "minutes_28d",
             "observed_days_28d",
-            "try_divide(4 * minutes_7d, minutes_28d) AS load_ratio",
+            "try_divide(4D * minutes_7d, minutes_28d) AS load_ratio",
             "sleep_hours_7d",
         )
     )
@@ -69,7 +69,7 @@ def exercise_streaks(daily: DataFrame) -> DataFrame:
             F.expr("min(EndDate) AS first_date"),
             F.expr("max(EndDate) AS last_date"),
             F.expr("count(*) AS days"),
-            F.expr("sum(TotalWorkoutMinutes) AS minutes"),
+            F.expr("try_sum(TotalWorkoutMinutes) AS minutes"),
         )
         .withColumn("is_longest", F.row_number().over(longest_first) == 1)
         .drop("run")

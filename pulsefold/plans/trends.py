@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import comparable
-from pulsefold.plans.daily import FLAGS, SLEEP_COLUMNS
+from pulsefold.settings import DEFAULTS, SLEEP_COLUMNS
 
 CORRELATED_METRICS = (
     "TotalWorkoutMinutes",
@@ -34,13 +34,13 @@ def weekly_summary(daily: DataFrame) -> DataFrame:
         F.expr("count(TotalSleepHours) AS sleep_nights"),
         F.expr("avg(TotalSleepHours) AS mean_sleep_hours"),
         F.expr("avg(TotalCaloriesBurned) AS mean_calories"),
-        F.expr("sum(TotalWorkoutMinutes) AS workout_minutes"),
+        F.expr("try_sum(TotalWorkoutMinutes) AS workout_minutes"),
         F.expr("sum(RunningMiles) AS running_miles"),
         F.expr("sum(Exercised) AS exercise_days"),
     )
     by_week = Window.partitionBy("subject_id").orderBy(F.unix_date("WeekEndingDate"))
     week_before = F.max("workout_minutes").over(by_week.rangeBetween(-7, -7))
-    return weeks.withColumn("minutes_change", F.col("workout_minutes") - week_before)
+    return weeks.withColumn("minutes_change", F.try_subtract("workout_minutes", week_before))
 
 
 def weekday_profile(daily: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
 
 def exercise_and_next_night_sleep(daily: DataFrame) -> DataFrame:
     """The following night's sleep by stage, after days with and without each kind of training."""
-    flags = ", ".join(f"'{name}', {name}" for name in FLAGS)
+    flags = ", ".join(f"'{name}', {name}" for name in DEFAULTS.flags)
     nights = ", ".join(
         f"'{name.removesuffix('SleepHours')}', {name}NextNight" for name in SLEEP_COLUMNS
     )

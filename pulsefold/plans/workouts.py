@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.entries import effective_entries
 from pulsefold.functions.numbers import parse_number
-from pulsefold.functions.sums import exact_sum
+from pulsefold.functions.sums import exact_sum, narrowed, wide_sum
 from pulsefold.functions.text import split_quantity
 from pulsefold.operators.columns import computed_once, select_category
 from pulsefold.operators.overlaps import overlap_groups
 from pulsefold.operators.quantiles import large_group_quantiles
-from pulsefold.operators.range_totals import tile_readings, totals_within
 from pulsefold.plans.daily import activity_flags, row_totals, workout_metrics
-from pulsefold.plans.day_sums import ACTIVITY_MINUTES, DAY_KEY, workout_sums
-from pulsefold.plans.metrics import readings
+from pulsefold.plans.day_sums import DAY_KEY, workout_sums
 from pulsefold.plans.normalize import timed
 from pulsefold.plans.reports import label_activities
-from pulsefold.vocabulary import HEART_RATE, RUNNING, TRACKED_ACTIVITIES
+from pulsefold.settings import DEFAULTS
+from pulsefold.vocabulary import RUNNING, TRACKED_ACTIVITIES
 
 WORKOUT_IDENTITY = ("subject_id", "workout_activity_type", "start_instant", "end_instant")
 STARTED_AT = "timestamp_seconds(start_instant) AS started_at"
@@ -27,10 +26,11 @@ def daily_workout_metrics(workouts: DataFrame) -> DataFrame:
     """The daily table's training columns from workouts alone, plus minutes of other activities."""
     tracked = F.col("workout_activity_type").isin(*TRACKED_ACTIVITIES)
     other = F.when(tracked, 0).otherwise(F.expr("coalesce(duration, 0)"))
-    days = workout_metrics(workout_sums(workouts, F.sum(other).alias("OtherMinutes")))
+    other_minutes = narrowed(wide_sum(other)).alias("OtherMinutes")
+    days = workout_metrics(workout_sums(workouts, DEFAULTS, other_minutes))
     return activity_flags(row_totals(days, ["TotalWorkoutMinutes"])).selectExpr(
         *DAY_KEY,
-        *ACTIVITY_MINUTES,
+        *DEFAULTS.totals["TotalWorkoutMinutes"],
         "OtherMinutes",
         "RunningMiles",
         "RunningMetersAscended",
@@ -125,7 +125,7 @@ def activity_rollup(workouts: DataFrame) -> DataFrame:
     totals = rows.groupBy("cell").agg(
         F.expr("count(*) AS workouts"),
         F.expr("count(DISTINCT subject_id) AS subjects"),
-        F.expr("coalesce(sum(duration), 0) AS minutes"),
+        narrowed(wide_sum(F.col("duration"))).alias("minutes"),
     )
     medians = large_group_quantiles(rows, ["cell"], "length", {"median_minutes": 0.5})
     return totals.join(medians, "cell", "left").select(
@@ -133,37 +133,6 @@ def activity_rollup(workouts: DataFrame) -> DataFrame:
     )
 
 
-def workout_heart_rate(parsed_records: DataFrame, parsed_workouts: DataFrame) -> DataFrame:
-    """The count, mean and range of the heart-rate readings that start during each workout."""
-    spans, tiles = workout_spans(parsed_workouts), heart_rate_tiles(parsed_records)
-    return heart_rate_report(totals_within(spans, tiles, ["subject_id"]))
-
-
-def workout_spans(parsed_workouts: DataFrame) -> DataFrame:
-    """The distinct timed workouts, by subject, activity and instants."""
-    return timed(parsed_workouts).select(*WORKOUT_IDENTITY).distinct()
-
-
-def heart_rate_tiles(parsed_records: DataFrame) -> DataFrame:
-    """Each subject's heart-rate readings, totalled for `totals_within`."""
-    beats = readings(parsed_records, HEART_RATE)
-    return tile_readings(beats, ["subject_id"], "start_instant", "value")
-
-
-def heart_rate_report(totals: DataFrame) -> DataFrame:
-    """Present workout spans that have their heart-rate totals."""
-    return totals.selectExpr(
-        "subject_id",
-        "workout_activity_type",
-        STARTED_AT,
-        ENDED_AT,
-        "readings",
-        "try_divide(total, readings) AS mean_bpm",
-        "least AS min_bpm",
-        "greatest AS max_bpm",
-    )
-
-
 def overlapping_workout_groups(parsed_workouts: DataFrame) -> DataFrame:
     """Group the intervals that several apps logged for one session, and mark the one to keep.
 

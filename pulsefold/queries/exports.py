@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsefold.jobs.extraction import stage_newest_exports, stage_unpacked
-from pulsefold.plans import snapshots
+from pulsefold.jobs.extraction import stage_newest_exports, staging_in
+from pulsefold.plans import snapshots, vitals
 from pulsefold.queries.inputs import Inputs
 from pulsefold.sources import exports
 from pulsefold.storage import fresh_folder, store
@@ -30,8 +30,8 @@ def read_export_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every top-level XML element of every readable export. The others go to `quarantine`."""
-    unpacked = exports.read_export_archives(Inputs(spark, data_dir).archives)
-    stored = stage_unpacked(unpacked, output_dir or fresh_folder(spark, "elements"))
+    keep = staging_in(output_dir or fresh_folder(spark, "elements"))
+    stored = exports.read_export_archives(Inputs(spark, data_dir).archives, keep)
     return stored.where("element IS NOT NULL").select("path", "subject_id", "element.*")
 
 
@@ -47,6 +47,16 @@ def scan_workouts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return exports.scan_workouts(stage_newest_exports(Inputs(spark, data_dir).archives, folder))
 
 
+def blood_pressure_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The paired blood pressures of each newest export. Unreadable ones go to `quarantine`."""
+    files = Inputs(spark, data_dir).archives
+    keep = staging_in(output_dir or fresh_folder(spark, "correlations"))
+    correlations = exports.scan_correlations(files, exports.latest_exports(files), keep)
+    return vitals.blood_pressure_readings(correlations)
+
+
 def export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were added or removed between each subject's last two readable exports."""
     return snapshots.export_snapshot_diff(Inputs(spark, data_dir).archives)

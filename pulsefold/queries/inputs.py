@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.plans.daily import daily_summary
 from pulsefold.plans.normalize import parse_records, parse_workouts
+from pulsefold.plans.reports import reported_weeks
 from pulsefold.sources.tables import read_table
 
 
@@ -51,3 +52,7 @@ class Inputs:
     @property
     def daily_without_workouts(self) -> DataFrame:
         return daily_summary(self.records)
+
+    @property
+    def days_of_reported_weeks(self) -> DataFrame:
+        return daily_summary(self.records, settings=reported_weeks())

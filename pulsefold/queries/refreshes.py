@@ -4,14 +4,19 @@ The incremental ones take the input as it was at a given time for their first lo
 input for their second.
 """
 
+import json
 import uuid
+from dataclasses import replace
 from datetime import UTC, datetime
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.jobs.config import ExportSource, RefreshConfig
+from pulsefold.jobs.config import ExportSource, RefreshConfig, settings_from_mapping
 from pulsefold.jobs.daily_store import DailyStore
+from pulsefold.jobs.erasure import SubjectStore, expired_subjects
 from pulsefold.jobs.record_store import RecordStore
 from pulsefold.jobs.refresh import Refresh
 from pulsefold.jobs.subject_refresh import SubjectTables
@@ -22,6 +27,7 @@ from pulsefold.storage import fresh_folder
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 MID_DECEMBER = datetime(2024, 12, 15, tzinfo=UTC)
+STEPS_AND_CYCLING = resources.files(__package__) / "steps_and_cycling.json"
 
 
 def refresh_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,6 +37,26 @@ def refresh_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return refresh.read("health_record")
 
 
+def configured_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings_file: Traversable = STEPS_AND_CYCLING,
+) -> DataFrame:
+    """Rebuild the five tables for the metrics, activities and series that a JSON file names.
+
+    Returns the daily table, with the number of the day's rows in the series table.
+    """
+    settings = settings_from_mapping(json.loads(settings_file.read_text(encoding="utf-8")))
+    config = replace(_config(data_dir, _file_targets(spark, output_dir)), settings=settings)
+    refresh = Refresh(spark, config)
+    refresh.run()
+    series = refresh.read("vo2max").groupBy("subject_id", F.col("end_date").alias("EndDate"))
+    counts = series.agg(F.expr("count(*) AS series_readings"))
+    days = refresh.read("health_record").join(counts, ["subject_id", "EndDate"], "left")
+    return days.fillna({"series_readings": 0})
+
+
 def refresh_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 2
 ) -> DataFrame:
@@ -104,6 +130,16 @@ def backfill_record_month(
     return store.inventory()
 
 
+def erase_subjects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: int = 180
+) -> DataFrame:
+    """Store seven tables, erase whoever has been silent for too long, and return the audit."""
+    data = Inputs(spark, data_dir)
+    store = SubjectStore(spark, output_dir or fresh_folder(spark, "subjects"))
+    store.load(data.raw_records, data.raw_workouts)
+    return store.erase(expired_subjects(data.raw_records, data.raw_workouts, retention_days))
+
+
 def _file_targets(spark: SparkSession, output_dir: str | None) -> dict[str, Target]:
     return folder_targets(output_dir or fresh_folder(spark, "tables"))
 

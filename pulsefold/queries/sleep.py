@@ -39,4 +39,4 @@ def sleep_outlier_nights(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_sleep_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly spread of nightly sleep among people of the same sex and birth decade."""
     data = Inputs(spark, data_dir)
-    return sleep.cohort_sleep_boxplots(data.daily_without_workouts, data.subjects)
+    return sleep.cohort_sleep_boxplots(data.days_of_reported_weeks, data.subjects)

@@ -11,4 +11,6 @@ WITH texts AS (
     FROM texts
     WHERE regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d [+-][01]\d[0-5]\d')
 )
-SELECT *, clock - to_minutes(offset_minutes) AS instant FROM parts WHERE year(clock) > 0
+SELECT *, clock - to_minutes(offset_minutes) AS instant
+FROM parts
+WHERE year(clock) > 0 AND abs(offset_minutes) <= 18 * 60

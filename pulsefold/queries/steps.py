@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pulsefold.operators import columns, quantiles
 from pulsefold.plans import daily, reports
-from pulsefold.plans.day_sums import ACTIVITY_MINUTES, DAY_KEY, record_sums, workout_sums
+from pulsefold.plans.day_sums import DAY_KEY, record_sums, workout_sums
+from pulsefold.plans.normalize import from_day, of_type
 from pulsefold.plans.vitals import daily_mean
 from pulsefold.queries.inputs import Inputs
 from pulsefold.schemas import RECORDS, WORKOUT_ESSENTIALS
-from pulsefold.settings import DEFAULTS
+from pulsefold.settings import DEFAULTS, RUNNING_COLUMNS, SLEEP_COLUMNS
 from pulsefold.storage import materialize
 from pulsefold.vocabulary import RESTING_HEART_RATE, VO2MAX
 
@@ -23,8 +24,7 @@ def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized records of one type, resting heart rate."""
-    records = Inputs(spark, data_dir).records.selectExpr(*RECORDS.names)
-    return columns.select_category(records, "type", RESTING_HEART_RATE)
+    return of_type(Inputs(spark, data_dir).records, RESTING_HEART_RATE).selectExpr(*RECORDS.names)
 
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with records that are recent enough for the daily table."""
-    return columns.date_cutoff(date_spine(spark, data_dir), "end_date", DEFAULTS.min_date)
+    return daily.date_spine(from_day(Inputs(spark, data_dir).records))
 
 
 def daily_resting_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def daily_resting_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole active and basal calories of each day with records."""
-    return _record_days(spark, data_dir).select(*DAY_KEY, *daily.TOTALS["TotalCaloriesBurned"])
+    return _record_days(spark, data_dir).select(*DAY_KEY, *DEFAULTS.totals["TotalCaloriesBurned"])
 
 
 def daily_workout_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of the four tracked activities on each day with workouts."""
-    return _workout_days(spark, data_dir).select(*DAY_KEY, *ACTIVITY_MINUTES)
+    return _workout_days(spark, data_dir).select(*DAY_KEY, *DEFAULTS.totals["TotalWorkoutMinutes"])
 
 
 def daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,24 +71,25 @@ def attach_record_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_workout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day with records, joined with its training; zeros on rest days."""
     days = daily.attach_workout_metrics(date_spine(spark, data_dir), _workout_days(spark, data_dir))
-    return days.select(*DAY_KEY, *daily.WORKOUT_COLUMNS)
+    return days.select(*DAY_KEY, *DEFAULTS.totals["TotalWorkoutMinutes"], *RUNNING_COLUMNS)
 
 
 def row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table's three totals, each after the parts that it adds."""
-    shown = [name for total, parts in daily.TOTALS.items() for name in (*parts, total)]
+    shown = [name for total, parts in DEFAULTS.totals.items() for name in (*parts, total)]
     return Inputs(spark, data_dir).daily.select(*_ROW_KEY, *shown)
 
 
 def next_night_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table's sleep columns beside their copies from the next row."""
-    copies = [f"{name}NextNight" for name in daily.SLEEP_COLUMNS]
-    return Inputs(spark, data_dir).daily.select(*_ROW_KEY, *daily.SLEEP_COLUMNS, *copies)
+    copies = [f"{name}NextNight" for name in SLEEP_COLUMNS]
+    return Inputs(spark, data_dir).daily.select(*_ROW_KEY, *SLEEP_COLUMNS, *copies)
 
 
 def activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table's training minutes beside the flags that follow from them."""
-    return Inputs(spark, data_dir).daily.select(*_ROW_KEY, *daily.FLAGS.values(), *daily.FLAGS)
+    flags = DEFAULTS.flags
+    return Inputs(spark, data_dir).daily.select(*_ROW_KEY, *flags.values(), *flags)
 
 
 def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def vo2max_series(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def sleep_boxplots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table `sleep_boxplots`: the spread of nightly sleep per subject and week."""
-    weeks = reports.sleep_boxplots(Inputs(spark, data_dir).daily_without_workouts)
+    weeks = reports.sleep_boxplots(Inputs(spark, data_dir).days_of_reported_weeks)
     return _load(weeks, "sleep_boxplots", output_dir)
 
 
@@ -75,10 +75,10 @@ def ordered_daily_export(
 ) -> DataFrame:
     """Write the daily table to `daily_csv`, ordered by subject and date, and list its lines."""
     path = f"{output_dir or fresh_folder(spark, 'export')}/daily_csv"
-    order = ["subject_id", "EndDate"]
-    write_ordered_csv(Inputs(spark, data_dir).daily, path, order, mode="overwrite")
+    daily = Inputs(spark, data_dir).daily
+    write_ordered_csv(daily, path, ["subject_id", "EndDate"], mode="overwrite")
     day_number = F.row_number().over(Window.partitionBy("subject_id").orderBy("line_number"))
-    return read_ordered_csv(spark, path, HEALTH_RECORD, order).select(
+    return read_ordered_csv(spark, path, HEALTH_RECORD).select(
         # CSV reads empty text back as null, and a subject id is never null.
         F.expr("coalesce(subject_id, '') AS subject_id"),
         "EndDate",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsefold.plans import workouts
+from pulsefold.plans import heart_rate, workouts
 from pulsefold.queries.inputs import Inputs
 
 
@@ -35,7 +35,19 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def workout_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workout with the heart rate measured during it."""
     data = Inputs(spark, data_dir)
-    return workouts.workout_heart_rate(data.records, data.workouts)
+    return heart_rate.workout_heart_rate(data.records, data.workouts)
+
+
+def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workout's time in five zones of the subject's age-predicted maximum heart rate."""
+    data = Inputs(spark, data_dir)
+    return heart_rate.heart_rate_zones(data.records, data.workouts, data.subjects)
+
+
+def heart_rate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far heart rate falls in the minute after each workout."""
+    data = Inputs(spark, data_dir)
+    return heart_rate.heart_rate_recovery(data.records, data.workouts)
 
 
 def overlapping_workout_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Declared schemas of the input, normalized and output tables. Nothing is ever inferred."""
 
+from datetime import date
+
 from pyspark.sql import types as T
 
+from pulsefold.settings import DEFAULTS, Settings
+
 STRING = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -99,53 +103,33 @@ WORKOUT_ESSENTIALS = struct_of(
     end_date=DATE,
 )
 
-HEALTH_RECORD = struct_of(
-    SUBJECT,
-    EndDate=DATE,
-    Weekday=STRING,
-    CoreSleepHours=DOUBLE,
-    DeepSleepHours=DOUBLE,
-    REMSleepHours=DOUBLE,
-    TotalSleepHours=DOUBLE,
-    CoreSleepHoursNextNight=DOUBLE,
-    DeepSleepHoursNextNight=DOUBLE,
-    REMSleepHoursNextNight=DOUBLE,
-    TotalSleepHoursNextNight=DOUBLE,
-    AvgRestingHeartRateBPM=DOUBLE,
-    ActiveCaloriesBurned=DOUBLE,
-    BasalCaloriesBurned=DOUBLE,
-    TotalCaloriesBurned=DOUBLE,
-    StrengthTrainingMinutes=LONG,
-    RunningMinutes=LONG,
-    RunningMiles=DOUBLE,
-    RunningMetersAscended=DOUBLE,
-    HIITMinutes=LONG,
-    CoreTrainingMinutes=LONG,
-    TotalWorkoutMinutes=LONG,
-    WeekEndingDate=DATE,
-    StrengthTrained=LONG,
-    Ran=LONG,
-    HIITTrained=LONG,
-    CoreTrained=LONG,
-    Exercised=LONG,
-)
 BOXPLOT = struct_of(Min=DOUBLE, Q1=DOUBLE, Median=DOUBLE, Q3=DOUBLE, Max=DOUBLE)
 WORKOUTS_GROUPED = struct_of(SUBJECT, end_date=DATE, workout_activity_type=STRING, duration=LONG)
 VO2MAX_SERIES = struct_of(SUBJECT, end_date=DATE, value=DOUBLE)
 SLEEP_BOXPLOTS = struct_of(SUBJECT, struct_of(WeekEndingDate=DATE), BOXPLOT)
 REGIMEN_BOXPLOTS = struct_of(SUBJECT, BOXPLOT, Regimen=STRING)
 
-# In the order in which a refresh loads them.
-OUTPUT_TABLES = {
-    "health_record": HEALTH_RECORD,
-    "workouts_grouped": WORKOUTS_GROUPED,
-    "vo2max": VO2MAX_SERIES,
-    "sleep_boxplots": SLEEP_BOXPLOTS,
-    "regimen_boxplots": REGIMEN_BOXPLOTS,
-}
 
-LOADABLE_TABLES = {
-    **OUTPUT_TABLES,
+def health_record_schema(settings: Settings) -> T.StructType:
+    """The daily table's columns for the configured metrics and activities."""
+    kinds = {str: STRING, int: LONG, float: DOUBLE, date: DATE}
+    return struct_of(SUBJECT, **{name: kinds[kind] for name, kind in settings.daily_columns})
+
+
+def output_schemas(settings: Settings) -> dict[str, T.StructType]:
+    """The five output tables, in the order in which a refresh loads them."""
+    return {
+        "health_record": health_record_schema(settings),
+        "workouts_grouped": WORKOUTS_GROUPED,
+        "vo2max": VO2MAX_SERIES,
+        "sleep_boxplots": SLEEP_BOXPLOTS,
+        "regimen_boxplots": REGIMEN_BOXPLOTS,
+    }
+
+
+HEALTH_RECORD = health_record_schema(DEFAULTS)
+OUTPUT_TABLES = output_schemas(DEFAULTS)
+NORMALIZED_TABLES = {
     "records": RECORDS,
     "workouts": WORKOUTS,
     "workout_essentials": WORKOUT_ESSENTIALS,

@@ -1,15 +1,69 @@
-"""The choices that shape the daily table and the reports built on it."""
+"""The choices that shape the daily table, the reports built on it and the way they are stored."""
 
-from dataclasses import dataclass
+import re
+from collections import Counter
+from dataclasses import dataclass, fields
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args, get_origin
 
-from pulsefold.vocabulary import OTHER_TOKENS
+from pulsefold import vocabulary
+
+SLEEP_COLUMNS = ("CoreSleepHours", "DeepSleepHours", "REMSleepHours", "TotalSleepHours")
+RUNNING_COLUMNS = ("RunningMiles", "RunningMetersAscended")
+
+# Columns that jobs put beside those of the daily table. All their others hold an underscore.
+_RESERVED_COLUMNS = ("bucket", "minutes", "records", "regimen", "revised", "touched")
+
+
+class _Checked:
+    """Rejects a dataclass whose values do not have their declared types."""
+
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            if not _has_type(value := getattr(self, field.name), field.type):
+                raise ValueError(f"{field.name} must be {_describe(field.type)}, not {value!r}")
+
+
+def _has_type(value: object, kind: type) -> bool:
+    if get_origin(kind) is Literal:
+        return value in get_args(kind)
+    if get_origin(kind) is tuple:
+        return type(value) is tuple and all(_has_type(item, get_args(kind)[0]) for item in value)
+    return type(value) is kind
+
+
+def _describe(kind: type) -> str:
+    if get_origin(kind) is Literal:
+        return " or ".join(map(repr, get_args(kind)))
+    return f"a list of {get_args(kind)[0].__name__}" if get_origin(kind) else f"a {kind.__name__}"
+
+
+def _reject_repeats(complaint: str, names: list[str]) -> None:
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"{complaint}: {', '.join(repeated)}")
 
 
 @dataclass(frozen=True)
-class Settings:
-    """Analysis settings.
+class Metric(_Checked):
+    """A record type whose daily sum becomes a column, rounded to a `whole` number or not."""
+
+    type: str
+    column: str
+    whole: bool = False
+
+
+@dataclass(frozen=True)
+class Activity(_Checked):
+    """A workout activity that gets a column of daily `minutes` and a 0/1 `flag`."""
+
+    type: str
+    minutes: str
+    flag: str
+
+
+@dataclass(frozen=True)
+class Settings(_Checked):
+    """Analysis settings. Types and activities are named without their prefix.
 
     Attributes:
         sleep_shift_hours: Added to sleep times before they are dated, so that an evening's
@@ -23,6 +77,14 @@ class Settings:
             reading it as null.
         other_tokens: The known categories besides the sleep stages. Extend them when devices
             start to send new ones.
+        metrics: The daily table's measurements. With both kinds of energy it has their total.
+        activities: The daily table's training. With running it has distance and ascent.
+        series_type: The record type whose every reading goes into the table `vo2max`.
+        distance_statistic: The workout statistic that gives the distance.
+        elevation_key: The workout metadata that gives the ascent.
+        subject_buckets: The partitions of tables that are kept by subject. A changed subject costs
+            the rewrite of one, so choose them to hold some ten megabytes each.
+        buckets_per_month: The same for the daily table that is kept by month, at most 1000.
     """
 
     sleep_shift_hours: int = 4
@@ -31,13 +93,75 @@ class Settings:
     regimen_cutoff: date = date(2024, 12, 31)
     resting_heart_rate: Literal["sum", "mean"] = "sum"
     strict: bool = False
-    other_tokens: tuple[str, ...] = OTHER_TOKENS
+    other_tokens: tuple[str, ...] = vocabulary.OTHER_TOKENS
+    metrics: tuple[Metric, ...] = (
+        Metric(vocabulary.RESTING_HEART_RATE, "AvgRestingHeartRateBPM"),
+        Metric(vocabulary.ACTIVE_ENERGY, "ActiveCaloriesBurned", whole=True),
+        Metric(vocabulary.BASAL_ENERGY, "BasalCaloriesBurned", whole=True),
+    )
+    activities: tuple[Activity, ...] = (
+        Activity(vocabulary.STRENGTH, "StrengthTrainingMinutes", "StrengthTrained"),
+        Activity(vocabulary.RUNNING, "RunningMinutes", "Ran"),
+        Activity(vocabulary.HIIT, "HIITMinutes", "HIITTrained"),
+        Activity(vocabulary.CORE_TRAINING, "CoreTrainingMinutes", "CoreTrained"),
+    )
+    series_type: str = vocabulary.VO2MAX
+    distance_statistic: str = vocabulary.DISTANCE_STATISTIC
+    elevation_key: str = vocabulary.ELEVATION_KEY
+    subject_buckets: int = 64
+    buckets_per_month: int = 8
 
     def __post_init__(self) -> None:
-        if self.resting_heart_rate not in ("sum", "mean"):
-            raise ValueError(
-                f"resting_heart_rate must be 'sum' or 'mean', not {self.resting_heart_rate!r}"
+        super().__post_init__()
+        if self.subject_buckets < 1 or not 1 <= self.buckets_per_month <= 1000:
+            raise ValueError("subject_buckets must be positive, and buckets_per_month 1 to 1000")
+        names = [name for name, _ in self.daily_columns]
+        if unfit := [name for name in names if not re.fullmatch("[A-Za-z][A-Za-z0-9]*", name)]:
+            raise ValueError(f"Column names must be a letter and then letters or digits: {unfit}")
+        _reject_repeats("Column names clash", [n.lower() for n in (*names, *_RESERVED_COLUMNS)])
+        _reject_repeats("Metrics are listed twice", [metric.type for metric in self.metrics])
+        _reject_repeats("Activities are listed twice", [entry.type for entry in self.activities])
+
+    @property
+    def totals(self) -> dict[str, tuple[str, ...]]:
+        """The daily table's totals, each with the columns that it adds."""
+        kinds = (vocabulary.ACTIVE_ENERGY, vocabulary.BASAL_ENERGY)
+        energy = tuple(metric.column for metric in self.metrics if metric.type in kinds)
+        return {
+            "TotalSleepHours": SLEEP_COLUMNS[:3],
+            **({"TotalCaloriesBurned": energy} if len(energy) == 2 else {}),
+            "TotalWorkoutMinutes": tuple(activity.minutes for activity in self.activities),
+        }
+
+    @property
+    def flags(self) -> dict[str, str]:
+        """The daily table's flags, each with the minutes that it follows from."""
+        own = {activity.flag: activity.minutes for activity in self.activities}
+        return own | {"Exercised": "TotalWorkoutMinutes"}
+
+    @property
+    def workout_columns(self) -> list[str]:
+        """The daily table's sums over workouts."""
+        return [
+            name
+            for entry in self.activities
+            for name in (
+                entry.minutes, *(RUNNING_COLUMNS if entry.type == vocabulary.RUNNING else ())
             )
+        ]
+
+    @property
+    def daily_columns(self) -> list[tuple[str, type]]:
+        """The daily table's columns after `subject_id`, in order and with their kind of value."""
+        columns = [("EndDate", date), ("Weekday", str)]
+        columns += [(name + night, float) for night in ("", "NextNight") for name in SLEEP_COLUMNS]
+        for metric in self.metrics:
+            columns.append((metric.column, float))
+            if metric.column in self.totals.get("TotalCaloriesBurned", ())[1:]:
+                columns.append(("TotalCaloriesBurned", float))
+        columns += [(n, float if n in RUNNING_COLUMNS else int) for n in self.workout_columns]
+        columns += [("TotalWorkoutMinutes", int), ("WeekEndingDate", date)]
+        return [*columns, *((entry.flag, int) for entry in self.activities), ("Exercised", int)]
 
 
 DEFAULTS = Settings()

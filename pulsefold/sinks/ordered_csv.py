@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsefold.operators.ranks import rank_values
+from pulsefold.storage import materialize
 
 # RFC 4180 quoting, and text kept exactly as it is.
 _DIALECT = {
@@ -25,21 +26,21 @@ def write_ordered_csv(
     rows.orderBy(*order).write.options(**_DIALECT).csv(path, mode=mode)
 
 
-def read_ordered_csv(
-    spark: SparkSession, path: str, schema: StructType, order: Sequence[str]
-) -> DataFrame:
-    """Read such files back, and number their data lines from 1 in `line_number`.
+def read_ordered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read such files back, and number their data lines from 1 in `line_number`, as they lie.
 
-    Each file is numbered on its own and moved up by the lengths of the files before it, so no
-    task sorts more than one file's worth of lines.
+    Each file is read whole by one task, which numbers its lines consecutively. They are then moved
+    up by the lengths of the files before it.
     """
-    lines = (
+    lines = materialize(
         spark.read.options(**_DIALECT, mode="FAILFAST")
         .csv(path, schema=schema)
-        .withColumn("file", F.col("_metadata.file_name"))
+        .withColumns(
+            {"file": F.col("_metadata.file_name"), "place": F.monotonically_increasing_id()}
+        )
     )
-    offsets = rank_values(lines, [], "file").selectExpr("file", "below AS lines_before")
-    place_in_file = F.row_number().over(Window.partitionBy("file").orderBy(*order))
-    return lines.join(offsets, "file").select(
-        *schema.names, (F.col("lines_before") + place_in_file).alias("line_number")
+    firsts = lines.groupBy("file").agg(F.expr("min(place) AS first_place"))
+    files = rank_values(lines, [], "file").join(firsts, "file")
+    return lines.join(files.selectExpr("file", "below - first_place + 1 AS shift"), "file").select(
+        *schema.names, F.expr("place + shift AS line_number")
     )

@@ -56,18 +56,25 @@ def by_utc_month(seconds: str) -> Partitioning:
     return by_month(f"date_from_unix_date(int(floor({seconds} / 86400)))")
 
 
-def by_subject(spark: SparkSession, folder: str, buckets: int | None = None) -> Partitioning:
+def by_subject(spark: SparkSession, folder: str, buckets: int) -> Partitioning:
     """Partition by a hash of the subject, so that each subject's rows share one partition.
 
-    The number of `buckets`, by default one per core, is noted in `folder` on first use and holds
-    from then on, since stored rows could not be found under another.
+    The number of `buckets` is noted in `folder` on first use and holds from then on, since stored
+    rows could not be found under another.
     """
     home = Folder(spark, folder)
     if not home.has("_buckets"):
-        home.write_note("_buckets", buckets or spark.sparkContext.defaultParallelism)
+        home.write_note("_buckets", buckets)
     return Partitioning("bucket", f"pmod(hash(subject_id), {home.read_note('_buckets'):d})")
 
 
+def by_month_and_subject(day: str, subjects: Partitioning) -> Partitioning:
+    """Partition each month into at most 1000 subject buckets, as in `month_bucket=202412007`."""
+    return Partitioning(
+        "month_bucket", f"({by_month(day).expression}) * 1000 + {subjects.expression}"
+    )
+
+
 class PartitionedTable:
     """A table at `path`. Methods that take a `batch_id` ignore a batch that was applied before."""
 
@@ -113,10 +120,18 @@ class PartitionedTable:
         if strays := filled - set(partitions):
             raise ValueError(f"Rows would replace the unread partitions {sorted(strays)}")
         name = None if batch_id is None else f"batch-{batch_id}"
-        self._journal.seal(name, emptied=sorted(set(partitions) - filled))
+        home, unfilled = Folder(self.spark, self.path), sorted(set(partitions) - filled)
+        emptied = [part for part in unfilled if home.has(f"{self.partitioning.name}={part}")]
+        self._journal.seal(name, emptied=emptied)
         self._publish()
         logger.info("Rewrote %d partitions of %s", len(partitions), self.path)
 
+    def replace(self, rows: DataFrame, partitions: Sequence[int]) -> None:
+        """Replace the whole table with `rows`, all of which fall into `partitions`."""
+        self.begin(None)
+        stored = {int(name.split("=")[1]) for name in Folder(self.spark, self.path).entries()}
+        self.rewrite(sorted(stored | set(partitions)), lambda _: rows)
+
     def merge(
         self,
         changes: DataFrame,

@@ -3,32 +3,68 @@
 A listing has the columns of the archive table, with null for `content`, and `size_bytes`.
 """
 
+import logging
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.sources import stored_files
 from pulsefold.sources.tables import ANY_FILE_AGE
+from pulsefold.storage import Folder, materialize
+
+logger = logging.getLogger(__name__)
+
+cloudpickle.register_pickle_by_value(stored_files)
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long"
 _SUBJECT_FOLDER = r"/subject_id=([^/]*)/[^/]*\z"
 
 
-def list_drop_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The files that are there now."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return _with_subjects(reader.load(folder, format="binaryFile"))
+def list_drop_folder(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """The files that are there now, empty ones included, or only those called `file_name`.
+
+    Executors list the subject folders side by side, and the listing is stored so that every use
+    sees the same files. Files outside a subject's folder are left out with a warning.
+    """
+    entry = f"{_FILE_COLUMNS}, is_folder boolean"
+    root = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, folder).uri).alias("path"))
+    top = root.mapInArrow(partial(stored_files.list_folders, recursive=False), entry)
+    top = materialize(top.repartition(spark.sparkContext.defaultParallelism, "path"))
+    inner = top.where("is_folder").mapInArrow(
+        partial(stored_files.list_folders, recursive=True), entry
+    )
+    files = materialize(top.union(inner).where("NOT is_folder"))
+
+    strays, example = files.where(~_has_subject()).agg(F.count("*"), F.min("path")).first()
+    if strays:
+        logger.warning("%d files belong to no subject and are ignored, such as %s", strays, example)
+    if file_name:
+        files = files.where(F.col("path").endswith(f"/{file_name}"))
+    return _with_subjects(files)
 
 
 def watch_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files as they arrive. Each must appear whole, and under a new name."""
+    """A stream of the files as they arrive. Each must appear whole, and under a new name.
+
+    Spark's file stream passes over empty files. A stream never loads an unreadable file anyway, so
+    this changes no table, but they are missing from its quarantine.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
-    return _with_subjects(reader.load(folder, format="binaryFile", schema=_FILE_COLUMNS))
+    schema = f"{_FILE_COLUMNS}, content binary"
+    return _with_subjects(reader.load(folder, format="binaryFile", schema=schema))
+
+
+def _has_subject():
+    return F.col("path").rlike(_SUBJECT_FOLDER)
 
 
 def _with_subjects(listing: DataFrame) -> DataFrame:
     written_id = F.regexp_extract("path", _SUBJECT_FOLDER, 1)
     # Folder names escape special characters with a percent sign; a plus sign is literal.
     unescaped_id = F.try_url_decode(F.regexp_replace(written_id, r"\+", "%2B"))
-    return listing.where(F.col("path").rlike(_SUBJECT_FOLDER)).select(
+    return listing.where(_has_subject()).select(
         "path",
         F.coalesce(unescaped_id, written_id).alias("subject_id"),
         F.col("modificationTime").alias("modified_at"),

@@ -11,9 +11,9 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, suppress
+from collections import Counter, deque
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
@@ -44,6 +44,7 @@ _DAMAGE = (
 # The XML attributes that are read, in the order of the declared schemas.
 _RECORD = ("type", "sourceName", "sourceVersion", "unit", "value", "startDate", "endDate")
 _WORKOUT = ("workoutActivityType", "duration", "durationUnit", "startDate", "endDate")
+_CORRELATION = ("type", "sourceName", "endDate")
 _STATISTIC = ("type", "sum", "unit")
 _METADATA = ("key", "value")
 
@@ -65,94 +66,114 @@ class Export:
 
     def __init__(self, path: str, content: bytes | None, member: str | None):
         self.path, self.content, self.member = path, content, member
+        self.verdict: Verdict | None = None
 
-    def check(self) -> Verdict:
-        """Read the document to its end without building anything, which is fast."""
-        failure = "bad_zip"
+    def elements(
+        self, wanted: Mapping[str, Collection[str]] | None = None
+    ) -> Iterator[ElementTree.Element]:
+        """The direct children of the root, in order, up to the end or to the first damage.
+
+        Afterwards, `verdict` says which it was. The file is opened and parsed once.
+
+        Args:
+            wanted: For each tag, the tags of the direct children that the caller will look at.
+                All else may be dropped as it is read, so that no size of it takes memory. None
+                keeps every element whole, with its text.
+        """
+        failure, tags = "bad_zip", Counter()
         try:
             with self._open() as source:
                 if self.member and self.member not in source.namelist():
-                    return Verdict("missing_member", f"No member {self.member}")
+                    self.verdict = Verdict("missing_member", f"No member {self.member}")
+                    return
                 failure = "bad_xml"
-                for _ in self._feed(source, expat.ParserCreate()):
-                    pass
+                document = source.open(self.member) if self.member else source
+                for finished in _top_level_elements(document, wanted):
+                    tags.update([element.tag for element in finished])
+                    yield from finished
         except _DAMAGE as error:
-            return Verdict(failure, f"{type(error).__name__}: {error}")
-        return Verdict("ok")
+            self.verdict = Verdict(failure, f"{type(error).__name__}: {error}")
+        else:
+            self.verdict = Verdict("ok", None, tags["Record"], tags["Workout"])
 
-    def read(self) -> tuple[Verdict, Iterable[ElementTree.Element]]:
-        """The verdict and all `elements`, or none at all if there is damage anywhere.
-
-        A small document is parsed once and held. A large one is checked first and then streamed.
-        """
-        with suppress(*_DAMAGE):
-            held = list(islice(self.elements(), _ROWS_PER_BATCH))
-            if len(held) < _ROWS_PER_BATCH:
-                return Verdict("ok"), held
-        verdict = self.check()
-        return verdict, self.elements() if verdict.status == "ok" else ()
-
-    def elements(self) -> Iterator[ElementTree.Element]:
-        """The direct children of the root, in order. Only a chunk's worth is held at a time."""
-        builder = ElementTree.TreeBuilder()
-        holder = builder.start("document", {})
-        parser = expat.ParserCreate()
-        parser.buffer_text = True
-        parser.StartElementHandler = builder.start
-        parser.EndElementHandler = builder.end
-        parser.CharacterDataHandler = builder.data
-        with self._open() as source:
-            for _ in self._feed(source, parser):
-                for root in holder:
-                    # The last child may still be open.
-                    yield from root[:-1]
-                    del root[:-1]
-        yield from holder[0]
+    def check(self) -> Verdict:
+        """Read the document to its end for the verdict alone."""
+        deque(self.elements({}), maxlen=0)
+        return self.verdict
 
     @contextmanager
     def _open(self) -> Iterator[zipfile.ZipFile | IO[bytes]]:
         with StoredFile(self.path) if self.content is None else io.BytesIO(self.content) as file:
             yield zipfile.ZipFile(file) if self.member else file
 
-    def _feed(self, source: zipfile.ZipFile | IO[bytes], parser: expat.XMLParserType) -> Iterator:
-        document = source.open(self.member) if self.member else source
-        while chunk := document.read(_CHUNK_BYTES):
-            yield parser.Parse(chunk, False)
-        parser.Parse(b"", True)
+
+def _top_level_elements(
+    document: IO[bytes], wanted: Mapping[str, Collection[str]] | None
+) -> Iterator[list[ElementTree.Element]]:
+    """The root's children, in a list for each chunk of the document."""
+    builder = ElementTree.TreeBuilder()
+    holder = builder.start("document", {})
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    if wanted is None:
+        parser.buffer_text, parser.CharacterDataHandler = True, builder.data
+    sifted = 0
+    while chunk := document.read(_CHUNK_BYTES):
+        parser.Parse(chunk, False)
+        for root in holder:
+            # The last child may still be open.
+            if finished := root[:-1]:
+                del root[:-1]
+                sifted = 0
+                yield finished
+            if len(root) and wanted is not None:
+                sifted = _sift(root[0], wanted.get(root[0].tag, ()), sifted)
+    parser.Parse(b"", True)
+    yield holder[0][:]
+
+
+def _sift(element: ElementTree.Element, wanted: Collection[str], sifted: int) -> int:
+    """Drop the unwanted among an open element's finished descendants; return how many are left."""
+    kept = [child for child in element[sifted:-1] if child.tag in wanted]
+    for child in kept:
+        del child[:]
+    element[sifted:-1] = kept
+    while len(element):
+        element = element[-1]
+        del element[:-1]
+    return sifted + len(kept)
 
 
 def verdict_rows(export: Export) -> Iterator[tuple]:
-    """One row `(verdict,)`, without counts."""
+    """One row `(verdict,)`."""
     yield (export.check(),)
 
 
-def counted_verdict_rows(export: Export) -> Iterator[tuple]:
-    """One row `(verdict,)`, with the numbers of records and workouts of a readable file."""
-    verdict, elements = export.read()
-    yield (_counted(verdict, Counter(element.tag for element in elements)),)
-
-
 def health_rows(export: Export) -> Iterator[tuple]:
-    """Rows `(verdict, record, workout)` that each have one of the three."""
-    verdict, elements = export.read()
-    tags = Counter()
-    for element in elements:
-        tags[element.tag] += 1
+    """Rows `(verdict, record, workout)` that each have one of the three, the verdict last."""
+    for element in export.elements({"Workout": ("WorkoutStatistics", "MetadataEntry")}):
         if element.tag == "Record":
             yield None, _attributes(element, _RECORD), None
         elif element.tag == "Workout":
             statistics = _children(element, "WorkoutStatistics", _STATISTIC)
             metadata = _children(element, "MetadataEntry", _METADATA)
             yield None, None, (*_attributes(element, _WORKOUT), statistics, metadata)
-    yield _counted(verdict, tags), None, None
+    yield export.verdict, None, None
+
+
+def correlation_rows(export: Export) -> Iterator[tuple]:
+    """Rows `(verdict, correlation)` that each have one of the two, the verdict last."""
+    for element in export.elements({"Correlation": ("Record",)}):
+        if element.tag == "Correlation":
+            yield None, (*_attributes(element, _CORRELATION), _children(element, "Record", _RECORD))
+    yield export.verdict, None
 
 
 def element_rows(export: Export) -> Iterator[tuple]:
-    """Rows `(verdict, element)` that each have one of the two."""
-    verdict, elements = export.read()
-    for number, element in enumerate(elements, start=1):
+    """Rows `(verdict, element)` that each have one of the two, the verdict last."""
+    for number, element in enumerate(export.elements(), start=1):
         yield None, (number, element.tag, len(element.attrib), len(element), _xml(element))
-    yield verdict, None
+    yield export.verdict, None
 
 
 def read_batches(
@@ -203,12 +224,6 @@ def _escaped(text: str) -> str:
     return _MARKUP.sub(lambda match: f"&#{ord(match[0])};", text)
 
 
-def _counted(verdict: Verdict, tags: Counter) -> Verdict:
-    if verdict.status != "ok":
-        return verdict
-    return verdict._replace(record_count=tags["Record"], workout_count=tags["Workout"])
-
-
 def _attributes(element: ElementTree.Element, names: tuple[str, ...]) -> tuple:
     return tuple(map(element.get, names))
 

@@ -3,6 +3,9 @@
 Files are rows of `path`, `subject_id`, `modified_at` and `content`. They come from a table that
 holds their bytes, or from a drop folder, where `content` is null and each task streams its files
 from storage.
+
+Each file is parsed once. Damage may show only at its very end, so its rows are stored as they come,
+followed by its verdict, and those of damaged files are left out when the store is read.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,24 +15,36 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from pulsefold.operators.bloom import might_match
 from pulsefold.schemas import INT, LONG, RECORD_TEXT, STRING, WORKOUT_TEXT, struct_of
 from pulsefold.sources import export_files, stored_files
+from pulsefold.storage import fresh_folder, store
 from pulsefold.vocabulary import EXPORT_MEMBER, EXPORT_PREFIX, EXPORT_SUFFIX
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(export_files)
 cloudpickle.register_pickle_by_value(stored_files)
 
-_SPLITS_PER_CORE = 4
+Keep = Callable[[DataFrame], DataFrame]
+
+_TASKS_PER_CORE = 2
 
 _VERDICT = struct_of(status=STRING, detail=STRING, record_count=LONG, workout_count=LONG)
+_CORRELATION = struct_of(
+    type=STRING, source_name=STRING, end_date=STRING, records=ArrayType(RECORD_TEXT)
+)
 _ELEMENT = struct_of(
     element_number=LONG, tag=STRING, attribute_count=INT, child_count=INT, xml=STRING
 )
 
 
+def keep_in_shared_folder(unpacked: DataFrame) -> DataFrame:
+    """Store unpacked rows where intermediate results go, and read them back."""
+    return store(unpacked, fresh_folder(unpacked.sparkSession, "unpacked"))
+
+
 def is_export(path: Column) -> Column:
     """Whether a file is named like an export archive; case matters."""
     name = F.substring_index(path, "/", -1)
@@ -49,16 +64,6 @@ def latest_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def readable_exports(files: DataFrame) -> DataFrame:
-    """`path`, `subject_id` and `modified_at` of the exports that can be read to their end."""
-    return readable(check_exports(files))
-
-
-def check_exports(files: DataFrame) -> DataFrame:
-    """One row per export archive, with its `verdict`."""
-    return _unpack(files.where(is_export(F.col("path"))), None, export_files.verdict_rows)
-
-
 def validate_archives(files: DataFrame) -> DataFrame:
     """One row per file with its `status` and size, and the element counts of readable ones.
 
@@ -68,7 +73,7 @@ def validate_archives(files: DataFrame) -> DataFrame:
         files = files.withColumn("size_bytes", F.length("content").cast("long"))
     wanted = is_export(F.col("path"))
     blanked = files.withColumn("content", F.when(wanted, F.col("content")).otherwise(F.lit(b"")))
-    return _unpack(blanked, None, export_files.counted_verdict_rows).select(
+    return _unpack(blanked, None, export_files.verdict_rows).select(
         "path",
         "subject_id",
         "modified_at",
@@ -80,14 +85,17 @@ def validate_archives(files: DataFrame) -> DataFrame:
     )
 
 
-def read_export_archives(files: DataFrame) -> DataFrame:
+def read_export_archives(files: DataFrame, keep: Keep = keep_in_shared_folder) -> DataFrame:
     """Unpack all exports into a row per top-level `element`, and a `verdict` row per file."""
     exports = files.where(is_export(F.col("path")))
-    return _unpack(exports, None, export_files.element_rows, element=_ELEMENT)
+    return intact(keep(_unpack(exports, None, export_files.element_rows, element=_ELEMENT)))
 
 
 def extract_exports(
-    files: DataFrame, picks: DataFrame | None = None, zipped: bool = True
+    files: DataFrame,
+    picks: DataFrame | None = None,
+    keep: Keep = keep_in_shared_folder,
+    zipped: bool = True,
 ) -> DataFrame:
     """Unpack files into a row per `record`, a row per `workout` and a `verdict` row per file.
 
@@ -95,12 +103,27 @@ def extract_exports(
         files: The files to choose from.
         picks: One row per `path` to open; None opens all. Columns that only `picks` has are
             copied to each row of the file.
+        keep: Stores the rows and reads them back.
         zipped: False for exports that are already plain XML.
     """
     member = EXPORT_MEMBER if zipped else None
-    return _unpack(
-        files, picks, export_files.health_rows, member, record=RECORD_TEXT, workout=WORKOUT_TEXT
-    )
+    parts = {"record": RECORD_TEXT, "workout": WORKOUT_TEXT}
+    return intact(keep(_unpack(files, picks, export_files.health_rows, member, **parts)))
+
+
+def scan_correlations(
+    files: DataFrame, picks: DataFrame | None = None, keep: Keep = keep_in_shared_folder
+) -> DataFrame:
+    """The groups of `records` that were measured together, such as the two blood pressures."""
+    unpacked = _unpack(files, picks, export_files.correlation_rows, correlation=_CORRELATION)
+    found = intact(keep(unpacked)).where("correlation IS NOT NULL")
+    return found.select("subject_id", "correlation.*")
+
+
+def intact(stored: DataFrame) -> DataFrame:
+    """Stored rows without those that a file gave before it turned out to be damaged."""
+    broken = stored.where("verdict.status = 'bad_xml'").selectExpr("path AS broken_path")
+    return stored.join(broken, F.expr("path = broken_path AND verdict IS NULL"), "left_anti")
 
 
 def scan_records(extracted: DataFrame) -> DataFrame:
@@ -133,14 +156,15 @@ def _unpack(
     **parts: StructType,
 ) -> DataFrame:
     # Parsing costs far more than the compressed bytes suggest, so every core should get files.
-    # A scan with many splits is read in place. A join with the picks reuses the partitioning by
-    # path, so the bytes are never shuffled twice.
-    splits, cores = files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism
-    if picks is not None or splits < _SPLITS_PER_CORE * cores:
-        files = files.repartition(max(splits, cores), "path")
+    # A scan with many splits is read in place. Superseded archives are dropped before the shuffle,
+    # and the exact join with the picks reuses its partitioning.
+    splits = files.rdd.getNumPartitions()
+    tasks = max(splits, _TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
     if picks is not None:
-        extras = [name for name in picks.columns if name not in files.columns]
-        files = files.join(picks.select("path", *extras), "path")
+        picks = picks.select("path", *(name for name in picks.columns if name not in files.columns))
+        files = might_match(files, picks, ["path"]).repartition(tasks, "path").join(picks, "path")
+    elif splits < tasks:
+        files = files.repartition(tasks, "path")
 
     row_schema = struct_of(verdict=_VERDICT, **parts)
     read = partial(

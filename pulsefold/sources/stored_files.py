@@ -1,13 +1,22 @@
-"""Reading a listed file from shared storage inside a task, without loading it whole."""
+"""Listing and reading files on shared storage inside a task, without loading them whole."""
 
 from __future__ import annotations
 
 import io
 import re
+from collections.abc import Iterator
 
 import pyarrow.fs
 
 _REQUEST_BYTES = 1 << 22
+_ENTRY = pyarrow.schema(
+    {
+        "path": pyarrow.string(),
+        "modificationTime": pyarrow.timestamp("us", "UTC"),
+        "length": pyarrow.int64(),
+        "is_folder": pyarrow.bool_(),
+    }
+)
 
 _connections: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
 
@@ -40,6 +49,25 @@ class StoredFile(io.BufferedReader):
             raise StorageError(f"Cannot read {self.path}") from error
 
 
+def list_folders(
+    batches: Iterator[pyarrow.RecordBatch], recursive: bool
+) -> Iterator[pyarrow.RecordBatch]:
+    """The entries of each folder in the column `path`."""
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        files, location = locate(folder)
+        entries = files.get_file_info(pyarrow.fs.FileSelector(location, recursive=recursive))
+        columns = [
+            [
+                folder.rstrip("/") + entry.path.removeprefix(location.rstrip("/"))
+                for entry in entries
+            ],
+            [entry.mtime for entry in entries],
+            [entry.size for entry in entries],
+            [entry.type == pyarrow.fs.FileType.Directory for entry in entries],
+        ]
+        yield pyarrow.record_batch(columns, schema=_ENTRY)
+
+
 def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and location of a path as Spark writes it, which is not URL-encoded."""
     remote = re.fullmatch(r"(?!file:)(\w+)://([^/]*)(/.*)", path, re.DOTALL)

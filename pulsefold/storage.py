@@ -57,6 +57,17 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme, as Spark itself would write it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def entries(self, name: str = ".") -> dict[str, int]:
+        """The names and sizes of what a subfolder holds, apart from notes and hidden files."""
+        found = self._files.listStatus(self._child(name)) if self.has(name) else []
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in found}
+        return {entry: size for entry, size in sizes.items() if entry[0] not in "._"}
+
     def has(self, name: str = ".") -> bool:
         """Whether the folder holds `name`, or exists at all if no name is given."""
         return self._files.exists(self._child(name))

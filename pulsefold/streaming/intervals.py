@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from pulsefold.operators.range_totals import combined_totals, totals_within
 from pulsefold.operators.spans import condense_spans, merge_spans
+from pulsefold.plans.heart_rate import heart_rate_report, heart_rate_tiles, workout_spans
 from pulsefold.plans.normalize import parse_records, parse_workouts
 from pulsefold.plans.sleep import SESSION_COUNTERS, SESSION_GAP, session_report, session_spans
-from pulsefold.plans.workouts import (
-    WORKOUT_IDENTITY,
-    heart_rate_report,
-    heart_rate_tiles,
-    workout_spans,
-)
+from pulsefold.plans.workouts import WORKOUT_IDENTITY
 from pulsefold.schemas import DOUBLE, INT, LONG, STRING, SUBJECT, struct_of
 from pulsefold.sinks.batch_log import BatchLog
 from pulsefold.sinks.partitioned import PartitionedTable, by_utc_month
@@ -111,9 +107,8 @@ class WorkoutHeartRate(StreamJob):
         months = self.tiles.partitioning.of(starts.union(new_tiles.select("tile_start")))
         if not months:
             return
-        recent = f"month >= {months[0]}"
-        known = self.matches.read(recent).select(*WORKOUT_IDENTITY)
-        their_tiles = self.tiles.read(recent).join(spans, _SUBJECT, "left_semi")
+        known = self.matches.read(f"month >= {months[0]}").select(*WORKOUT_IDENTITY)
+        their_tiles = self.tiles.read(_months_covered(spans)).join(spans, _SUBJECT, "left_semi")
         of_new = totals_within(spans.subtract(known), their_tiles, _SUBJECT)
         of_known = totals_within(known, new_tiles, _SUBJECT).where("readings > 0")
         self.matches.merge(of_new.unionByName(of_known), _add_totals, batch_id)
@@ -122,5 +117,12 @@ class WorkoutHeartRate(StreamJob):
         return heart_rate_report(self.matches.read().where("readings > 0"))
 
 
+def _months_covered(spans: DataFrame) -> str:
+    """A condition that selects only the months which some span runs through."""
+    first, last = (by_utc_month(f"{side}_instant").expression for side in ("start", "end"))
+    reaches = spans.groupBy(F.expr(first)).agg(F.max(F.expr(last))).collect()
+    return " OR ".join(f"month BETWEEN {start} AND {end}" for start, end in reaches) or "false"
+
+
 def _add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy(*WORKOUT_IDENTITY).agg(*combined_totals())

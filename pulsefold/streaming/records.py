@@ -5,14 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.operators.columns import select_category
 from pulsefold.plans.daily import record_metrics
-from pulsefold.plans.day_sums import DAY_KEY, RECORD_SUMS, record_sums
+from pulsefold.plans.day_sums import DAY_KEY, record_sums, record_sums_schema
 from pulsefold.plans.metrics import latest_readings
 from pulsefold.plans.normalize import (
     IS_TIMED,
     as_received,
     normalize_records,
+    of_type,
     parse_records,
     timed,
 )
@@ -28,6 +28,7 @@ from pulsefold.schemas import (
     SUBJECT,
     struct_of,
 )
+from pulsefold.settings import DEFAULTS
 from pulsefold.sinks.batch_log import BatchLog
 from pulsefold.sinks.partitioned import PartitionedTable, by_month, by_subject, by_utc_month
 from pulsefold.streaming.job import StreamJob
@@ -78,11 +79,13 @@ class DeduplicatedCalories(StreamJob):
     @cached_property
     def sums(self) -> PartitionedTable:
         path = f"{self.folder}/day_sums"
-        return PartitionedTable(self.spark, path, RECORD_SUMS, by_month("end_date"))
+        return PartitionedTable(
+            self.spark, path, record_sums_schema(DEFAULTS), by_month("end_date")
+        )
 
     def prepare(self, raw_records: DataFrame) -> DataFrame:
         records = timed(parse_records(raw_records, self.settings))
-        energy = select_category(records, "type", ACTIVE_ENERGY, BASAL_ENERGY)
+        energy = of_type(records, ACTIVE_ENERGY, BASAL_ENERGY)
         return as_received(energy.withColumn("day", F.col("end_date")), self.seen.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +98,7 @@ class DeduplicatedCalories(StreamJob):
         self.sums.accumulate(record_sums(first_copies), DAY_KEY, batch_id)
 
     def read(self) -> DataFrame:
-        return record_metrics(self.sums.read(), self.settings).selectExpr(
+        return record_metrics(self.sums.read()).selectExpr(
             *DAY_KEY,
             "records",
             "ActiveCaloriesBurned AS active_calories",
@@ -116,7 +119,8 @@ class LatestReadings(StreamJob):
             SUBJECT, type=STRING, measured_at=INSTANT, value=DOUBLE, unit=STRING, readings=LONG
         )
         path = f"{self.folder}/latest_readings"
-        return PartitionedTable(self.spark, path, schema, by_subject(self.spark, self.folder))
+        buckets = by_subject(self.spark, self.folder, self.settings.subject_buckets)
+        return PartitionedTable(self.spark, path, schema, buckets)
 
     def prepare(self, raw_records: DataFrame) -> DataFrame:
         return latest_readings(parse_records(raw_records, self.settings))

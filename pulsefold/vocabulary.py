@@ -37,7 +37,12 @@ ACTIVE_ENERGY = "ActiveEnergyBurned"
 BASAL_ENERGY = "BasalEnergyBurned"
 VO2MAX = "VO2Max"
 
-# The activities that the daily table tracks, without their prefix, and their names in reports.
+# The correlation that pairs two blood pressures, and the types of its records.
+BLOOD_PRESSURE = "HKCorrelationTypeIdentifierBloodPressure"
+SYSTOLIC_PRESSURE = "HKQuantityTypeIdentifierBloodPressureSystolic"
+DIASTOLIC_PRESSURE = "HKQuantityTypeIdentifierBloodPressureDiastolic"
+
+# The activities that are tracked by default, without their prefix, and their names in reports.
 STRENGTH = "TraditionalStrengthTraining"
 RUNNING = "Running"
 HIIT = "HighIntensityIntervalTraining"

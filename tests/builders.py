@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pulsefold.schemas import INPUT_TABLES
+from pulsefold.storage import shared_folder
 
 MEMBER = "apple_health_export/export.xml"
 DISTANCE = "HKQuantityTypeIdentifierDistanceWalkingRunning"
@@ -147,3 +148,15 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 def data_files(folder: Path) -> set[tuple[str, int]]:
     """The data files below a folder with their times, to tell whether any was rewritten."""
     return {(str(file), file.stat().st_mtime_ns) for file in folder.rglob("part-*")}
+
+
+def rows_in(files: Iterable[tuple[str, int]]) -> int:
+    """How many rows those of the `data_files` hold that lie in a partition of a table."""
+    return sum(
+        pq.read_metadata(path).num_rows for path, _ in files if "=" in Path(path).parent.name
+    )
+
+
+def checkpoint_files(spark: SparkSession) -> set[Path]:
+    """What lies in the session's shared folder, two levels deep."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))

@@ -38,6 +38,18 @@ def test_refresh_prints_its_report(drop_folder, json_file, tmp_path, capsys):
     assert (report["records_extracted"], report["rows_loaded"]["health_record"]) == (2, 1)
 
 
+@pytest.mark.usefixtures("spark")
+def test_refresh_refuses_a_source_without_exports(json_file, tmp_path):
+    (tmp_path / "drop").mkdir()
+    targets = {key: {"path": str(tmp_path / "tables" / key)} for key in OUTPUT_TABLES}
+    config = json_file({"source": {"drop_folder": str(tmp_path / "drop")}, "targets": targets})
+    with pytest.raises(SystemExit, match="no readable export"):
+        main(["refresh", config])
+    assert not (tmp_path / "tables").exists()
+    main(["refresh", config, "--allow-empty"])
+    assert (tmp_path / "tables" / "vo2max").exists()
+
+
 def test_refresh_explains_a_faulty_configuration(json_file, capsys):
     with pytest.raises(SystemExit):
         main(["refresh", json_file({"source": {"table": "archives"}})])

@@ -2,20 +2,33 @@
 
 import io
 import tracemalloc
+import zipfile
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import groupby
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
 import pytest
 
+from pulsefold.plans.snapshots import extract_newest_snapshots
 from pulsefold.queries import exports as queries
 from pulsefold.sources import exports
 from pulsefold.sources.drop_folder import list_drop_folder
-from pulsefold.sources.export_files import Export, element_rows
+from pulsefold.sources.export_files import Export, element_rows, health_rows
 from pulsefold.sources.stored_files import StorageError
 from tests import plain_exports
-from tests.builders import MEMBER, drop_files, dropped, export_xml, frame, record, zipped
+from tests.builders import (
+    MEMBER,
+    drop_files,
+    dropped,
+    export_xml,
+    frame,
+    record,
+    utc,
+    write_tables,
+    zipped,
+)
 from tests.compare import assert_rows, assert_same, rows
 
 ONE_RECORD = export_xml([record("HeartRate", 61, "2024-12-30 08:00")])
@@ -176,12 +189,12 @@ def test_a_storage_failure_is_not_mistaken_for_damage(tmp_path, monkeypatch):
 
     for path in (str(tmp_path / "export.zip"), "unknown://bucket/export.zip"):
         with pytest.raises(StorageError, match="Cannot open"):
-            Export(path, None, MEMBER).read()
+            Export(path, None, MEMBER).check()
 
     storage = SimpleNamespace(open_input_file=lambda _: Unreachable(zipped(ONE_RECORD)))
     monkeypatch.setattr("pulsefold.sources.stored_files.locate", lambda path: (storage, path))
     with pytest.raises(StorageError, match="Cannot read"):
-        Export("export.zip", None, MEMBER).read()
+        Export("export.zip", None, MEMBER).check()
 
 
 def test_a_large_export_is_streamed_in_little_memory():
@@ -206,7 +219,85 @@ def test_damage_at_the_very_end_leaves_no_rows_whatever_the_size(spark, size):
     assert rows(records.groupBy("subject_id").count()) == [("whole", size)]
 
 
-def test_a_drop_folder_is_listed_and_read_from_storage(spark, tmp_path):
+def test_a_large_export_is_opened_once(monkeypatch):
+    content = zipped(export_xml([record("HeartRate", 61, "2024-12-30 08:00")] * 25_000))
+    opened, real_open = [], zipfile.ZipFile.open
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *call: opened.append(1) or real_open(*call))
+    *records, (verdict, _, _) = health_rows(Export("export.zip", content, MEMBER))
+    assert len(records) == verdict.record_count == 25_000 and len(opened) == 1
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<Correlation>{}</Correlation>"
+        "<Workout><MetadataEntry key='a'/><MetadataEntry key='b'/></Workout>",
+        "<Workout><MetadataEntry key='a'>{0}</MetadataEntry>{0}<MetadataEntry key='b'/></Workout>",
+    ],
+    ids=["beside", "inside"],
+)
+def test_a_huge_ignored_element_takes_no_memory(layout):
+    xml = f"""<r>{layout.format('<Record type="nested">text</Record>' * 300_000)}</r>"""
+    export = Export("export.zip", zipped(xml), MEMBER)
+    tracemalloc.start()
+    try:
+        (_, _, found), (verdict, _, _) = health_rows(export)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found[-1], verdict.record_count) == ([("a", None), ("b", None)], 0)
+    assert peak < 2_000_000
+
+
+def test_the_diff_goes_back_only_past_damaged_exports(spark):
+    contents = {"ann": "++++", "bob": "+++-+---", "cy": "+"}
+    files = [
+        dropped(subject, f"export {day}.zip", f"2025-01-0{day}", zipped(ONE_RECORD * (sign == "+")))
+        for subject, signs in contents.items()
+        for day, sign in enumerate(signs, start=1)
+    ]
+    opened = extract_newest_snapshots(frame(spark, "export_archives", files), 2)
+    counts = opened.where("verdict IS NOT NULL").groupBy("subject_id").count()
+    assert rows(counts) == [("ann", 2), ("bob", 8)]
+
+
+def test_blood_pressures_are_paired_only_by_their_enclosing_element(spark, tmp_path):
+    def pair(end, *readings, kind="BloodPressure"):
+        opening = f'<Correlation type="HKCorrelationTypeIdentifier{kind}" sourceName="Cuff"'
+        return f'{opening} endDate="{end}">{"".join(readings)}</Correlation>'
+
+    def reading(kind, attributes):
+        return f'<Record type="HKQuantityTypeIdentifierBloodPressure{kind}" {attributes}/>'
+
+    high, low = reading("Systolic", 'value="120.5" unit="mmHg"'), reading(
+        "Diastolic", 'value="n/a"'
+    )
+    body = [pair("2024-12-30 23:00:00 -0500", reading("Systolic", 'value="1"'), high, low)] * 2
+    body += [pair("soon", f"<Extra>{high}</Extra>"), pair("soon", high, kind="Food"), high]
+    xml = f"<r>{''.join(body)}</r>"
+    files = [dropped("ann", "export.zip", "2025-01-01", zipped(xml))]
+    files += [dropped("cut", "export.zip", "2025-01-01", zipped(xml[:-2]))]
+    data_dir = write_tables(tmp_path / "data", export_archives=files)
+
+    timed = ("ann", "Cuff", utc("2024-12-31 04:00"), date(2024, 12, 30), 120.5, "mmHg", None, None)
+    found = queries.blood_pressure_readings(spark, data_dir, str(tmp_path))
+    assert_rows(found, [timed, timed, ("ann", "Cuff", *[None] * 6)])
+    assert rows(quarantine(spark, tmp_path), "status") == [("bad_xml",)]
+
+
+def test_an_empty_newest_file_in_a_drop_folder_is_picked_and_quarantined(spark, tmp_path):
+    older = dropped("ann", "export.zip", "2025-01-01", zipped(ONE_RECORD))
+    drop_files(tmp_path, older, dropped("ann", "export 2.zip", "2025-01-02", b""))
+    files = list_drop_folder(spark, str(tmp_path))
+    extracted = exports.extract_exports(files, exports.latest_exports(files))
+    assert exports.scan_records(extracted).isEmpty()
+    assert_rows(
+        exports.damaged(extracted).select("path", "modified_at", "status"),
+        [(f"file:{tmp_path}/subject_id=ann/export 2.zip", utc("2025-01-02"), "bad_zip")],
+    )
+
+
+def test_a_drop_folder_is_listed_and_read_from_storage(spark, tmp_path, caplog):
     drop_files(
         tmp_path,
         dropped("007", "export 9.zip", "2025-01-01", b"older"),
@@ -227,3 +318,4 @@ def test_a_drop_folder_is_listed_and_read_from_storage(spark, tmp_path):
     ]
     assert rows(exports.damaged(extracted), "subject_id", "status") == [("cut", "bad_zip")]
     assert ("ignored", 5) in rows(exports.validate_archives(files), "status", "size_bytes")
+    assert "1 files belong to no subject" in caplog.text

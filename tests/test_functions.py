@@ -32,6 +32,8 @@ def test_only_real_times_in_the_export_layout_are_read(spark):
     accepted = {
         "2024-12-30 23:30:00 -0500": datetime(2024, 12, 30, 23, 30),
         "2024-02-29 00:00:59 +1400": datetime(2024, 2, 29, 0, 0, 59),
+        "2024-02-29 00:00:58 -1800": datetime(2024, 2, 29, 0, 0, 58),
+        "2024-02-29 00:00:57 +1759": datetime(2024, 2, 29, 0, 0, 57),
         # The session's own zone skips this hour.
         "2024-03-10 02:30:00 +0000": datetime(2024, 3, 10, 2, 30),
     }
@@ -47,6 +49,8 @@ def test_only_real_times_in_the_export_layout_are_read(spark):
         "2024-12-30 24:00:00 -0500",
         "2024-12-30 23:59:60 -0500",
         "2024-12-30 23:30:00 -0575",
+        "2024-12-30 23:30:00 +1801",
+        "2024-12-30 23:30:00 -1900",
         "2024-12-30 23:30:00 +9900",
         "0000-01-01 00:00:00 +0000",
     ]
@@ -92,11 +96,12 @@ def test_quantities_split_at_their_first_space(spark):
     assert_maps(spark, lambda quantity: F.array(*text.split_quantity(quantity)), cases)
 
 
-def test_exact_sums_equal_decimal_arithmetic(spark):
+@pytest.mark.parametrize("largest", [10**7, 10**15])
+def test_exact_sums_equal_decimal_arithmetic(spark, largest):
     chance = random.Random(3)
     groups = {
-        digits: [Decimal(chance.randint(-(10**7), 10**7)).scaleb(-digits) for _ in range(500)]
-        for digits in range(2, 10)
+        digits: [Decimal(chance.randint(-largest, largest)).scaleb(-digits) for _ in range(500)]
+        for digits in range(19)
     }
     values = [(digits, float(value)) for digits, group in groups.items() for value in group]
     sums = spark.createDataFrame(values, "digits int, x double").groupBy("digits")

@@ -14,6 +14,7 @@ from pulsefold.operators.columns import (
     conform_to_schema,
     ensure_columns,
 )
+from pulsefold.operators.bloom import might_match
 from pulsefold.operators.components import connected_components
 from pulsefold.operators.moments import moments
 from pulsefold.operators.overlaps import overlap_groups
@@ -22,6 +23,8 @@ from pulsefold.operators.range_totals import tile_readings, totals_within
 from pulsefold.operators.ranks import rank_values
 from pulsefold.operators.spans import merge_spans
 from pulsefold.schemas import DATE, DOUBLE, LONG, STRING, struct_of
+from pulsefold.plans.daily import order_by_date
+from pulsefold.queries.inputs import Inputs
 from tests.compare import assert_rows, rows
 
 SPANS = "key int, start_instant long, end_instant long"
@@ -109,8 +112,21 @@ def test_range_totals_equal_a_nested_loop(spread_out, chance):
         wanted.append((key, start, end, len(inside), *figures))
 
     given = spread_out.createDataFrame(readings, "key int, at long, x double")
-    tiles = tile_readings(given, ["key"], "at", "x")
-    assert_rows(totals_within(spread_out.createDataFrame(spans, SPANS), tiles, ["key"]), wanted)
+    spans = spread_out.createDataFrame(spans, SPANS)
+    for known_spans in (None, spans):
+        tiles = tile_readings(given, ["key"], "at", "x", known_spans)
+        assert_rows(totals_within(spans, tiles, ["key"]), wanted)
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_strangers(spark):
+    kept = might_match(spark.range(200_000), spark.range(0, 200_000, 4), ["id"])
+    assert kept.where("id % 4 = 0").count() == 50_000 and kept.count() < 50_100
+
+
+def test_days_are_ordered_by_subject_and_date(spread_out, hostile_dir):
+    days = order_by_date(Inputs(spread_out, hostile_dir).daily).collect()
+    keys = [(day.subject_id, day.EndDate) for day in days]
+    assert keys == sorted(keys) and len(set(keys)) > 100
 
 
 def test_asof_join_equals_a_nested_loop(spread_out, chance):

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from pulsefold import vo2max_series
+from pulsefold.plans.heart_rate import heart_rate_tiles
+from pulsefold.plans.metrics import readings
 from pulsefold.queries import exports, sleep, tables, training, trends, vitals, workouts
 from pulsefold.queries.inputs import Inputs
+from pulsefold.sources.exports import extract_exports, latest_exports
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +52,45 @@ def test_choosing_exports_does_not_read_their_bytes(at_scale, sample_dir, plan_o
     assert "content" not in plan_of(exports.latest_exports(at_scale, sample_dir))
 
 
+def test_superseded_archives_are_dropped_before_their_bytes_move(at_scale, sample_dir, plan_of):
+    files, plans = Inputs(at_scale, sample_dir).archives, []
+    extract_exports(files, latest_exports(files), lambda rows: plans.append(plan_of(rows)) or rows)
+    above_the_bytes, _ = re.split(r"FileScan parquet \[[^]]*content", plans[0])
+    _, below_the_only_shuffle = above_the_bytes.split("Exchange")
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_the_only_shuffle)
+
+
+@pytest.mark.parametrize(
+    ("result_of", "pushed"),
+    [
+        (lambda data: data.daily, "GreaterThanOrEqual(end_date,2023-12-31)"),
+        (lambda data: data.days_of_reported_weeks, "GreaterThanOrEqual(end_date,2024-11-11)"),
+        (lambda data: vo2max_series(data.records), "StringEndsWith(type,VO2Max)"),
+        (lambda data: heart_rate_tiles(data.records), "StringEndsWith(type,HeartRate)"),
+    ],
+    ids=["daily", "weeks", "series", "heart rate"],
+)
+def test_dates_and_types_reach_the_scan(at_scale, sample_dir, plan_of, result_of, pushed):
+    plan = plan_of(result_of(Inputs(at_scale, sample_dir)))
+    assert pushed in re.search(r"raw_records.*PushedFilters: \[(.*?)]", plan)[1]
+
+
+def test_heart_rate_join_shuffles_fewer_rows_than_there_are_readings(at_scale, sample_dir):
+    def shuffled_rows(step):
+        written = step.metrics().get("shuffleRecordsWritten")
+        inputs = (step.children().apply(number) for number in range(step.children().size()))
+        own = written.get().value() if step.nodeName() == "Exchange" else 0
+        return own + sum(map(shuffled_rows, inputs))
+
+    result = workouts.workout_heart_rate(at_scale, sample_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    assert 0 < shuffled_rows(plan) < readings(
+        Inputs(at_scale, sample_dir).records, "HeartRate"
+    ).count()
+    assert not re.search(r"NestedLoop|hashpartitioning\(subject_id#\d+, \d", plan.toString())
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -71,7 +114,8 @@ def test_analyses_per_subject_shuffle_the_days_only_once(at_scale, sample_dir, p
         sleep.sleep_stage_transitions,
         sleep.sleep_without_overlap,
         vitals.vo2max_before_runs,
-        workouts.workout_heart_rate,
+        workouts.heart_rate_recovery,
+        workouts.heart_rate_zones,
     ],
 )
 def test_records_are_aggregated_before_any_shuffle(at_scale, sample_dir, plan_of, query):

@@ -13,7 +13,7 @@ from pulsefold import Settings
 from pulsefold.jobs.config import ExportSource, InvalidConfig, RefreshConfig
 from pulsefold.jobs.refresh import Refresh
 from pulsefold.jobs.subject_refresh import SubjectTables
-from pulsefold.queries import refreshes
+from pulsefold.queries import refreshes, sql
 from pulsefold.schemas import OUTPUT_TABLES
 from pulsefold.sinks.targets import (
     CatalogTarget,
@@ -23,8 +23,18 @@ from pulsefold.sinks.targets import (
     folder_targets,
 )
 from tests import plain_exports
-from tests.builders import data_files, dropped, export_xml, frame, record, utc, zipped
-from tests.compare import assert_rows, assert_same, expected, rows
+from tests.builders import (
+    checkpoint_files,
+    data_files,
+    dropped,
+    export_xml,
+    frame,
+    record,
+    rows_in,
+    utc,
+    zipped,
+)
+from tests.compare import assert_rows, assert_same, expected, rows, run_sql
 
 
 def config_for(data_dir, folder):
@@ -117,7 +127,7 @@ def test_second_run_replaces_changed_subjects_with_readable_exports(spark, data_
 def test_unchanged_subjects_are_neither_opened_nor_rewritten(spark, tmp_path):
     ann = vo2max_export("ann", "export.zip", "2025-01-03", 40)
     bob = vo2max_export("bob", "export.zip", "2025-01-01", 40)
-    store = SubjectTables(spark, str(tmp_path), buckets=64)
+    store = SubjectTables(spark, str(tmp_path))
     store.refresh(frame(spark, "export_archives", [ann, bob]), run=1)
     first_files = data_files(tmp_path / "vo2max")
 
@@ -137,6 +147,60 @@ def test_unchanged_subjects_are_neither_opened_nor_rewritten(spark, tmp_path):
     assert data_files(tmp_path) == everything
 
 
+def test_ten_changed_subjects_cost_few_rows_and_no_checkpoint(spark, tmp_path):
+    def exports(name, day, subjects):
+        return frame(
+            spark, "export_archives", [vo2max_export(str(n), name, day, 40) for n in subjects]
+        )
+
+    store = SubjectTables(spark, str(tmp_path), Settings(subject_buckets=100))
+    store.receive(exports("export.zip", "2025-01-01", range(140)), run=1)
+    before, checkpoints = data_files(tmp_path / "health_record"), checkpoint_files(spark)
+
+    store.receive(exports("export 2.zip", "2025-01-02", range(10)), run=2)
+
+    assert 10 <= rows_in(data_files(tmp_path / "health_record") - before) <= 35
+    assert checkpoint_files(spark) == checkpoints
+
+
+def test_a_configuration_chooses_metrics_activities_and_series(spark, data_dir):
+    chosen = """
+        SELECT subject_id, EndDate, Weekday, COLUMNS('SleepHours'), COLUMNS('CaloriesBurned'),
+            Steps, StrengthTrainingMinutes, COLUMNS('^Running'), HIITMinutes,
+            coalesce(walking, 0)::BIGINT AS WalkingMinutes,
+            coalesce(cycling, 0)::BIGINT AS CyclingMinutes,
+            TotalWorkoutMinutes - CoreTrainingMinutes + WalkingMinutes + CyclingMinutes AS total,
+            WeekEndingDate, StrengthTrained, Ran, HIITTrained,
+            (WalkingMinutes > 0)::BIGINT AS Walked, (CyclingMinutes > 0)::BIGINT AS Cycled,
+            (total > 0)::BIGINT AS Exercised, series_readings
+        FROM daily_summary d
+        JOIN (
+            SELECT subject_id, end_date AS EndDate,
+                sum(coalesce(value, 0)) FILTER (type = 'StepCount') AS Steps,
+                count(*) FILTER (type = 'BodyMass') AS series_readings
+            FROM parsed_records WHERE timed GROUP BY ALL
+        ) USING (subject_id, EndDate)
+        LEFT JOIN (
+            SELECT subject_id, end_date AS EndDate,
+                sum(duration) FILTER (workout_activity_type = 'Walking') AS walking,
+                sum(duration) FILTER (workout_activity_type = 'Cycling') AS cycling
+            FROM parsed_workouts WHERE timed GROUP BY ALL
+        ) USING (subject_id, EndDate)
+    """
+    wanted = run_sql(sql.expand(chosen), data_dir, **plain_exports.raw_tables(loadable(data_dir)))
+    wanted = wanted.rename_columns({"total": "TotalWorkoutMinutes"})
+    assert_same(refreshes.configured_refresh(spark, data_dir), wanted)
+
+
+def test_a_refresh_needs_no_metric_or_activity(spark, hostile_dir, tmp_path):
+    bare = Settings(metrics=(), activities=())
+    refresh = Refresh(spark, replace(config_for(hostile_dir, tmp_path), settings=bare))
+    refresh.run()
+    assert set(rows(refresh.read("health_record"), "TotalWorkoutMinutes", "Exercised")) == {(0, 0)}
+    assert set(rows(refresh.read("regimen_boxplots"), "Median")) == {(None,)}
+    assert not refresh.control_totals().isEmpty()
+
+
 def test_the_next_run_finishes_one_that_died_between_tables(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise ConnectionError
@@ -186,6 +250,16 @@ def test_a_configuration_names_any_kind_of_target():
         ({"settings": {"min_date": "soon"}}, "soon"),
         ({"settings": {"resting_heart_rate": "median"}}, "median"),
         ({"settings": {"colour": "red"}}, "colour"),
+        ({"setings": {}}, "unknown sections"),
+        ({"settings": {"strict": "false"}}, "strict must be a bool"),
+        ({"settings": {"sleep_shift_hours": True}}, "sleep_shift_hours"),
+        ({"settings": {"other_tokens": "Mild"}}, "other_tokens must be a list"),
+        ({"settings": {"min_date": 20240101}}, "min_date must be a date"),
+        ({"settings": {"buckets_per_month": 1001}}, "1 to 1000"),
+        ({"settings": {"metrics": ["StepCount"]}}, "a list of Metric"),
+        ({"settings": {"metrics": [{"type": "StepCount"}]}}, "column"),
+        ({"settings": {"metrics": [{"type": "StepCount", "column": "ran"}]}}, "clash: ran"),
+        ({"settings": {"metrics": [{"type": "StepCount", "column": "a.b"}]}}, "letters or digits"),
     ],
 )
 def test_a_faulty_configuration_is_rejected(change, complaint):

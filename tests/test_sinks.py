@@ -2,8 +2,10 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pulsefold.operators.columns import SchemaMismatch
 from pulsefold.schemas import DATE, LONG, VO2MAX_SERIES, struct_of
@@ -62,6 +64,32 @@ def test_a_load_replaces_the_table_in_its_declared_schema(spark, tmp_path, targe
     assert_rows(stored, [("ann", MAY, 3.0), ("ann", MAY, None)])
 
 
+def test_a_load_that_fails_halfway_leaves_the_old_table(spark, tmp_path):
+    targets = folder_targets(str(tmp_path), ["vo2max"])
+    overwrite_table(readings(spark, 1), "vo2max", targets)
+    files = data_files(tmp_path / "vo2max" / "version=current")
+
+    failing = readings(spark, *range(40)).where("assert_true(value < 39, 'disk lost') IS NULL")
+    with pytest.raises(PySparkException, match="disk lost"):
+        overwrite_table(failing, "vo2max", targets)
+
+    assert data_files(tmp_path / "vo2max" / "version=current") == files
+    assert_rows(targets["vo2max"].read(spark, VO2MAX_SERIES), [("ann", MAY, 1.0)])
+    assert overwrite_table(readings(spark), "vo2max", targets).isEmpty()
+
+
+def test_a_folder_with_other_data_is_left_alone(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        FileTarget(str(tmp_path)).overwrite(readings(spark, 1))
+
+
+def test_a_connector_is_asked_to_truncate_instead_of_dropping():
+    table = MagicMock()
+    ConnectorTarget("jdbc", {"dbtable": "vo2max"}).overwrite(table)
+    table.write.format("jdbc").options.assert_called_once_with(truncate="true", dbtable="vo2max")
+
+
 def test_a_bad_load_is_refused_before_anything_is_written(spark, tmp_path):
     targets = folder_targets(str(tmp_path), ["vo2max", "steps"])
     with pytest.raises(UnknownTable):
@@ -149,10 +177,17 @@ def test_csv_files_in_name_order_hold_the_rows_in_order(spark, tmp_path):
     files = [file.read_text().split() for file in sorted(tmp_path.glob("csv/*.csv"))]
     assert len(files) > 1 and {lines[0] for lines in files} == {"n"}
     assert [int(line) for lines in files for line in lines[1:]] == list(range(500))
-    numbered = read_ordered_csv(session, str(tmp_path / "csv"), numbers.schema, ["n"])
+    numbered = read_ordered_csv(session, str(tmp_path / "csv"), numbers.schema)
     assert_rows(numbered, [(n, n + 1) for n in range(500)])
 
 
+def test_line_numbers_reveal_a_misordered_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n7\n5\n")
+    (tmp_path / "b.csv").write_text("n\n9\n1\n3\n")
+    numbered = read_ordered_csv(spark, str(tmp_path), struct_of(n=LONG))
+    assert_rows(numbered, [(7, 1), (5, 2), (9, 3), (1, 4), (3, 5)])
+
+
 def test_intermediate_results_go_where_the_session_says():
     def session(folder):
         cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)

@@ -1,27 +1,33 @@
 """The jobs that keep tables of synced rows: late merges, backfills, validation and ingest."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pulsefold import normalize_records, normalize_workouts
+from pulsefold import daily_summary, normalize_records, normalize_workouts
 from pulsefold.jobs import ingest, validation
 from pulsefold.jobs.daily_store import DailyStore
 from pulsefold.jobs.record_store import RecordStore
 from pulsefold.operators.columns import SchemaMismatch
 from pulsefold.queries import refreshes
+from pulsefold.queries.catalog import all_queries
 from pulsefold.sinks.targets import folder_targets
 from tests.builders import (
+    checkpoint_files,
     data_files,
     export_xml,
     frame,
     read_rows,
     record,
+    rows_in,
     sleep,
     table,
     utc,
     workout,
+    write_tables,
 )
 from tests.compare import assert_rows, assert_same, expected, rows
 
@@ -64,7 +70,8 @@ def test_a_late_day_corrects_its_distant_predecessor_and_no_other_month(spark, t
     store = DailyStore(spark, str(tmp_path))
     run = workout("Running", 30, "2024-06-10 09:00", "2024-06-10 09:30")
     merge(1, [night("2024-01-10", 1), night("2024-03-10", 3), night("2024-09-10", 9)], [run])
-    untouched = [tmp_path / "health_record" / f"month={month}" for month in (202401, 202409)]
+    untouched = list(tmp_path.glob("health_record/month_bucket=20240[19]*"))
+    assert len(untouched) == 2
     files_before = list(map(data_files, untouched))
 
     merge(2, [night("2024-06-10", 6)])
@@ -83,6 +90,94 @@ def test_a_late_day_corrects_its_distant_predecessor_and_no_other_month(spark, t
     assert list(map(data_files, untouched)) == files_before
 
 
+def test_one_late_record_touches_only_the_partitions_around_it(spark, tmp_path):
+    history = [
+        record("HeartRate", 60, f"2024-0{month}-{day} 08:00", subject_id=str(subject))
+        for subject in range(40)
+        for month in range(1, 8)
+        for day in (10, 20)
+    ]
+    late = record("RestingHeartRate", 55, "2024-04-15 08:00", subject_id="7")
+    store, no_workouts = DailyStore(spark, str(tmp_path)), frame(spark, "raw_workouts", [])
+    store.merge(frame(spark, "raw_records", history), no_workouts, 1)
+    before, checkpoints = data_files(tmp_path / "health_record"), checkpoint_files(spark)
+    # Damaged on purpose: reading any of these months would fail the merge.
+    for file in tmp_path.glob("day_sums/month_bucket=20240[1267]*/*.parquet"):
+        file.write_bytes(b"not parquet")
+
+    store.merge(frame(spark, "raw_records", [late]), no_workouts, 2)
+
+    assert rows_in(data_files(tmp_path / "health_record") - before) < len(history) / 25
+    assert store.read().count() == len(history) + 1
+    assert checkpoint_files(spark) == checkpoints
+
+
+def test_a_tie_beyond_nine_decimals_rounds_alike_in_any_order_and_any_batches(spark, tmp_path):
+    values = ["68.1459024978", "93.1802593299", "90.8095541522", "1.3642840201"]
+    orders = [
+        [
+            record("ActiveEnergyBurned", value, "2024-12-30 08:00", subject_id=str(n))
+            for value in order
+        ]
+        for n, order in enumerate(permutations(values))
+    ]
+    store, no_workouts = DailyStore(spark, str(tmp_path)), frame(spark, "raw_workouts", [])
+    for batch_id, part in enumerate([slice(0, 3), slice(3, 4)]):
+        batch = [row for order in orders for row in order[part]]
+        store.merge(frame(spark, "raw_records", batch), no_workouts, batch_id)
+    at_once = daily_summary(normalize_records(frame(spark, "raw_records", sum(orders, []))))
+    for daily in (store.read(), at_once):
+        assert rows(daily, "ActiveCaloriesBurned") == [(254,)] * 24
+
+
+def test_the_scan_filter_keeps_sleep_that_is_shifted_onto_the_first_day(spark, tmp_path):
+    evening = [
+        sleep("AsleepCore", "2023-12-31 18:00", f"2023-12-31 {end}") for end in ("19:59", "20:00")
+    ]
+    daily = all_queries()["daily_summary"](spark, write_tables(tmp_path, raw_records=evening))
+    assert rows(daily, "EndDate", "CoreSleepHours") == [(date(2024, 1, 1), 2)]
+
+
+def test_minutes_beyond_a_bigint_are_null_and_harm_no_other_subject(spark, tmp_path):
+    def session(subject, activity, minutes):
+        return workout(
+            activity, minutes, "2024-12-30 08:00", "2024-12-30 09:00", subject_id=subject
+        )
+
+    sessions = [session("a", "Running", "5e18")] * 2 + [session("c", "Running", 30)]
+    sessions += [session("b", "Running", "5e18"), session("b", "CoreTraining", "5e18")]
+    days = [record("HeartRate", 60, "2024-12-30 08:00", subject_id=name) for name in "abcd"]
+    data_dir = write_tables(tmp_path, raw_records=days, raw_workouts=sessions)
+
+    columns = "subject_id", "RunningMinutes", "TotalWorkoutMinutes", "Ran"
+    wanted = [("a", None, None, None), ("b", 5 * 10**18, None, 1), ("c", 30, 30, 1), ("d", 0, 0, 0)]
+    queries = all_queries()
+    for name in ("daily_summary", "merge_late_rows"):
+        assert_rows(queries[name](spark, data_dir).select(*columns), wanted)
+    for name in (
+        "workouts_grouped", "activity_rollup", "reconcile_workout_minutes", "weekly_summary"
+    ):
+        assert any(None in row for row in rows(queries[name](spark, data_dir)))
+
+
+def test_a_load_or_backfill_that_fails_leaves_the_old_months(spark, tmp_path):
+    def beats(month, values):
+        return frame(
+            spark, "raw_records", [record("HeartRate", v, f"{month}-15 08:00") for v in values]
+        )
+
+    store = RecordStore(spark, str(tmp_path))
+    store.load(beats("2024-12", [1]))
+    failing = beats("2024-12", range(40)).where("assert_true(value != '39', 'disk lost') IS NULL")
+    for write in (store.load, lambda records: store.backfill(records, date(2024, 12, 1))):
+        with pytest.raises(PySparkException, match="disk lost"):
+            write(failing)
+        assert rows(store.read(), "value") == [(1,)]
+
+    store.load(beats("2025-01", [2]))
+    assert rows(store.read(), "value") == [(2,)]
+
+
 def test_a_backfill_replaces_one_month_by_its_shifted_dates(spark, tmp_path):
     first = [record("HeartRate", 1, f"2024-{month}-15 08:00") for month in (11, 12)]
     late = [
