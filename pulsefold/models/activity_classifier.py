@@ -33,9 +33,8 @@ _FEATURES = (
     "cycled",
     "swum",
 )
-# All features are positive when present, so a tree can split this stand-in off on its own.
-_MISSING = -1.0
-_LARGEST = 1e12
+# Lies below every arc tangent, so a tree can split this stand-in off on its own.
+_MISSING = -2.0
 _KILOMETERS_PER_MILE = 1.609344
 _KILOJOULES_PER_CALORIE = 4.184
 
@@ -108,5 +107,5 @@ def _with_measurements(parsed_workouts: DataFrame) -> DataFrame:
 
 
 def _finite(feature: str) -> Column:
-    # greatest() skips a null, which so becomes the stand-in.
-    return F.expr(f"least(greatest(double({feature}), {_MISSING}), {_LARGEST})")
+    # Trees see only the order of values, which the arc tangent keeps even for infinite ones.
+    return F.expr(f"coalesce(atan(double({feature})), {_MISSING})")

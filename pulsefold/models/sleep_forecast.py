@@ -1,26 +1,29 @@
 """Predicting tonight's hours of sleep from a subject's day and history.
 
 People differ far more from each other than from night to night, so the forecast starts from the
-median of the subject's nights so far. A linear model then adds what the day itself suggests.
+median of the subject's nights so far. A linear model then adds what the day itself suggests. Two
+devices can double a night's total, so the model is fitted under Huber's loss, in which such nights
+count in proportion to their error and not to its square.
 """
 
 from datetime import date
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.models.linear import weighted_sum
-from pulsefold.operators.moments import moments
 from pulsefold.plans.trends import followed_days
 from pulsefold.settings import DEFAULTS
 from pulsefold.storage import materialize
 
 # Assumed when there is nothing at all to learn from.
 _USUAL_HOURS = 7.0
-# Two devices can double a night's total; surprises beyond this are not allowed to steer the fit.
-_MAX_SURPRISE_HOURS = 2.0
-_MAX_TRAINING_MINUTES = 180
+# Huber's usual corner of 1.345 standard deviations, in median absolute errors.
+_CORNER = 1.345 * 1.4826
+_REWEIGHTINGS = 2
+_PREDICTORS = ("constant", "before_weekend", "training", "pull_to_prior")
 
 
 def predict_next_night_sleep(
@@ -28,37 +31,41 @@ def predict_next_night_sleep(
 ) -> DataFrame:
     """Learn from the days before `train_before` and predict the night after each later day.
 
-    `baseline_hours`, the median of the training nights, is what the forecast has to beat.
+    Which predictors are used is decided on the last quarter of the training days. `baseline_hours`,
+    the median of the training nights, is what the forecast has to beat.
     """
     examples = materialize(_examples(daily))
     is_training = F.col("EndDate") < train_before
-    # Totals come in tenths of an hour, so the exact median counts few distinct values.
-    baseline = examples.where(is_training).agg(F.median("actual_hours")).first()[0]
+    # Totals come in tenths of an hour, so these exact quantiles count few distinct values.
+    baseline, trial_from = examples.where(is_training).selectExpr(
+        "median(actual_hours)", "coalesce(percentile(unix_date(EndDate), 0.75), 0)"
+    ).first()
     prior = _USUAL_HOURS if baseline is None else baseline
 
     # A subject's own median gains weight with every night that it rests on.
     trust = F.expr("nights / (nights + 0.5D)")
     habit = F.coalesce(trust * F.col("own_median") + (1 - trust) * prior, F.lit(prior))
-    predictors = {
-        "before_weekend": F.expr("int(Weekday IN ('Friday', 'Saturday'))"),
-        "training": _clamp(F.col("TotalWorkoutMinutes"), 0, _MAX_TRAINING_MINUTES),
-        # The noisier the recordings, the more the fit will lean back towards everyone's median.
-        "pull_to_prior": _surprise(F.lit(prior)),
-    }
-    described = examples.withColumn("habit", habit).withColumns(predictors)
-
-    training = described.where(is_training).withColumn("surprise", _surprise(F.col("actual_hours")))
-    fit = moments(training, [*predictors, "surprise"])
-    # The pseudo-inverse simply ignores a predictor that never varies.
-    slopes = np.linalg.pinv(fit.covariance[:-1, :-1], rcond=1e-9) @ fit.covariance[:-1, -1]
-    forecast = F.col("habit") + weighted_sum(slopes, list(predictors)) + fit.intercept(slopes)
+    described = examples.withColumn("habit", habit).withColumns(
+        {
+            "constant": F.lit(1.0),
+            "before_weekend": F.expr("double(Weekday IN ('Friday', 'Saturday'))"),
+            "training": F.expr("asinh(coalesce(TotalWorkoutMinutes, 0) / 60)"),
+            # The noisier the recordings, the more the fit will lean back towards everyone's median.
+            "pull_to_prior": F.asinh(prior - F.col("habit")),
+            "surprise": F.expr("actual_hours - habit"),
+        }
+    )
+    training = described.where(is_training)
+    is_trial = F.unix_date("EndDate") > trial_from
+    used = _choose_predictors(training.where(~is_trial), training.where(is_trial))
+    forecast = F.col("habit") + weighted_sum(_solve(_huber_products(training), used), _PREDICTORS)
 
     return described.where(~is_training).select(
         "subject_id",
         "EndDate",
         "actual_hours",
         F.lit(baseline).cast("double").alias("baseline_hours"),
-        _clamp(forecast, 0, 24).alias("predicted_hours"),
+        F.least(F.greatest(forecast, F.lit(0)), F.lit(24)).alias("predicted_hours"),
     )
 
 
@@ -83,9 +90,36 @@ def _examples(daily: DataFrame) -> DataFrame:
     )
 
 
-def _surprise(hours: Column) -> Column:
-    return _clamp(hours - F.col("habit"), -_MAX_SURPRISE_HOURS, _MAX_SURPRISE_HOURS)
+def _choose_predictors(earlier: DataFrame, trial: DataFrame) -> tuple[bool, ...]:
+    """The predictors that, fitted on the `earlier` days, err least on the `trial` days."""
+    products = _huber_products(earlier)
+    subsets = list(product((False, True), repeat=len(_PREDICTORS)))
+    errors = trial.agg(*(F.sum(_error(_solve(products, used))) for used in subsets)).first()
+    return subsets[np.argmin([round(error or 0, 6) for error in errors])]
+
+
+def _huber_products(rows: DataFrame) -> np.ndarray:
+    """The sums of products of the predictors and the surprise, iteratively reweighted."""
+    columns = (*_PREDICTORS, "surprise")
+    typical_error = rows.agg(F.median(F.round(F.abs("surprise"), 2))).first()[0]
+    corner = _CORNER * (typical_error or 1.0)
+    slopes, upper = np.zeros(len(_PREDICTORS)), np.zeros((len(columns), len(columns)))
+    for _ in range(_REWEIGHTINGS):
+        weight = corner / F.greatest(_error(slopes), F.lit(corner))
+        sums = (
+            F.sum(weight * F.col(a) * F.col(b))
+            for a, b in combinations_with_replacement(columns, 2)
+        )
+        upper[np.triu_indices(len(columns))] = [value or 0.0 for value in rows.agg(*sums).first()]
+        products = upper + np.triu(upper, 1).T
+        slopes = _solve(products, (True,) * len(_PREDICTORS))
+    return products
+
+
+def _solve(products: np.ndarray, used: tuple[bool, ...]) -> np.ndarray:
+    # The pseudo-inverse gives an unused predictor, or one that never varies, no slope.
+    return np.linalg.pinv(products[:-1, :-1] * np.outer(used, used), rcond=1e-9) @ products[:-1, -1]
 
 
-def _clamp(number: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+def _error(slopes: np.ndarray) -> Column:
+    return F.abs(F.col("surprise") - weighted_sum(slopes, _PREDICTORS))

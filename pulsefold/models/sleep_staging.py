@@ -1,66 +1,58 @@
 """Estimating stages for nights that a device recorded only as unspecified sleep.
 
-A night runs through about five cycles of core, deep and REM sleep, with most deep sleep early and
-most REM late. So each night is cut into five equal parts, and the recordings that have all three
-stages teach each stage's share of each part.
+Deep sleep gathers early in a night and REM late, in waves. So each night is cut into equal slots,
+and the recordings that have all three stages teach how likely each stage is in each slot. Deep and
+REM sleep then get the slots where they are likeliest, until each has its share of the night.
 """
 
+from itertools import groupby
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import seconds_to_hours
 from pulsefold.functions.times import DAY, HOUR
-from pulsefold.plans.daily import SLEEP_COLUMNS, row_totals
+from pulsefold.plans.daily import row_totals
 from pulsefold.plans.day_sums import DAY_KEY
 from pulsefold.plans.sleep import sleep_segments
+from pulsefold.settings import SLEEP_COLUMNS
 from pulsefold.storage import materialize
 from pulsefold.vocabulary import CORE, DEEP, REM, UNSPECIFIED
 
-CYCLES = 5
+SLOTS = 20
 STAGES = (CORE, DEEP, REM)
 
 # Typical adult shares of the stages. They count only until there are staged nights to learn from.
 _TYPICAL_SHARES = (0.57, 0.18, 0.25)
-# How much observed sleep in a cycle it takes to weigh as much as those.
-_PRIOR_SECONDS = 10 * HOUR
 # Sleep that starts between these hours is cut up on its own, so that it cannot stretch the night.
 _NAP_HOURS = (12, 19)
 
 
-def stage_unspecified_sleep(parsed_records: DataFrame) -> DataFrame:
+def stage_unspecified_sleep(parsed_records: DataFrame, prior_seconds: float = HOUR) -> DataFrame:
     """Divide the sleep of nights without any staged segment into core, deep and REM segments.
 
     The estimated segments tile each distinct unspecified segment exactly, in whole seconds. They
     show the course of a typical night, and cannot show how one particular night differed.
-    """
-    pieces = materialize(_pieces_by_cycle(parsed_records))
-    # One row per cycle, whatever the size of the data, so this side can be broadcast.
-    learned = pieces.groupBy("cycle").agg(
-        *(F.expr(f"sum(if(complete AND stage = '{s}', stop - start, 0)) AS {s}") for s in STAGES)
-    )
-    total = sum(map(F.col, STAGES)) + _PRIOR_SECONDS
-    shares = [
-        (F.col(stage) + typical * _PRIOR_SECONDS) / total
-        for stage, typical in zip(STAGES, _TYPICAL_SHARES)
-    ]
 
-    start, length = F.col("start"), F.expr("stop - start")
-    boundaries = {
-        "deep_from": start + F.floor(length * shares[0] + 0.5),
-        "rem_from": start + F.floor(length * (shares[0] + shares[1]) + 0.5),
-    }
-    staged = f"""
-        stack(3,
-            '{CORE}', start, deep_from,
-            '{DEEP}', deep_from, rem_from,
-            '{REM}', rem_from, stop
-        ) AS (stage, start, stop)
+    Args:
+        prior_seconds: How much observed sleep in a slot weighs as much as the typical shares.
     """
+    segments = materialize(_segments_in_their_nights(parsed_records))
+    seconds = _seconds_per_slot(segments) + prior_seconds * np.array(_TYPICAL_SHARES)
+    phases = ", ".join(
+        f"('{stage}' AS stage, {start}D AS start, {stop}D AS stop)"
+        for stage, start, stop in typical_night(seconds)
+    )
     return (
-        pieces.where("unstaged_night")
-        .join(F.broadcast(learned), "cycle")
-        .withColumns(boundaries)
-        .selectExpr(*DAY_KEY, "source_name", staged)
+        segments.where("unstaged_night")
+        .selectExpr("* EXCEPT (stage)", f"inline(array({phases}))")
+        .selectExpr(
+            "recording.*",
+            "stage",
+            "greatest(start_instant, bedtime + floor(length * start + 0.5)) AS start",
+            "least(end_instant, bedtime + floor(length * stop + 0.5)) AS stop",
+        )
         .where("stop > start")
         .selectExpr(
             *DAY_KEY,
@@ -73,6 +65,26 @@ def stage_unspecified_sleep(parsed_records: DataFrame) -> DataFrame:
     )
 
 
+def typical_night(seconds: np.ndarray) -> list[tuple[str, float, float]]:
+    """Phases `(stage, start, stop)` in fractions of a night, from seconds per slot and stage."""
+    chances = seconds / seconds.sum(axis=1, keepdims=True)
+    # Every slot starts as core sleep, and gives way to the other stages.
+    parts = np.tile([1.0, 0.0, 0.0], (SLOTS, 1))
+    for stage in (1, 2):
+        unplaced = SLOTS * seconds[:, stage].sum() / seconds.sum()
+        for slot in np.argsort(chances[:, 0] - chances[:, stage], kind="stable"):
+            parts[slot, stage] = min(unplaced, parts[slot, 0])
+            parts[slot, 0] -= parts[slot, stage]
+            unplaced -= parts[slot, stage]
+    pieces = [(stage, part) for slot in parts for stage, part in zip(STAGES, slot) if part > 0]
+    phases, start = [], 0.0
+    for stage, own in groupby(pieces, key=lambda piece: piece[0]):
+        stop = start + float(sum(part for _, part in own)) / SLOTS
+        phases.append((stage, start, stop))
+        start = stop
+    return phases
+
+
 def estimated_sleep_totals(segments: DataFrame) -> DataFrame:
     """The daily table's four sleep columns for the nights of `stage_unspecified_sleep`."""
     hours = [
@@ -82,8 +94,8 @@ def estimated_sleep_totals(segments: DataFrame) -> DataFrame:
     return row_totals(segments.groupBy(*DAY_KEY).agg(*hours), ["TotalSleepHours"])
 
 
-def _pieces_by_cycle(parsed_records: DataFrame) -> DataFrame:
-    """Distinct sleep segments, cut where their device's night passes into its next `cycle`."""
+def _segments_in_their_nights(parsed_records: DataFrame) -> DataFrame:
+    """Distinct sleep segments, with the `bedtime` and `length` of their device's night."""
     start_hour = F.pmod("start_clock", DAY) / HOUR
     is_nap = start_hour.between(*_NAP_HOURS).alias("is_nap")
     segments = (
@@ -97,27 +109,30 @@ def _pieces_by_cycle(parsed_records: DataFrame) -> DataFrame:
         segments.groupBy("recording")
         .agg(
             F.expr("min(start_instant) AS bedtime"),
-            F.ceil(F.expr("max(end_instant) - min(start_instant)") / CYCLES).alias("cycle_length"),
+            F.expr("max(end_instant) - min(start_instant) AS length"),
             *(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES),
         )
         .withColumn("complete", F.least(*STAGES) > 0)
         .withColumn("unstaged_night", F.max(F.greatest(*STAGES)).over(night) == 0)
     )
-    cycles = f"""
+    return segments.join(recordings.drop(*STAGES), "recording")
+
+
+def _seconds_per_slot(segments: DataFrame) -> np.ndarray:
+    """How long the complete recordings spend in each slot and stage."""
+    slots = f"""
         explode(sequence(
-            (start_instant - bedtime) DIV cycle_length, (end_instant - 1 - bedtime) DIV cycle_length
-        )) AS cycle
+            (start_instant - bedtime) * {SLOTS} DIV length,
+            ((end_instant - bedtime) * {SLOTS} - 1) DIV length
+        )) AS slot
     """
-    return (
-        segments.join(recordings, "recording")
-        .selectExpr("*", cycles)
-        .selectExpr(
-            "recording.*",
-            "stage",
-            "complete",
-            "unstaged_night",
-            "cycle",
-            "greatest(start_instant, bedtime + cycle * cycle_length) AS start",
-            "least(end_instant, bedtime + (cycle + 1) * cycle_length) AS stop",
-        )
-    )
+    overlap = f"""
+        least(end_instant - bedtime, (slot + 1) * length / {SLOTS})
+        - greatest(start_instant - bedtime, slot * length / {SLOTS})
+    """
+    totals = [F.expr(f"round(sum(if(stage = '{stage}', {overlap}, 0)), 2)") for stage in STAGES]
+    per_slot = segments.where("complete").selectExpr("*", slots).groupBy("slot").agg(*totals)
+    seconds = np.zeros((SLOTS, len(STAGES)))
+    for slot, *own in per_slot.collect():
+        seconds[slot] = own
+    return seconds

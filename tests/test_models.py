@@ -15,17 +15,19 @@ from pulsefold.models.activity_classifier import CLASSES, classify_workout_activ
 from pulsefold.models.regimens import number_stretches
 from pulsefold.models.sleep_forecast import predict_next_night_sleep
 from pulsefold.models.training_styles import cluster_subjects
-from pulsefold.plans.day_sums import ACTIVITY_MINUTES
+from pulsefold.plans.metrics import approx_active_subjects
 from pulsefold.plans.normalize import parse_records, parse_workouts
 from pulsefold.plans.sleep import sleep_segments
 from pulsefold.plans.training import fitness_and_fatigue
 from pulsefold.queries import metrics, models
 from pulsefold.queries.inputs import Inputs
+from pulsefold.settings import DEFAULTS
 from pulsefold.storage import materialize
 from tests.builders import frame, workout
 from tests.compare import assert_rows, expected, rows
 
 CUTOFF = date(2024, 12, 31)
+ACTIVITY_MINUTES = [activity.minutes for activity in DEFAULTS.activities]
 
 
 def tuples(table: pd.DataFrame, *columns):
@@ -257,11 +259,37 @@ def test_estimated_stages_tile_exactly_the_unstaged_nights(spark, data_dir):
     assert np.allclose(totals.TotalSleepHours, totals.elapsed_seconds / 3600, atol=0.15)
 
 
-def test_estimated_stages_come_close_on_nights_whose_stages_were_hidden(spark, sample_dir):
+def with_hidden_stages(spark, sample_dir):
+    """The records, which nights are held out, and the records with those nights unspecified."""
     records = parse_records(Inputs(spark, sample_dir).raw_records)
     hidden = F.expr("day(end_date) % 4 = 0")
     unspecified = F.regexp_replace("raw_value", "Asleep(Core|Deep|REM)$", "AsleepUnspecified")
     masked = records.withColumn("raw_value", F.coalesce(F.when(hidden, unspecified), "raw_value"))
+    return records, hidden, masked
+
+
+def test_the_learned_course_of_a_night_beats_constant_shares_second_by_second(spark, sample_dir):
+    records, hidden, masked = with_hidden_stages(spark, sample_dir)
+    night = ["subject_id", "end_date", "source_name"]
+    truth = sleep_segments(records, *sleep_staging.STAGES).where(hidden)
+    truth = truth.select(*night, "stage", "start_instant", "end_instant").distinct().toPandas()
+
+    def agreement(**options):
+        estimate = sleep_staging.stage_unspecified_sleep(masked, **options).selectExpr(
+            *night, "stage AS guess", "unix_seconds(started_at) AS a", "unix_seconds(ended_at) AS b"
+        )
+        pairs = truth.merge(estimate.toPandas(), on=night)
+        shared = np.minimum(pairs.b, pairs.end_instant) - np.maximum(pairs.a, pairs.start_instant)
+        return np.average(pairs.stage == pairs.guess, weights=shared.clip(lower=0))
+
+    seconds = (truth.end_instant - truth.start_instant).groupby(truth.stage).sum()
+    # No constant shares agree more often than giving every second to the commonest stage.
+    best_constant = seconds.max() / seconds.sum()
+    assert agreement(prior_seconds=1e30) < best_constant < agreement() - 0.03
+
+
+def test_estimated_stages_come_close_on_nights_whose_stages_were_hidden(spark, sample_dir):
+    records, hidden, masked = with_hidden_stages(spark, sample_dir)
 
     def hours(segments, length):
         night = ["subject_id", "end_date"]
@@ -304,3 +332,16 @@ def test_approximate_head_counts_stay_within_five_percent(spark, data_dir):
         assert count == len(weeks[kind, week])
         assert this_week == pytest.approx(len(trailing[0]), rel=0.05)
         assert four_weeks == pytest.approx(len(set().union(*trailing)), rel=0.05)
+
+
+def test_head_counts_of_a_hundred_thousand_subjects_stay_within_five_percent(spark):
+    # Week w has the subjects from 20,000 w up to 20,000 (w + 2).
+    records = spark.range(160_000).selectExpr(
+        "string(id DIV 40000 * 20000 + id % 40000) AS subject_id",
+        "'HeartRate' AS type",
+        "date_add(DATE '2024-12-02', int(id DIV 40000 * 7)) AS start_date",
+        "start_date AS end_date",
+    )
+    found = rows(approx_active_subjects(records), "subjects_4_weeks", "subjects_week")
+    wanted = [(trailing, 40_000) for trailing in (40_000, 60_000, 80_000, 100_000)]
+    assert np.allclose(found, wanted, rtol=0.05) and found != wanted
