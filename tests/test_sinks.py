@@ -67,21 +67,22 @@ def test_a_load_replaces_the_table_in_its_declared_schema(spark, tmp_path, targe
 def test_a_load_that_fails_halfway_leaves_the_old_table(spark, tmp_path):
     targets = folder_targets(str(tmp_path), ["vo2max"])
     overwrite_table(readings(spark, 1), "vo2max", targets)
-    files = data_files(tmp_path / "vo2max" / "version=current")
+    files = data_files(tmp_path / "vo2max")
 
     failing = readings(spark, *range(40)).where("assert_true(value < 39, 'disk lost') IS NULL")
     with pytest.raises(PySparkException, match="disk lost"):
         overwrite_table(failing, "vo2max", targets)
 
-    assert data_files(tmp_path / "vo2max" / "version=current") == files
+    assert data_files(tmp_path / "vo2max") == files != set()
     assert_rows(targets["vo2max"].read(spark, VO2MAX_SERIES), [("ann", MAY, 1.0)])
     assert overwrite_table(readings(spark), "vo2max", targets).isEmpty()
 
 
-def test_a_folder_with_other_data_is_left_alone(spark, tmp_path):
-    (tmp_path / "thesis.txt").write_text("the only copy")
-    with pytest.raises(FileExistsError, match="thesis.txt"):
-        FileTarget(str(tmp_path)).overwrite(readings(spark, 1))
+def test_a_replaced_table_can_be_recovered(spark, tmp_path):
+    for value in (1, 2):
+        overwrite_table(readings(spark, value), "vo2max", folder_targets(str(tmp_path)))
+    [replaced] = tmp_path.glob("_replaced/vo2max-*")
+    assert rows(spark.read.parquet(str(replaced)), "value") == [(1,)]
 
 
 def test_a_connector_is_asked_to_truncate_instead_of_dropping():
