@@ -14,7 +14,7 @@ from pulsefold.llm.words import offsets_of, ranges, run_starts
 
 SEGMENTS = "row_id long, row_tag long, anchor long, start int, windows int, occurrences int"
 PIECES = "row_id long, row_tag long, start int, family long, id long, tag long, text binary"
-SPANS = "row_id long, row_tag long, start int, end int"
+SPANS = "row_id long, row_tag long, start int, end int, text binary"
 
 # Texts are hashed in blocks that fit a processor's cache.
 _BLOCK_BYTES = 1 << 15
@@ -123,40 +123,56 @@ def _fields_per_row(lists: pa.Array) -> Iterator[list[np.ndarray]]:
 def repeats_in_families(
     length: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Find the repeated spans of pieces, with one suffix array for as many families as fit."""
-    rows = batch_rows(batches, "family", *ROW_KEY, "text")
+    """Find the repeated spans of pieces, with one suffix array for as many families as fit.
+
+    Where a family `is_split`, spans with their `text` follow that hold each different window once,
+    so that these can still meet the windows of the other parts.
+    """
+    rows = batch_rows(batches, "family", *ROW_KEY, "is_split", "text")
     families = (list(own) for _, own in groupby(rows, itemgetter(0)))
     for shard in chunked(families, shard_bytes, lambda own: sum(len(row[-1]) for row in own)):
-        _, row_ids, row_tags, pieces = zip(*(row for own in shard for row in own))
-        owners, starts, ends = repeated_spans(pieces, length)
+        _, row_ids, row_tags, is_split, pieces = zip(*(row for own in shard for row in own))
+        text, offsets = b"".join(pieces), offsets_of(list(map(len, pieces)))
+        is_repeated, is_first = classify_windows(text, offsets, length)
+        is_passed_on = is_first & np.repeat(is_split, np.diff(offsets))
+        repeated, passed_on = _spans(is_repeated, length), _spans(is_passed_on, length)
+
+        spans = np.concatenate([repeated, passed_on])
+        owners = np.searchsorted(offsets, spans[:, 0], side="right") - 1
+        starts, ends = (spans.T - offsets[owners]).astype(np.int32)
+        texts = [None] * len(repeated) + [text[start:end] for start, end in passed_on]
         keys = [np.array(row_ids)[owners], np.array(row_tags)[owners]]
-        spans = [starts.astype(np.int32), ends.astype(np.int32)]
-        yield pa.record_batch([*keys, *spans], [*ROW_KEY, "start", "end"])
+        yield pa.record_batch(
+            [*keys, starts, ends, pa.array(texts, pa.binary())], [*ROW_KEY, "start", "end", "text"]
+        )
 
 
-def repeated_spans(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The piece, start and end of each run of windows that occur twice among `pieces`.
+def classify_windows(text: bytes, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a window that occurs twice starts at each byte, and whether a first occurrence does.
 
-    Equal windows are neighbours in the suffix array, once those that leave their piece are skipped.
+    Equal windows are neighbours in the suffix array, once those that cross an offset are skipped.
     """
-    text, offsets = b"".join(pieces), offsets_of(list(map(len, pieces)))
-    is_window = np.zeros(len(text), bool)
+    is_window, is_repeated, is_first = np.zeros((3, len(text)), bool)
     is_window[ranges(offsets[:-1], np.diff(offsets) - length + 1)] = True
     order = suffix_array(text)
     order = order[is_window[order]]
 
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)
-    last_bytes = windows[:, -1][order]
-    likely = np.flatnonzero(last_bytes[:-1] == last_bytes[1:])
-    repeated = np.zeros(len(text), bool)
+    is_new = run_starts(windows[:, -1][order])
+    likely = np.flatnonzero(~is_new)
     for first in range(0, len(likely), _COMPARED_AT_ONCE):
         ranks = likely[first : first + _COMPARED_AT_ONCE]
-        ranks = ranks[(windows[order[ranks]] == windows[order[ranks + 1]]).all(axis=1)]
-        repeated[order[ranks]] = repeated[order[ranks + 1]] = True
+        is_new[ranks] = (windows[order[ranks - 1]] != windows[order[ranks]]).any(axis=1)
+
+    is_repeated[order] = ~(is_new & np.roll(is_new, -1))
+    is_first[np.minimum.reduceat(order, np.flatnonzero(is_new))] = True
+    return is_repeated, is_first
+
 
-    starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-    owners = np.searchsorted(offsets, starts, side="right") - 1
-    return owners, starts - offsets[owners], ends - offsets[owners] + length - 1
+def _spans(is_chosen: np.ndarray, length: int) -> np.ndarray:
+    """The start and end of the bytes under each run of chosen windows."""
+    edges = np.flatnonzero(np.diff(is_chosen, prepend=False, append=False))
+    return edges.reshape(-1, 2) + [0, length - 1]
 
 
 def remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

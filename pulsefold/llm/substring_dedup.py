@@ -9,8 +9,9 @@ fixed length inside it, so equal windows have equal anchors. That splits the cor
 3. Equal pieces are counted and kept once, which is what tames large groups of copies.
 4. Families are packed into shards, and a suffix array per shard finds the equal windows.
 
-A family too large for a shard goes through the same steps again with longer anchors. In the last
-round the anchor is the window itself, so the process ends with bounded tasks and a whole result.
+A family too large for a shard is sorted in parts. Each part passes on only its different windows,
+which go through the same steps again with longer anchors. In the last pass the anchor is the window
+itself, so the process ends with bounded tasks and a whole result.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pulsefold.llm import repeat_pieces
 from pulsefold.llm.staging import stage
 from pulsefold.llm.texts import ROW_KEY, row_key, text_bytes
+from pulsefold.operators.skew import join_summary
 
 # An anchor that occurs more often is a family of its own.
 _MAX_SHARING = 64
@@ -77,23 +79,28 @@ def _repeated_spans(
     found = pieces.where("copies > 1").selectExpr(*ROW_KEY, "0 AS start", "length(text) AS end")
 
     # Where every piece has a copy, all is repeated and nothing is left to sort.
-    families = pieces.groupBy("family").agg(
-        F.expr("sum(length(text)) AS size"), F.expr("min(copies) = 1 AS undecided")
+    parts = F.ceil(F.sum(F.length("text")) / shard_bytes) if longer_anchors else F.lit(1)
+    families = pieces.groupBy("family").agg(parts.alias("parts"), F.min("copies").alias("fewest"))
+    salted = join_summary(pieces, families.where("fewest = 1"), "family").selectExpr(
+        "xxhash64(family, pmod(row_id, parts)) AS family", *ROW_KEY, "parts > 1 AS is_split", "text"
     )
-    families = stage(families.where("undecided"), "families")
-    fits = F.col("size") <= shard_bytes if longer_anchors else F.lit(True)
-
-    def pieces_of(chosen: DataFrame) -> DataFrame:
-        return pieces.join(chosen, "family", "left_semi").select("family", *ROW_KEY, "text")
-
     sort_shards = partial(repeat_pieces.repeats_in_families, length, shard_bytes)
-    shards = pieces_of(families.where(fits)).repartition("family").sortWithinPartitions("family")
-    found = found.unionByName(shards.mapInArrow(sort_shards, repeat_pieces.SPANS))
-    if not families.where(~fits).isEmpty():
-        too_large = stage(pieces_of(families.where(~fits)).drop("family").repartition(*ROW_KEY), "large")
-        found = found.unionByName(_repeated_spans(too_large, length, longer_anchors, shard_bytes))
-
-    in_pieces = found.selectExpr("row_id AS id", "row_tag AS tag", "start AS first", "end AS last")
+    shards = salted.repartition("family").sortWithinPartitions("family")
+    in_shards = stage(shards.mapInArrow(sort_shards, repeat_pieces.SPANS), "sorted")
+    found = found.unionByName(in_shards.where("text IS NULL").drop("text"))
+
+    passed_on = in_shards.where("text IS NOT NULL")
+    if not passed_on.isEmpty():
+        passed_on = passed_on.selectExpr("*", "row_id AS id", "xxhash64(row_tag, start) AS tag")
+        shorter = passed_on.selectExpr("id AS row_id", "tag AS row_tag", "text")
+        across = _repeated_spans(shorter, length, longer_anchors, shard_bytes)
+        found = found.unionByName(_in_place(passed_on, across))
+    return _in_place(occurrences, found)
+
+
+def _in_place(occurrences: DataFrame, spans: DataFrame) -> DataFrame:
+    """Move spans of pieces to every place where their piece `(id, tag)` occurs."""
+    in_pieces = spans.selectExpr("row_id AS id", "row_tag AS tag", "start AS first", "end AS last")
     return occurrences.join(in_pieces, ["id", "tag"]).selectExpr(
         *ROW_KEY, "start + first AS start", "start + last AS end"
     )
@@ -111,7 +118,7 @@ def _cut_candidates(texts: DataFrame, length: int, anchor_bytes: int) -> DataFra
         .selectExpr("anchor", f"if(occurrences > {_MAX_SHARING}, anchor, home) AS family")
     )
     wanted = (
-        segments.join(repeated, "anchor")
+        join_summary(segments, repeated, "anchor")
         .groupBy(*ROW_KEY)
         .agg(_sorted_set("start", "windows", "family").alias("segments"))
     )
