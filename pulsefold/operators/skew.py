@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from pulsefold.operators.columns import computed_once
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` with an aggregate by `key`, such that Spark can split a hot key over many tasks.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. It would join an
-    aggregate where it was computed, so the summary is first dealt out anew.
+    aggregate where it was computed, so the summary's key is made to look like a new column.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    return rows.join(computed_once(summary, key), key, how)
