@@ -28,8 +28,8 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
-# Words by which hosts for gambling, drugs, adult content and ad tracking name themselves.
-SPAM_HOST_WORDS = ["ads", "bets", "casino", "jackpot", "pills", "poker", "porn", "viagra", "xxx"]
+# Words in the hosts of gambling, drug, adult, tracking and link-farm sites.
+SPAM_HOST_WORDS = "ads adult bets casino jackpot pills poker porn spam viagra xxx".split()
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -92,7 +92,7 @@ class BoostedTrees:
         for _ in range(n_trees):
             chance = 1 / (1 + np.exp(-log_odds))
             residuals, curvatures = labels - chance, chance * (1 - chance)
-            trees.append(grow_tree(features, residuals, curvatures, depth, min_leaf=5, ridge=1.0))
+            trees.append(grow_tree(features, residuals, curvatures, depth, min_leaf=2, ridge=1.0))
             log_odds += learning_rate * trees[-1].predict(features)
         return cls(prior, learning_rate, tuple(trees))
 

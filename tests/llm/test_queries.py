@@ -5,12 +5,13 @@ import html
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from pulsefold.llm import queries, sql
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same
 from tests.llm.brute_force import contamination, jaccard_components, without_repeats
 from tests.llm.corpora import ordered, tuples, with_clashing
 
@@ -58,8 +59,10 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     ids=["contamination", "embeddings"],
 )
 def test_queries_equal_their_sql(spark, sample_dir, query, statement):
-    tables = {table: pq.read_table(f"{sample_dir}/{table}.parquet") for table in TABLES}
-    assert_same(query(spark, sample_dir), run_sql(statement, sample_dir, **tables))
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        assert_same(query(spark, sample_dir), connection.sql(statement).to_arrow_table())
 
 
 def test_main_texts_are_the_pages_articles(spark, sample_dir):
@@ -81,10 +84,11 @@ def test_toxicity_on_held_out_labels(spark, sample_dir):
     assert outcomes[0, 0] >= 50 * outcomes[0, 1]
 
 
-def test_spam_hosts_look_like_spam_and_unruled_pages_pass(spark, sample_dir):
+def test_spam_hosts_look_like_spam_and_decide_where_no_rule_fits(spark, sample_dir):
     judged = queries.url_verdicts(spark, sample_dir).collect()
     assert all((row.block_probability > 0.5) == ("-" in row.host) for row in judged)
-    assert {row.verdict for row in judged if row.rule is None} == {"allow"}
+    unruled = {("-" in row.host, row.verdict) for row in judged if row.rule is None}
+    assert unruled == {(True, "block"), (False, "allow")}
 
 
 def test_repeated_spans_equal_those_of_counting_all_windows(spark, sample_dir):
