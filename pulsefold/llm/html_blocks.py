@@ -117,7 +117,8 @@ def _in_furniture(blocks: list[_Block]) -> list[bool]:
     def wraps_page(element: _Element) -> bool:
         first, end = element.first_block, element.end_block
         may_wrap = element.tag == "form" or element.tag not in _FURNITURE
-        return may_wrap and titles[end] > titles[first] and words[end] - words[first] > words[-1] / 2
+        has_most = words[end] - words[first] > words[-1] / 2 or element.tag in ("article", "main")
+        return may_wrap and has_most and titles[end] > titles[first]
 
     furniture = (block.element.furniture for block in blocks)
     return [element is not None and not wraps_page(element) for element in furniture]

@@ -34,6 +34,7 @@ PAGES = {
         <div>{BODY}</div><div><div><b>Kim</b><p>{CHATTER}</p></div></div><div>All rights</div>""",
     "flat": f"<ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><div>All rights reserved</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Buy our boats today</table>",
+    "misnamed": f'<article class="comments-open">{BODY}</article><aside>{CHATTER * 9}</aside>',
     "in_a_form": f"<form><nav><ul>{LINKS}</ul></nav><article>{BODY}</article></form>",
 }
 
