@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pulsefold.llm import token_groups
 from pulsefold.llm.sharing import share
 from pulsefold.llm.shingles import shingle_sets
-from pulsefold.llm.staging import stage
+from pulsefold.llm.staging import in_turn, stage
 from pulsefold.llm.texts import ROW_KEY, per_text, row_key, text_bytes
 from pulsefold.operators.components import connected_components
+from pulsefold.operators.skew import join_summary
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class JaccardJoin:
     percent: int = 75
     group_sets: int = 512
     group_tokens: int = 1 << 18
-    bucket_tokens: int = 1 << 19
+    bucket_tokens: int = 1 << 20
     max_groups: int = 16
     hot_sets: int = 1 << 15
     max_hot_tokens: int = 1 << 20
@@ -81,35 +82,44 @@ class JaccardJoin:
         grouped = stage(self._group(sets), "groups")
         texts = docs.select(*row_key(), text_bytes().alias("text"))
         bounds = stage(self._bound(texts, sets, grouped), "bounds")
-        involved = stage(texts.join(bounds, ROW_KEY).dropDuplicates(ROW_KEY), "involved")
+        involved = texts.join(_with_probes(bounds), ROW_KEY).dropDuplicates(ROW_KEY)
+        involved = stage(involved, "involved")
 
-        requests = involved.select("set", F.explode("qualifying").alias("target"))
-        crowded = involved.where("crowded")
-        requests = requests.unionByName(_probes(crowded)).distinct()
-        opened = stage(self._open(involved, requests), "links")
+        opened = stage(self._open(involved), "links")
         roots = _connect(opened)
-        further = self._crowded_requests(crowded, roots.limit(0) if count_links else roots)
-        further = stage(further.join(requests, ["set", "target"], "left_anti"), "requests")
+        settled = roots.limit(0) if count_links else roots
+        further = stage(self._further_groups(involved.where("crowded"), settled), "further")
         if not further.isEmpty():
-            more = stage(self._open(involved, further), "links")
+            untried = F.expr("array_except(coalesce(further, array()), targets)")
+            asking_again = involved.join(further, "set", "left").withColumn("targets", untried)
+            more = stage(self._open(asking_again), "links")
             opened = opened.unionByName(more)
             roots = _connect(more.select("set", "root").unionByName(roots))
         return _per_document(rows, sets, roots, opened if count_links else None)
 
     def _group(self, sets: DataFrame) -> DataFrame:
         """Let each set join the most popular of its least tokens, and cut big families up."""
-        marks = sets.select("set", F.explode("marks").alias("mark"))
-        shared = marks.groupBy("mark").count().where("count > 1")
-        choices = marks.join(shared, "mark").groupBy("set")
-        chosen = choices.agg(F.expr("max_by(mark, struct(count, mark)) AS family"))
-        placed = sets.drop("digest", "sampled").join(chosen, "set", "left")
-        load = F.greatest(F.count("*") / self.group_sets, F.sum("n_shingles") / self.group_tokens)
-        placed = placed.withColumn("family", F.coalesce("family", "set"))
-        families = placed.groupBy("family").agg(F.ceil(load).alias("n_groups"))
-        return placed.join(families, "family").withColumn("group", _some_group(F.col("family"), 0))
+        marks = sets.select("set", "n_shingles", F.explode("marks").alias("family"))
+        families = marks.groupBy("family").agg(
+            F.expr("count(*) AS popularity"), self._parts(F.col("n_shingles")).alias("n_groups")
+        )
+        choices = join_summary(marks, families.where("popularity > 1"), "family").groupBy("set")
+        chosen = choices.agg(F.expr("max(struct(popularity, family, n_groups)) AS best"))
+        return (
+            sets.join(chosen, "set", "left")
+            .withColumn("family", F.expr("coalesce(best.family, set)"))
+            .withColumn("n_groups", F.expr("coalesce(best.n_groups, 1)"))
+            .withColumn("group", _some_group(F.col("family"), F.col("n_groups"), draw=0))
+            .drop("digest", "sampled", "first", "best")
+        )
+
+    def _parts(self, n_shingles: Column) -> Column:
+        """Aggregate: into how many groups the sets with a non-null size must be cut."""
+        load = F.greatest(F.count(n_shingles) / self.group_sets, F.sum(n_shingles) / self.group_tokens)
+        return F.greatest(F.ceil(load), F.lit(1))
 
     def _bound(self, texts: DataFrame, sets: DataFrame, grouped: DataFrame) -> DataFrame:
-        """The sets that may have a link, with their `qualifying` groups and whether `crowded`."""
+        """The sets that may have a link, with their qualifying `targets` and whether `crowded`."""
         n_tokens = sets.agg(F.sum("n_shingles")).first()[0] or 1
         buckets = math.ceil(n_tokens / self.bucket_tokens)
         hot = share(sets.sparkSession, self._hot_tokens(sets))
@@ -123,7 +133,7 @@ class JaccardJoin:
         members = texts.join(grouped.select(*ROW_KEY, "set", "group"), ROW_KEY)
         matrix = members.select("set", "group", "text").mapInArrow(entries, token_groups.ENTRIES)
         per_set = (
-            matrix.groupBy("bucket")
+            in_turn(matrix, "bucket", buckets)
             .applyInArrow(overlaps, token_groups.OVERLAPS)
             .groupBy("set", "group")
             .agg(F.expr("sum(overlap) AS overlap"))
@@ -140,8 +150,8 @@ class JaccardJoin:
         qualifying = F.filter("rare", lambda bound: enough(bound.overlap))["group"]
         return (
             grouped.join(per_set, "set")
-            .withColumns({"qualifying": qualifying, "crowded": enough(F.lit(0))})
-            .where("crowded OR size(qualifying) > 0")
+            .withColumns({"targets": qualifying, "crowded": enough(F.lit(0))})
+            .where("crowded OR size(targets) > 0")
             .drop("rare", "common")
         )
 
@@ -152,39 +162,31 @@ class JaccardJoin:
         tokens = hot.orderBy(F.desc("count"), "token").limit(self.max_hot_tokens).toArrow()["token"]
         return np.sort(tokens.to_numpy().view(np.uint64))
 
-    def _open(self, involved: DataFrame, requests: DataFrame) -> DataFrame:
-        """Compare each request's set with its `target` group, in slices if many sets ask."""
-        asked = requests.join(involved.select("set", "group", "n_shingles"), "set")
-        guest_tokens = F.expr("if(group = target, NULL, n_shingles)")
-        load = F.greatest(
-            F.count(guest_tokens) / self.group_sets, F.sum(guest_tokens) / self.group_tokens, F.lit(1)
+    def _open(self, involved: DataFrame) -> DataFrame:
+        """Compare each set with its `targets`. A group with many guests is opened in slices."""
+        asked = involved.select("group", "n_shingles", F.explode("targets").alias("target"))
+        wanted = asked.groupBy("target").agg(
+            self._parts(F.expr("if(group = target, NULL, n_shingles)")).alias("slices"),
+            F.expr("bool_or(group = target) AS asks_itself"),
         )
-        targets = asked.groupBy("target").agg(
-            F.ceil(load).alias("slices"), F.expr("bool_or(group = target) AS asks_itself")
+        visits = involved.withColumn("target", F.expr("explode(array_union(targets, array(group)))"))
+        slices = "if(group = target, sequence(0L, slices - 1), array(pmod(xxhash64(set), slices)))"
+        rows = (
+            join_summary(visits, wanted, "target")
+            .selectExpr("*", "group = target AS member", f"explode({slices}) AS slice")
+            .withColumn("asks", F.expr("NOT member OR asks_itself AND slice = 0"))
+            .selectExpr("target AS group", "slice", "set", "copies", "asks", "member", "text")
         )
-        members = (
-            involved.join(targets.withColumnRenamed("target", "group"), "group")
-            .withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
-            .selectExpr("group", "slice", "set", "copies", "text", "asks_itself AND slice = 0 AS asks")
-        )
-        guests = (
-            asked.where("group != target")
-            .join(targets, "target")
-            .selectExpr("target AS group", "pmod(xxhash64(set, target), slices) AS slice", "set")
-            .join(involved.selectExpr("set", "copies", "text", "true AS asks"), "set")
-        )
-        rows = members.withColumn("member", F.lit(True))
-        rows = rows.unionByName(guests.withColumn("member", F.lit(False)))
         compare = partial(token_groups.open_groups, self.width, self.percent)
         return (
             rows.repartition("group", "slice")
-            .sortWithinPartitions("group", "slice")
+            .sortWithinPartitions("group", "slice", "set")
             .mapInArrow(compare, token_groups.OPENED)
             .where("set != root OR n_links > 0")
         )
 
-    def _crowded_requests(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
-        """The groups that crowded sets must still open to find each other.
+    def _further_groups(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+        """For each crowded set, the `further` groups in which it may find another.
 
         Two linked sets share one of the rarest tokens of each, however rarity is counted. A unit
         is a component of `roots` that outgrew a group, or else a group. Of two units only the
@@ -196,7 +198,7 @@ class JaccardJoin:
             "tokens array<long>",
         )
         large = roots.groupBy("root").count().where(F.col("count") > self.group_sets)
-        units = crowded.join(roots.join(large, "root"), "set", "left").select(
+        units = crowded.join(join_summary(roots, large, "root"), "set", "left").select(
             "set",
             "group",
             F.expr("struct(coalesce(count, 0) AS size, coalesce(root, group) AS id) AS unit"),
@@ -207,12 +209,14 @@ class JaccardJoin:
         spare = F.expr(f"size(tokens) * {100 - self.percent}L div 100 AS spare")
         held = units.select("set", "unit", spare, F.explode("tokens").alias("token"))
         rarity = F.row_number().over(Window.partitionBy("set").orderBy("count", "token"))
-        ranked = held.join(held.groupBy("token").count(), "token").withColumn("rarity", rarity)
+        counted = join_summary(held, held.groupBy("token").count(), "token")
+        ranked = counted.withColumn("rarity", rarity)
         rarest = ranked.where("rarity <= spare + 1 AND count > 1").select("set", "unit", "token")
         matrix = rarest.selectExpr("token", "unit AS other").distinct()
-        met = rarest.join(matrix, "token").where("other != unit AND other.size >= unit.size")
+        met = join_summary(rarest, matrix, "token").where("other != unit AND other.size >= unit.size")
         groups = units.selectExpr("unit AS other", "group AS target").distinct()
-        return met.select("set", "other").distinct().join(groups, "other").drop("other").distinct()
+        asked = join_summary(met.select("set", "other").distinct(), groups, "other")
+        return asked.groupBy("set").agg(F.collect_set("target").alias("further"))
 
 
 def keep_one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
@@ -239,26 +243,26 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY).alias("first")
 
 
-def _some_group(family: Column, draw: int) -> Column:
-    """One of the family's `n_groups` groups, drawn at random for each set."""
-    number = F.pmod(F.xxhash64(*ROW_KEY, F.lit(draw)), F.col("n_groups"))
-    return F.when(number == 0, family).otherwise(F.xxhash64(family, number))
+def _some_group(family: Column, n_groups: Column, draw: int) -> Column:
+    """One of the family's groups, drawn at random for each set."""
+    number = F.pmod(F.xxhash64(*ROW_KEY, F.lit(draw)), n_groups)
+    return F.when(number == 0, family).when(number > 0, F.xxhash64(family, number))
 
 
-def _probes(crowded: DataFrame) -> DataFrame:
-    """Each crowded set tries its own group, and one of the largest family that shares its mark.
+def _with_probes(bounds: DataFrame) -> DataFrame:
+    """Let each crowded set try its own group, and one of the largest family that shares its mark.
 
-    That is two requests per set, and connects most of a large family before it is searched.
+    That is two targets per set, and connects most of a large family before it is searched.
     """
-    largest = (
-        crowded.select(F.explode("marks").alias("mark"), "family", "n_groups")
-        .groupBy("mark")
-        .agg(F.expr("max(struct(n_groups, family)) AS largest"))
-        .select("mark", "largest.*")
+    marks = bounds.where("crowded").select(F.explode("marks").alias("mark"), "family", "n_groups")
+    largest = marks.groupBy("mark").agg(F.expr("max(struct(n_groups, family)) AS largest"))
+    probe = _some_group(F.col("largest.family"), F.col("largest.n_groups"), draw=1)
+    probed = F.array_union("targets", F.array_compact(F.array("group", probe)))
+    return (
+        join_summary(bounds.withColumnRenamed("family", "mark"), largest, "mark", "left")
+        .withColumn("targets", F.when(F.col("crowded"), probed).otherwise(F.col("targets")))
+        .select(*ROW_KEY, "set", "group", "n_shingles", "copies", "crowded", "targets")
     )
-    own = crowded.selectExpr("set", "group", *ROW_KEY, "family AS mark").join(largest, "mark", "left")
-    probe = F.when(F.col("family").isNotNull(), _some_group(F.col("family"), 1))
-    return own.select("set", F.explode(F.array_compact(F.array("group", probe))).alias("target"))
 
 
 def _connect(links: DataFrame) -> DataFrame:
@@ -271,7 +275,7 @@ def _per_document(
 ) -> DataFrame:
     rooted = sets.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    labels = rooted.join(leaders, "root").select("digest", "set", "copies", "leader")
+    labels = join_summary(rooted, leaders, "root").select("digest", "set", "copies", "leader")
     counted = []
     if opened is not None:
         labels = labels.join(opened.groupBy("set").agg(F.expr("sum(n_links) AS links")), "set", "left")

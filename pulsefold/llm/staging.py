@@ -1,6 +1,6 @@
-"""Cutting a long job into steps that each survive lost executors and free their own disk space."""
+"""Cutting a long job into even steps that survive lost executors and free their disk space."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from pulsefold.storage import fresh_folder, store
 
@@ -20,3 +20,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return store(rows, fresh_folder(spark, purpose))
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def in_turn(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by an int `column` that numbers `count` groups of one size, dealt to tasks in turn.
+
+    Hashing so few groups would give some tasks several and others none.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(tasks, count), column).groupBy(column)

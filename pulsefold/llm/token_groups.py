@@ -17,7 +17,7 @@ from pulsefold.llm.texts import batch_rows, chunked
 from pulsefold.llm.words import offsets_of, packed, ranges, run_starts
 
 PROFILE = "n_shingles long, digest binary, marks array<long>, sampled array<long>"
-ENTRIES = "bucket long, tokens binary, sets binary, groups binary, counts binary"
+ENTRIES = "bucket int, tokens binary, sets binary, groups binary, counts binary"
 OVERLAPS = "set long, group long, overlap long"
 OPENED = "set long, root long, n_links long"
 
@@ -60,7 +60,7 @@ def matrix_entries(
         edges = np.append(np.flatnonzero(run_starts(bucket[runs])), len(runs))
         run_sets = np.array(set_ids)[owners[runs]]
         columns = {
-            "bucket": bucket[runs[edges[:-1]]],
+            "bucket": bucket[runs[edges[:-1]]].astype(np.int32),
             "tokens": packed(tokens.astype(np.uint32)[ranges(runs, counts)], offsets_of(counts)[edges]),
             "sets": packed(run_sets, edges),
             # Most sets are a group of their own, and zeros compress away.

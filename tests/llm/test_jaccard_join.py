@@ -66,9 +66,9 @@ def test_a_large_family_opens_only_a_few_groups_per_member(spark):
     draw, opened = random.Random(2), []
 
     class Counting(JaccardJoin):
-        def _open(self, involved, requests):
-            opened.append(requests.count())
-            return super()._open(involved, requests)
+        def _open(self, involved):
+            opened.append(involved.selectExpr("sum(size(targets))").first()[0])
+            return super()._open(involved)
 
     original = prose(draw, 150)
     docs = documents(spark, [(n, edited(draw, original, 1)) for n in range(900)])
