@@ -26,7 +26,9 @@ _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 _PROSE = {*_HEADINGS, *"blockquote caption dd dt figcaption li p pre td th".split()}
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = {*_FURNITURE, *"article body center div html main section td".split()}
-_GROUPINGS = set("address details dl fieldset figure hgroup hr legend ol summary table tr ul".split())
+_GROUPINGS = set(
+    "address details dl fieldset figure hgroup hr legend ol summary table tr ul".split()
+)
 _BLOCKS = _PROSE | _CONTAINERS | _GROUPINGS
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(

@@ -80,7 +80,9 @@ class _Layout:
 
     def _sidebar(self) -> str:
         heading = self._text("h3", _OTHER, 1, 3)
-        return self._region("aside", "sidebar", heading + self._links(8) + self._some(self._blurb(50)))
+        return self._region(
+            "aside", "sidebar", heading + self._links(8) + self._some(self._blurb(50))
+        )
 
     def _comments(self) -> str:
         if self._style == "flat":
@@ -118,7 +120,8 @@ class _Layout:
     def _text(self, tag: str, word: str, least: int, most: int, linked: float = 0) -> str:
         count = round(least * (most / least) ** self._draw.random())
         in_link = int(count * linked)
-        return f'<{tag}>{f"{word} " * (count - in_link)}<a href="/">{f"{word} " * in_link}</a></{tag}>'
+        plain, anchor = f"{word} " * (count - in_link), f"{word} " * in_link
+        return f'<{tag}>{plain}<a href="/">{anchor}</a></{tag}>'
 
     def _several(self, part) -> str:
         return "".join(part() for _ in range(self._draw.randint(2, 5)))

@@ -115,7 +115,9 @@ class JaccardJoin:
 
     def _parts(self, n_shingles: Column) -> Column:
         """Aggregate: into how many groups the sets with a non-null size must be cut."""
-        load = F.greatest(F.count(n_shingles) / self.group_sets, F.sum(n_shingles) / self.group_tokens)
+        load = F.greatest(
+            F.count(n_shingles) / self.group_sets, F.sum(n_shingles) / self.group_tokens
+        )
         return F.greatest(F.ceil(load), F.lit(1))
 
     def _bound(self, texts: DataFrame, sets: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -169,7 +171,9 @@ class JaccardJoin:
             self._parts(F.expr("if(group = target, NULL, n_shingles)")).alias("slices"),
             F.expr("bool_or(group = target) AS asks_itself"),
         )
-        visits = involved.withColumn("target", F.expr("explode(array_union(targets, array(group)))"))
+        visits = involved.withColumn(
+            "target", F.expr("explode(array_union(targets, array(group)))")
+        )
         slices = "if(group = target, sequence(0L, slices - 1), array(pmod(xxhash64(set), slices)))"
         rows = (
             join_summary(visits, wanted, "target")
@@ -213,7 +217,9 @@ class JaccardJoin:
         ranked = counted.withColumn("rarity", rarity)
         rarest = ranked.where("rarity <= spare + 1 AND count > 1").select("set", "unit", "token")
         matrix = rarest.selectExpr("token", "unit AS other").distinct()
-        met = join_summary(rarest, matrix, "token").where("other != unit AND other.size >= unit.size")
+        met = join_summary(rarest, matrix, "token").where(
+            "other != unit AND other.size >= unit.size"
+        )
         groups = units.selectExpr("unit AS other", "group AS target").distinct()
         asked = join_summary(met.select("set", "other").distinct(), groups, "other")
         return asked.groupBy("set").agg(F.collect_set("target").alias("further"))
@@ -278,7 +284,9 @@ def _per_document(
     labels = join_summary(rooted, leaders, "root").select("digest", "set", "copies", "leader")
     counted = []
     if opened is not None:
-        labels = labels.join(opened.groupBy("set").agg(F.expr("sum(n_links) AS links")), "set", "left")
+        labels = labels.join(
+            opened.groupBy("set").agg(F.expr("sum(n_links) AS links")), "set", "left"
+        )
         counted = [F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links")]
     leader = F.coalesce("leader", _precedence())
     return rows.join(labels, "digest", "left").select(

@@ -98,7 +98,7 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as their plan says. Equal rows share their copies evenly."""
+    """The rows of `docs`, each as often as their plan says. Equal rows share their copies."""
     key = F.struct("doc_id", "fingerprint").alias("key")
     planned = plan.groupBy(key).agg(F.expr("sum(copies) AS total"), F.expr("count(*) AS twins"))
     rows = docs.select("doc_id", _fingerprint(), F.struct("*").alias("row")).select(key, "row")
@@ -106,7 +106,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return (
         rows.join(planned.where("total > 0"), "key")
         .withColumn("twin", twin)
-        .withColumn("copy", F.expr("explode(array_repeat(0, int((total + twins - twin) div twins)))"))
+        .withColumn(
+            "copy", F.expr("explode(array_repeat(0, int((total + twins - twin) div twins)))")
+        )
         .select("row.*")
     )
 
@@ -120,7 +122,9 @@ def _fingerprint():
     return F.xxhash64("doc_id", "source", "text").alias("fingerprint")
 
 
-def _with_targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
+def _with_targets(
+    sized: DataFrame, weights: DataFrame, share: float, max_repeats: int
+) -> DataFrame:
     """Raise the words per unit of weight until the uncapped sources take up all that is left."""
     weighed = weights.groupBy(_stratum()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialize(
@@ -147,14 +151,16 @@ def _fly_blocks(units: DataFrame, seed: int, blocks: int) -> DataFrame:
 
     def fly_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("size", "descending"), ("draw", "ascending")])
-        random = np.random.default_rng([n % 2**64 for n in (seed, blocks, block["draw"][0].as_py())])
+        random = np.random.default_rng(
+            [n % 2**64 for n in (seed, blocks, block["draw"][0].as_py())]
+        )
         sizes = block["size"].to_numpy().astype(float)
         chances = fly(block["chance"].to_numpy(), sizes, random)
         if blocks == 1:
             chances = land(chances, sizes, random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
-    # Without this, Spark would reuse the partitioning by source, and one task would get all its blocks.
+    # Else Spark would reuse the partitioning by source, and give one task all of its blocks.
     spread = units.repartition("stratum", "block")
     return spread.groupBy("stratum", "block").applyInArrow(fly_block, units.schema.toNullable())
 

@@ -51,7 +51,9 @@ def _segment_blocks(blocks: list[tuple], length: int, anchor_bytes: int) -> list
     is_start[offsets[:-1]] = True
     starts = np.flatnonzero(is_start)
     block = np.searchsorted(offsets, starts, side="right") - 1
-    windows = np.minimum(np.append(starts[1:], len(least)), offsets[block + 1] - length + 1) - starts
+    windows = np.minimum(
+        np.append(starts[1:], len(least)), offsets[block + 1] - length + 1
+    ) - starts
     starts, block, windows = starts[windows > 0], block[windows > 0], windows[windows > 0]
 
     # In periodic text, equal windows can share a segment. Their anchor then occurs twice.
@@ -147,7 +149,9 @@ def repeats_in_families(
         )
 
 
-def classify_windows(text: bytes, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def classify_windows(
+    text: bytes, offsets: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Whether a window that occurs twice starts at each byte, and whether a first occurrence does.
 
     Equal windows are neighbours in the suffix array, once those that cross an offset are skipped.

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast `value` with its code. Each Python worker loads it once and keeps it between tasks."""
+    """Broadcast `value` with its code. A Python worker loads it once for all its tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
 
 

@@ -14,7 +14,8 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS n FROM split WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT is_item, id, n, unnest(range(1, len(words) - n + 2)) AS place,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS key
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)])
+            AS key
     FROM split JOIN lengths ON NOT is_item OR n = least(len(words), 10)
 ), hits AS (
     SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.n)) AS word
@@ -41,7 +42,8 @@ WITH vectors AS (
     FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 20

@@ -50,7 +50,9 @@ def remove_repeated_spans(
     if length < 2:
         raise ValueError("length must be at least 2")
     row_id, row_tag = row_key()
-    texts = docs.select("doc_id", row_id, row_tag.cast("long").alias("row_tag"), text_bytes().alias("text"))
+    texts = docs.select(
+        "doc_id", row_id, row_tag.cast("long").alias("row_tag"), text_bytes().alias("text")
+    )
     anchor_sizes = sorted({max(1, length * 8 // 25), length * 7 // 8, length})
     spans = _repeated_spans(texts.drop("doc_id"), length, anchor_sizes, shard_bytes)
     per_text = spans.groupBy(*ROW_KEY).agg(_sorted_set("start", "end").alias("spans"))

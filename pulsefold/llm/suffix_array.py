@@ -49,7 +49,7 @@ class LyndonGroups:
         self._repeats = np.zeros_like(positions)
 
     def refine(self) -> None:
-        """Process the groups in descending order. Each extends the contexts that precede its own."""
+        """Process the groups in descending order. Each extends the contexts before its own."""
         top, reach = len(self.order), _MIN_WAVE
         while top > 2:
             members = self.order[self.group[self.order[max(2, top - reach)]] : top].astype(np.intp)

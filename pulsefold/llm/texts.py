@@ -49,7 +49,9 @@ def batch_rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tup
             yield from zip(*(part[name].to_pylist() for name in columns))
 
 
-def per_text(compute: Callable[[list[bytes]], Sequence], fields: str, column: str = "text") -> Column:
+def per_text(
+    compute: Callable[[list[bytes]], Sequence], fields: str, column: str = "text"
+) -> Column:
     """A struct of `fields` for each text. `compute` maps texts to one sequence per field."""
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)

@@ -30,7 +30,7 @@ _COLUMNS_AT_ONCE = 4096
 
 
 def profile(width: int, texts: list[bytes]) -> list[list]:
-    """Each set's size, digest and least tokens, and a random few for spotting very frequent ones."""
+    """Each set's size, digest and least tokens, and a random few for spotting hot ones."""
     sets = shingle_sets(texts, width)
     digests = [xxhash.xxh3_128_digest(tokens) for tokens in sets]
     sampled = [
@@ -61,7 +61,9 @@ def matrix_entries(
         run_sets = np.array(set_ids)[owners[runs]]
         columns = {
             "bucket": bucket[runs[edges[:-1]]].astype(np.int32),
-            "tokens": packed(tokens.astype(np.uint32)[ranges(runs, counts)], offsets_of(counts)[edges]),
+            "tokens": packed(
+                tokens.astype(np.uint32)[ranges(runs, counts)], offsets_of(counts)[edges]
+            ),
             "sets": packed(run_sets, edges),
             # Most sets are a group of their own, and zeros compress away.
             "groups": packed(np.array(groups)[owners[runs]] ^ run_sets, edges),
@@ -116,13 +118,17 @@ def bucket_overlaps(max_groups: int, entries: pa.Table) -> pa.Table:
         open_entries = open_entries[n_cells[open_entries] > step]
         asker, cell = holders[open_entries], first_cell[open_entries] + step
         holder = holders[cells[cell]]
-        pairs.append((asker << 32 | first_of_group[holder])[(holder != asker) | (cell_sizes[cell] > 1)])
+        pairs.append(
+            (asker << 32 | first_of_group[holder])[(holder != asker) | (cell_sizes[cell] > 1)]
+        )
     pairs, overlaps = np.unique(np.concatenate(pairs), return_counts=True)
     crowded, common = np.unique(holders[n_cells > max_groups], return_counts=True)
     return pa.table(
         {
             "set": set_ids[np.concatenate([pairs >> 32, crowded])],
-            "group": pa.chunked_array([groups[pairs & 0xFFFFFFFF], pa.nulls(len(crowded), pa.int64())]),
+            "group": pa.chunked_array(
+                [groups[pairs & 0xFFFFFFFF], pa.nulls(len(crowded), pa.int64())]
+            ),
             "overlap": np.concatenate([overlaps, common]),
         }
     )

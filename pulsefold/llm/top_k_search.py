@@ -35,7 +35,8 @@ def quantize(rows: DataFrame, id_column: str, vector_column: str, scale: int) ->
     """
     vector = F.col(vector_column).cast("array<double>")
     return rows.where(F.forall(vector, lambda x: F.abs(x) < math.inf)).select(
-        F.col(id_column).alias("id"), F.transform(vector, lambda x: F.floor(x * scale)).alias("vector")
+        F.col(id_column).alias("id"),
+        F.transform(vector, lambda x: F.floor(x * scale)).alias("vector"),
     )
 
 
@@ -156,7 +157,9 @@ class _Space:
         @F.arrow_udf("cell long, distance double")
         def nearest_pivot(vectors: pa.Array) -> pa.Array:
             matrix = _matrix(vectors, self.dimensions)
-            points = _lift_queries(matrix) if are_queries else _lift_candidates(matrix, self.max_norm)
+            points = _lift_queries(matrix) if are_queries else _lift_candidates(
+                matrix, self.max_norm
+            )
             parts = np.array_split(points, len(points) * len(self.pivots) // _SCORES_AT_ONCE + 1)
             cells = np.concatenate([(part @ self.pivots.T).argmax(axis=1) for part in parts])
             distances = np.linalg.norm(points - self.pivots[cells], axis=1)

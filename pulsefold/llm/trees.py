@@ -84,7 +84,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, learning_rate: float
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int,
+        depth: int,
+        learning_rate: float,
     ) -> "BoostedTrees":
         """Fit to 0/1 labels. Without any, every probability is one half."""
         prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))

@@ -90,7 +90,9 @@ class UrlClassifier:
         """
         examples = labelled.select("url", F.col("blocked").cast("int")).dropna(subset="blocked")
         examples = examples.distinct()
-        pairs = [F.struct(F.lit(k).alias("kind"), s.alias("suffix")) for k, s in _suffixes().items()]
+        pairs = [
+            F.struct(F.lit(k).alias("kind"), s.alias("suffix")) for k, s in _suffixes().items()
+        ]
         suffixes = store(
             examples.select(F.inline(F.array(*pairs)), "blocked")
             .groupBy("kind", "suffix")
@@ -106,9 +108,11 @@ class UrlClassifier:
         return cls(trees, suffixes)
 
     def score(self, pages: DataFrame) -> DataFrame:
-        """`pages` with the `block_probability` of their `url`, in place of a column of that name."""
+        """`pages` with the `block_probability` of their `url`, in place of any such column."""
         described, features = _describe(pages.drop("block_probability"), self.suffixes)
-        return described.select("row.*", self.trees.probability(features).alias("block_probability"))
+        return described.select(
+            "row.*", self.trees.probability(features).alias("block_probability")
+        )
 
 
 def judge_urls(

@@ -11,7 +11,7 @@ def shingles(text: str | None, width: int = 5) -> frozenset:
 
 
 def jaccard_components(rows: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
-    """`(doc_id, n_shingles, component_id, n_links)` from comparing all pairs that share a shingle."""
+    """`(doc_id, n_shingles, component_id, n_links)` from all pairs that share a shingle."""
     sets = [shingles(text, width) for _, text in rows]
     holders = defaultdict(list)
     for number, own in enumerate(sets):
@@ -21,7 +21,11 @@ def jaccard_components(rows: list[tuple], width: int = 5, percent: int = 75) ->
     for number, own in enumerate(sets):
         shared = Counter(other for shingle in own for other in holders[shingle] if other != number)
         links.append(
-            [o for o, both in shared.items() if 100 * both >= percent * (len(own) + len(sets[o]) - both)]
+            [
+                o
+                for o, both in shared.items()
+                if 100 * both >= percent * (len(own) + len(sets[o]) - both)
+            ]
         )
     result = []
     for number, (doc_id, _) in enumerate(rows):

@@ -81,7 +81,9 @@ def test_the_matrix_gives_each_sets_overlap_with_the_rest_of_each_group():
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abcdefghijklmnop", k=12)) for _ in range(30)]
     groups = [n % 7 for n in range(30)]
-    rows = pa.record_batch([range(30), groups, [t.encode() for t in texts]], ["set", "group", "text"])
+    rows = pa.record_batch(
+        [range(30), groups, [t.encode() for t in texts]], ["set", "group", "text"]
+    )
     entries = pa.Table.from_batches(token_groups.matrix_entries(2, 3, np.uint64([]), [rows]))
     found = Counter()
     for bucket in range(len(entries)):

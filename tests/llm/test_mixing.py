@@ -35,7 +35,9 @@ def plan(docs, weights):
 
 def test_the_flight_keeps_both_totals_and_every_chance():
     draw = np.random.default_rng(0)
-    sizes, chances = np.sort(draw.integers(1, 50, 60))[::-1].astype(float), draw.uniform(0.1, 0.9, 60)
+    sizes, chances = np.sort(
+        draw.integers(1, 50, 60)
+    )[::-1].astype(float), draw.uniform(0.1, 0.9, 60)
     flights = np.array([fly(chances, sizes, draw) for _ in range(1500)])
     assert np.allclose(flights @ sizes, chances @ sizes)
     assert np.allclose(flights.sum(axis=1), chances.sum())
@@ -49,7 +51,9 @@ def test_documents_of_one_size_land_on_the_exact_count():
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
-    sources = spark.createDataFrame([(s,) for s in ["b", None, "𝔞", "Z", "", "ｚ", "b"]], "source string")
+    sources = spark.createDataFrame(
+        [(s,) for s in ["b", None, "𝔞", "Z", "", "ｚ", "b"]], "source string"
+    )
     dealt = dict(tuples(cycled_weights(sources, (3, 1, 2))))
     assert dealt == {"": 3, "Z": 1, "b": 2, "ｚ": 3, "𝔞": 1, None: 2}
 

@@ -51,7 +51,9 @@ def test_the_gradient_matches_finite_differences():
     contexts, targets = draw.integers(0, 33, (50, 4)), draw.integers(0, 32, 50)
     for direction in draw.normal(size=(5, len(network.weights))):
         ahead, back = (
-            WindowNetwork(SHAPE, network.weights + step * direction).log_probabilities(contexts, targets)
+            WindowNetwork(SHAPE, network.weights + step * direction).log_probabilities(
+                contexts, targets
+            )
             for step in (1e-6, -1e-6)
         )
         slope = network.gradient(contexts, targets) @ direction
@@ -75,7 +77,9 @@ def test_held_out_text_beats_its_shuffle_and_gibberish(spark, model):
 def test_the_score_sums_each_word_given_both_sides(model):
     words = [*VOCABULARY[:4], "unheard", VOCABULARY[6]]
     known = model.vocabulary.to_pylist()
-    ids = [32, 32, *(known.index(w.encode()) + 1 if w.encode() in known else 0 for w in words), 32, 32]
+    ids = [
+        32, 32, *(known.index(w.encode()) + 1 if w.encode() in known else 0 for w in words), 32, 32
+    ]
     contexts = np.array([ids[i - 2 : i] + ids[i + 1 : i + 3] for i in range(2, 8)])
     wanted = model.network.log_probabilities(contexts, np.array(ids[2:8])).sum()
     _, found = model.log_likelihoods([b"before", " ".join(words).encode(), b"after"])

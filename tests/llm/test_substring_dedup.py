@@ -43,7 +43,9 @@ def test_long_and_self_similar_texts_are_sorted():
 @given(FEW_LETTERS)
 def test_the_first_phase_orders_suffixes_by_their_longest_lyndon_prefix(text):
     def lyndon_prefix(start: int) -> bytes:
-        return text[start : next(e for e in range(start + 1, len(text) + 1) if text[e:] < text[start:])]
+        return text[
+            start : next(e for e in range(start + 1, len(text) + 1) if text[e:] < text[start:])
+        ]
 
     groups = LyndonGroups(text)
     groups.refine()

@@ -43,7 +43,9 @@ def test_candidates_go_only_to_the_groups_that_need_them(spark):
 def test_a_hot_vector_is_spread_over_tasks(spark):
     rows = table(spark, scattered(900))
     for side, most in zip(route(rows.where("id < 300"), rows, 5, **SMALL_TASKS), (24, 160)):
-        assert max(row[-1] for row in side.groupBy("group", "block", "slice").count().collect()) < most
+        assert max(
+            row[-1] for row in side.groupBy("group", "block", "slice").count().collect()
+        ) < most
 
 
 def test_odd_rows(spark):

@@ -54,7 +54,9 @@ def labelled_urls(spark, seed: int, count: int):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    odd = spark.createDataFrame([(None, True), ("http://a.example/", None)], "url string, b boolean")
+    odd = spark.createDataFrame(
+        [(None, True), ("http://a.example/", None)], "url string, b boolean"
+    )
     return UrlClassifier.fit(labelled_urls(spark, 0, 1500).union(odd), max_rows=1000)
 
 
