@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids, repeats included, and give its place and checksum in the files."""
+    """Write every row's token ids, repeats included, and give its place and checksum."""
     return queries.write_and_verify_tokens(docs)
 
 
