@@ -7,12 +7,14 @@ two lengths, calibrated on the labelled documents, turn them into evidence for o
 passage with the most evidence gives the document's score.
 """
 
+import pickle
 from collections import Counter
 from collections.abc import Sequence
 from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,25 @@ class _Tier(NamedTuple):
 class ToxicityClassifier:
     """Two dictionaries, the thresholds on a window's compressed lengths, and a calibration."""
 
-    def __init__(self, texts: Sequence[bytes], labels: Sequence[int]):
+    def __init__(
+        self, dictionaries: Sequence[bytes], tiers: Sequence[tuple], intercept: float, slope: float
+    ):
+        self._dictionaries = dictionaries
+        self._tiers = [_Tier(*tier) for tier in tiers]
+        self._intercept, self._slope = intercept, slope
+        self._compressors = None
+        self._cache = WordCache()
+
+    def __reduce__(self):
+        return ToxicityClassifier, self.parameters
+
+    @property
+    def parameters(self) -> tuple:
+        """The constructor's arguments, as plain values that can be stored."""
+        return self._dictionaries, list(map(tuple, self._tiers)), self._intercept, self._slope
+
+    @classmethod
+    def train(cls, texts: Sequence[bytes], labels: Sequence[int]) -> "ToxicityClassifier":
         """Train on texts with 0/1 labels. Without both kinds, every score is near their share."""
         fresh = _first_of_each_family(texts)
         texts, labels = [texts[i] for i in fresh], np.array([labels[i] for i in fresh], float)
@@ -55,21 +75,17 @@ class ToxicityClassifier:
         for text, label in zip(texts, labels):
             (toxic if label else ordinary).update(dict.fromkeys(_words(text)).keys())
         telling = _telling_words(toxic, ordinary)
-        plain = [word for word, _ in ordinary.most_common(_DICTIONARY_WINDOWS) if word not in telling]
-        self._dictionaries = _train_dictionary(list(telling)), _train_dictionary(plain)
-        self._compressors = None
-        self._cache = WordCache()
+        plain = [w for w, _ in ordinary.most_common(_DICTIONARY_WINDOWS) if w not in telling]
+        model = cls([_train_dictionary(list(telling)), _train_dictionary(plain)], [], 0.0, 0.0)
 
         words = list(ordinary | toxic)
-        lengths = self.compressed_lengths(words)
+        lengths = model.compressed_lengths(words)
         counts = np.array([[ordinary[word] for word in words], [toxic[word] for word in words]])
-        self._tiers = _calibrate_tiers(lengths, *counts)
-        self._cache.lookup(words, lambda _: self._evidence(lengths))
-        passages = [self.passage_evidence(chunk) for chunk in chunked(texts)]
-        self._intercept, self._slope = _fit_logistic(np.concatenate([[], *passages]), labels)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_compressors": None, "_cache": WordCache()}
+        model._tiers = _calibrate_tiers(lengths, *counts)
+        model._cache.lookup(words, lambda _: model._evidence(lengths))
+        passages = [model.passage_evidence(chunk) for chunk in chunked(texts)]
+        model._intercept, model._slope = _fit_logistic(np.concatenate([[], *passages]), labels)
+        return model
 
     @classmethod
     def fit(
@@ -92,7 +108,9 @@ class ToxicityClassifier:
         texts = docs.select("doc_id", text_bytes().alias("text"))
         drawn = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
         drawn = materialize(
-            drawn.groupBy(F.xxhash64("doc_id").alias("draw"), "toxic").agg(F.min("text").alias("text"))
+            drawn.groupBy(F.xxhash64("doc_id").alias("draw"), "toxic").agg(
+                F.min("text").alias("text")
+            )
         )
 
         chosen, room = [], [max_bytes, max_bytes]
@@ -100,8 +118,15 @@ class ToxicityClassifier:
             if size <= room[label]:
                 room[label] -= size
                 chosen.append(f"{draw}L")
-        sample = sorted(drawn.where(f"draw IN ({', '.join(chosen) or 'NULL'})").collect())
-        return cls([bytes(row.text) for row in sample], [row.toxic for row in sample])
+
+        def train(sample: pa.Table) -> pa.Table:
+            sample = sample.sort_by("draw")
+            model = cls.train(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+            return pa.table({"parameters": [pickle.dumps(model.parameters)]})
+
+        sample = drawn.where(f"draw IN ({', '.join(chosen) or 'NULL'})")
+        trained = sample.groupBy().applyInArrow(train, "parameters binary").collect()
+        return cls(*pickle.loads(trained[0].parameters)) if trained else cls.train([], [])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with the `score` of their whole `text`, from 0 to 1, in place of any such column.
@@ -121,7 +146,9 @@ class ToxicityClassifier:
         """The root of the highest sum of evidence over consecutive windows, for each text."""
         words = split_words(texts, ALPHANUMERIC)
         spellings, places = words.distinct()
-        known = self._cache.lookup(spellings, lambda new: self._evidence(self.compressed_lengths(new)))
+        known = self._cache.lookup(
+            spellings, lambda new: self._evidence(self.compressed_lengths(new))
+        )
         totals = np.concatenate([[0], np.array(known, np.int64)[places].cumsum()])
         running = (totals[start : end + 1] for start, end in zip(words.offsets, words.offsets[1:]))
         return np.sqrt([(own - np.minimum.accumulate(own)).max() / _MILLI for own in running])
@@ -185,7 +212,7 @@ def _overrepresented(toxic: Counter, ordinary: Counter) -> set[bytes]:
 
 
 def _significance(hits: np.ndarray, misses: np.ndarray, usual_odds: float) -> np.ndarray:
-    """The log-likelihood ratio of counts against the usual odds, or 0 where they are not telling."""
+    """The log-likelihood ratio of counts against the usual odds, or 0 if they tell too little."""
     seen, usual = (hits + 1e-9) / (hits + misses + 2e-9), usual_odds / (1 + usual_odds)
     ratio = hits * np.log(seen / usual) + misses * np.log((1 - seen + 1e-12) / (1 - usual))
     return ratio * ((hits >= _MIN_RATIO * usual_odds * misses) & (ratio >= _MIN_SIGNIFICANCE))
@@ -222,7 +249,9 @@ def _calibrate_tiers(lengths: np.ndarray, ordinary: np.ndarray, toxic: np.ndarra
     if not ordinary.any() or not toxic.any():
         return [_Tier(np.inf, -np.inf, 0.0)]
     usual_odds, tiers = toxic.sum() / ordinary.sum(), []
-    (sizes, row), (losses, column) = (np.unique(v, return_inverse=True) for v in (lengths * [1, -1]).T)
+    (sizes, row), (losses, column) = (
+        np.unique(v, return_inverse=True) for v in (lengths * [1, -1]).T
+    )
     left = np.zeros((2, len(sizes), len(losses)))
     np.add.at(left, (slice(None), row, column), [toxic, ordinary])
 

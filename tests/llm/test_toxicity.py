@@ -18,7 +18,9 @@ def insulting(draw: random.Random, words: int) -> str:
 def examples(seed: int, count: int) -> list[tuple]:
     draw = random.Random(seed)
     kinds = [(insulting, 1) if n % 5 == 0 else (prose, 0) for n in range(count)]
-    return [(n, write(draw, draw.randint(30, 200)), label) for n, (write, label) in enumerate(kinds)]
+    return [
+        (n, write(draw, draw.randint(30, 200)), label) for n, (write, label) in enumerate(kinds)
+    ]
 
 
 def fit(spark, rows, **bounds) -> ToxicityClassifier:
@@ -36,7 +38,9 @@ def classifier(spark):
 
 def test_held_out_documents_are_told_apart(spark, classifier):
     rows = examples(1, 300)
-    scores = dict(tuples(classifier.score(documents(spark, (r[:2] for r in rows))), "doc_id", "score"))
+    scores = dict(
+        tuples(classifier.score(documents(spark, (r[:2] for r in rows))), "doc_id", "score")
+    )
     assert sum((scores[n] >= 0.7) == bool(label) for n, _, label in rows) >= 297
 
 
@@ -63,7 +67,7 @@ def test_near_copies_of_a_toxic_document_do_not_taint_its_other_words():
     topic = "lighthouse keepers polish brass lanterns nightly"
     copied = f"{insulting(draw, 150)} {topic}"
     rows = examples(0, 300) + [(0, edited(draw, copied, 1), 1) for _ in range(40)]
-    trained = ToxicityClassifier([row[1].encode() for row in rows], [row[2] for row in rows])
+    trained = ToxicityClassifier.train([row[1].encode() for row in rows], [row[2] for row in rows])
     assert trained.probabilities([topic.encode()])[0] < 0.1
 
 
@@ -74,5 +78,5 @@ def test_without_a_sample_every_score_is_one_half(spark, bounds):
 
 
 def test_without_toxic_examples_nothing_is_toxic():
-    trained = ToxicityClassifier([b"one text", b"and another"], [0, 0])
+    trained = ToxicityClassifier.train([b"one text", b"and another"], [0, 0])
     assert trained.probabilities([b"nitwit dolt"])[0] < 0.1
