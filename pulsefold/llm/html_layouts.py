@@ -101,7 +101,8 @@ class _Layout:
         return self._region("footer", "footer", self._some(self._links(3)) + self._blurb(30))
 
     def _links(self, most_words: int) -> str:
-        return f"<ul>{self._several(lambda: self._text('li', _OTHER, 1, most_words, linked=1))}</ul>"
+        items = self._several(lambda: self._text("li", _OTHER, 1, most_words, linked=1))
+        return f"<ul>{items}</ul>"
 
     def _blurb(self, most_words: int) -> str:
         tag = "div" if self._style == "flat" else self._draw.choice(("p", "div"))
