@@ -31,3 +31,9 @@ class BatchLog:
         """The stored rows; conditions on `batch` or the partition's name skip other folders."""
         schema = struct_of(self.schema, batch=LONG, **{self.partitioning.name: INT})
         return read_or_empty(self.spark, self.path, schema).where(where).select(*self.schema.names)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, found without listing the folders of all the others."""
+        schema = struct_of(self.schema, **{self.partitioning.name: INT})
+        stored = read_or_empty(self.spark, f"{self.path}/batch={batch_id}", schema)
+        return stored.select(*self.schema.names)

@@ -100,7 +100,7 @@ class WorkoutHeartRate(StreamJob):
             return
         records = parse_records(scan_records(batch), self.settings)
         self.tiles.append(heart_rate_tiles(records), batch_id)
-        new_tiles = self.tiles.read(f"batch = {batch_id}")
+        new_tiles = self.tiles.read_batch(batch_id)
 
         spans = self.matches.hold(workout_spans(parse_workouts(scan_workouts(batch))), "spans")
         starts = spans.selectExpr("least(start_instant, end_instant) AS tile_start")

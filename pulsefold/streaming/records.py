@@ -94,7 +94,7 @@ class DeduplicatedCalories(StreamJob):
         earlier = self.seen.read(f"batch < {batch_id} AND {months}")
         same_days = earlier.join(energy, ["subject_id", "day"], "left_semi").select(energy.columns)
         self.seen.append(energy.subtract(same_days), batch_id)
-        first_copies = normalize_records(self.seen.read(f"batch = {batch_id}"), self.settings)
+        first_copies = normalize_records(self.seen.read_batch(batch_id), self.settings)
         self.sums.accumulate(record_sums(first_copies), DAY_KEY, batch_id)
 
     def read(self) -> DataFrame:

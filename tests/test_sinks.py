@@ -162,6 +162,7 @@ def test_a_repeated_batch_replaces_its_part_of_a_log(spark, counts, tmp_path):
     log.append(counts((JUNE, 2), (JULY, 3)), 2)
     log.append(counts((JUNE, 2)), 2)
     assert_rows(log.read(), [(MAY, 1), (JUNE, 2)])
+    assert rows(log.read_batch(2)) == [(JUNE, 2)] and log.read_batch(0).isEmpty()
 
 
 def test_the_number_of_buckets_is_fixed_by_its_first_use(spark, tmp_path):
