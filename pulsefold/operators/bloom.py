@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter has at most this many rows of two bigints, however many keys there are. Ten million
@@ -22,6 +22,15 @@ def might_match(
         bits: A bigint column of both sides to use in place of those three bits. A row then also
             needs all of its own to be set by wanted rows, such as the minutes of an hour.
     """
+    return rows.join(*_filter(wanted, keys, bits), "left_semi")
+
+
+def cannot_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that `might_match` drops."""
+    return rows.join(*_filter(wanted, keys, None), "left_anti")
+
+
+def _filter(wanted: DataFrame, keys: Sequence[str], bits: str | None) -> tuple[DataFrame, Column]:
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = f"pmod({hashed} >> 18, {_MAX_WORDS})"
     bits = bits or " | ".join(
@@ -29,5 +38,4 @@ def might_match(
     )
     words = wanted.groupBy(F.expr(f"{word} AS bloom_word"))
     bloom = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS bloom_bits")))
-    is_set = F.expr(f"{word} = bloom_word AND (({bits}) & ~bloom_bits) = 0")
-    return rows.join(bloom, is_set, "left_semi")
+    return bloom, F.expr(f"{word} = bloom_word AND (({bits}) & ~bloom_bits) = 0")

@@ -11,6 +11,7 @@ from pulsefold.functions.sleep import is_sleep
 from pulsefold.functions.sums import narrowed, wide_sum
 from pulsefold.functions.text import split_quantity
 from pulsefold.functions.times import DAY, MINUTE, local_date
+from pulsefold.operators.bloom import cannot_match, might_match
 from pulsefold.operators.columns import date_cutoff
 from pulsefold.plans.daily import date_spine
 from pulsefold.plans.day_sums import DAY_KEY
@@ -59,9 +60,12 @@ def _flag(parsed: DataFrame, columns: list[str], faults: Mapping[str, Column]) -
 def deduplicate_records(raw_records: DataFrame) -> DataFrame:
     """One row per set of copies, with the source of the first delivery and the count of `copies`.
 
-    Deliveries at the same time are decided by source name, then version, nulls last. This is an
+    Deliveries at the same time are decided by source name, then version, nulls last. Row hashes are
+    counted first, and only the rows whose hash may repeat are sorted and shuffled. That step is an
     aggregation rather than a window, so a flood of copies shrinks before the shuffle.
     """
+    hashed = raw_records.withColumn("row_hash", F.xxhash64(*RECORD_IDENTITY))
+    repeated = hashed.groupBy("row_hash").count().where("count > 1")
     first_delivery = """
         min(struct(
             received_at,
@@ -69,8 +73,10 @@ def deduplicate_records(raw_records: DataFrame) -> DataFrame:
             source_version IS NULL AS unversioned, source_version
         )) AS first
     """
-    return (
-        raw_records.groupBy(*RECORD_IDENTITY)
+    merged = (
+        might_match(hashed, repeated, ["row_hash"])
+        # With the hash first, sorting rarely has to compare text.
+        .groupBy("row_hash", *RECORD_IDENTITY)
         .agg(F.expr(first_delivery), F.expr("count(*) AS copies"))
         .selectExpr(
             "subject_id",
@@ -85,6 +91,8 @@ def deduplicate_records(raw_records: DataFrame) -> DataFrame:
             "copies",
         )
     )
+    single = cannot_match(hashed, repeated, ["row_hash"]).withColumn("copies", F.lit(1))
+    return merged.unionByName(single.select(merged.columns))
 
 
 def record_type_catalog(parsed_records: DataFrame) -> DataFrame:
