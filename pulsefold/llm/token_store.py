@@ -9,6 +9,7 @@ import uuid
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,9 @@ _MANIFEST = "name string, part int, start_in_part long, n_tokens long"
 # Positions and files meet on stretches of this many tokens, which makes the lookup an equi-join.
 _STRETCH = 1 << 20
 
+_DIVIDER = b" \x01 "
+_WORDS_PER_CALL = 200
+
 
 class TextEncoder:
     """Turns texts into ids with a tokenizer file of the `tokenizers` library.
@@ -52,7 +56,7 @@ class TextEncoder:
         else:
             words = split_words(texts, AS_WRITTEN)
             spellings, places = words.distinct()
-            pieces, text_offsets = self._cache.lookup(spellings, self._encode_each), words.offsets
+            pieces, text_offsets = self._cache.lookup(spellings, self._encode_words), words.offsets
         in_order = pa.LargeListArray.from_arrays(
             offsets_of(list(map(len, pieces))) // 4, np.frombuffer(b"".join(pieces), np.uint32)
         ).take(places)
@@ -60,6 +64,21 @@ class TextEncoder:
         ids = np.insert(in_order.values.to_numpy(), offsets[1:], self._end_id)
         return ids, np.diff(offsets) + 1
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids. Many words go through the tokenizer as one text, with dividers."""
+        divider = np.frombuffer(self._encode_each([_DIVIDER])[0], np.uint32)
+        pieces = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            chunk = words[first : first + _WORDS_PER_CALL]
+            [joined] = self._encode_each([_DIVIDER.join(chunk)])
+            cuts = (4 * np.flatnonzero(np.isin(np.frombuffer(joined, np.uint32), divider))).tolist()
+            if len(divider) == 1 and len(cuts) == len(chunk) - 1:
+                pieces += [joined[start + 4 : end] for start, end in pairwise([-4, *cuts, None])]
+            else:
+                # A word holds the divider itself.
+                pieces += self._encode_each(chunk)
+        return pieces
+
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         if self._tokenizer is None:
             # Spark already runs one task per core.
@@ -67,12 +86,12 @@ class TextEncoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        packed = []
+        pieces = []
         for chunk in chunked(texts, 1 << 14):
             decoded = [text.decode(errors="replace") for text in chunk]
             encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            packed += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return packed
+            pieces += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pieces
 
 
 class TokenStore:
@@ -117,7 +136,7 @@ class TokenStore:
         )
 
     def read(self) -> DataFrame:
-        """Every document as `doc_id`, `start`, `n_tokens` and `ids` (little-endian uint32 bytes)."""
+        """Every document as `doc_id`, `start`, `n_tokens` and `ids` (little-endian uint32)."""
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         return self.files().repartition(tasks, "start").mapInArrow(
             partial(_read_files, self._folder), "doc_id long, start long, n_tokens long, ids binary"

@@ -17,6 +17,7 @@ from pulsefold.llm.token_store import TextEncoder, TokenStore
 from tests.llm.corpora import documents, prose, tuples, with_clashing
 
 ODD_TEXTS = [None, "", " \n", "It's <|endoftext|> ΟΔΟΣ İ", "e\u0301 \u0301a\xa0b\x1cc\x85d 12 😀\0"]
+ODD_TEXTS += ["\x01 a\x01 \x01b"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,7 +67,9 @@ def test_unusable_widths_and_foreign_files_are_rejected():
 )
 def test_the_store_holds_the_tokenizers_ids_in_order(spark, tmp_path, name, word_by_word):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, prose(draw, 60_000), *(prose(draw, draw.randrange(90)) for _ in range(150))]
+    texts = [
+        *ODD_TEXTS, prose(draw, 60_000), *(prose(draw, draw.randrange(90)) for _ in range(150))
+    ]
     rows = [(None, "no id"), (-5, "a twin"), (-5, "a twin"), (-5, "other"), *enumerate(texts)]
     docs = with_clashing(documents(spark, draw.sample(rows, len(rows))), "start", "ids", "name")
     store = TokenStore(spark, str(tmp_path / "a store"))
