@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns of `documents` and drop any others.
-An empty table passes through every stage as an empty table.
+Texts of any length are judged whole, and nulls in other columns pass through. Repeated rows are
+judged alike, and count as copies where duplicates are dropped. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
