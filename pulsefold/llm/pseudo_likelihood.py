@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.llm.sharing import share
-from pulsefold.llm.staging import stage
+from pulsefold.llm.staging import in_turn, stage
 from pulsefold.llm.texts import batch_rows, chunked, per_text, text_bytes, with_fields
 from pulsefold.llm.window_network import Shape, WindowNetwork
 from pulsefold.llm.words import ALPHANUMERIC, Words, split_words
 
 # All words outside the vocabulary share this id.
 _RARE = 0
-_SCORED_AT_ONCE = 1 << 13
-_COPIES = "shard long, examples long, weights binary"
+_SCORED_AT_ONCE = 1 << 18
+_COPIES = "shard int, examples long, weights binary"
 _AVERAGED_AT_ONCE = 16
 
 
@@ -87,7 +87,8 @@ class MaskedLanguageModel:
         for epoch in range(training.epochs):
             draw = F.xxhash64("draw", F.lit(training.seed), F.lit(epoch))
             dealt = texts.withColumn("draw", draw)
-            dealt = dealt.withColumn("shard", F.expr(f"pmod(draw div {training.rounds}, {shards})"))
+            shard = F.expr(f"int(pmod(draw div {training.rounds}, {shards}))")
+            dealt = dealt.withColumn("shard", shard)
             for number in range(training.rounds):
                 own = dealt.where(F.pmod("draw", F.lit(training.rounds)) == number)
                 model = model._after_round(own, shards, training)
@@ -135,15 +136,17 @@ class MaskedLanguageModel:
         reach = self.network.shape.reach
         return padded[masked[:, None] + np.r_[-reach:0, 1 : reach + 1]], padded[masked]
 
-    def _after_round(self, texts: DataFrame, shards: int, training: Training) -> "MaskedLanguageModel":
+    def _after_round(
+        self, texts: DataFrame, shards: int, training: Training
+    ) -> "MaskedLanguageModel":
         shared = share(texts.sparkSession, self)
 
         def train(shard: pa.Table) -> pa.Table:
             return shared.value._train_copy(shard, training)
 
-        copies = texts.groupBy("shard").applyInArrow(train, _COPIES)
+        copies = in_turn(texts, "shard", shards).applyInArrow(train, _COPIES)
         while shards > 1:
-            copies = copies.withColumn("shard", F.expr(f"shard div {_AVERAGED_AT_ONCE}"))
+            copies = copies.withColumn("shard", F.expr(f"int(shard div {_AVERAGED_AT_ONCE})"))
             copies = copies.groupBy("shard").applyInArrow(_average, _COPIES)
             shards = math.ceil(shards / _AVERAGED_AT_ONCE)
         averaged = copies.where("examples > 0").collect()

@@ -8,9 +8,14 @@ exactly normalized, at the cost of two small softmaxes instead of one over the w
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+# So many examples are scored at once that their logits fit a processor's cache.
+_CACHED_ROWS = 1024
+_LARGEST_EXPONENT = 60
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -34,10 +39,9 @@ class Shape:
             "embeddings": (self.vocabulary + 1, self.embedding),
             "hidden": (2 * self.reach * self.embedding, self.hidden),
             "hidden_bias": (self.hidden,),
-            "classes": (self.classes, self.hidden),
-            "class_bias": (self.classes, 1),
-            "words": (self.classes, self.class_size, self.hidden),
-            "word_bias": (self.classes, self.class_size, 1),
+            # The last row of an output layer is its bias.
+            "classes": (1, self.hidden + 1, self.classes),
+            "words": (self.classes, self.hidden + 1, self.class_size),
         }
 
 
@@ -49,7 +53,9 @@ class WindowNetwork:
         sizes = list(map(math.prod, shape.layers.values()))
         self.weights = np.zeros(sum(sizes), np.float32) if weights is None else weights
         parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self._layers = {n: part.reshape(dims) for (n, dims), part in zip(shape.layers.items(), parts)}
+        self._layers = {
+            n: part.reshape(dims) for (n, dims), part in zip(shape.layers.items(), parts)
+        }
 
     def __reduce__(self):
         return WindowNetwork, (self.shape, self.weights)
@@ -60,38 +66,42 @@ class WindowNetwork:
         network, random = cls(shape), np.random.default_rng(seed)
         layers = network._layers
         layers["embeddings"][:] = random.normal(0, 0.1, layers["embeddings"].shape)
-        layers["hidden"][:] = random.normal(0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape)
-        by_class = (counts + 0.01).reshape(layers["word_bias"].shape)
-        layers["word_bias"][:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
-        layers["class_bias"][:] = np.log(by_class.sum(axis=1) / by_class.sum())
+        layers["hidden"][:] = random.normal(
+            0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape
+        )
+        by_class = (counts + 0.01).reshape(shape.classes, shape.class_size)
+        layers["words"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        layers["classes"][:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         return network
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target between its `2 * reach` neighbours."""
-        hidden = self._hidden(self._inputs(contexts))
-        total = np.zeros(len(targets))
-        for rows, layer, wanted in self._softmaxes(targets):
-            logits = self._logits(hidden[rows], layer)
-            chosen = logits[wanted, np.arange(len(wanted))]
-            total[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        total, order = np.zeros(len(targets)), self._by_class(targets)
+        for first in range(0, len(order), _CACHED_ROWS):
+            rows = order[first : first + _CACHED_ROWS]
+            hidden = self._hidden(self._inputs(contexts.take(rows, axis=0)))
+            for name, parts, wanted in self._softmaxes(targets[rows]):
+                logits = self._logits(hidden, name, parts)
+                chosen = logits[np.arange(len(rows)), wanted]
+                total[rows] += chosen - np.log(_row_sums(np.exp(logits, out=logits)))
         return total
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like `weights`."""
-        slopes = WindowNetwork(self.shape)
+        slopes, order = WindowNetwork(self.shape), self._by_class(targets)
+        contexts, targets = contexts[order], targets[order]
         inputs = self._inputs(contexts)
         hidden = self._hidden(inputs)
         hidden_slope = np.zeros_like(hidden)
-        for rows, layer, wanted in self._softmaxes(targets):
-            own = hidden[rows]
-            error = np.exp(self._logits(own, layer))
-            error /= error.sum(axis=0)
-            error[wanted, np.arange(len(wanted))] -= 1
-            weight_slope, bias_slope = slopes._output(layer)
-            weight_slope[:], bias_slope[:, 0] = error @ own, error.sum(axis=1)
-            hidden_slope[rows] += error.T @ self._output(layer)[0]
-
-        hidden_slope *= 1 - hidden**2
+        for name, parts, wanted in self._softmaxes(targets):
+            error = np.exp(self._logits(hidden, name, parts))
+            error /= _row_sums(error)[:, None]
+            error[np.arange(len(wanted)), wanted] -= 1
+            for number, rows in parts:
+                slopes._layers[name][number] = hidden[rows].T @ error[rows]
+                hidden_slope[rows] += error[rows] @ self._layers[name][number].T
+
+        hidden_slope = (hidden_slope * (1 - hidden**2))[:, :-1]
         slopes._layers["hidden"][:] = inputs.T @ hidden_slope
         slopes._layers["hidden_bias"][:] = hidden_slope.sum(axis=0)
         cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
@@ -104,40 +114,47 @@ class WindowNetwork:
     ) -> "WindowNetwork":
         """A copy that has seen the examples once, in the given order, under AdaGrad."""
         network = WindowNetwork(self.shape, self.weights.copy())
-        squares = np.ones_like(self.weights)
+        squares, scratch = np.ones_like(self.weights), np.empty_like(self.weights)
         for first in range(0, len(targets), batch):
-            slope = network.gradient(contexts[first : first + batch], targets[first : first + batch])
-            squares += slope * slope
-            slope /= np.sqrt(squares)
-            network.weights -= np.float32(learning_rate) * slope
+            slope = network.gradient(
+                contexts[first : first + batch], targets[first : first + batch]
+            )
+            squares += np.square(slope, out=scratch)
+            slope /= np.sqrt(squares, out=scratch)
+            slope *= learning_rate
+            network.weights -= slope
         return network
 
+    def _by_class(self, targets: np.ndarray) -> np.ndarray:
+        return np.argsort((targets // self.shape.class_size).astype(np.uint16), kind="stable")
+
     def _inputs(self, contexts: np.ndarray) -> np.ndarray:
         return self._layers["embeddings"].take(contexts, axis=0).reshape(len(contexts), -1)
 
     def _hidden(self, inputs: np.ndarray) -> np.ndarray:
-        return np.tanh(inputs @ self._layers["hidden"] + self._layers["hidden_bias"])
-
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple]:
-        """The rows, output layer and wanted outputs of each softmax that the targets pass."""
+        """The hidden layer's outputs, and a 1 for the bias of the output layers."""
+        outputs = np.tanh(inputs @ self._layers["hidden"] + self._layers["hidden_bias"])
+        return np.column_stack([outputs, np.ones(len(outputs), outputs.dtype)])
+
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, list, np.ndarray]]:
+        """For targets in order of class: each output layer, its matrix for each stretch of rows,
+        and the wanted outputs.
+        """
         classes, members = np.divmod(targets, self.shape.class_size)
-        yield slice(None), None, classes
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(self.shape.classes + 1)).tolist()
-        for layer, (start, end) in enumerate(zip(edges, edges[1:])):
-            if end > start:
-                yield order[start:end], layer, members[order[start:end]]
-
-    def _output(self, layer: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The weights and biases for the words of one class, or for the classes themselves."""
-        if layer is None:
-            return self._layers["classes"], self._layers["class_bias"]
-        return self._layers["words"][layer], self._layers["word_bias"][layer]
-
-    def _logits(self, hidden: np.ndarray, layer: int | None) -> np.ndarray:
-        """One column per example, shifted so that its highest is 0."""
-        weights, bias = self._output(layer)
-        logits = weights @ hidden.T
-        logits += bias
-        logits -= logits.max(axis=0)
+        yield "classes", [(0, slice(None))], classes
+        edges = pairwise(np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist())
+        yield "words", [(n, slice(a, b)) for n, (a, b) in enumerate(edges) if b > a], members
+
+    def _logits(self, hidden: np.ndarray, name: str, parts: list) -> np.ndarray:
+        matrices = self._layers[name]
+        logits = np.empty((len(hidden), matrices.shape[-1]), hidden.dtype)
+        for number, rows in parts:
+            np.matmul(hidden[rows], matrices[number], out=logits[rows])
+        if logits.max() > _LARGEST_EXPONENT:
+            logits -= logits.max(axis=1, keepdims=True)
         return logits
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    # Several times faster than `sum` over so short an axis.
+    return values @ np.ones(values.shape[1], values.dtype)
