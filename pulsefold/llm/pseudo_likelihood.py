@@ -8,12 +8,11 @@ and Spark averages the copies. Every document takes part, however large the corp
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.llm.sharing import share
@@ -24,8 +23,14 @@ from pulsefold.llm.words import ALPHANUMERIC, Words, split_words
 
 # All words outside the vocabulary share this id.
 _RARE = 0
+# A word that the corpus lacks counts as seen so often.
+_UNSEEN = 0.5
 _SCORED_AT_ONCE = 1 << 18
-_COPIES = "shard int, examples long, weights binary"
+# Copies travel in pieces of so many weights: a bit for each, and the steps of those that moved.
+_PIECE = 1 << 16
+# Far finer than the noise of descent. The weights themselves keep single precision.
+_STEP = np.float16
+_COPIES = "shard int, piece long, examples long, moved binary, steps binary"
 _AVERAGED_AT_ONCE = 16
 
 
@@ -37,6 +42,9 @@ class Training:
         mask_share: The share of each document's words that one epoch masks and learns from.
         rounds: How often the copies are averaged in one epoch.
         shard_bytes: About how much text one copy sees in one round.
+        min_count: Every word seen so often gets weights of its own.
+        held_counts: The counts of up to so many rarer words are held in memory. More of them stay
+            in a table and are joined, which gives the same scores.
     """
 
     mask_share: float = 0.15
@@ -46,18 +54,24 @@ class Training:
     batch: int = 1024
     learning_rate: float = 0.15
     seed: int = 0
+    min_count: int = 5
+    held_counts: int = 100_000
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A network, the `vocabulary` of its ids from 1, and the number of rarer words in the corpus.
+    """A network, the `vocabulary` of its ids from 1, and the counts of all rarer words.
 
+    There are `rare_words` of those, which occur `rare_total` times in the corpus.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
     """
 
     network: WindowNetwork
     vocabulary: pa.Array
     rare_words: int
+    rare_total: int
+    rare_counts: dict[bytes, int] | DataFrame = field(default_factory=dict, repr=False)
+    _ids: dict[bytes, int] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -65,6 +79,7 @@ class MaskedLanguageModel:
     ) -> "MaskedLanguageModel":
         """Count the words of every `(doc_id, text)` row, and train on all of them.
 
+        `shape` is the network's least size. It grows to hold every word of `training.min_count`.
         The model depends on the rows but not on their partitioning. An empty corpus gives one that
         finds all words equally likely.
         """
@@ -74,14 +89,15 @@ class MaskedLanguageModel:
         n_different, n_words, n_bytes = counts.selectExpr(
             "count(*)", "coalesce(sum(count), 0)", "coalesce(sum(count * (length(word) + 1)), 1)"
         ).first()
-        common = counts.orderBy(F.desc("count"), "word").limit(shape.vocabulary - 1).toArrow()
+        common, rare = _common_and_rare(counts, training.min_count, shape.vocabulary - 1)
+        shape = shape.holding(len(common) + 1)
 
         frequencies = np.zeros(shape.vocabulary)
         frequencies[1 : len(common) + 1] = common["count"]
         frequencies[_RARE] = n_words - frequencies.sum()
         network = WindowNetwork.from_counts(shape, frequencies, training.seed)
-        vocabulary = pa.array(common["word"].to_pylist(), pa.large_binary())
-        model = cls(network, vocabulary, n_different - len(common))
+        vocabulary = common["word"].cast(pa.large_binary()).combine_chunks()
+        model = cls(network, vocabulary, n_different - len(common), int(frequencies[_RARE]))
 
         shards = math.ceil(n_bytes / training.rounds / training.shard_bytes)
         for epoch in range(training.epochs):
@@ -91,55 +107,84 @@ class MaskedLanguageModel:
             dealt = dealt.withColumn("shard", shard)
             for number in range(training.rounds):
                 own = dealt.where(F.pmod("draw", F.lit(training.rounds)) == number)
-                model = model._after_round(own, shards, training)
-        return model
+                model._train_round(own, shards, training)
+        if model.rare_words <= training.held_counts:
+            rare = _as_dict(rare)
+        return replace(model, rare_counts=rare)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every word of every `text`.
 
-        A rare word gets an equal part of the probability of all rare words, so that gibberish does
-        not pass as predictable. A null or empty text has no words, a likelihood of 0 and a null
-        perplexity. Every row is scored alone, so repeated rows agree up to rounding.
+        Rare words divide the probability of their shared id by their counts. An unseen word gets
+        half the part of a word seen once, so that gibberish does not pass as predictable. A null
+        or empty text has no words, a likelihood of 0 and a null perplexity. Every row is scored
+        alone, so repeated rows agree up to rounding.
 
         Returns:
             `docs` with `n_words`, `pseudo_log_likelihood` (natural logarithm) and
             `pseudo_perplexity`, in place of any columns of the same names.
         """
-        shared = share(docs.sparkSession, self)
+        joined = isinstance(self.rare_counts, DataFrame)
+        shared = _SharedModel(docs.sparkSession, replace(self, rare_counts={}) if joined else self)
         scores = per_text(
             lambda texts: shared.value.log_likelihoods(texts),
             "n_words long, pseudo_log_likelihood double",
         )
         perplexity = F.exp(-F.try_divide("pseudo_log_likelihood", "n_words"))
         scored = with_fields(docs, scores, "n_words", "pseudo_log_likelihood")
+        if joined:
+            rare = per_text(lambda texts: [shared.value._rare_in(texts)], "words array<binary>")
+            scored = _with_rare_counts(scored, rare["words"], self.rare_counts)
         return scored.withColumn("pseudo_perplexity", perplexity)
 
     def log_likelihoods(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words and pseudo-log-likelihood."""
         words = split_words(texts, ALPHANUMERIC)
         padded, places = self._padded_ids(words)
-        scores = np.where(padded[places] == _RARE, -math.log(max(1, self.rare_words)), 0.0)
+        scores, rare = np.zeros(len(places)), padded[places] == _RARE
+        scores[rare] = self._log_shares(words.values.filter(rare).to_numpy(False).tolist())
         for first in range(0, len(places), _SCORED_AT_ONCE):
             part = slice(first, first + _SCORED_AT_ONCE)
             scores[part] += self.network.log_probabilities(*self._examples(padded, places[part]))
         return words.counts, np.bincount(words.owners, scores, len(texts))
 
+    def _log_shares(self, rare: list[bytes]) -> np.ndarray:
+        """The log-probability of each word, given that it is a rare one."""
+        counts = self.rare_counts
+        if isinstance(counts, DataFrame):
+            counts = _as_dict(counts.where(F.col("word").isin(set(rare))))
+        own = [counts.get(word, _UNSEEN) for word in rare]
+        return np.log(own) - math.log(max(_UNSEEN, self.rare_total))
+
+    def _rare_in(self, texts: list[bytes]) -> pa.Array:
+        """Each text's words outside the vocabulary."""
+        words = split_words(texts, ALPHANUMERIC)
+        rare = np.flatnonzero(self._word_ids(words) == _RARE)
+        spellings = words.values.take(rare).cast(pa.binary())
+        return pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), spellings)
+
+    def _word_ids(self, words: Words) -> np.ndarray:
+        # Built once per worker, so that the cost of a few texts does not grow with the vocabulary.
+        if not self._ids:
+            self._ids.update((word, n) for n, word in enumerate(self.vocabulary.to_numpy(False), 1))
+        spellings, places = words.distinct()
+        return np.array([self._ids.get(word, _RARE) for word in spellings], np.int32)[places]
+
     def _padded_ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids with padding around each text, and the place of each word among them."""
         shape = self.network.shape
         places = np.arange(len(words.values)) + shape.reach * (words.owners + 1)
         padded = np.full(len(places) + shape.reach * len(words.offsets), shape.vocabulary, np.int32)
-        padded[places] = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
+        padded[places] = self._word_ids(words)
         return padded, places
 
     def _examples(self, padded: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         reach = self.network.shape.reach
         return padded[masked[:, None] + np.r_[-reach:0, 1 : reach + 1]], padded[masked]
 
-    def _after_round(
-        self, texts: DataFrame, shards: int, training: Training
-    ) -> "MaskedLanguageModel":
-        shared = share(texts.sparkSession, self)
+    def _train_round(self, texts: DataFrame, shards: int, training: Training) -> None:
+        """Move the weights, in place, by the mean steps of one copy per shard."""
+        shared = _SharedModel(texts.sparkSession, self)
 
         def train(shard: pa.Table) -> pa.Table:
             return shared.value._train_copy(shard, training)
@@ -147,14 +192,13 @@ class MaskedLanguageModel:
         copies = in_turn(texts, "shard", shards).applyInArrow(train, _COPIES)
         while shards > 1:
             copies = copies.withColumn("shard", F.expr(f"int(shard div {_AVERAGED_AT_ONCE})"))
-            copies = copies.groupBy("shard").applyInArrow(_average, _COPIES)
+            copies = copies.groupBy("shard", "piece").applyInArrow(_average, _COPIES)
             shards = math.ceil(shards / _AVERAGED_AT_ONCE)
-        averaged = copies.where("examples > 0").collect()
-        shared.unpersist()
-        if not averaged:
-            return self
-        weights = np.frombuffer(averaged[0].weights, np.float32)
-        return replace(self, network=WindowNetwork(self.network.shape, weights))
+        averaged = stage(copies, "weights")
+        shared.destroy()
+        weights = self.network.weights
+        for row in averaged.toLocalIterator():
+            weights[row.piece * _PIECE + _places(row.moved)] += np.frombuffer(row.steps, _STEP)
 
     def _train_copy(self, shard: pa.Table, training: Training) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -165,11 +209,33 @@ class MaskedLanguageModel:
             masked = places[random.random(len(places)) < training.mask_share]
             examples.append(self._examples(padded, masked))
         contexts, targets = map(np.concatenate, zip(*examples))
+        examples.clear()
         order = random.permutation(len(targets))
-        copy = self.network.trained(
-            contexts[order], targets[order], training.learning_rate, training.batch
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        moved, steps = self.network.steps(contexts, targets, training.learning_rate, training.batch)
+        pieces = np.split(moved, range(_PIECE, len(moved), _PIECE))
+        steps = np.split(steps, np.cumsum(list(map(np.count_nonzero, pieces))))
+        return pa.concat_tables(
+            _piece_row(shard, number, len(targets), *piece)
+            for number, piece in enumerate(zip(pieces, steps))
         )
-        return _copy_row(shard, len(targets), copy.weights)
+
+
+class _SharedModel:
+    """A broadcast model. Its weights go as a bare array, which is pickled without a copy."""
+
+    def __init__(self, spark: SparkSession, model: MaskedLanguageModel):
+        self._shape = model.network.shape
+        self._weights = spark.sparkContext.broadcast(model.network.weights)
+        self._rest = share(spark, replace(model, network=None, _ids={}))
+
+    @property
+    def value(self) -> MaskedLanguageModel:
+        return replace(self._rest.value, network=WindowNetwork(self._shape, self._weights.value))
+
+    def destroy(self) -> None:
+        self._weights.destroy()
+        self._rest.destroy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,17 +244,65 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "count"])
 
 
+def _common_and_rare(counts: DataFrame, min_count: int, room: int) -> tuple[pa.Table, DataFrame]:
+    """The counts of the network's words, commonest first, and those of all other words.
+
+    The network gets every word of `min_count`, and rarer ones too if it has `room` to spare.
+    """
+    frequent = F.col("count") >= min_count
+    common, rare = counts.where(frequent), counts.where(~frequent)
+    if common.count() < room:
+        common = counts.orderBy(F.desc("count"), "word").limit(room)
+        rare = rare.join(common, "word", "anti")
+    return common.toArrow().sort_by([("count", "descending"), ("word", "ascending")]), rare
+
+
+def _as_dict(counts: DataFrame) -> dict[bytes, int]:
+    return dict(batch_rows(counts.toArrow().to_batches(), "word", "count"))
+
+
+def _with_rare_counts(scored: DataFrame, rare_words: Column, counts: DataFrame) -> DataFrame:
+    """Raise likelihoods that took all `rare_words` for unseen by what their `counts` add."""
+    digest = F.unhex(F.sha2(text_bytes(), 256))
+    texts = scored.select(digest.alias("digest"), rare_words.alias("words")).distinct()
+    found = texts.select("digest", F.explode_outer("words").alias("word")).join(counts, "word")
+    # Decimals add up to the same sum in any order.
+    gain = F.log(F.col("count") / _UNSEEN).cast("decimal(18, 15)")
+    gains = found.groupBy("digest").agg(F.sum(gain).cast("double").alias("gain"))
+
+    # Numbered names cannot clash with those of the join.
+    names = {name: f"_{number}" for number, name in enumerate(scored.columns)}
+    rows = scored.select("*", digest).toDF(*names.values(), "digest").join(gains, "digest", "left")
+    likelihood = names["pseudo_log_likelihood"]
+    rows = rows.withColumn(likelihood, F.col(likelihood) + F.coalesce("gain", F.lit(0.0)))
+    return rows.select(*names.values()).toDF(*names)
+
+
 def _average(copies: pa.Table) -> pa.Table:
-    """The mean of some copies, weighted by the examples that each has seen."""
-    copies = copies.sort_by([("examples", "ascending"), ("weights", "ascending")])
-    examples = copies["examples"].to_numpy()
-    total = sum(
-        np.frombuffer(weights.as_py(), np.float32) * np.float64(seen)
-        for weights, seen in zip(copies["weights"], examples)
+    """The mean of one piece of some copies, weighted by the examples that each has seen."""
+    columns = ["examples", "moved", "steps"]
+    total, examples = np.zeros(_PIECE), 0
+    for seen, moved, steps in sorted(batch_rows(copies.to_batches(), *columns)):
+        total[_places(moved)] += np.frombuffer(steps, _STEP).astype(np.float64) * seen
+        examples += seen
+    moved = total != 0
+    mean = total[moved] / max(1, examples)
+    return _piece_row(copies, copies["piece"][0].as_py(), examples, moved, mean)
+
+
+def _piece_row(
+    group: pa.Table, piece: int, examples: int, moved: np.ndarray, steps: np.ndarray
+) -> pa.Table:
+    return pa.table(
+        {
+            "shard": group["shard"][:1],
+            "piece": [piece],
+            "examples": [examples],
+            "moved": [np.packbits(moved).tobytes()],
+            "steps": [steps.astype(_STEP).tobytes()],
+        }
     )
-    return _copy_row(copies, examples.sum(), total / max(1, examples.sum()))
 
 
-def _copy_row(group: pa.Table, examples: int, weights: np.ndarray) -> pa.Table:
-    packed = weights.astype(np.float32).tobytes()
-    return pa.table({"shard": group["shard"][:1], "examples": [examples], "weights": [packed]})
+def _places(bits: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool))

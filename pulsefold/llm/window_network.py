@@ -3,11 +3,16 @@
 The neighbours' embeddings are joined and pass one hidden layer. The output is factored: one softmax
 picks a class of words of similar frequency, and another a word within it. Probabilities are thus
 exactly normalized, at the cost of two small softmaxes instead of one over the whole vocabulary.
+
+A vocabulary with more words than the softmaxes have outputs continues in binary trees below the
+rarer half of those outputs. At a word with children, one logistic fork decides whether to go on and
+another to which child. Every word has weights of its own and costs the logarithm of its rank.
 """
 
+import copy
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -15,22 +20,38 @@ import numpy as np
 # So many examples are scored at once that their logits fit a processor's cache.
 _CACHED_ROWS = 1024
 _LARGEST_EXPONENT = 60
+# These layers grow with the vocabulary, so a batch updates only the rows that it touches.
+_GROWING = ("embeddings", "forks")
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network. Word `w` belongs to class `w // class_size`."""
+    """The sizes of a network.
+
+    A word `w` below `outputs` belongs to class `w // class_size`. The others come in `pairs`, of
+    which number `p` holds the children of word `outputs // 2 + p`.
+    """
 
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
     classes: int = 64
     class_size: int = 128
+    pairs: int = 0
+
+    @property
+    def outputs(self) -> int:
+        """The number of word ids that the two softmaxes tell apart."""
+        return self.classes * self.class_size
 
     @property
     def vocabulary(self) -> int:
         """The number of word ids, which is also the id that pads a text's ends."""
-        return self.classes * self.class_size
+        return self.outputs + 2 * self.pairs
+
+    def holding(self, ids: int) -> "Shape":
+        """This shape, grown if it has fewer than so many word ids."""
+        return replace(self, pairs=max(self.pairs, math.ceil((ids - self.outputs) / 2)))
 
     @property
     def layers(self) -> dict[str, tuple[int, ...]]:
@@ -42,6 +63,7 @@ class Shape:
             # The last row of an output layer is its bias.
             "classes": (1, self.hidden + 1, self.classes),
             "words": (self.classes, self.hidden + 1, self.class_size),
+            "forks": (2 * self.pairs, self.hidden + 1),
         }
 
 
@@ -50,12 +72,9 @@ class WindowNetwork:
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
         self.shape = shape
-        sizes = list(map(math.prod, shape.layers.values()))
-        self.weights = np.zeros(sum(sizes), np.float32) if weights is None else weights
-        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self._layers = {
-            n: part.reshape(dims) for (n, dims), part in zip(shape.layers.items(), parts)
-        }
+        size = sum(map(math.prod, shape.layers.values()))
+        self.weights = np.zeros(size, np.float32) if weights is None else weights
+        self._layers = _as_layers(self.weights, shape.layers)
 
     def __reduce__(self):
         return WindowNetwork, (self.shape, self.weights)
@@ -69,61 +88,129 @@ class WindowNetwork:
         layers["hidden"][:] = random.normal(
             0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape
         )
-        by_class = (counts + 0.01).reshape(shape.classes, shape.class_size)
+        by_output, by_turn = np.zeros(shape.outputs), np.zeros((2 * shape.pairs, 2))
+        for first in range(0, shape.vocabulary, _CACHED_ROWS):
+            smoothed = counts[first : first + _CACHED_ROWS] + 0.01
+            outputs, (owners, forks, turns) = network._paths(first + np.arange(len(smoothed)))
+            np.add.at(by_output, outputs, smoothed)
+            np.add.at(by_turn.ravel(), 2 * forks + turns, smoothed[owners])
+        layers["forks"][:, -1] = np.log(by_turn[:, 1] / by_turn[:, 0])
+        by_class = by_output.reshape(shape.classes, shape.class_size)
         layers["words"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         layers["classes"][:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         return network
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target between its `2 * reach` neighbours."""
-        total, order = np.zeros(len(targets)), self._by_class(targets)
+        total, order = np.zeros(len(targets)), self._by_class(self._paths(targets)[0])
         for first in range(0, len(order), _CACHED_ROWS):
             rows = order[first : first + _CACHED_ROWS]
             hidden = self._hidden(self._inputs(contexts.take(rows, axis=0)))
-            for name, parts, wanted in self._softmaxes(targets[rows]):
+            outputs, (owners, forks, turns) = self._paths(targets[rows])
+            for name, parts, wanted in self._softmaxes(outputs):
                 logits = self._logits(hidden, name, parts)
                 chosen = logits[np.arange(len(rows)), wanted]
                 total[rows] += chosen - np.log(_row_sums(np.exp(logits, out=logits)))
+            odds = _row_dots(hidden.take(owners, axis=0), self._layers["forks"].take(forks, axis=0))
+            total[rows] -= np.bincount(owners, _softplus(np.where(turns, -odds, odds)), len(rows))
         return total
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like `weights`."""
-        slopes, order = WindowNetwork(self.shape), self._by_class(targets)
-        contexts, targets = contexts[order], targets[order]
+        slopes = WindowNetwork(self.shape)
+        for name, (rows, slope) in self._slopes(contexts, *self._paths(targets)).items():
+            slopes._layers[name][rows] = slope
+        return slopes.weights
+
+    def steps(
+        self, contexts: np.ndarray, targets: np.ndarray, learning_rate: float, batch: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What a copy learns from seeing the examples once, in the given order, under AdaGrad.
+
+        Only the weights that the examples touch are copied.
+
+        Returns:
+            Whether each of `weights` is touched, and how far each touched one has moved.
+        """
+        touched = np.zeros(len(self.weights), bool)
+        marks = _as_layers(touched, self.shape.layers)
+        used = {name: np.full(len(layer), name not in _GROWING) for name, layer in marks.items()}
+        _, (_, forks, _) = self._paths(np.flatnonzero(np.bincount(targets)))
+        used["embeddings"][contexts] = used["forks"][forks] = True
+        for name, rows in used.items():
+            marks[name][rows] = True
+        dims = {name: (rows.sum(), *marks[name].shape[1:]) for name, rows in used.items()}
+        word_rows, fork_rows = (np.cumsum(used[name], dtype=np.int32) - 1 for name in _GROWING)
+
+        network = copy.copy(self)
+        network.weights = self.weights[touched]
+        network._layers = _as_layers(network.weights, dims)
+        squares = _as_layers(np.ones_like(network.weights), dims)
+        for first in range(0, len(targets), batch):
+            outputs, (owners, forks, turns) = self._paths(targets[first : first + batch])
+            neighbours = word_rows.take(contexts[first : first + batch])
+            slopes = network._slopes(neighbours, outputs, [owners, fork_rows.take(forks), turns])
+            for name, (rows, slope) in slopes.items():
+                layer = network._layers[name]
+                if name in _GROWING:
+                    own = layer.take(rows, axis=0), squares[name].take(rows, axis=0)
+                    _descend(*own, slope, learning_rate)
+                    layer[rows], squares[name][rows] = own
+                else:
+                    _descend(layer, squares[name], slope, learning_rate)
+        del squares
+        network.weights -= self.weights[touched]
+        return touched, network.weights
+
+    def _slopes(self, contexts: np.ndarray, outputs: np.ndarray, ways: list) -> dict[str, tuple]:
+        """For each layer, the rows that the examples touch and the gradient in those rows."""
+        owners, forks, turns = ways
+        slopes, order = {}, self._by_class(outputs)
+        contexts, owners = contexts.take(order, axis=0), np.argsort(order)[owners]
         inputs = self._inputs(contexts)
         hidden = self._hidden(inputs)
         hidden_slope = np.zeros_like(hidden)
-        for name, parts, wanted in self._softmaxes(targets):
+
+        seen, deciding = hidden.take(owners, axis=0), self._layers["forks"].take(forks, axis=0)
+        error = np.exp(-_softplus(-_row_dots(seen, deciding))) - turns
+        slopes["forks"] = _summed_by(forks, seen * error[:, None])
+        _add_rows(hidden_slope, owners, deciding * error[:, None])
+
+        for name, parts, wanted in self._softmaxes(outputs[order]):
             error = np.exp(self._logits(hidden, name, parts))
             error /= _row_sums(error)[:, None]
             error[np.arange(len(wanted)), wanted] -= 1
+            slope = np.zeros_like(self._layers[name])
             for number, rows in parts:
-                slopes._layers[name][number] = hidden[rows].T @ error[rows]
+                np.dot(hidden[rows].T, error[rows], out=slope[number])
                 hidden_slope[rows] += error[rows] @ self._layers[name][number].T
+            slopes[name] = slice(None), slope
 
         hidden_slope = (hidden_slope * (1 - hidden**2))[:, :-1]
-        slopes._layers["hidden"][:] = inputs.T @ hidden_slope
-        slopes._layers["hidden_bias"][:] = hidden_slope.sum(axis=0)
-        cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
-        input_slope = hidden_slope @ self._layers["hidden"].T
-        np.add.at(slopes._layers["embeddings"].ravel(), cells.ravel(), input_slope.ravel())
-        return slopes.weights
+        slopes["hidden"] = slice(None), inputs.T @ hidden_slope
+        slopes["hidden_bias"] = slice(None), hidden_slope.sum(axis=0)
+        input_slope = (hidden_slope @ self._layers["hidden"].T).reshape(-1, self.shape.embedding)
+        slopes["embeddings"] = _summed_by(contexts.ravel(), input_slope)
+        return slopes
 
-    def trained(
-        self, contexts: np.ndarray, targets: np.ndarray, learning_rate: float, batch: int
-    ) -> "WindowNetwork":
-        """A copy that has seen the examples once, in the given order, under AdaGrad."""
-        network = WindowNetwork(self.shape, self.weights.copy())
-        squares, scratch = np.ones_like(self.weights), np.empty_like(self.weights)
-        for first in range(0, len(targets), batch):
-            slope = network.gradient(
-                contexts[first : first + batch], targets[first : first + batch]
-            )
-            squares += np.square(slope, out=scratch)
-            slope /= np.sqrt(squares, out=scratch)
-            slope *= learning_rate
-            network.weights -= slope
-        return network
+    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The softmax output above each target, and for all forks on the ways down: the place of
+        the target, the fork's number and the turn taken.
+
+        Fork `2 * p` decides whether to go on to pair `p`, and fork `2 * p + 1` picks within it.
+        """
+        outputs, first_parent = self.shape.outputs, self.shape.outputs // 2
+        words = targets.astype(np.int64)
+        owners = np.flatnonzero((words >= first_parent) & (words < first_parent + self.shape.pairs))
+        steps = [(owners, 2 * (words[owners] - first_parent), np.zeros(len(owners), bool))]
+        owners = np.flatnonzero(words >= outputs)
+        while len(owners):
+            child = words[owners] - outputs
+            steps.append((owners, child & ~1, np.ones(len(owners), bool)))
+            steps.append((owners, child | 1, (child & 1).astype(bool)))
+            words[owners] = parents = first_parent + child // 2
+            owners = owners[parents >= outputs]
+        return words, list(map(np.concatenate, zip(*steps)))
 
     def _by_class(self, targets: np.ndarray) -> np.ndarray:
         return np.argsort((targets // self.shape.class_size).astype(np.uint16), kind="stable")
@@ -155,6 +242,41 @@ class WindowNetwork:
         return logits
 
 
+def _as_layers(flat: np.ndarray, layers: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
+    parts = np.split(flat, np.cumsum(list(map(math.prod, layers.values())))[:-1])
+    return {name: part.reshape(dims) for (name, dims), part in zip(layers.items(), parts)}
+
+
+def _descend(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    """One step of AdaGrad, in place."""
+    scratch = np.square(slope)
+    squares += scratch
+    slope /= np.sqrt(squares, out=scratch)
+    slope *= rate
+    weights -= slope
+
+
+def _summed_by(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in `rows`, and the sum of the `values` of each."""
+    different, places = np.unique(rows, return_inverse=True)
+    sums = np.zeros((len(different), values.shape[1]), values.dtype)
+    _add_rows(sums, places, values)
+    return different, sums
+
+
+def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    cells = rows[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, 0) + np.log1p(np.exp(-np.abs(values)))
+
+
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     # Several times faster than `sum` over so short an axis.
     return values @ np.ones(values.shape[1], values.dtype)

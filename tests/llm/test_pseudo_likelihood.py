@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -83,7 +84,7 @@ def test_the_score_sums_each_word_given_both_sides(model):
     contexts = np.array([ids[i - 2 : i] + ids[i + 1 : i + 3] for i in range(2, 8)])
     wanted = model.network.log_probabilities(contexts, np.array(ids[2:8])).sum()
     _, found = model.log_likelihoods([b"before", " ".join(words).encode(), b"after"])
-    assert found[1] == pytest.approx(wanted - math.log(model.rare_words), rel=1e-5)
+    assert found[1] == pytest.approx(wanted + math.log(0.5 / model.rare_total), rel=1e-5)
 
 
 def test_training_does_not_depend_on_partitioning(corpus, model):
@@ -102,6 +103,51 @@ def test_odd_rows(spark, model):
     assert "Exchange" not in physical_plan(scored)
 
 
+def test_the_vocabulary_grows_to_hold_and_learn_every_frequent_word(corpus):
+    grown = MaskedLanguageModel.fit(corpus, replace(SHAPE, classes=2, class_size=3), TRAINING)
+    assert set(grown.vocabulary.to_pylist()) == {word.encode() for word in VOCABULARY[:30]}
+    n_words, scores = grown.log_likelihoods([sentence(random.Random(7), 1000).encode()])
+    assert math.exp(-scores[0] / n_words[0]) < 6
+
+
+def test_a_grown_network_starts_from_the_counts_and_stays_exact():
+    shape, draw = SHAPE.holding(301), np.random.default_rng(2)
+    ids, counts = np.arange(shape.vocabulary), draw.integers(100, 900, shape.vocabulary)
+    same = np.tile([3, 302, 0, 170], (len(ids), 1))
+    start = WindowNetwork.from_counts(shape, counts, 0)
+    assert np.exp(start.log_probabilities(same, ids)) == pytest.approx(counts / counts.sum(), 1e-3)
+
+    weights, direction = draw.normal(0, 0.5, (2, len(start.weights)))
+    network, contexts = WindowNetwork(shape, weights), draw.integers(0, 303, (len(ids), 4))
+    assert np.exp(network.log_probabilities(same, ids)).sum() == pytest.approx(1)
+    ahead, back = (
+        WindowNetwork(shape, weights + step * direction).log_probabilities(contexts, ids)
+        for step in (1e-6, -1e-6)
+    )
+    slope = network.gradient(contexts, ids) @ direction
+    assert slope == pytest.approx((back - ahead).sum() / 2e-6, rel=1e-3)
+
+
+def test_rare_words_are_scored_by_their_own_counts(model):
+    _, (twice, once, unseen) = model.log_likelihoods([b"rare1", b"rare2", b"unheard"])
+    assert np.exp([twice - once, once - unseen]) == pytest.approx([2, 2], rel=1e-4)
+    every_word = [*VOCABULARY[:30], *(f"rare{n}" for n in range(900))]
+    _, scores = model.log_likelihoods([word.encode() for word in every_word])
+    assert np.exp(scores).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_joined_counts_give_the_scores_of_held_ones(spark, corpus, model):
+    joining = MaskedLanguageModel.fit(corpus, SHAPE, replace(TRAINING, held_counts=0))
+    texts = [None, "", "baba", "unheard", *["rare1 baba Rare1 rare2 unheard"] * 2, "rare0 rare3"]
+    docs = with_clashing(documents(spark, enumerate(texts)), "digest", "gain", "word", "_0")
+    docs = docs.union(docs)
+    assert joining.score(docs).columns == model.score(docs).columns
+    for found, wanted in zip(tuples(joining.score(docs)), tuples(model.score(docs)), strict=True):
+        assert found == tuple(pytest.approx(v, 1e-5) if isinstance(v, float) else v for v in wanted)
+    asked = [b"rare1 baba unheard"]
+    assert joining.log_likelihoods(asked)[1] == pytest.approx(model.log_likelihoods(asked)[1])
+
+
 def test_an_empty_corpus_finds_all_words_equally_likely(corpus):
     _, scores = MaskedLanguageModel.fit(corpus.limit(0), SHAPE).log_likelihoods([b"any words"])
     assert scores[0] == pytest.approx(-2 * math.log(SHAPE.vocabulary))
