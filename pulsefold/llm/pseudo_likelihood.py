@@ -47,7 +47,7 @@ class Training:
             in a table and are joined, which gives the same scores.
     """
 
-    mask_share: float = 0.15
+    mask_share: float = 1.0
     epochs: int = 1
     rounds: int = 4
     shard_bytes: int = 8 << 20

@@ -5,6 +5,7 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsefold.llm.pseudo_likelihood import MaskedLanguageModel, Training
@@ -148,6 +149,12 @@ def test_joined_counts_give_the_scores_of_held_ones(spark, corpus, model):
     assert joining.log_likelihoods(asked)[1] == pytest.approx(model.log_likelihoods(asked)[1])
 
 
+def test_training_learns_from_every_word_by_default(model):
+    texts = [sentence(random.Random(n), 50).encode() for n in range(20)]
+    shard = pa.table({"draw": range(20), "text": texts, "shard": [0] * 20})
+    assert model._train_copy(shard, Training())["examples"].to_pylist() == [20 * 50]
+
+
 def test_an_empty_corpus_finds_all_words_equally_likely(corpus):
     _, scores = MaskedLanguageModel.fit(corpus.limit(0), SHAPE).log_likelihoods([b"any words"])
     assert scores[0] == pytest.approx(-2 * math.log(SHAPE.vocabulary))
