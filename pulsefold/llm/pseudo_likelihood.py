@@ -9,6 +9,7 @@ and Spark averages the copies. Every document takes part, however large the corp
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,21 @@ from pyspark.sql import functions as F
 from pulsefold.llm.sharing import share
 from pulsefold.llm.staging import in_turn, stage
 from pulsefold.llm.texts import batch_rows, chunked, per_text, text_bytes, with_fields
-from pulsefold.llm.window_network import Shape, WindowNetwork
-from pulsefold.llm.words import ALPHANUMERIC, Words, split_words
+from pulsefold.llm.window_network import Shape, Steps, WindowNetwork
+from pulsefold.llm.words import ALPHANUMERIC, WordIndex, Words, split_words
+from pulsefold.storage import Folder, fresh_folder
 
 # All words outside the vocabulary share this id.
 _RARE = 0
 # A word that the corpus lacks counts as seen so often.
 _UNSEEN = 0.5
 _SCORED_AT_ONCE = 1 << 18
-# Copies travel in pieces of so many weights: a bit for each, and the steps of those that moved.
-_PIECE = 1 << 16
+# Copies travel in pieces that span so many rows of every layer, and hold those that moved.
+_PIECE = 1 << 13
+_ROW = np.uint16
 # Far finer than the noise of descent. The weights themselves keep single precision.
 _STEP = np.float16
-_COPIES = "shard int, piece long, examples long, moved binary, steps binary"
+_COPIES = "shard int, piece long, examples long, moved array<binary>, steps array<binary>"
 _AVERAGED_AT_ONCE = 16
 
 
@@ -71,7 +74,11 @@ class MaskedLanguageModel:
     rare_words: int
     rare_total: int
     rare_counts: dict[bytes, int] | DataFrame = field(default_factory=dict, repr=False)
-    _ids: dict[bytes, int] = field(default_factory=dict, repr=False, compare=False)
+    _index: WordIndex | None = field(default=None, repr=False, compare=False)
+
+    def __post_init__(self):
+        if self._index is None:
+            object.__setattr__(self, "_index", WordIndex(self.vocabulary))
 
     @classmethod
     def fit(
@@ -164,11 +171,7 @@ class MaskedLanguageModel:
         return pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), spellings)
 
     def _word_ids(self, words: Words) -> np.ndarray:
-        # Built once per worker, so that the cost of a few texts does not grow with the vocabulary.
-        if not self._ids:
-            self._ids.update((word, n) for n, word in enumerate(self.vocabulary.to_numpy(False), 1))
-        spellings, places = words.distinct()
-        return np.array([self._ids.get(word, _RARE) for word in spellings], np.int32)[places]
+        return self._index.find(words.values) + 1
 
     def _padded_ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids with padding around each text, and the place of each word among them."""
@@ -180,7 +183,10 @@ class MaskedLanguageModel:
 
     def _examples(self, padded: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         reach = self.network.shape.reach
-        return padded[masked[:, None] + np.r_[-reach:0, 1 : reach + 1]], padded[masked]
+        contexts = np.empty((len(masked), 2 * reach), padded.dtype)
+        for column, distance in enumerate(np.r_[-reach:0, 1 : reach + 1]):
+            contexts[:, column] = padded.take(masked + distance)
+        return contexts, padded.take(masked)
 
     def _train_round(self, texts: DataFrame, shards: int, training: Training) -> None:
         """Move the weights, in place, by the mean steps of one copy per shard."""
@@ -196,46 +202,72 @@ class MaskedLanguageModel:
             shards = math.ceil(shards / _AVERAGED_AT_ONCE)
         averaged = stage(copies, "weights")
         shared.destroy()
-        weights = self.network.weights
         for row in averaged.toLocalIterator():
-            weights[row.piece * _PIECE + _places(row.moved)] += np.frombuffer(row.steps, _STEP)
+            steps = _unpacked(row.moved, row.steps)
+            self.network.move([(row.piece * _PIECE + rows, step) for rows, step in steps])
 
     def _train_copy(self, shard: pa.Table, training: Training) -> pa.Table:
-        shard = shard.sort_by("draw")
+        contexts, targets = self._shuffled_examples(shard.sort_by("draw"), training.mask_share)
+        steps = self.network.steps(contexts, targets, training.learning_rate, training.batch)
+        # A piece in which nothing moved still counts towards the mean.
+        height = max(dims[0] for dims in self.network.shape.layers.values())
+        return pa.concat_tables(
+            _piece_row(shard, piece, len(targets), _piece_of(steps, piece))
+            for piece in range(math.ceil(height / _PIECE))
+        )
+
+    def _shuffled_examples(
+        self, shard: pa.Table, mask_share: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         random = np.random.default_rng(shard["draw"][0].as_py() % 2**64)
-        examples = []
+        ids, masked = [], []
         for texts in chunked(text.as_py() for text in shard["text"]):
             padded, places = self._padded_ids(split_words(texts, ALPHANUMERIC))
-            masked = places[random.random(len(places)) < training.mask_share]
-            examples.append(self._examples(padded, masked))
-        contexts, targets = map(np.concatenate, zip(*examples))
-        examples.clear()
-        order = random.permutation(len(targets))
-        contexts, targets = contexts.take(order, axis=0), targets[order]
-        moved, steps = self.network.steps(contexts, targets, training.learning_rate, training.batch)
-        pieces = np.split(moved, range(_PIECE, len(moved), _PIECE))
-        steps = np.split(steps, np.cumsum(list(map(np.count_nonzero, pieces))))
-        return pa.concat_tables(
-            _piece_row(shard, number, len(targets), *piece)
-            for number, piece in enumerate(zip(pieces, steps))
-        )
+            masked.append(sum(map(len, ids)) + places[random.random(len(places)) < mask_share])
+            ids.append(padded)
+        ids, masked = np.concatenate(ids), np.concatenate(masked)
+        random.shuffle(masked)
+        return self._examples(ids, masked)
 
 
 class _SharedModel:
-    """A broadcast model. Its weights go as a bare array, which is pickled without a copy."""
+    """A model for tasks to read.
+
+    If the shared folder is mounted, the workers of a machine map one file of weights from there.
+    Otherwise each gets them as a broadcast bare array, which is pickled without a copy.
+    """
 
     def __init__(self, spark: SparkSession, model: MaskedLanguageModel):
-        self._shape = model.network.shape
-        self._weights = spark.sparkContext.broadcast(model.network.weights)
-        self._rest = share(spark, replace(model, network=None, _ids={}))
+        self._shape, self._file, weights = model.network.shape, None, model.network.weights
+        folder = Folder(spark, fresh_folder(spark, "network")).uri
+        if folder.startswith("file:"):
+            self._file = Path(folder.removeprefix("file:"), "weights.npy")
+            self._file.parent.mkdir(parents=True)
+            np.save(self._file, weights)
+            weights = _MappedArray(str(self._file))
+        self._weights = spark.sparkContext.broadcast(weights)
+        self._rest = share(spark, replace(model, network=None))
 
     @property
     def value(self) -> MaskedLanguageModel:
-        return replace(self._rest.value, network=WindowNetwork(self._shape, self._weights.value))
+        network = WindowNetwork(self._shape, np.asarray(self._weights.value))
+        return replace(self._rest.value, network=network)
 
     def destroy(self) -> None:
         self._weights.destroy()
         self._rest.destroy()
+        if self._file:
+            self._file.unlink()
+
+
+@dataclass(frozen=True)
+class _MappedArray:
+    """Unpickles as a read-only map of the array in a file."""
+
+    path: str
+
+    def __reduce__(self):
+        return np.load, (self.path, "r")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,29 +312,39 @@ def _with_rare_counts(scored: DataFrame, rare_words: Column, counts: DataFrame)
 
 def _average(copies: pa.Table) -> pa.Table:
     """The mean of one piece of some copies, weighted by the examples that each has seen."""
-    columns = ["examples", "moved", "steps"]
-    total, examples = np.zeros(_PIECE), 0
-    for seen, moved, steps in sorted(batch_rows(copies.to_batches(), *columns)):
-        total[_places(moved)] += np.frombuffer(steps, _STEP).astype(np.float64) * seen
-        examples += seen
-    moved = total != 0
-    mean = total[moved] / max(1, examples)
-    return _piece_row(copies, copies["piece"][0].as_py(), examples, moved, mean)
-
-
-def _piece_row(
-    group: pa.Table, piece: int, examples: int, moved: np.ndarray, steps: np.ndarray
-) -> pa.Table:
+    packed = sorted(batch_rows(copies.to_batches(), "examples", "moved", "steps"))
+    examples, means = [seen for seen, _, _ in packed], []
+    for layer in zip(*(_unpacked(moved, steps) for _, moved, steps in packed)):
+        moved = np.bincount(np.concatenate([rows for rows, _ in layer])) > 0
+        width = max(len(step) // max(1, len(rows)) for rows, step in layer)
+        places, total = np.cumsum(moved) - 1, np.zeros((np.count_nonzero(moved), width))
+        for seen, (rows, step) in zip(examples, layer):
+            total[places[rows]] += step.reshape(len(rows), width).astype(np.float64) * seen
+        means.append((np.flatnonzero(moved), total / max(1, sum(examples))))
+    return _piece_row(copies, copies["piece"][0].as_py(), sum(examples), means)
+
+
+def _piece_of(steps: Steps, piece: int) -> Steps:
+    """The steps within one piece, with rows numbered from its start."""
+    first = piece * _PIECE
+    parts = (slice(*np.searchsorted(rows, [first, first + _PIECE])) for rows, _ in steps)
+    return [(rows[part] - first, step[part]) for (rows, step), part in zip(steps, parts)]
+
+
+def _piece_row(group: pa.Table, piece: int, examples: int, steps: Steps) -> pa.Table:
     return pa.table(
         {
             "shard": group["shard"][:1],
             "piece": [piece],
             "examples": [examples],
-            "moved": [np.packbits(moved).tobytes()],
-            "steps": [steps.astype(_STEP).tobytes()],
+            "moved": [[rows.astype(_ROW).tobytes() for rows, _ in steps]],
+            "steps": [[step.astype(_STEP).tobytes() for _, step in steps]],
         }
     )
 
 
-def _places(bits: bytes) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool))
+def _unpacked(moved: list[bytes], steps: list[bytes]) -> Steps:
+    return [
+        (np.frombuffer(rows, _ROW).astype(np.int64), np.frombuffer(step, _STEP))
+        for rows, step in zip(moved, steps)
+    ]

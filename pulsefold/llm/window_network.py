@@ -13,16 +13,22 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 
+from pulsefold.llm.words import ranges, run_starts
+
 # So many examples are scored at once that their logits fit a processor's cache.
 _CACHED_ROWS = 1024
+# So many classes are updated at once that their weights and slopes do.
+_CACHED_CLASSES = 8
 _LARGEST_EXPONENT = 60
 # These layers grow with the vocabulary, so a batch updates only the rows that it touches.
 _GROWING = ("embeddings", "forks")
 
+# For each layer in order, the ascending numbers of some rows and how far those have moved.
+Steps = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -102,96 +108,123 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target between its `2 * reach` neighbours."""
-        total, order = np.zeros(len(targets)), self._by_class(self._paths(targets)[0])
+        total, order = np.empty(len(targets)), self._by_class(self._roots(targets)[0])
         for first in range(0, len(order), _CACHED_ROWS):
             rows = order[first : first + _CACHED_ROWS]
-            hidden = self._hidden(self._inputs(contexts.take(rows, axis=0)))
+            hidden = _with_ones(self._hidden(self._inputs(contexts.take(rows, axis=0))))
             outputs, (owners, forks, turns) = self._paths(targets[rows])
+            scores = np.zeros(len(rows))
             for name, parts, wanted in self._softmaxes(outputs):
                 logits = self._logits(hidden, name, parts)
-                chosen = logits[np.arange(len(rows)), wanted]
-                total[rows] += chosen - np.log(_row_sums(np.exp(logits, out=logits)))
+                chosen = logits.take(wanted)
+                scores += chosen - np.log(_row_sums(np.exp(logits, out=logits)))
             odds = _row_dots(hidden.take(owners, axis=0), self._layers["forks"].take(forks, axis=0))
-            total[rows] -= np.bincount(owners, _softplus(np.where(turns, -odds, odds)), len(rows))
+            scores -= np.bincount(owners, _softplus(np.where(turns, -odds, odds)), len(rows))
+            total[rows] = scores
         return total
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like `weights`."""
         slopes = WindowNetwork(self.shape)
-        for name, (rows, slope) in self._slopes(contexts, *self._paths(targets)).items():
+        for name, rows, slope in self._slopes(contexts, *self._paths(targets), _RowAdder()):
             slopes._layers[name][rows] = slope
         return slopes.weights
 
     def steps(
         self, contexts: np.ndarray, targets: np.ndarray, learning_rate: float, batch: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Steps:
         """What a copy learns from seeing the examples once, in the given order, under AdaGrad.
 
-        Only the weights that the examples touch are copied.
-
-        Returns:
-            Whether each of `weights` is touched, and how far each touched one has moved.
+        Only the rows that the examples touch are copied and returned.
         """
-        touched = np.zeros(len(self.weights), bool)
-        marks = _as_layers(touched, self.shape.layers)
-        used = {name: np.full(len(layer), name not in _GROWING) for name, layer in marks.items()}
-        _, (_, forks, _) = self._paths(np.flatnonzero(np.bincount(targets)))
-        used["embeddings"][contexts] = used["forks"][forks] = True
-        for name, rows in used.items():
-            marks[name][rows] = True
-        dims = {name: (rows.sum(), *marks[name].shape[1:]) for name, rows in used.items()}
+        start = self._layers
+        used = {name: np.full(len(layer), name not in _GROWING) for name, layer in start.items()}
+        used["embeddings"][contexts] = True
+        different = np.flatnonzero(np.bincount(targets))
+        for first in range(0, len(different), _CACHED_ROWS):
+            _, (_, forks, _) = self._paths(different[first : first + _CACHED_ROWS])
+            used["forks"][forks] = True
         word_rows, fork_rows = (np.cumsum(used[name], dtype=np.int32) - 1 for name in _GROWING)
+        touched = {name: np.flatnonzero(marks) for name, marks in used.items()}
 
-        network = copy.copy(self)
-        network.weights = self.weights[touched]
-        network._layers = _as_layers(network.weights, dims)
-        squares = _as_layers(np.ones_like(network.weights), dims)
+        network, adder = copy.copy(self), _RowAdder()
+        network._layers = layers = {name: start[name].take(touched[name], axis=0) for name in start}
+        squares = {name: np.ones_like(layer) for name, layer in layers.items()}
         for first in range(0, len(targets), batch):
             outputs, (owners, forks, turns) = self._paths(targets[first : first + batch])
             neighbours = word_rows.take(contexts[first : first + batch])
-            slopes = network._slopes(neighbours, outputs, [owners, fork_rows.take(forks), turns])
-            for name, (rows, slope) in slopes.items():
-                layer = network._layers[name]
+            ways = [owners, fork_rows.take(forks), turns]
+            for name, rows, slope in network._slopes(neighbours, outputs, ways, adder):
                 if name in _GROWING:
-                    own = layer.take(rows, axis=0), squares[name].take(rows, axis=0)
+                    own = layers[name].take(rows, axis=0), squares[name].take(rows, axis=0)
                     _descend(*own, slope, learning_rate)
-                    layer[rows], squares[name][rows] = own
+                    _put_rows(layers[name], rows, own[0])
+                    _put_rows(squares[name], rows, own[1])
                 else:
-                    _descend(layer, squares[name], slope, learning_rate)
+                    _descend(layers[name][rows], squares[name][rows], slope, learning_rate)
         del squares
-        network.weights -= self.weights[touched]
-        return touched, network.weights
+        for name, rows in touched.items():
+            layers[name] -= start[name].take(rows, axis=0)
+        return [(touched[name], layers[name]) for name in start]
+
+    def move(self, steps: Steps) -> None:
+        """Add `steps` to the weights, in place."""
+        for layer, (rows, step) in zip(self._layers.values(), steps):
+            layer[rows] += step.reshape(len(rows), *layer.shape[1:])
 
-    def _slopes(self, contexts: np.ndarray, outputs: np.ndarray, ways: list) -> dict[str, tuple]:
-        """For each layer, the rows that the examples touch and the gradient in those rows."""
+    def _slopes(
+        self, contexts: np.ndarray, outputs: np.ndarray, ways: list, adder: "_RowAdder"
+    ) -> Iterator[tuple]:
+        """The gradient in parts: a layer's name, some of its rows, and the slope in those rows.
+
+        A part's rows are not read again, so they can be updated while they are still in the cache.
+        """
         owners, forks, turns = ways
-        slopes, order = {}, self._by_class(outputs)
-        contexts, owners = contexts.take(order, axis=0), np.argsort(order)[owners]
+        order = self._by_class(outputs)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        contexts, owners = contexts.take(order, axis=0), places.take(owners)
         inputs = self._inputs(contexts)
-        hidden = self._hidden(inputs)
-        hidden_slope = np.zeros_like(hidden)
+        active = self._hidden(inputs)
+        hidden, hidden_slope = _with_ones(active), np.zeros_like(active)
 
         seen, deciding = hidden.take(owners, axis=0), self._layers["forks"].take(forks, axis=0)
         error = np.exp(-_softplus(-_row_dots(seen, deciding))) - turns
-        slopes["forks"] = _summed_by(forks, seen * error[:, None])
-        _add_rows(hidden_slope, owners, deciding * error[:, None])
+        adder.add(hidden_slope, owners, _scaled(deciding[:, :-1], error))
+        yield "forks", *adder.summed_by(forks, _scaled(seen, error))
 
         for name, parts, wanted in self._softmaxes(outputs[order]):
-            error = np.exp(self._logits(hidden, name, parts))
-            error /= _row_sums(error)[:, None]
-            error[np.arange(len(wanted)), wanted] -= 1
-            slope = np.zeros_like(self._layers[name])
-            for number, rows in parts:
-                np.dot(hidden[rows].T, error[rows], out=slope[number])
-                hidden_slope[rows] += error[rows] @ self._layers[name][number].T
-            slopes[name] = slice(None), slope
-
-        hidden_slope = (hidden_slope * (1 - hidden**2))[:, :-1]
-        slopes["hidden"] = slice(None), inputs.T @ hidden_slope
-        slopes["hidden_bias"] = slice(None), hidden_slope.sum(axis=0)
+            error, matrices = self._logits(hidden, name, parts), self._layers[name]
+            sums = _row_sums(np.exp(error, out=error))
+            # The error stays `sums` times too large. Its narrower partners are divided instead.
+            error.ravel()[wanted] -= sums
+            shares = 1 / sums
+            scaled, back = _scaled(hidden, shares), np.empty_like(active)
+            for first in range(0, len(matrices), _CACHED_CLASSES):
+                some = slice(first, first + _CACHED_CLASSES)
+                slopes = np.empty_like(matrices[some])
+                for rows, matrix, slope in zip(parts[some], matrices[some, :-1].mT, slopes):
+                    own = error[rows]
+                    scaled[rows].T.dot(own, slope)
+                    own.dot(matrix, back[rows])
+                yield name, some, slopes
+            hidden_slope += _scaled(back, shares)
+
+        hidden_slope *= np.subtract(1, np.square(active, out=active), out=active)
         input_slope = (hidden_slope @ self._layers["hidden"].T).reshape(-1, self.shape.embedding)
-        slopes["embeddings"] = _summed_by(contexts.ravel(), input_slope)
-        return slopes
+        yield "hidden", slice(None), inputs.T @ hidden_slope
+        yield "hidden_bias", slice(None), _row_sums(hidden_slope.T)
+        yield "embeddings", *adder.summed_by(contexts.ravel(), input_slope)
+
+    def _roots(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The softmax output above each target, and how many generations above."""
+        odd = self.shape.outputs % 2
+        depths = np.frexp((targets + odd) // (self.shape.outputs + odd))[1]
+        return self._ancestors(targets, depths), depths
+
+    def _ancestors(self, words: np.ndarray, generations: np.ndarray) -> np.ndarray:
+        odd = self.shape.outputs % 2
+        return ((words + odd) >> generations) - odd
 
     def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The softmax output above each target, and for all forks on the ways down: the place of
@@ -199,18 +232,17 @@ class WindowNetwork:
 
         Fork `2 * p` decides whether to go on to pair `p`, and fork `2 * p + 1` picks within it.
         """
-        outputs, first_parent = self.shape.outputs, self.shape.outputs // 2
-        words = targets.astype(np.int64)
-        owners = np.flatnonzero((words >= first_parent) & (words < first_parent + self.shape.pairs))
-        steps = [(owners, 2 * (words[owners] - first_parent), np.zeros(len(owners), bool))]
-        owners = np.flatnonzero(words >= outputs)
-        while len(owners):
-            child = words[owners] - outputs
-            steps.append((owners, child & ~1, np.ones(len(owners), bool)))
-            steps.append((owners, child | 1, (child & 1).astype(bool)))
-            words[owners] = parents = first_parent + child // 2
-            owners = owners[parents >= outputs]
-        return words, list(map(np.concatenate, zip(*steps)))
+        outputs, depths = self._roots(targets)
+        pairs = targets - self.shape.outputs // 2
+        stopping = np.flatnonzero((pairs >= 0) & (pairs < self.shape.pairs))
+        owners = np.repeat(np.arange(len(targets)), depths)
+        children = self._ancestors(targets[owners], ranges(0, depths)) - self.shape.outputs
+        steps = [
+            (stopping, 2 * pairs[stopping], np.zeros(len(stopping), bool)),
+            (owners, children & ~1, np.ones(len(owners), bool)),
+            (owners, children | 1, (children & 1).astype(bool)),
+        ]
+        return outputs, list(map(np.concatenate, zip(*steps)))
 
     def _by_class(self, targets: np.ndarray) -> np.ndarray:
         return np.argsort((targets // self.shape.class_size).astype(np.uint16), kind="stable")
@@ -219,29 +251,60 @@ class WindowNetwork:
         return self._layers["embeddings"].take(contexts, axis=0).reshape(len(contexts), -1)
 
     def _hidden(self, inputs: np.ndarray) -> np.ndarray:
-        """The hidden layer's outputs, and a 1 for the bias of the output layers."""
-        outputs = np.tanh(inputs @ self._layers["hidden"] + self._layers["hidden_bias"])
-        return np.column_stack([outputs, np.ones(len(outputs), outputs.dtype)])
+        outputs = inputs @ self._layers["hidden"]
+        outputs += self._layers["hidden_bias"]
+        return np.tanh(outputs, out=outputs)
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, list, np.ndarray]]:
-        """For targets in order of class: each output layer, its matrix for each stretch of rows,
-        and the wanted outputs.
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[str, list[slice], np.ndarray]]:
+        """For targets in order of class: each output layer, the stretch of rows for each of its
+        matrices, and the places of the wanted outputs among the flattened logits.
         """
-        classes, members = np.divmod(targets, self.shape.class_size)
-        yield "classes", [(0, slice(None))], classes
-        edges = pairwise(np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist())
-        yield "words", [(n, slice(a, b)) for n, (a, b) in enumerate(edges) if b > a], members
+        shape, rows = self.shape, np.arange(len(targets))
+        classes, members = np.divmod(targets, shape.class_size)
+        yield "classes", [slice(0, len(targets))], rows * shape.classes + classes
+        edges = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
+        yield "words", list(map(slice, edges, edges[1:])), rows * shape.class_size + members
 
-    def _logits(self, hidden: np.ndarray, name: str, parts: list) -> np.ndarray:
+    def _logits(self, hidden: np.ndarray, name: str, parts: list[slice]) -> np.ndarray:
         matrices = self._layers[name]
         logits = np.empty((len(hidden), matrices.shape[-1]), hidden.dtype)
-        for number, rows in parts:
-            np.matmul(hidden[rows], matrices[number], out=logits[rows])
+        for rows, matrix in zip(parts, matrices):
+            if rows.stop > rows.start:
+                hidden[rows].dot(matrix, logits[rows])
         if logits.max() > _LARGEST_EXPONENT:
             logits -= logits.max(axis=1, keepdims=True)
         return logits
 
 
+class _RowAdder:
+    """Adds up rows of equal number, and keeps the tables of cell numbers that this needs."""
+
+    def __init__(self):
+        self._cells: dict[int, np.ndarray] = {}
+
+    def add(self, sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        """Add each of `values` to its row of `sums`, in place."""
+        if sums.shape[1] % 2 == 0:
+            # As complex numbers, two columns are added in the time of one.
+            paired = np.result_type(sums, np.complex64)
+            sums, values = sums.view(paired), values.view(paired)
+        height, width = sums.shape
+        if len(self._cells.get(width, ())) <= height:
+            self._cells[width] = np.arange((2 * height + 1) * width).reshape(-1, width)
+        np.add.at(sums.ravel(), self._cells[width].take(rows, axis=0).ravel(), values.ravel())
+
+    def summed_by(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different numbers in `rows`, and the sum of the `values` of each."""
+        keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+        rows, order = keys >> 32, keys & 0xFFFFFFFF
+        starts = run_starts(rows)
+        firsts, repeats = np.flatnonzero(starts), np.flatnonzero(~starts)
+        sums = values.take(order[firsts], axis=0)
+        groups = repeats - np.arange(1, len(repeats) + 1)
+        self.add(sums, groups, values.take(order[repeats], axis=0))
+        return rows[firsts], sums
+
+
 def _as_layers(flat: np.ndarray, layers: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
     parts = np.split(flat, np.cumsum(list(map(math.prod, layers.values())))[:-1])
     return {name: part.reshape(dims) for (name, dims), part in zip(layers.items(), parts)}
@@ -256,17 +319,21 @@ def _descend(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate:
     weights -= slope
 
 
-def _summed_by(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different numbers in `rows`, and the sum of the `values` of each."""
-    different, places = np.unique(rows, return_inverse=True)
-    sums = np.zeros((len(different), values.shape[1]), values.dtype)
-    _add_rows(sums, places, values)
-    return different, sums
+def _put_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    # Several times faster than assigning to `layer[rows]`.
+    row = f"V{layer.shape[1] * layer.itemsize}"
+    layer.view(row).put(rows, values.view(row))
+
+
+def _with_ones(hidden: np.ndarray) -> np.ndarray:
+    """The hidden layer's outputs, and a 1 for the bias of the output layers."""
+    wider = np.empty((len(hidden), hidden.shape[1] + 1), hidden.dtype)
+    wider[:, :-1], wider[:, -1] = hidden, 1
+    return wider
 
 
-def _add_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows[:, None] * sums.shape[1] + np.arange(sums.shape[1])
-    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, factors, order="C")
 
 
 def _softplus(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = ord(" ")
 
@@ -67,7 +68,7 @@ def offsets_of(lengths) -> np.ndarray:
     return offsets
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges from each start with its length, one after another."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -88,6 +89,42 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+class WordIndex:
+    """Finds words among many different ones, exactly and without a Python object for each."""
+
+    def __init__(self, words: pa.Array):
+        self._words, self._seed = words, 0
+        while not run_starts(np.sort(hashes := _hashes(words, self._seed))).all():
+            self._seed += 1
+        self._places = np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._places]
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each of `words` among the indexed ones, or -1."""
+        if not len(self._words):
+            return np.full(len(words), -1, np.int32)
+        encoded = words.dictionary_encode()
+        hashes = _hashes(encoded.dictionary, self._seed)
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places[order] = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        places[pc.not_equal(self._words.take(places), encoded.dictionary).to_numpy(False)] = -1
+        return places.take(encoded.indices.to_numpy())
+
+
+def _hashes(words: pa.Array, seed: int, at_once: int = 1 << 14) -> np.ndarray:
+    """For each non-empty large binary value, the sum of its bytes times a factor for each place."""
+    hashes = np.empty(len(words), np.uint64)
+    for first in range(0, len(words), at_once):
+        part = words.slice(first, at_once)
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(part) + 1, 8 * part.offset)
+        lengths = np.diff(offsets)
+        terms = np.random.PCG64(seed).random_raw(lengths.max()).take(ranges(0, lengths))
+        terms *= np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] + np.uint16(1)
+        hashes[first : first + at_once] = np.add.reduceat(terms, offsets[:-1] - offsets[0])
+    return hashes
+
+
 class WordCache:
     """Remembers a costly function of words for the first `capacity` words it meets.
 

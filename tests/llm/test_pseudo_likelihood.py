@@ -2,14 +2,16 @@
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pulsefold.llm.pseudo_likelihood import MaskedLanguageModel, Training
+from pulsefold.llm.pseudo_likelihood import MaskedLanguageModel, Training, _SharedModel
 from pulsefold.llm.window_network import Shape, WindowNetwork
+from pulsefold.llm.words import WordIndex
 from tests.llm.corpora import VOCABULARY, documents, physical_plan, tuples, with_clashing
 
 SHAPE = Shape(reach=2, embedding=8, hidden=16, classes=4, class_size=8)
@@ -29,6 +31,13 @@ def random_network(seed: int) -> WindowNetwork:
     return WindowNetwork(SHAPE, np.random.default_rng(seed).normal(0, 0.5, size))
 
 
+def untrained_model(words: int) -> MaskedLanguageModel:
+    shape = SHAPE.holding(words + 1)
+    network = WindowNetwork.from_counts(shape, np.ones(shape.vocabulary), 0)
+    vocabulary = pa.array([f"w{n}" for n in range(words)], pa.large_binary())
+    return MaskedLanguageModel(network, vocabulary, 0, 0)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     draw = random.Random(0)
@@ -158,3 +167,57 @@ def test_training_learns_from_every_word_by_default(model):
 def test_an_empty_corpus_finds_all_words_equally_likely(corpus):
     _, scores = MaskedLanguageModel.fit(corpus.limit(0), SHAPE).log_likelihoods([b"any words"])
     assert scores[0] == pytest.approx(-2 * math.log(SHAPE.vocabulary))
+
+
+def test_a_small_shard_needs_little_memory_under_a_large_vocabulary():
+    large = untrained_model(300_000)
+    shard = pa.table({"draw": [0], "text": [b"w1 w70000 w299999 w5"], "shard": [0]})
+    tracemalloc.start()
+    try:
+        large._train_copy(shard, TRAINING)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < large.network.weights.nbytes / 4
+
+
+def test_tasks_map_the_weights_instead_of_copying_them(spark, model):
+    shared = _SharedModel(spark, model)
+    task = spark.sparkContext.parallelize([0], 1)
+    assert task.map(lambda _: isinstance(shared.value.network.weights.base, np.memmap)).first()
+
+
+@pytest.mark.parametrize("shape", [SHAPE, Shape(1, 3, 5, classes=11, class_size=3)])
+def test_a_copy_takes_the_steps_of_plain_adagrad(shape):
+    shape, draw = shape.holding(901), np.random.default_rng(3)
+    contexts, targets = draw.integers(0, 901, (200, 2 * shape.reach)), draw.integers(0, 901, 200)
+    wanted = draw.normal(0, 0.5, len(WindowNetwork(shape).weights))
+    network, squares = WindowNetwork(shape, wanted.copy()), np.ones_like(wanted)
+    network.move(network.steps(contexts, targets, 0.3, 50))
+    for batch in zip(np.split(contexts, 4), np.split(targets, 4)):
+        slope = WindowNetwork(shape, wanted).gradient(*batch)
+        squares += slope**2
+        wanted -= 0.3 * slope / np.sqrt(squares)
+    assert network.weights == pytest.approx(wanted, abs=1e-6)
+
+
+def test_a_round_moves_every_weight_by_the_mean_step_of_all_copies(spark):
+    large, shards = untrained_model(20_000), [[1, 9000, 19_999, 4], [1, 2, 3], []]
+    texts = [" ".join(f"w{n}" for n in shard).encode() for shard in shards]
+    shape = large.network.shape
+    wanted = WindowNetwork(shape, large.network.weights.copy())
+    for shard in shards[:2]:
+        padded = np.pad(np.add(shard, 1), 2, constant_values=shape.vocabulary)
+        steps = large.network.steps(*large._examples(padded, np.arange(len(shard)) + 2), 0.3, 32)
+        wanted.move([(rows, step * len(shard) / 7) for rows, step in steps])
+    rows = [(n, text, n) for n, text in enumerate(texts)]
+    dealt = spark.createDataFrame(rows, "draw long, text binary, shard int")
+    large._train_round(dealt, 3, TRAINING)
+    assert np.abs(large.network.weights - wanted.weights).max() < 1e-3
+
+
+def test_the_word_index_finds_only_the_very_same_words():
+    known = [b"w%d" % n for n in range(40_000)] + [b"\xff" * 5000]
+    asked = [*reversed(known), b"w7", b"w", b"7w", b"\xff" * 4999]
+    found = WordIndex(pa.array(known, pa.large_binary())).find(pa.array(asked, pa.large_binary()))
+    assert found.tolist() == [*reversed(range(len(known))), 7, -1, -1, -1]
