@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from pulsefold.sinks.open_files import write_by_folder
 from pulsefold.storage import Folder
 
 
@@ -15,8 +16,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, partitions: Iter
     """
     table = Folder(rows.sparkSession, path)
     before = {name: table.entries(name) for name in (f"{column}={part}" for part in partitions)}
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
+    write_by_folder(rows, path, column, "overwrite", partitionOverwriteMode="dynamic")
     for name, files in before.items():
         if table.entries(name) == files:
             rows.drop(column).limit(0).write.parquet(f"{path}/{name}", mode="overwrite")

@@ -30,6 +30,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.compare import assert_rows, assert_same, expected, rows
+from tests.task_memory import writing_memory
 
 VALIDATIONS = [
     ("raw_records", validation.validate_records),
@@ -178,6 +179,17 @@ def test_a_load_or_backfill_that_fails_leaves_the_old_months(spark, tmp_path):
     assert rows(store.read(), "value") == [(2,)]
 
 
+def test_a_load_or_backfill_holds_no_rows_to_sort_them(spark, tmp_path):
+    beats = [record("HeartRate", n, f"2024-{10 + n % 3}-15 08:00") for n in range(30)]
+    raw, store = frame(spark, "raw_records", beats), RecordStore(spark, str(tmp_path))
+
+    assert writing_memory(spark, lambda: store.load(raw)) == 0
+    assert writing_memory(spark, lambda: store.backfill(raw, date(2024, 12, 1))) == 0
+
+    assert_rows(store.read().select("value"), [(n,) for n in range(30)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_backfill_replaces_one_month_by_its_shifted_dates(spark, tmp_path):
     first = [record("HeartRate", 1, f"2024-{month}-15 08:00") for month in (11, 12)]
     late = [
