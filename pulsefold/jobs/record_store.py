@@ -1,5 +1,6 @@
 """Normalized records stored by month, so that one month can be rebuilt or compacted on its own."""
 
+import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pulsefold.concurrency import run_side_by_side
 from pulsefold.functions.sums import exact_sum
+from pulsefold.operators.ordering import ordered_partitions
 from pulsefold.plans.normalize import normalize_records, shift_margin, timed
 from pulsefold.schemas import DATE, RECORDS, struct_of
 from pulsefold.settings import DEFAULTS, Settings
 from pulsefold.sinks.journal import Journal
+from pulsefold.sinks.open_files import write_by_folder
 from pulsefold.sinks.replacement import replace_partitions
 from pulsefold.storage import Folder
 
@@ -28,11 +31,19 @@ class RowsLost(RuntimeError):
 class RecordStore:
     """The table `records` in `folder`, partitioned by the month of `end_date`.
 
-    A write that fails leaves every month as it was. One job at a time may write.
+    A write that fails leaves every month as it was. One job at a time may write. A compaction
+    sorts up to about `sort_rows` rows in one task, however large the files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        sort_rows: int = 1_000_000,
+    ):
         self.spark, self.path, self.settings = spark, f"{folder}/records", settings
+        self.sort_rows = sort_rows
         self._folder = Folder(spark, self.path)
         self._journal = Journal(spark, f"{self.path}/_journal")
 
@@ -49,9 +60,7 @@ class RecordStore:
     def append(self, raw_records: DataFrame) -> None:
         """Add records in new files. Those without a readable end form a month of their own."""
         self._finish_compaction()
-        self._by_month(raw_records).write.partitionBy("month_start").parquet(
-            self.path, mode="append"
-        )
+        write_by_folder(self._by_month(raw_records), self.path, "month_start", "append")
 
     def backfill(self, raw_records: DataFrame, month: date) -> None:
         """Replace only the month around `month`, with its timed rows among `raw_records`."""
@@ -141,12 +150,12 @@ class RecordStore:
         if not (change := self._journal.pending()):
             return
         copy = self._journal.rows(_STORED)
+        counts = dict(copy.groupBy(F.expr(_MONTH)).count().collect())
 
         def rewrite(month: str, files: int) -> None:
             name, rows = f"month_start={month}", copy.where(F.expr(_MONTH) == month)
-            ordered = rows.repartitionByRange(
-                files, *_FILE_ORDER
-            ).sortWithinPartitions(*_FILE_ORDER)
+            runs = math.ceil(counts.get(month, 1) / files / self.sort_rows)
+            ordered = ordered_partitions(rows, _FILE_ORDER, files, runs)
             ordered.drop("month_start").write.parquet(f"{self.path}/{name}", mode="overwrite")
             self._folder.write_note(f"{name}/_ordered", sorted(self._folder.entries(name)))
 

@@ -15,6 +15,7 @@ from pulsefold.queries import refreshes
 from pulsefold.sinks.journal import Journal
 from tests.builders import data_files, frame, read_rows, record, utc, workout
 from tests.compare import assert_rows, assert_same, expected, rows
+from tests.task_memory import writing_memory
 
 STATEMENTS = {
     "records": "normalize_records",
@@ -60,6 +61,39 @@ def test_compaction_orders_each_month_and_leaves_compact_ones(
     assert "2024-12-01" in json.loads(capsys.readouterr().out)["months_rewritten"]
 
 
+def test_an_append_holds_no_rows_to_sort_them(spark, tmp_path):
+    beats = [record("HeartRate", n, f"2024-{10 + n % 3}-15 08:00") for n in range(30)]
+    store = RecordStore(spark, str(tmp_path))
+    assert writing_memory(spark, lambda: store.append(frame(spark, "raw_records", beats))) == 0
+    assert store.read().count() == 30
+
+
+def test_a_compacted_file_is_written_in_less_memory_than_its_rows_take(spark, tmp_path):
+    beat = frame(spark, "raw_records", [record("x" * 1000, 1, "2024-12-15 08:00")])
+    subjects = spark.range(200_000).selectExpr("string(id % 97) AS subject_id")
+    store = RecordStore(spark, str(tmp_path))
+    store.append(subjects.crossJoin(beat.drop("subject_id").hint("broadcast")))
+    store.sort_rows = 30_000
+    assert writing_memory(spark, store.compact) < 200_000 * 1000 / 2
+    assert rows(store.file_inventory(), "record_count", "files") == [(200_000, 1)]
+
+
+@pytest.mark.parametrize("file_bytes", [40_000, 128 << 20])
+def test_files_sorted_by_several_tasks_hold_every_row_in_order(
+    fragmented, hostile_dir, tmp_path, file_bytes
+):
+    fragmented.sort_rows = 200
+    fragmented.compact(file_bytes)
+
+    assert_holds_all_records(fragmented, hostile_dir)
+    stored = [pq.ParquetFile(path).read() for path, _ in data_files(tmp_path)]
+    assert max(map(len, stored)) > 2 * fragmented.sort_rows
+    for keys in (file.select(["subject_id", "end_datetime"]) for file in stored):
+        order = [(name, "ascending") for name in keys.column_names]
+        assert keys == keys.sort_by(order, null_placement="at_start")
+    assert fragmented.compact(file_bytes) == []
+
+
 def test_a_compaction_that_dies_leaves_every_row_readable_once(
     fragmented, hostile_dir, monkeypatch
 ):
