@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from pulsefold.llm.words import ranges, run_starts
+from pulsefold.llm.words import run_starts
 
 # So many examples are scored at once that their logits fit a processor's cache.
 _CACHED_ROWS = 1024
@@ -108,7 +108,7 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target between its `2 * reach` neighbours."""
-        total, order = np.empty(len(targets)), self._by_class(self._roots(targets)[0])
+        total, order = np.empty(len(targets)), self._by_class(self._roots(targets))
         for first in range(0, len(order), _CACHED_ROWS):
             rows = order[first : first + _CACHED_ROWS]
             hidden = _with_ones(self._hidden(self._inputs(contexts.take(rows, axis=0))))
@@ -195,36 +195,30 @@ class WindowNetwork:
 
         for name, parts, wanted in self._softmaxes(outputs[order]):
             error, matrices = self._logits(hidden, name, parts), self._layers[name]
-            sums = _row_sums(np.exp(error, out=error))
-            # The error stays `sums` times too large. Its narrower partners are divided instead.
-            error.ravel()[wanted] -= sums
-            shares = 1 / sums
-            scaled, back = _scaled(hidden, shares), np.empty_like(active)
+            error /= _row_sums(np.exp(error, out=error))[:, None]
+            error.ravel()[wanted] -= 1
+            back = np.empty_like(hidden)
             for first in range(0, len(matrices), _CACHED_CLASSES):
                 some = slice(first, first + _CACHED_CLASSES)
                 slopes = np.empty_like(matrices[some])
-                for rows, matrix, slope in zip(parts[some], matrices[some, :-1].mT, slopes):
+                for rows, matrix, slope in zip(parts[some], matrices[some].mT, slopes):
                     own = error[rows]
-                    scaled[rows].T.dot(own, slope)
+                    hidden[rows].T.dot(own, slope)
                     own.dot(matrix, back[rows])
                 yield name, some, slopes
-            hidden_slope += _scaled(back, shares)
+            hidden_slope += back[:, :-1]
 
         hidden_slope *= np.subtract(1, np.square(active, out=active), out=active)
         input_slope = (hidden_slope @ self._layers["hidden"].T).reshape(-1, self.shape.embedding)
         yield "hidden", slice(None), inputs.T @ hidden_slope
-        yield "hidden_bias", slice(None), _row_sums(hidden_slope.T)
+        yield "hidden_bias", slice(None), hidden_slope.sum(axis=0)
         yield "embeddings", *adder.summed_by(contexts.ravel(), input_slope)
 
-    def _roots(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The softmax output above each target, and how many generations above."""
+    def _roots(self, targets: np.ndarray) -> np.ndarray:
+        """The softmax output above each target."""
         odd = self.shape.outputs % 2
-        depths = np.frexp((targets + odd) // (self.shape.outputs + odd))[1]
-        return self._ancestors(targets, depths), depths
-
-    def _ancestors(self, words: np.ndarray, generations: np.ndarray) -> np.ndarray:
-        odd = self.shape.outputs % 2
-        return ((words + odd) >> generations) - odd
+        _, depths = np.frexp((targets + odd) // (self.shape.outputs + odd))
+        return ((targets + odd) >> depths) - odd
 
     def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The softmax output above each target, and for all forks on the ways down: the place of
@@ -232,17 +226,18 @@ class WindowNetwork:
 
         Fork `2 * p` decides whether to go on to pair `p`, and fork `2 * p + 1` picks within it.
         """
-        outputs, depths = self._roots(targets)
-        pairs = targets - self.shape.outputs // 2
-        stopping = np.flatnonzero((pairs >= 0) & (pairs < self.shape.pairs))
-        owners = np.repeat(np.arange(len(targets)), depths)
-        children = self._ancestors(targets[owners], ranges(0, depths)) - self.shape.outputs
-        steps = [
-            (stopping, 2 * pairs[stopping], np.zeros(len(stopping), bool)),
-            (owners, children & ~1, np.ones(len(owners), bool)),
-            (owners, children | 1, (children & 1).astype(bool)),
-        ]
-        return outputs, list(map(np.concatenate, zip(*steps)))
+        outputs, first_parent = self.shape.outputs, self.shape.outputs // 2
+        words = targets.astype(np.int64)
+        owners = np.flatnonzero((words >= first_parent) & (words < first_parent + self.shape.pairs))
+        steps = [(owners, 2 * (words[owners] - first_parent), np.zeros(len(owners), bool))]
+        owners = np.flatnonzero(words >= outputs)
+        while len(owners):
+            child = words[owners] - outputs
+            steps.append((owners, child & ~1, np.ones(len(owners), bool)))
+            steps.append((owners, child | 1, (child & 1).astype(bool)))
+            words[owners] = parents = first_parent + child // 2
+            owners = owners[parents >= outputs]
+        return words, list(map(np.concatenate, zip(*steps)))
 
     def _by_class(self, targets: np.ndarray) -> np.ndarray:
         return np.argsort((targets // self.shape.class_size).astype(np.uint16), kind="stable")
