@@ -3,21 +3,25 @@
 The score is that of Salazar et al., "Masked Language Model Scoring" (2020): mask each word in turn
 and add up its log-probabilities given both sides. Training is local descent with model averaging.
 The corpus is dealt into shards, each round trains one copy of the network per shard of its share,
-and Spark averages the copies. Every document takes part, however large the corpus.
+and Spark averages the copies. Every document takes part, however large the corpus. A copy's steps
+are several times the size of its text, so a large round trains its copies in waves, and keeps only
+their means from one wave to the next.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.llm.sharing import share
-from pulsefold.llm.staging import in_turn, stage
+from pulsefold.llm.staging import in_turn, scratch_folder, stage, stage_at
 from pulsefold.llm.texts import batch_rows, chunked, per_text, text_bytes, with_fields
 from pulsefold.llm.window_network import Shape, Steps, WindowNetwork
 from pulsefold.llm.words import ALPHANUMERIC, WordIndex, Words, split_words
@@ -35,6 +39,8 @@ _ROW = np.uint16
 _STEP = np.float16
 _COPIES = "shard int, piece long, examples long, moved array<binary>, steps array<binary>"
 _AVERAGED_AT_ONCE = 16
+# Every split of the input writes a file for each wave.
+_MOST_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -190,21 +196,33 @@ class MaskedLanguageModel:
 
     def _train_round(self, texts: DataFrame, shards: int, training: Training) -> None:
         """Move the weights, in place, by the mean steps of one copy per shard."""
-        shared = _SharedModel(texts.sparkSession, self)
+        with scratch_folder(texts.sparkSession, "training") as scratch:
+            means = self._train_waves(texts, shards, training, scratch)
+            if shards > _AVERAGED_AT_ONCE:
+                while (shards := math.ceil(shards / _AVERAGED_AT_ONCE)) > 1:
+                    means = _group_means(means)
+                means = stage_at(means, f"{scratch}/mean")
+            for row in means.toLocalIterator():
+                steps = _unpacked(row.moved, row.steps)
+                self.network.move([(row.piece * _PIECE + rows, step) for rows, step in steps])
+
+    def _train_waves(
+        self, texts: DataFrame, shards: int, training: Training, scratch: str
+    ) -> DataFrame:
+        """The mean steps of each group of copies. Only one wave's copies are on disk at a time."""
+        shared, means = _SharedModel(texts.sparkSession, self), []
 
         def train(shard: pa.Table) -> pa.Table:
             return shared.value._train_copy(shard, training)
 
-        copies = in_turn(texts, "shard", shards).applyInArrow(train, _COPIES)
-        while shards > 1:
-            copies = copies.withColumn("shard", F.expr(f"int(shard div {_AVERAGED_AT_ONCE})"))
-            copies = copies.groupBy("shard", "piece").applyInArrow(_average, _COPIES)
-            shards = math.ceil(shards / _AVERAGED_AT_ONCE)
-        averaged = stage(copies, "weights")
-        shared.destroy()
-        for row in averaged.toLocalIterator():
-            steps = _unpacked(row.moved, row.steps)
-            self.network.move([(row.piece * _PIECE + rows, step) for rows, step in steps])
+        try:
+            for number, wave in enumerate(_waves(texts, shards, f"{scratch}/texts")):
+                copies = wave.applyInArrow(train, _COPIES)
+                mean = _group_means(copies) if shards > 1 else copies
+                means.append(stage_at(mean, f"{scratch}/wave-{number}"))
+        finally:
+            shared.destroy()
+        return reduce(lambda some, more: some.union(more), means)
 
     def _train_copy(self, shard: pa.Table, training: Training) -> pa.Table:
         contexts, targets = self._shuffled_examples(shard.sort_by("draw"), training.mask_share)
@@ -310,6 +328,32 @@ def _with_rare_counts(scored: DataFrame, rare_words: Column, counts: DataFrame)
     return rows.select(*names.values()).toDF(*names)
 
 
+def _wave_size(shards: int, cores: int) -> int:
+    """A wave's shards: at least two a core, in whole groups so that no mean depends on it."""
+    return _AVERAGED_AT_ONCE * math.ceil(max(2 * cores, shards / _MOST_WAVES) / _AVERAGED_AT_ONCE)
+
+
+def _waves(texts: DataFrame, shards: int, path: str) -> Iterator[GroupedData]:
+    """Each wave's texts by shard. Several waves are filed at `path`, to read the input once."""
+    spark = texts.sparkSession
+    size = _wave_size(shards, spark.sparkContext.defaultParallelism)
+    if shards <= size:
+        yield in_turn(texts, "shard", shards)
+        return
+    texts = texts.withColumn("wave", F.expr(f"shard div {size}"))
+    texts.write.parquet(path, partitionBy="wave", compression="zstd")
+    filed = spark.read.schema(texts.schema).parquet(path)
+    for number in range(math.ceil(shards / size)):
+        own = filed.where(F.col("wave") == number).drop("wave")
+        yield in_turn(own, "shard", size)
+
+
+def _group_means(copies: DataFrame) -> DataFrame:
+    """The mean of each group of consecutive shards, with the group's number as its `shard`."""
+    groups = copies.withColumn("shard", F.expr(f"int(shard div {_AVERAGED_AT_ONCE})"))
+    return groups.groupBy("shard", "piece").applyInArrow(_average, _COPIES)
+
+
 def _average(copies: pa.Table) -> pa.Table:
     """The mean of one piece of some copies, weighted by the examples that each has seen."""
     packed = sorted(batch_rows(copies.to_batches(), "examples", "moved", "steps"))
@@ -338,13 +382,25 @@ def _piece_row(group: pa.Table, piece: int, examples: int, steps: Steps) -> pa.T
             "piece": [piece],
             "examples": [examples],
             "moved": [[rows.astype(_ROW).tobytes() for rows, _ in steps]],
-            "steps": [[step.astype(_STEP).tobytes() for _, step in steps]],
+            "steps": [[_compressed(step) for _, step in steps]],
         }
     )
 
 
 def _unpacked(moved: list[bytes], steps: list[bytes]) -> Steps:
     return [
-        (np.frombuffer(rows, _ROW).astype(np.int64), np.frombuffer(step, _STEP))
+        (np.frombuffer(rows, _ROW).astype(np.int64), _decompressed(step))
         for rows, step in zip(moved, steps)
     ]
+
+
+def _compressed(step: np.ndarray) -> bytes:
+    """The compressed high bytes, with the signs and exponents, and then the noisy low ones."""
+    bits = step.astype(_STEP).view(np.uint16).ravel()
+    return zstandard.compress((bits >> 8).astype(np.uint8), 1) + bits.astype(np.uint8).tobytes()
+
+
+def _decompressed(step: bytes) -> np.ndarray:
+    high = np.frombuffer(zstandard.decompress(step), np.uint8)
+    low = np.frombuffer(step, np.uint8)[len(step) - len(high) :]
+    return (high.astype(np.uint16) << 8 | low).view(_STEP)

@@ -16,12 +16,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from pulsefold.llm.words import run_starts
+from pulsefold.llm.words import offsets_of, run_starts
 
 # So many examples are scored at once that their logits fit a processor's cache.
 _CACHED_ROWS = 1024
 # So many classes are updated at once that their weights and slopes do.
 _CACHED_CLASSES = 8
+# The ways down the trees are found for so many batches at once.
+_PLANNED_BATCHES = 32
 _LARGEST_EXPONENT = 60
 # These layers grow with the vocabulary, so a batch updates only the rows that it touches.
 _GROWING = ("embeddings", "forks")
@@ -109,10 +111,9 @@ class WindowNetwork:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target between its `2 * reach` neighbours."""
         total, order = np.empty(len(targets)), self._by_class(self._roots(targets))
-        for first in range(0, len(order), _CACHED_ROWS):
-            rows = order[first : first + _CACHED_ROWS]
+        for part, outputs, (owners, forks, turns) in self._batches(targets[order], _CACHED_ROWS):
+            rows = order[part]
             hidden = _with_ones(self._hidden(self._inputs(contexts.take(rows, axis=0))))
-            outputs, (owners, forks, turns) = self._paths(targets[rows])
             scores = np.zeros(len(rows))
             for name, parts, wanted in self._softmaxes(outputs):
                 logits = self._logits(hidden, name, parts)
@@ -150,9 +151,8 @@ class WindowNetwork:
         network, adder = copy.copy(self), _RowAdder()
         network._layers = layers = {name: start[name].take(touched[name], axis=0) for name in start}
         squares = {name: np.ones_like(layer) for name, layer in layers.items()}
-        for first in range(0, len(targets), batch):
-            outputs, (owners, forks, turns) = self._paths(targets[first : first + batch])
-            neighbours = word_rows.take(contexts[first : first + batch])
+        for part, outputs, (owners, forks, turns) in self._batches(targets, batch):
+            neighbours = word_rows.take(contexts[part])
             ways = [owners, fork_rows.take(forks), turns]
             for name, rows, slope in network._slopes(neighbours, outputs, ways, adder):
                 if name in _GROWING:
@@ -239,6 +239,19 @@ class WindowNetwork:
             owners = owners[parents >= outputs]
         return words, list(map(np.concatenate, zip(*steps)))
 
+    def _batches(self, targets: np.ndarray, batch: int) -> Iterator[tuple[slice, np.ndarray, list]]:
+        """Each batch's stretch of `targets`, and what `_paths` gives for that stretch."""
+        for start in range(0, len(targets), batch * _PLANNED_BATCHES):
+            outputs, ways = self._paths(targets[start : start + batch * _PLANNED_BATCHES])
+            numbers = (ways[0] // batch).astype(np.uint8)
+            order = np.argsort(numbers, kind="stable")
+            owners, forks, turns = (column.take(order) for column in ways)
+            edges = offsets_of(np.bincount(numbers, minlength=_PLANNED_BATCHES)).tolist()
+            for first, own in zip(range(0, len(outputs), batch), map(slice, edges, edges[1:])):
+                part = slice(start + first, start + first + batch)
+                ways = [owners[own] - first, forks[own], turns[own]]
+                yield part, outputs[first : first + batch], ways
+
     def _by_class(self, targets: np.ndarray) -> np.ndarray:
         return np.argsort((targets // self.shape.class_size).astype(np.uint16), kind="stable")
 

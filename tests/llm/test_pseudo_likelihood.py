@@ -8,10 +8,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
+from pulsefold.llm import pseudo_likelihood, staging
 from pulsefold.llm.pseudo_likelihood import MaskedLanguageModel, Training, _SharedModel
 from pulsefold.llm.window_network import Shape, WindowNetwork
 from pulsefold.llm.words import WordIndex
+from pulsefold.storage import Folder, shared_folder
 from tests.llm.corpora import VOCABULARY, documents, physical_plan, tuples, with_clashing
 
 SHAPE = Shape(reach=2, embedding=8, hidden=16, classes=4, class_size=8)
@@ -38,6 +41,11 @@ def untrained_model(words: int) -> MaskedLanguageModel:
     return MaskedLanguageModel(network, vocabulary, 0, 0)
 
 
+def one_text_a_shard(spark, shards):
+    rows = [(n, f"w{n} w{n + 1} w{200 * n} w3".encode(), n) for n in shards]
+    return spark.createDataFrame(rows, "draw long, text binary, shard int")
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     draw = random.Random(0)
@@ -221,3 +229,73 @@ def test_the_word_index_finds_only_the_very_same_words():
     asked = [*reversed(known), b"w7", b"w", b"7w", b"\xff" * 4999]
     found = WordIndex(pa.array(known, pa.large_binary())).find(pa.array(asked, pa.large_binary()))
     assert found.tolist() == [*reversed(range(len(known))), 7, -1, -1, -1]
+
+
+def test_a_large_round_holds_one_wave_of_copies_and_learns_the_same(spark, monkeypatch):
+    context, store, held = spark.sparkContext, staging.store, []
+    trained, read = context.accumulator(0), context.accumulator(0)
+
+    def counted(rows, total):
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    def counting_in_turn(rows, *by):
+        return staging.in_turn(counted(rows, trained), *by)
+
+    def counting_store(rows, path):
+        before, stored = trained.value, store(rows, path)
+        held.append(trained.value - before)
+        return stored
+
+    # The third of the four waves has no text at all.
+    dealt = one_text_a_shard(spark, [*range(32), 48, 49])
+    at_once, in_waves = untrained_model(10_000), untrained_model(10_000)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    at_once._train_round(dealt, 50, TRAINING)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(staging, "store", counting_store)
+    monkeypatch.setattr(pseudo_likelihood, "in_turn", counting_in_turn)
+    in_waves._train_round(counted(dealt, read), 50, TRAINING)
+    assert (max(held), trained.value, read.value) == (16, 34, 34)
+    assert np.array_equal(in_waves.network.weights, at_once.network.weights)
+
+
+@pytest.mark.parametrize("shards", [16, 17, 257])
+def test_every_number_of_copies_ends_in_one_mean(spark, shards):
+    many, one = untrained_model(100), untrained_model(100)
+    rows = [(0, b"w1 w2 w70 w3", shard) for shard in (0, shards - 1)]
+    dealt = spark.createDataFrame(rows, "draw long, text binary, shard int")
+    many._train_round(dealt, shards, TRAINING)
+    one._train_round(dealt.where("shard = 0"), 1, TRAINING)
+    assert np.array_equal(many.network.weights, one.network.weights)
+
+
+def test_a_round_leaves_no_files_behind_even_if_it_fails(spark):
+    shared, dealt = Folder(spark, shared_folder(spark)), one_text_a_shard(spark, range(2))
+    before = set(shared.entries())
+    untrained_model(100)._train_round(dealt, 2, TRAINING)
+    with pytest.raises(Exception, match="must not be zero"):
+        untrained_model(100)._train_round(dealt, 2, replace(TRAINING, batch=0))
+    assert before <= set(shared.entries())
+    assert not any(shared.entries(name) for name in set(shared.entries()) - before)
+
+
+def test_steps_travel_compressed_without_loss():
+    steps = np.random.default_rng(4).normal(0, 0.02, (2000, 33)).astype(np.float16)
+    layers = [(np.arange(2000), steps), (np.arange(0), steps[:0])]
+    (row,) = pseudo_likelihood._piece_row(pa.table({"shard": [0]}), 0, 1, layers).to_pylist()
+    assert len(row["steps"][0]) < 0.9 * steps.nbytes
+    found = pseudo_likelihood._unpacked(row["moved"], row["steps"])
+    assert [step.tobytes() for _, step in found] == [steps.tobytes(), b""]
+
+
+def test_many_examples_score_as_they_do_a_few_at_a_time():
+    shape, draw = SHAPE.holding(901), np.random.default_rng(5)
+    network = WindowNetwork(shape, draw.normal(0, 0.5, len(WindowNetwork(shape).weights)))
+    contexts, targets = draw.integers(0, 901, (70_000, 4)), draw.integers(0, 901, 70_000)
+    apart = map(network.log_probabilities, np.split(contexts, 70), np.split(targets, 70))
+    assert np.allclose(network.log_probabilities(contexts, targets), np.concatenate(list(apart)))
