@@ -32,6 +32,7 @@ _RARE = 0
 # A word that the corpus lacks counts as seen so often.
 _UNSEEN = 0.5
 _SCORED_AT_ONCE = 1 << 18
+_SCORES = "n_words long, pseudo_log_likelihood double"
 # Copies travel in pieces that span so many rows of every layer, and hold those that moved.
 _PIECE = 1 << 13
 _ROW = np.uint16
@@ -139,27 +140,32 @@ class MaskedLanguageModel:
         """
         joined = isinstance(self.rare_counts, DataFrame)
         shared = _SharedModel(docs.sparkSession, replace(self, rare_counts={}) if joined else self)
-        scores = per_text(
-            lambda texts: shared.value.log_likelihoods(texts),
-            "n_words long, pseudo_log_likelihood double",
-        )
-        perplexity = F.exp(-F.try_divide("pseudo_log_likelihood", "n_words"))
-        scored = with_fields(docs, scores, "n_words", "pseudo_log_likelihood")
         if joined:
-            rare = per_text(lambda texts: [shared.value._rare_in(texts)], "words array<binary>")
-            scored = _with_rare_counts(scored, rare["words"], self.rare_counts)
+            fields = f"{_SCORES}, rare array<binary>"
+            scores = per_text(lambda texts: shared.value._scores_and_rare_words(texts), fields)
+            scored = _with_scores(docs, _scores_by_digest(docs, scores, self.rare_counts))
+        else:
+            scores = per_text(lambda texts: shared.value.log_likelihoods(texts), _SCORES)
+            scored = with_fields(docs, scores, "n_words", "pseudo_log_likelihood")
+        perplexity = F.exp(-F.try_divide("pseudo_log_likelihood", "n_words"))
         return scored.withColumn("pseudo_perplexity", perplexity)
 
     def log_likelihoods(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words and pseudo-log-likelihood."""
+        return self._scores_and_rare_words(texts)[:2]
+
+    def _scores_and_rare_words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """What `log_likelihoods` gives, and each text's words outside the vocabulary."""
         words = split_words(texts, ALPHANUMERIC)
         padded, places = self._padded_ids(words)
-        scores, rare = np.zeros(len(places)), padded[places] == _RARE
-        scores[rare] = self._log_shares(words.values.filter(rare).to_numpy(False).tolist())
+        scores, rare = np.zeros(len(places)), np.flatnonzero(padded[places] == _RARE)
+        spellings = words.values.take(rare).cast(pa.binary())
+        scores[rare] = self._log_shares(spellings.to_numpy(False).tolist())
         for first in range(0, len(places), _SCORED_AT_ONCE):
             part = slice(first, first + _SCORED_AT_ONCE)
             scores[part] += self.network.log_probabilities(*self._examples(padded, places[part]))
-        return words.counts, np.bincount(words.owners, scores, len(texts))
+        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), spellings)
+        return words.counts, np.bincount(words.owners, scores, len(texts)), rare_words
 
     def _log_shares(self, rare: list[bytes]) -> np.ndarray:
         """The log-probability of each word, given that it is a rare one."""
@@ -169,13 +175,6 @@ class MaskedLanguageModel:
         own = [counts.get(word, _UNSEEN) for word in rare]
         return np.log(own) - math.log(max(_UNSEEN, self.rare_total))
 
-    def _rare_in(self, texts: list[bytes]) -> pa.Array:
-        """Each text's words outside the vocabulary."""
-        words = split_words(texts, ALPHANUMERIC)
-        rare = np.flatnonzero(self._word_ids(words) == _RARE)
-        spellings = words.values.take(rare).cast(pa.binary())
-        return pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), spellings)
-
     def _word_ids(self, words: Words) -> np.ndarray:
         return self._index.find(words.values) + 1
 
@@ -311,21 +310,34 @@ def _as_dict(counts: DataFrame) -> dict[bytes, int]:
     return dict(batch_rows(counts.toArrow().to_batches(), "word", "count"))
 
 
-def _with_rare_counts(scored: DataFrame, rare_words: Column, counts: DataFrame) -> DataFrame:
-    """Raise likelihoods that took all `rare_words` for unseen by what their `counts` add."""
-    digest = F.unhex(F.sha2(text_bytes(), 256))
-    texts = scored.select(digest.alias("digest"), rare_words.alias("words")).distinct()
-    found = texts.select("digest", F.explode_outer("words").alias("word")).join(counts, "word")
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_bytes(), 256))
+
+
+def _scores_by_digest(docs: DataFrame, scores: Column, counts: DataFrame) -> DataFrame:
+    """Each text's `scores`, which took its rare words for unseen, raised by what `counts` add."""
+    texts = docs.select(_digest().alias("digest"), scores.alias("own")).select("digest", "own.*")
+    # Copies of a text differ at most by rounding.
+    least = F.min("pseudo_log_likelihood").alias("as_unseen")
+    texts = texts.groupBy("digest", "n_words", "rare").agg(least)
+    words = texts.withColumn("word", F.explode_outer("rare"))
+    # Texts without rare words get keys that match no word, since nulls would all meet in one task.
+    words = words.withColumn("word", F.coalesce("word", F.concat(F.lit(b" "), "digest")))
+    found = words.join(counts, "word", "left").groupBy("digest", "n_words", "as_unseen")
     # Decimals add up to the same sum in any order.
-    gain = F.log(F.col("count") / _UNSEEN).cast("decimal(18, 15)")
-    gains = found.groupBy("digest").agg(F.sum(gain).cast("double").alias("gain"))
-
-    # Numbered names cannot clash with those of the join.
-    names = {name: f"_{number}" for number, name in enumerate(scored.columns)}
-    rows = scored.select("*", digest).toDF(*names.values(), "digest").join(gains, "digest", "left")
-    likelihood = names["pseudo_log_likelihood"]
-    rows = rows.withColumn(likelihood, F.col(likelihood) + F.coalesce("gain", F.lit(0.0)))
-    return rows.select(*names.values()).toDF(*names)
+    gain = F.sum(F.log(F.col("count") / _UNSEEN).cast("decimal(18, 15)")).cast("double")
+    likelihood = F.col("as_unseen") + F.coalesce(gain, F.lit(0.0))
+    return found.agg(likelihood.alias("pseudo_log_likelihood")).drop("as_unseen")
+
+
+def _with_scores(docs: DataFrame, by_digest: DataFrame) -> DataFrame:
+    """`docs` with the scores of their texts, in place of any columns of the same names."""
+    # Longer than any name in `docs`, so these clash with none.
+    key, scores = (name + "_" * max(map(len, docs.columns)) for name in ("digest", "scores"))
+    fields = "n_words", "pseudo_log_likelihood"
+    packed = by_digest.select(F.col("digest").alias(key), F.struct(*fields).alias(scores))
+    rows = docs.withColumn(key, _digest()).join(packed, key, "left")
+    return with_fields(rows, F.col(scores), *fields).drop(key, scores)
 
 
 def _wave_size(shards: int, cores: int) -> int:

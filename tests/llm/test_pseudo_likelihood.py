@@ -299,3 +299,14 @@ def test_many_examples_score_as_they_do_a_few_at_a_time():
     contexts, targets = draw.integers(0, 901, (70_000, 4)), draw.integers(0, 901, 70_000)
     apart = map(network.log_probabilities, np.split(contexts, 70), np.split(targets, 70))
     assert np.allclose(network.log_probabilities(contexts, targets), np.concatenate(list(apart)))
+
+
+def test_joined_counts_need_one_python_pass_over_the_texts(spark, model):
+    counts = spark.createDataFrame(list(model.rare_counts.items()), "word binary, count long")
+    texts = [None, "", VOCABULARY[0], "unheard", "rare1 rare2 rare1", "rare1 rare2 rare1"]
+    docs = with_clashing(documents(spark, enumerate(texts)), "n_words", "rare", "scores", "own")
+    joined, held = replace(model, rare_counts=counts).score(docs), model.score(docs)
+    assert physical_plan(joined).count("ArrowEvalPython") == 1
+    assert joined.schema == held.schema
+    for found, wanted in zip(tuples(joined), tuples(held), strict=True):
+        assert found == tuple(pytest.approx(v) if isinstance(v, float) else v for v in wanted)
